@@ -1,0 +1,12 @@
+"""Named intermediate values inside one SQL expression."""
+
+
+def let(*, result: str, **values: str) -> str:
+    """SQL for ``result`` with each of ``values`` computed once, in order, under its name.
+
+    Spark evaluates an expression again wherever it appears, including once per element inside a
+    lambda. As the argument of a lambda over a one-element array it is evaluated a single time.
+    """
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
