@@ -8,5 +8,5 @@ def let(*, result: str, **values: str) -> str:
     lambda. As the argument of a lambda over a one-element array it is evaluated a single time.
     """
     for name, value in reversed(values.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
+        result = f"element_at(transform(array({value}), {name} -> {result}), 1)"
     return result

@@ -2,10 +2,12 @@
 
 A phrase is a maximal run of words that no stop word, symbol, tab or line feed interrupts. Within
 one text a word scores the mean length of the phrases it occurs in, and a phrase scores the sum of
-its words. Scores are whole millionths, so ties do not depend on the order of summation.
+its words. In "Red wine and red cheese board", "red" scores (2 + 3) / 2, so "red wine" scores 4.5
+and "red cheese board" 8.5. Scores are kept as whole millionths, so that ties do not depend on the
+order of summation.
 
-Everything happens inside the row, so texts are never shuffled. The functions take the name of the
-text column, because the expressions are written in SQL.
+Everything happens inside the row with built-in functions. The functions take the name of the text
+column, because the expressions are written in SQL.
 """
 
 from dataclasses import dataclass
@@ -33,54 +35,57 @@ class StopList:
         return f"{word} IN ({listed})" if listed else "false"
 
 
-# Both scorers map `runs`, the phrases of a text as arrays of words, to one score per phrase.
-# The first searches the text once per repeated word, which is quickest for short texts.
+# Both scorers give one score per phrase. They read `runs`, the phrases of a text as arrays of
+# words, and `terms`, all those words in one array.
+
+# For short texts. A word that occurs once scores the length of its phrase, so only the few
+# repeated words need a search through the text.
 _SCORES_BY_SEARCH = let(
-    terms="flatten(runs)",
     lengths="flatten(transform(runs, run -> array_repeat(size(run), size(run))))",
     sorted="sort_array(terms)",
     repeated="array_distinct(filter(sorted, (w, i) -> i > 0 AND w = sorted[i - 1]))",
-    hosts="transform(repeated, w -> filter(lengths, (n, i) -> terms[i] = w))",
-    means="""map_from_arrays(repeated, transform(hosts, found ->
+    lengths_of_repeated="transform(repeated, w -> filter(lengths, (n, i) -> terms[i] = w))",
+    means="""map_from_arrays(repeated, transform(lengths_of_repeated, found ->
         aggregate(found, 0L, (total, n) -> total + n) * 1000000 div size(found)))""",
     result="""transform(runs, run ->
         aggregate(run, 0L, (total, w) -> total + coalesce(means[w], size(run) * 1000000L)))""",
 )
 
-# The second sorts the occurrences by word and back by phrase: n log n for any length.
+# For texts of any length, in n log n. Sorted by word, the uses of a word form one span, over which
+# its mean is taken. Sorted back by phrase, the means of a phrase's words lie side by side.
 _SCORES_BY_SORT = let(
     uses="""sort_array(flatten(transform(runs, (run, i) ->
-        transform(run, w -> named_struct('word', w, 'host', i)))))""",
+        transform(run, w -> named_struct('word', w, 'run', i)))))""",
     ends="""filter(sequence(1, size(uses)), i ->
         i = size(uses) OR uses[i].word != uses[i - 1].word)""",
     spans="transform(ends, (stop, i) -> sequence(if(i = 0, 0, ends[i - 1]), stop - 1))",
     means="""transform(spans, span -> aggregate(span, 0L, (total, i) ->
-        total + size(runs[uses[i].host])) * 1000000 div size(span))""",
+        total + size(runs[uses[i].run])) * 1000000 div size(span))""",
     shares="""sort_array(flatten(zip_with(spans, means, (span, mean) ->
-        transform(span, i -> named_struct('host', uses[i].host, 'score', mean)))))""",
+        transform(span, i -> named_struct('run', uses[i].run, 'score', mean)))))""",
     starts="""filter(sequence(0, size(shares) - 1), i ->
-        i = 0 OR shares[i].host != shares[i - 1].host)""",
+        i = 0 OR shares[i].run != shares[i - 1].run)""",
     result="""zip_with(runs, starts, (run, first) -> aggregate(
         sequence(first, first + size(run) - 1), 0L, (total, i) -> total + shares[i].score))""",
 )
 
-# Maps `phrases`, with repeats, to the distinct phrases in rank order with their negated scores.
-_RANKED = let(
+# Sorts `phrases`, repeats included, into rank order. Negating the score lets one ascending sort
+# put high scores first and break ties by phrase.
+_BEST_FIRST = let(
     runs="transform(phrases, p -> split(p, ' '))",
-    scores=f"""if(size(flatten(runs)) <= {SHORT_TEXT_WORDS},
-        {_SCORES_BY_SEARCH}, {_SCORES_BY_SORT})""",
-    ordered="""sort_array(zip_with(scores, phrases, (score, p) ->
-        named_struct('negated', -score, 'phrase', p)))""",
-    result="filter(ordered, (entry, i) -> i = 0 OR entry.phrase != ordered[i - 1].phrase)",
+    terms="flatten(runs)",
+    scores=f"if(size(terms) <= {SHORT_TEXT_WORDS}, {_SCORES_BY_SEARCH}, {_SCORES_BY_SORT})",
+    result="""sort_array(transform(phrases, (p, i) ->
+        named_struct('negated', -scores[i], 'phrase', p)))""",
 )
 
 
 def _phrase_occurrences(text: str, stops: StopList) -> str:
     # Symbols and stop words become empty tokens, which leave a double space between phrases.
-    token = rf"([{LETTERS_AND_NUMBERS}]+)|[^{LETTERS_AND_NUMBERS} \r\x0B\f]+"
-    tokens = f"regexp_extract_all(lower(`{text}`), r'{token}', 1)"
+    token = rf"([{LETTERS_AND_NUMBERS}]+) *|[^{LETTERS_AND_NUMBERS} \r\x0B\f]+"
+    tokens = f"regexp_extract_all(lower(coalesce(`{text}`, '')), r'{token}', 1)"
     spaced = f"array_join(transform({tokens}, w -> if({stops.holds('w')}, '', w)), ' ')"
-    return f"regexp_extract_all({spaced}, '[^ ]++(?: [^ ]++)*+', 0)"
+    return f"regexp_extract_all({spaced}, '[^ ]+(?: [^ ]+)*+', 0)"
 
 
 def keywords(text: str, stops: StopList) -> Column:
@@ -105,24 +110,28 @@ def scored_phrases(text: str, stops: StopList) -> Column:
     return F.expr(
         let(
             phrases=_phrase_occurrences(text, stops),
-            result=f"""if(phrases IS NULL, NULL, transform({_RANKED}, (entry, i) -> named_struct(
-                'phrase', entry.phrase, 'score_micro', -entry.negated, 'rank', i + 1)))""",
+            ordered=_BEST_FIRST,
+            different="filter(ordered, (p, i) -> i = 0 OR p.phrase != ordered[i - 1].phrase)",
+            result="""transform(different, (p, i) ->
+                named_struct('phrase', p.phrase, 'score_micro', -p.negated, 'rank', i + 1))""",
         )
     )
 
 
-def leading_phrases(text: str, stops: StopList, limit: int | str) -> Column:
+def leading_phrases(text: str, stops: StopList, limit: int | str | None) -> Column:
     """The ``limit`` best distinct phrases, in no particular order.
 
-    ``limit`` is a number or the name of a column in which null means "all". Texts that have no
-    more phrases than that are not scored.
+    ``limit`` is a number or an SQL expression; none or null means "all". Texts that have no more
+    phrases than that are not scored.
     """
+    if limit is None:
+        return distinct_phrases(text, stops)
     return F.expr(
         let(
             phrases=_phrase_occurrences(text, stops),
-            different="array_distinct(phrases)",
-            result=f"""if(size(different) > {limit},
-                slice({_RANKED}, 1, {limit}).phrase, different)""",
+            result=f"""if(size(phrases) > {limit},
+                slice(array_distinct({_BEST_FIRST}.phrase), 1, {limit}),
+                array_distinct(phrases))""",
         )
     )
 

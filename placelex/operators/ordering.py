@@ -1,8 +1,9 @@
-"""Window calculations over keys, or whole tables, that are too long for one task.
+"""Window calculations over keys, or whole tables, that may be too long for one task.
 
-Rows are cut into slices of similar size along their order, whatever their keys. Windows run inside
-each slice, and a key that continues from an earlier slice gets what came before as a carry. Only
-the first key of a slice can continue, so there is at most one carry per slice.
+A window sends all rows of a key to one task. Here the rows of long keys are first cut into slices
+along their order. Windows run inside each slice, and a key that continues from an earlier slice
+gets what came before as a *carry*. Only the first key of a slice can continue, so there is at most
+one carry per slice. Short keys stay whole, and if all keys are short this is a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,31 +12,50 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placelex.operators.joins import shuffle_width
+from placelex.operators.joins import join_lookup, shuffle_width
 from placelex.workspace import materialize
 
+ROWS_PER_TASK = 200_000
 _SLICE = "_slice"
 
 
+def _cut(rows: DataFrame, *order: Column | str) -> DataFrame:
+    # The cuts come from a sample, so the slices are stored before anything reads them twice.
+    ranges = rows.repartitionByRange(shuffle_width(rows), *order)
+    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+
+
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows that have a total ``order`` within each value of ``keys``, which are never null."""
 
-    sliced: DataFrame
+    frame: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
+    is_cut: bool
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        rows_per_task: int = ROWS_PER_TASK,
     ) -> "OrderedRows":
-        # The cuts come from a sample, so the slices are stored before anything reads them twice.
-        ranges = rows.repartitionByRange(shuffle_width(rows), *keys, *order)
-        return cls(materialize(ranges.withColumn(_SLICE, F.spark_partition_id())), keys, order)
+        if not keys:
+            return cls(_cut(rows, *order), keys, order, is_cut=True)
+        rows = materialize(rows)
+        long_keys = rows.groupBy(*keys).count().where(F.col("count") > rows_per_task).select(*keys)
+        if long_keys.isEmpty():
+            return cls(rows, keys, order, is_cut=False)
+        long_keys = materialize(long_keys)
+        sliced = _cut(join_lookup(rows, long_keys, keys, "left_semi"), *keys, *order)
+        whole = join_lookup(rows, long_keys, keys, "left_anti").withColumn(_SLICE, F.lit(-1))
+        return cls(sliced.unionByName(whole).select(*rows.columns, _SLICE), keys, order, True)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.frame.drop(_SLICE)
 
     def with_sum_before(self, **values: Column) -> "OrderedRows":
         """Add the sum of each value over the earlier rows of the key; 0 in its first row."""
@@ -58,21 +78,25 @@ class OrderedRows:
         per_slice: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> "OrderedRows":
-        group = [*self.keys, _SLICE]
+        """Add ``combine(result over the earlier rows of the slice, carry)`` for each value."""
+        group = [*self.keys, _SLICE] if self.is_cut else list(self.keys)
         before = (Window.unboundedPreceding, -1)
         earlier_rows = Window.partitionBy(*group).orderBy(*self.order).rowsBetween(*before)
-        earlier_slices = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(*before)
-
-        totals = self.sliced.groupBy(*group).agg(
-            *(per_slice(value).alias(name) for name, value in values.items())
+        inside = {name: running(value).over(earlier_rows) for name, value in values.items()}
+        if not self.is_cut:
+            results = {name: combine(inside[name], F.lit(None)) for name in values}
+            return replace(self, frame=self.frame.withColumns(results))
+
+        totals = (
+            self.frame.where(F.col(_SLICE) >= 0)
+            .groupBy(*group)
+            .agg(*(per_slice(value).alias(name) for name, value in values.items()))
         )
+        earlier_slices = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(*before)
         carry = F.struct(*(running(F.col(n)).over(earlier_slices).alias(n) for n in values))
         continues = F.count(_SLICE).over(earlier_slices) > 0
         carries = totals.select(*group, F.when(continues, carry).alias("_carry")).dropna()
 
-        joined = self.sliced.join(F.broadcast(carries), group, "left")
-        results = {
-            name: combine(running(value).over(earlier_rows), F.col(f"_carry.{name}"))
-            for name, value in values.items()
-        }
-        return replace(self, sliced=joined.withColumns(results).drop("_carry"))
+        joined = self.frame.join(F.broadcast(carries), group, "left")
+        results = {name: combine(inside[name], F.col(f"_carry.{name}")) for name in values}
+        return replace(self, frame=joined.withColumns(results).drop("_carry"))

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placelex.operators.ordering import OrderedRows
-from placelex.workspace import materialize
+from placelex.operators.ordering import ROWS_PER_TASK, OrderedRows
 
+# How many entries of a list the dashboard shows.
 SHOWN = 6
-ROWS_PER_TASK = 500_000
 
 
 def best_first(score: Column | str, item: str) -> list[Column]:
@@ -17,12 +16,6 @@ def best_first(score: Column | str, item: str) -> list[Column]:
     return [F.desc(score), F.asc(item)]
 
 
-def _numbered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str
-) -> DataFrame:
-    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-
-
 def top_k(
     rows: DataFrame,
     keys: Sequence[str],
@@ -34,7 +27,8 @@ def top_k(
 
     Spark applies the limit before the shuffle too, so a hot key sends ``k`` rows per task.
     """
-    return _numbered(rows, keys, order, name).where(F.col(name) <= k)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, number).where(F.col(name) <= k)
 
 
 def latest(rows: DataFrame, key: str, *by: str) -> DataFrame:
@@ -50,12 +44,7 @@ def rank_all(
     name: str = "rank",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Number all rows of each key from 1, however long its list is.
-
-    A plain window serves only if all rows together are no more than one task should sort.
-    """
-    rows = materialize(rows)
-    if keys and rows.count() <= rows_per_task:
-        return _numbered(rows, keys, order, name)
-    counted = OrderedRows.of(rows, keys, order).with_sum_before(**{name: F.lit(1)}).rows
+    """Number all rows of each key from 1. Many tasks share a list that is too long for one."""
+    ordered = OrderedRows.of(rows, keys, order, rows_per_task)
+    counted = ordered.with_sum_before(**{name: F.lit(1)}).rows
     return counted.withColumn(name, (F.col(name) + 1).cast("int"))

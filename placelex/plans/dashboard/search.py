@@ -84,7 +84,7 @@ def lookup_city_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_completions(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The table behind the search box: the six most used words for each typed beginning."""
-    totals = counted_words(*Tables(spark, tables_dir).corpus()).groupBy("word").count()
+    totals = counted_words(*Tables(spark, tables_dir).corpus()).groupBy("word").agg(F.sum("copies").alias("count"))
     lengths = f"sequence(1, least(length(word), {COMPLETE_UP_TO}))"
     offers = totals.selectExpr(
         f"explode(transform({lengths}, n -> left(word, n))) AS typed", "word", "`count` AS total"

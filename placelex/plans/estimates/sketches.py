@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelex.functions.dates import crawl_week
 from placelex.functions.phrases import StopList, distinct_phrases, keyword_set, keywords
 from placelex.operators.count_min import build_sketch, estimate_counts
 from placelex.plans.dashboard.lookups import CITIES_OF_WORD
 from placelex.plans.phrases.extraction import score_field_phrases
-from placelex.plans.words import TOP_PHRASES, crawl_week, with_city_key
+from placelex.plans.words import TOP_PHRASES, with_city_key
 from placelex.sinks.tables import write_table
 from placelex.sources.tables import Tables
 from placelex.workspace import output_folder

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelex.functions.dates import crawl_day
 from placelex.operators.ranking import best_first, latest, top_k
-from placelex.plans.words import crawl_day, with_city_key
+from placelex.plans.words import with_city_key
 from placelex.sinks.tables import write_table
 from placelex.sources.tables import Tables
 from placelex.workspace import output_folder

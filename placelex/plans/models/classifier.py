@@ -8,10 +8,11 @@ commoner than listings in general are. Predicting is a join and a sum.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelex.functions.dates import crawled_before
 from placelex.functions.text import city_key, words
 from placelex.operators.joins import join_lookup
 from placelex.operators.ranking import best_first, top_k
-from placelex.plans.words import crawled_before, with_combined_text
+from placelex.plans.words import combined_text
 from placelex.sinks.tables import write_table
 from placelex.sources.tables import Tables, spread
 from placelex.workspace import materialize, output_folder
@@ -27,14 +28,14 @@ _ALWAYS = ""
 
 def _clues() -> Column:
     whole_name = F.concat(F.lit(_GROUP), F.lower("group_name"))
-    return F.array_compact(F.array_union(words("text"), F.array(whole_name)))
+    return F.array_compact(F.array_union(words(combined_text()), F.array(whole_name)))
 
 
 def train_city_model(labelled: DataFrame) -> DataFrame:
     """``(clue, city, votes)`` from listings whose ``city`` is their label."""
     sizes = materialize(labelled.groupBy("city").agg(F.count("*").alias("listings")))
     total = sizes.agg(F.sum("listings")).first()[0] or 1
-    clues = with_combined_text(labelled).select(F.explode(_clues()).alias("clue"), "city")
+    clues = labelled.select(F.explode(_clues()).alias("clue"), "city")
     counts = materialize(clues.groupBy("clue", "city").agg(F.count("*").alias("n")))
     overall = counts.groupBy("clue").agg(F.sum("n").alias("overall"))
 
@@ -55,7 +56,7 @@ def train_city_model(labelled: DataFrame) -> DataFrame:
 def predict_cities(listings: DataFrame, model: DataFrame) -> DataFrame:
     """``(row_id, predicted_city)``. Votes are whole numbers, so equal texts get equal answers."""
     clue = F.explode(F.array_append(_clues(), _ALWAYS)).alias("clue")
-    ballots = join_lookup(with_combined_text(listings).select("row_id", clue), model, "clue")
+    ballots = join_lookup(listings.select("row_id", clue), model, "clue")
     tally = ballots.groupBy("row_id", "city").agg(F.sum("votes").alias("votes"))
     winners = top_k(tally, ["row_id"], best_first("votes", "city"), 1)
     return winners.selectExpr("row_id", "city AS predicted_city")

@@ -8,15 +8,10 @@ city's circles. No two cities are compared, so the work is linear in the number
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelex.functions.dates import crawled_before
 from placelex.operators.joins import join_lookup
 from placelex.operators.ranking import SHOWN, best_first, rank_all, top_k
-from placelex.plans.words import (
-    NAME_FIELDS,
-    crawled_before,
-    total_weight,
-    weighted_words,
-    with_city_key,
-)
+from placelex.plans.words import NAME_FIELDS, weigh_chosen_and_all
 from placelex.sinks.tables import write_table
 from placelex.sources.tables import Tables
 from placelex.workspace import materialize, output_folder
@@ -67,14 +62,12 @@ def city_word_recommendations(
     listings, stops = Tables(spark, tables_dir).corpus()
     output = output_folder(spark, output)
     pairs = materialize(
-        weighted_words(with_city_key(listings), stops, NAME_FIELDS, "city", "crawled_at")
-        .groupBy("city", "word")
-        .agg(total_weight(crawled_before(train_until)).alias("weight"))
+        weigh_chosen_and_all(listings, crawled_before(train_until), stops, NAME_FIELDS)
     )
-    recommended = recommend_words(pairs.where("weight IS NOT NULL"))
+    recommended = recommend_words(pairs.where("weight > 0"))
     recommended = write_table(recommended, output, "recommendations", ["city", "rank"])
 
-    later = pairs.where("weight IS NULL").selectExpr("city", "word", "true AS hit")
+    later = pairs.where("weight = 0").selectExpr("city", "word", "true AS hit")
     hits = recommended.join(later, ["city", "word"], "left").agg(
         F.count("*").alias("recommendations"), F.count("hit").alias("hits")
     )

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelex.functions.phrases import StopList, leading_phrases, scored_phrases
+from placelex.functions.phrases import StopList, scored_phrases
 from placelex.operators.ranking import best_first, top_k
 from placelex.plans.words import (
     ALL_FIELDS,
     TOP_PHRASES,
+    combined_text,
+    count_copies,
+    field_phrases,
     field_texts,
     total_weight,
     with_city_key,
-    with_combined_text,
 )
-from placelex.sources.tables import Tables
+from placelex.sources.tables import Tables, spread
 
 
 def score_field_phrases(listings: DataFrame, stops: StopList) -> DataFrame:
@@ -22,17 +24,55 @@ def score_field_phrases(listings: DataFrame, stops: StopList) -> DataFrame:
     return texts.select("row_id", "field", F.inline(scored_phrases("text", stops)))
 
 
+def tag_listings(listings: DataFrame, stops: StopList, k: int = TOP_PHRASES) -> DataFrame:
+    """The ``k`` best phrases of each listing's combined text, computed without a shuffle."""
+    texts = listings.select("row_id", "event_id", combined_text())
+    best = F.inline(F.slice(scored_phrases("text", stops), 1, k))
+    tags = texts.select("row_id", "event_id", best)
+    return tags.select("row_id", "event_id", "rank", "phrase", "score_micro")
+
+
+def judge_phrases(listings: DataFrame, stops: StopList) -> DataFrame:
+    """Per phrase, the descriptions that hold it (``referenced``) and rank it (``extracted``)."""
+    counts = (
+        count_copies(listings.select("description"))
+        .select("copies", F.inline(scored_phrases("description", stops)))
+        .groupBy("phrase")
+        .agg(
+            F.sum("copies").alias("referenced"),
+            F.expr(f"sum(copies) FILTER (WHERE rank <= {TOP_PHRASES}) AS extracted"),
+        )
+    )
+    return counts.where("extracted > 0").selectExpr(
+        "*",
+        "extracted / referenced AS exclusivity",
+        "extracted / referenced * extracted AS essentiality",
+    )
+
+
+def rank_city_phrases(listings: DataFrame, stops: StopList) -> DataFrame:
+    """The heaviest phrases of each city; one-word phrases use up their place but do not rank."""
+    weights = (
+        count_copies(field_texts(with_city_key(listings), ALL_FIELDS, "city"))
+        .withColumn("phrase", F.explode(field_phrases(stops, ALL_FIELDS)))
+        .where(F.col("phrase").contains(" "))
+        .groupBy("city", "phrase")
+        .agg(total_weight(ALL_FIELDS).alias("weight"))
+    )
+    leaders = top_k(weights, ["city"], best_first("weight", "phrase"))
+    return leaders.select("city", "rank", "phrase", "weight")
+
+
 def rake_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All key phrases of each listing's name, group name and description, scored and ranked."""
-    return score_field_phrases(*Tables(spark, tables_dir).corpus())
+    listings, stops = Tables(spark, tables_dir).corpus()
+    return score_field_phrases(spread(listings), stops)
 
 
 def event_top_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tags for each listing: the five best phrases of its three texts joined together."""
     listings, stops = Tables(spark, tables_dir).corpus()
-    best = F.slice(scored_phrases("text", stops), 1, TOP_PHRASES)
-    tags = with_combined_text(listings).select("row_id", "event_id", F.inline(best))
-    return tags.select("row_id", "event_id", "rank", "phrase", "score_micro")
+    return tag_listings(spread(listings), stops)
 
 
 def phrase_essentiality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,29 +81,9 @@ def phrase_essentiality(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``exclusivity`` is that share, and ``essentiality`` scales it by how often it happens, so the
     phrases that descriptions are about come before those that they merely mention.
     """
-    listings, stops = Tables(spark, tables_dir).corpus()
-    phrases = listings.select(F.inline(scored_phrases("description", stops)))
-    counts = phrases.groupBy("phrase").agg(
-        F.count("*").alias("referenced"),
-        F.count_if(F.col("rank") <= TOP_PHRASES).alias("extracted"),
-    )
-    return counts.where("extracted > 0").selectExpr(
-        "*",
-        "extracted / referenced AS exclusivity",
-        "extracted / referenced * extracted AS essentiality",
-    )
+    return judge_phrases(*Tables(spark, tables_dir).corpus())
 
 
 def city_top_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six heaviest phrases of several words in each city, under the field weights."""
-    listings, stops = Tables(spark, tables_dir).corpus()
-    phrase = F.explode(leading_phrases("text", stops, "phrase_limit")).alias("phrase")
-    weights = (
-        field_texts(with_city_key(listings), ALL_FIELDS, "city")
-        .select("city", "weight", phrase)
-        .where(F.col("phrase").contains(" "))
-        .groupBy("city", "phrase")
-        .agg(total_weight().alias("weight"))
-    )
-    leaders = top_k(weights, ["city"], best_first("weight", "phrase"))
-    return leaders.select("city", "rank", "phrase", "weight")
+    return rank_city_phrases(*Tables(spark, tables_dir).corpus())

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelex.functions.phrases import StopList, keyword_set
+from placelex.functions.phrases import StopList, keywords
 from placelex.functions.text import words
-from placelex.plans.words import ALL_FIELDS, field_texts, with_city_key
+from placelex.plans.words import ALL_FIELDS, count_copies, field_texts, with_city_key
 from placelex.sources.stop_list import read_stop_lines, stop_list_of
 from placelex.sources.tables import Tables, spread
 from placelex.workspace import output_folder
@@ -36,9 +36,10 @@ def find_widespread_words(
     keyed = with_city_key(listings)
     all_listings, all_cities = keyed.agg(F.count("*"), F.count_distinct("city")).first()
     reach = (
-        keyed.select("city", F.explode(keyword_set(stops, "description")).alias("word"))
+        count_copies(keyed.select("city", "description"))
+        .withColumn("word", F.explode(F.array_distinct(keywords("description", stops))))
         .groupBy("word")
-        .agg(F.count("*").alias("listings"), F.count_distinct("city").alias("cities"))
+        .agg(F.sum("copies").alias("listings"), F.count_distinct("city").alias("cities"))
     )
     return (
         reach.where(F.col("listings") * one_listing_in >= all_listings)

@@ -1,21 +1,26 @@
 """Jobs that explain the rankings and show how far they can be trusted."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from placelex.functions.phrases import StopList
 from placelex.operators.joins import join_lookup
 from placelex.operators.ranking import SHOWN, best_first, top_k
 from placelex.plans.words import (
     ALL_FIELDS,
     count_city_words,
+    count_copies,
+    field_phrases,
     field_texts,
+    long_words,
     total_weight,
     weigh_city_words,
-    weighable_words,
     weighted_words,
     with_city_key,
 )
-from placelex.sources.tables import Tables
+from placelex.sources.tables import Tables, spread
 from placelex.workspace import materialize
 
 EXAMPLES = 3
@@ -29,46 +34,37 @@ WEIGHT_VARIANTS = {
 }
 
 
-def list_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Length and total of every served list, and the share that its six shown entries hold."""
-    listings, stops = Tables(spark, tables_dir).corpus()
-    by_word = count_city_words(listings, stops).selectExpr(
-        "'word_cities' AS store", "word AS list_key", "double(n) AS score"
-    )
-    by_city = weigh_city_words(listings, stops).selectExpr("'city_words'", "city", "weight")
+def measure_lists(entries: DataFrame) -> DataFrame:
+    """Length, total and shown share of each list in ``(store, list_key, score)`` rows.
 
-    # The window sees one row per different score, about the square root of the list's total.
-    tiers = by_word.union(by_city).groupBy("store", "list_key", "score").count()
-    higher = Window.partitionBy("store", "list_key").orderBy(F.desc("score"))
-    places_left = SHOWN - (F.sum("count").over(higher) - F.col("count"))
-    total = F.sum(F.col("score") * F.col("count"))
+    No list is sorted: the window sees one row per different score, and a list has about as many of
+    those as the square root of its total.
+    """
+    tiers = entries.groupBy("store", "list_key", "score").agg(F.count("*").alias("entries"))
+    from_top = Window.partitionBy("store", "list_key").orderBy(F.desc("score"))
+    entries_above = F.sum("entries").over(from_top) - F.col("entries")
+    places_left = F.greatest(SHOWN - entries_above, F.lit(0))
     return (
-        tiers.withColumn("shown", F.least("count", F.greatest(places_left, F.lit(0))))
+        tiers.withColumn("shown", F.least("entries", places_left))
         .groupBy("store", "list_key")
         .agg(
-            F.sum("count").alias("list_length"),
-            total.alias("total"),
-            (F.sum(F.col("score") * F.col("shown")) / total).alias("shown_share"),
+            F.sum("entries").alias("list_length"),
+            F.expr("sum(score * entries) AS total"),
+            F.expr("sum(score * shown) / sum(score * entries) AS shown_share"),
         )
     )
 
 
-def top_word_example_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each of a city's six leading words, the three listings that add most to it."""
-    tables = Tables(spark, tables_dir)
-    listings, stops = tables.corpus()
-    texts = materialize(
-        field_texts(with_city_key(listings), ALL_FIELDS, "row_id", "city").select(
-            "row_id", "city", "weight", weighable_words("text", stops, "phrase_limit").alias("words")
-        )
-    )
-    weights = (
-        texts.selectExpr("city", "weight", "explode(words) AS word")
-        .groupBy("city", "word")
-        .agg(total_weight().alias("weight"))
-    )
+def find_example_listings(listings: DataFrame, stops: StopList, k: int = EXAMPLES) -> DataFrame:
+    """For each shown word of a city the ``k`` listings that add most to it, earlier rows first."""
+    words = long_words(field_phrases(stops, ALL_FIELDS)).alias("words")
+    texts = field_texts(with_city_key(listings), ALL_FIELDS, "row_id", "city")
+    texts = materialize(texts.select("row_id", "city", "field", words))
+    weight = total_weight(ALL_FIELDS, copies=1)
+
+    weights = texts.withColumn("word", F.explode("words")).groupBy("city", "word")
     leaders = (
-        top_k(weights, ["city"], best_first("weight", "word"))
+        top_k(weights.agg(weight.alias("weight")), ["city"], best_first("weight", "word"))
         .groupBy("city")
         .agg(F.collect_list("word").alias("leaders"))
     )
@@ -76,53 +72,84 @@ def top_word_example_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         join_lookup(texts, leaders, "city")
         .withColumn("word", F.expr("explode(filter(words, w -> array_contains(leaders, w)))"))
         .groupBy("city", "word", "row_id")
-        .agg(total_weight().alias("contribution"))
+        .agg(weight.alias("contribution"))
     )
     order = best_first("contribution", "row_id")
-    examples = top_k(contributions, ["city", "word"], order, EXAMPLES, "example")
-    return examples.join(tables.listings().select("row_id", "event_name"), "row_id").select(
-        "city", "word", "example", "row_id", "event_name", "contribution"
-    )
+    examples = top_k(contributions, ["city", "word"], order, k, "example")
+    named = examples.join(listings.select("row_id", "event_name"), "row_id")
+    return named.select("city", "word", "example", "row_id", "event_name", "contribution")
 
 
-def city_distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The six words that set each city apart: weight times the log of their rarity among cities."""
-    weights = materialize(weigh_city_words(*Tables(spark, tables_dir).corpus()))
+def find_distinctive_words(weights: DataFrame) -> DataFrame:
+    """The best words of each city by TF-IDF, where a city is the document."""
+    weights = materialize(weights)
     all_cities = weights.select("city").distinct().count()
     reach = weights.groupBy("word").agg(F.count("*").alias("cities"))
-    scored = join_lookup(weights, reach.where(F.col("cities") < all_cities), "word").withColumn(
-        "score", F.col("weight") * F.log(all_cities / F.col("cities"))
-    )
+    uncommon = join_lookup(weights, reach.where(F.col("cities") < all_cities), "word")
+    scored = uncommon.withColumn("score", F.col("weight") * F.log(all_cities / F.col("cities")))
     leaders = top_k(scored, ["city"], best_first(F.round("score", 6), "word"))
     return leaders.select("city", "rank", "word", "cities", "score")
 
 
-def field_weight_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many of a city's six leading words stay, and keep their rank, under other weights."""
-    listings, stops = Tables(spark, tables_dir).corpus()
+def compare_weightings(
+    listings: DataFrame, stops: StopList, variants: Mapping[str, Sequence[float]] = WEIGHT_VARIANTS
+) -> DataFrame:
+    """Each city's shown words under each variant against those under the usual weights."""
     names = [field.name for field in ALL_FIELDS]
-    counts = (
-        weighted_words(with_city_key(listings), stops, ALL_FIELDS, "city")
-        .groupBy("city", "word")
-        .agg(*(F.count_if(F.col("field") == name).alias(name) for name in names))
-    )
+    weightings = {"usual": [field.weight for field in ALL_FIELDS], **variants}
+
+    def count_in(name: str) -> Column:
+        return F.sum(F.when(F.col("field") == name, F.col("copies")).otherwise(0)).alias(name)
+
+    def weight_under(variant: str) -> Column:
+        return sum(F.col(n) * float(w) for n, w in zip(names, weightings[variant])).alias(variant)
 
-    weightings = {"base": [field.weight for field in ALL_FIELDS], **WEIGHT_VARIANTS}
-    totals = [
-        F.expr(" + ".join(f"{w}D * {name}" for w, name in zip(weights, names))).alias(variant)
-        for variant, weights in weightings.items()
-    ]
-    weighed = counts.unpivot(["city", "word"], totals, "variant", "weight").where("weight > 0")
-    leaders = top_k(weighed, ["city", "variant"], best_first("weight", "word"))
-
-    in_rank_order = "sort_array(collect_list(struct(rank, word)) FILTER (WHERE variant = '{}')).word"
-    lists = leaders.groupBy("city").agg(
-        *(F.expr(in_rank_order.format(variant)).alias(variant) for variant in weightings)
+    def list_under(variant: str) -> Column:
+        entry = F.when(F.col("variant") == variant, F.struct("rank", "word"))
+        return F.sort_array(F.collect_list(entry))["word"].alias(variant)
+
+    texts = count_copies(field_texts(with_city_key(listings), ALL_FIELDS, "city"))
+    weights = (
+        weighted_words(texts, stops, ALL_FIELDS)
+        .groupBy("city", "word")
+        .agg(*map(count_in, names))
+        .unpivot(["city", "word"], [weight_under(v) for v in weightings], "variant", "weight")
+        .where("weight > 0")
     )
-    return lists.unpivot(["city", "base"], list(WEIGHT_VARIANTS), "variant", "words").selectExpr(
-        "city",
-        "variant",
-        "size(array_intersect(base, words)) AS shared",
-        "size(filter(base, (word, i) -> word = get(words, i))) AS same_rank",
-        "get(words, 0) AS top_word",
+    return (
+        top_k(weights, ["city", "variant"], best_first("weight", "word"))
+        .groupBy("city")
+        .agg(*map(list_under, weightings))
+        .unpivot(["city", "usual"], list(variants), "variant", "words")
+        .selectExpr(
+            "city",
+            "variant",
+            "size(array_intersect(usual, words)) AS shared",
+            "size(filter(usual, (word, i) -> word = get(words, i))) AS same_rank",
+            "get(words, 0) AS top_word",
+        )
     )
+
+
+def list_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length and total of every served list, and the share that its six shown entries hold."""
+    listings, stops = Tables(spark, tables_dir).corpus()
+    by_word = count_city_words(listings, stops).selectExpr("'word_cities'", "word", "double(n)")
+    by_city = weigh_city_words(listings, stops).selectExpr("'city_words'", "city", "weight")
+    return measure_lists(by_word.union(by_city).toDF("store", "list_key", "score"))
+
+
+def top_word_example_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each of a city's six leading words, the three listings that add most to it."""
+    listings, stops = Tables(spark, tables_dir).corpus()
+    return find_example_listings(spread(listings), stops)
+
+
+def city_distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six words that set each city apart: weight times the log of their rarity among cities."""
+    return find_distinctive_words(weigh_city_words(*Tables(spark, tables_dir).corpus()))
+
+
+def field_weight_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of a city's six leading words stay, and keep their rank, under other weights."""
+    return compare_weightings(*Tables(spark, tables_dir).corpus())

@@ -1,41 +1,35 @@
 """Leading words by something other than the city alone: group, state, map cell and week."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelex.functions.dates import crawl_week
 from placelex.functions.geo import is_usable
-from placelex.functions.phrases import keyword_set
+from placelex.functions.phrases import StopList, keyword_set
 from placelex.operators.ranking import best_first, top_k
-from placelex.plans.words import ALL_FIELDS, crawl_week, total_weight, weighted_words, with_city_key
-from placelex.sources.tables import Tables
+from placelex.plans.words import weigh_words, with_city_key
+from placelex.sources.pages import page_events
+from placelex.sources.tables import Tables, spread
 
 # Map cells per degree.
 ZOOMS = (1, 4, 16)
 
 
-def group_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A profile of every hosting group: its six heaviest words under the field weights."""
-    listings, stops = Tables(spark, tables_dir).corpus()
-    weights = (
-        weighted_words(listings.where("group_id IS NOT NULL"), stops, ALL_FIELDS, "group_id")
-        .groupBy("group_id", "word")
-        .agg(total_weight().alias("weight"))
-    )
+def rank_group_words(listings: DataFrame, stops: StopList) -> DataFrame:
+    """The heaviest words of each group, under the same field weights as those of cities."""
+    weights = weigh_words(listings.where("group_id IS NOT NULL"), "group_id", stops)
     leaders = top_k(weights, ["group_id"], best_first("weight", "word"))
     return leaders.select("group_id", "rank", "word", "weight")
 
 
-def state_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The six name words with most distinct events in each crawled state and in all together."""
-    tables = Tables(spark, tables_dir)
-    events = (
-        tables.pages()
-        .selectExpr("state", "results.id AS id", "results.name AS name")
-        .selectExpr("state", "inline(arrays_zip(id, name))")
-        .where("id IS NOT NULL")
-    )
+def rank_state_words(pages: DataFrame, stops: StopList) -> DataFrame:
+    """The name words with most distinct events at level 'state', and at level 'all'."""
     counts = (
-        events.withColumn("word", F.explode(keyword_set(tables.stop_list(), "name")))
+        page_events(pages, "state", id="id", name="name")
+        .where("id IS NOT NULL")
+        .withColumn("word", F.explode(keyword_set(stops, "name")))
         .selectExpr("stack(2, 'state', state, 'all', '') AS (level, state)", "word", "id")
         .groupBy("level", "state", "word")
         .agg(F.count_distinct("id").alias("events"))
@@ -44,13 +38,14 @@ def state_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leaders.select("level", "state", "rank", "word", "events")
 
 
-def map_cell_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The six leading name words per map cell at three zooms, however the city is spelled."""
-    listings, stops = Tables(spark, tables_dir).corpus()
+def rank_cell_words(
+    listings: DataFrame, stops: StopList, zooms: Sequence[int] = ZOOMS
+) -> DataFrame:
+    """The words in most event and group names of each map cell, for each zoom."""
     counts = (
         listings.where(is_usable("longitude", "lattitude"))
         .withColumn("word", F.explode(keyword_set(stops, "event_name", "group_name")))
-        .withColumn("zoom", F.explode(F.lit(list(ZOOMS))))
+        .withColumn("zoom", F.explode(F.lit(list(zooms))))
         .groupBy(
             "zoom",
             F.expr("int(floor(longitude * zoom)) AS cell_x"),
@@ -63,9 +58,8 @@ def map_cell_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k(counts, cell, best_first("n", "word")).select(*cell, "rank", "word", "n")
 
 
-def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The six name words whose number of events grew most in each city since the week before."""
-    listings, stops = Tables(spark, tables_dir).corpus()
+def rank_weekly_gains(listings: DataFrame, stops: StopList) -> DataFrame:
+    """The name words of each city and week by their gain in distinct events on the week before."""
     weekly = (
         with_city_key(listings.where("event_id IS NOT NULL"))
         .withColumn("week", crawl_week())
@@ -73,8 +67,36 @@ def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("city", "week", "word")
         .agg(F.count_distinct("event_id").alias("n"))
     )
-    by_day = Window.partitionBy("city", "word").orderBy(F.unix_date("week"))
-    week_before = F.zeroifnull(F.sum("n").over(by_day.rangeBetween(-7, -7)))
-    growing = weekly.withColumn("previous_n", week_before).where("n > previous_n")
+    # Each count is entered for its own week, and as the previous count for the week after.
+    both = "stack(2, week, n, 0L, date_add(week, 7), 0L, n) AS (week, n, previous_n)"
+    growing = (
+        weekly.selectExpr("city", "word", both)
+        .groupBy("city", "week", "word")
+        .agg(F.sum("n").alias("n"), F.sum("previous_n").alias("previous_n"))
+        .where("n > previous_n")
+    )
     leaders = top_k(growing, ["city", "week"], best_first(F.expr("n - previous_n"), "word"))
     return leaders.select("city", "week", "rank", "word", "n", "previous_n")
+
+
+def group_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A profile of every hosting group: its six heaviest words under the field weights."""
+    return rank_group_words(*Tables(spark, tables_dir).corpus())
+
+
+def state_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six name words with most distinct events in each crawled state and in all together."""
+    tables = Tables(spark, tables_dir)
+    return rank_state_words(tables.pages(), tables.stop_list())
+
+
+def map_cell_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six leading name words per map cell at three zooms, however the city is spelled."""
+    listings, stops = Tables(spark, tables_dir).corpus()
+    return rank_cell_words(spread(listings), stops)
+
+
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six name words whose number of events grew most in each city since the week before."""
+    listings, stops = Tables(spark, tables_dir).corpus()
+    return rank_weekly_gains(spread(listings), stops)

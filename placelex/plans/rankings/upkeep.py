@@ -5,17 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelex.functions.dates import crawled_before
 from placelex.functions.phrases import StopList
 from placelex.operators.ranking import best_first, top_k
 from placelex.plans.rankings.weighted import CITY_WORDS, rank_city_words
-from placelex.plans.words import (
-    ALL_FIELDS,
-    crawled_before,
-    total_weight,
-    weigh_city_words,
-    weighted_words,
-    with_city_key,
-)
+from placelex.plans.words import weigh_chosen_and_all, weigh_city_words
 from placelex.sinks.commits import CommitTable, newest_per
 from placelex.sinks.tables import write_table
 from placelex.sources.tables import Tables
@@ -104,19 +98,16 @@ def top_words_change_feed(
     The old lists are stored first, and only the returned changes are then written to them.
     """
     listings, stops = Tables(spark, tables_dir).corpus()
-    weights = materialize(
-        weighted_words(with_city_key(listings), stops, ALL_FIELDS, "city", "crawled_at")
-        .groupBy("city", "word")
-        .agg(total_weight(crawled_before(since)).alias("old"), total_weight().alias("new"))
-    )
+    weights = materialize(weigh_chosen_and_all(listings, crawled_before(since), stops))
 
     def leaders(weight: str) -> DataFrame:
-        ranked = top_k(weights.dropna(subset=weight), ["city"], best_first(weight, "word"))
+        ranked = top_k(weights.where(F.col(weight) > 0), ["city"], best_first(weight, "word"))
         return ranked.select("city", "word", "rank")
 
     output = output_folder(spark, output)
     served = ServedLists(spark, output)
-    served.table.commit(leaders("old"), "initial")
-    changes = write_table(served.changes_to(leaders("new")), output, "list_changes", ["city"])
+    served.table.commit(leaders("weight"), "initial")
+    changes = served.changes_to(leaders("weight_all"))
+    changes = write_table(changes, output, "list_changes", ["city"])
     served.apply(changes)
     return changes

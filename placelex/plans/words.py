@@ -2,8 +2,8 @@
 
 *Counted* words come from the best phrases of a listing's combined text and belong to the city as
 it was written. *Weighted* words come from each text field on its own, carry that field's weight
-and belong to the normalised city. Either way the listings are scanned once, and only partial sums
-are shuffled.
+and belong to the normalised city. Either way the listings are scanned once, each different text of
+a city is scored once, and no shuffle is keyed by the city alone.
 """
 
 from collections.abc import Sequence
@@ -20,97 +20,129 @@ TOP_PHRASES = 5
 
 @dataclass(frozen=True)
 class Field:
-    """A text column, what each of its words weighs and how many of its best phrases count.
-
-    Weights are added as decimals with three places, so sums are exact in any order.
-    """
+    """A text column, what each of its words weighs and how many of its best phrases count."""
 
     name: str
     weight: float
     phrase_limit: int | None = None
 
     def __post_init__(self) -> None:
-        if not 0 < self.weight < 100_000 or round(self.weight, 3) != self.weight:
-            raise ValueError(f"{self.name}: a weight is a multiple of 0.001 between 0 and 100000")
+        if not 0 < self.weight <= 1000 or round(self.weight, 3) != self.weight:
+            raise ValueError(f"{self.name}: a weight is a multiple of 0.001 between 0 and 1000")
         if self.phrase_limit is not None and self.phrase_limit < 1:
             raise ValueError(f"{self.name}: a phrase limit is at least 1")
 
+    @property
+    def milliweight(self) -> int:
+        """Weights are added as whole thousandths, so sums and ties are exact in any order."""
+        return round(self.weight * 1000)
+
 
 NAME_FIELDS = (Field("event_name", 2.0), Field("group_name", 1.5))
 ALL_FIELDS = (*NAME_FIELDS, Field("description", 1.0, TOP_PHRASES))
 
 
 def with_written_city(listings: DataFrame) -> DataFrame:
+    """Drop the listings whose city is null or empty."""
     return listings.where(F.col("city") != "")
 
 
 def with_city_key(listings: DataFrame) -> DataFrame:
     """Replace ``city`` by its key and drop the listings that have none."""
-    return listings.withColumn("city", city_key("city")).where("city IS NOT NULL")
+    return listings.where(F.col("city").rlike(r"[^0-9\s]")).withColumn("city", city_key("city"))
+
+
+def combined_text() -> Column:
+    return F.concat_ws(" ", "event_name", "description", "group_name").alias("text")
+
 
+def field_texts(listings: DataFrame, fields: Sequence[Field], *carried: str) -> DataFrame:
+    """One row ``(*carried, field, text)`` per non-null text field."""
+    texts = listings.unpivot(list(carried), [field.name for field in fields], "field", "text")
+    return texts.where("text IS NOT NULL")
+
+
+def count_copies(texts: DataFrame) -> DataFrame:
+    """Collapse equal rows into one with their number of ``copies``.
 
-def with_combined_text(listings: DataFrame) -> DataFrame:
-    return listings.withColumn("text", F.concat_ws(" ", "event_name", "description", "group_name"))
+    Events recur and are crawled again and again, and scoring a text costs many times more than
+    shuffling it. A stream keeps its rows, as it may aggregate only once.
+    """
+    if texts.isStreaming:
+        return texts.withColumn("copies", F.lit(1))
+    return texts.groupBy(*texts.columns).agg(F.count("*").alias("copies"))
 
 
 def counted_words(listings: DataFrame, stops: StopList) -> DataFrame:
-    """One ``(city, word)`` row per word occurrence in the best phrases of a combined text."""
+    """``(city, copies, word)`` per word occurrence in the best phrases of a combined text."""
+    texts = count_copies(with_written_city(listings).select("city", combined_text()))
     found = phrase_words(leading_phrases("text", stops, TOP_PHRASES))
-    texts = with_combined_text(with_written_city(listings))
-    return texts.select("city", F.explode(found).alias("word"))
+    return texts.select("city", "copies", F.explode(found).alias("word"))
 
 
 def count_city_words(listings: DataFrame, stops: StopList) -> DataFrame:
     """``(city, word, n)`` over the counted words."""
-    return counted_words(listings, stops).groupBy("city", "word").agg(F.count("*").alias("n"))
+    return counted_words(listings, stops).groupBy("city", "word").agg(F.sum("copies").alias("n"))
 
 
-def field_texts(listings: DataFrame, fields: Sequence[Field], *carried: str) -> DataFrame:
-    """One row ``(*carried, field, weight, phrase_limit, text)`` per non-null text field."""
-    rows = (
-        f"""named_struct('field', '{field.name}', 'weight', cast({field.weight} AS decimal(8, 3)),
-            'phrase_limit', int({field.phrase_limit or "NULL"}), 'text', `{field.name}`)"""
-        for field in fields
-    )
-    unpivoted = listings.selectExpr(*carried, f"inline(array({', '.join(rows)}))")
-    return unpivoted.where("text IS NOT NULL")
+def _by_field(values: dict[str, int | None]) -> str:
+    cases = " ".join(f"WHEN '{name}' THEN {value or 'NULL'}" for name, value in values.items())
+    return f"int(CASE field {cases} END)"
 
 
-def weighable_words(text: str, stops: StopList, phrase_limit: int | str) -> Column:
-    """The occurrences of words that are long enough to count, in the best phrases of a text."""
-    found = phrase_words(leading_phrases(text, stops, phrase_limit))
-    return F.filter(found, lambda word: F.length(word) >= MIN_KEYWORD_LENGTH)
+def field_phrases(stops: StopList, fields: Sequence[Field]) -> Column:
+    """The phrases of ``text`` that count under the phrase limit of its ``field``."""
+    limits = {field.name: field.phrase_limit for field in fields}
+    return leading_phrases("text", stops, _by_field(limits) if any(limits.values()) else None)
 
 
-def weighted_words(
-    listings: DataFrame, stops: StopList, fields: Sequence[Field], *carried: str
-) -> DataFrame:
-    """One row ``(*carried, field, weight, word)`` per weighted word occurrence."""
-    word = F.explode(weighable_words("text", stops, "phrase_limit")).alias("word")
-    return field_texts(listings, fields, *carried).select(*carried, "field", "weight", word)
+def long_words(phrases: Column) -> Column:
+    """The occurrences of words that are long enough to carry weight."""
+    return F.filter(phrase_words(phrases), lambda word: F.length(word) >= MIN_KEYWORD_LENGTH)
 
 
-def total_weight(where: Column | None = None) -> Column:
-    """Aggregate the weights of occurrences; null if ``where`` holds for none of them."""
-    return F.sum("weight" if where is None else F.when(where, F.col("weight"))).cast("double")
+def weighted_words(texts: DataFrame, stops: StopList, fields: Sequence[Field]) -> DataFrame:
+    """Turn rows with a ``field`` and a ``text`` into one row per ``word`` occurrence."""
+    carried = (name for name in texts.columns if name != "text")
+    word = F.explode(phrase_words(field_phrases(stops, fields))).alias("word")
+    return texts.select(*carried, word).where(f"length(word) >= {MIN_KEYWORD_LENGTH}")
 
 
-def weigh_city_words(
-    listings: DataFrame, stops: StopList, fields: Sequence[Field] = ALL_FIELDS
-) -> DataFrame:
-    """``(city, word, weight)`` over the weighted words."""
-    occurrences = weighted_words(with_city_key(listings), stops, fields, "city")
-    return occurrences.groupBy("city", "word").agg(total_weight().alias("weight"))
+def total_weight(fields: Sequence[Field], copies: int | str = "copies") -> Column:
+    """Aggregate occurrences, each weighing as its ``field`` does times its ``copies``."""
+    milliweight = _by_field({field.name: field.milliweight for field in fields})
+    return F.expr(f"sum(bigint({copies}) * {milliweight}) / 1000")
 
 
-def crawled_before(day: str) -> Column:
-    return F.col("crawled_at") < F.lit(day).cast("timestamp_ntz")
+def weigh_words(
+    listings: DataFrame, key: str, stops: StopList, fields: Sequence[Field] = ALL_FIELDS
+) -> DataFrame:
+    """``(key, word, weight)`` over the weighted words."""
+    occurrences = weighted_words(count_copies(field_texts(listings, fields, key)), stops, fields)
+    return occurrences.groupBy(key, "word").agg(total_weight(fields).alias("weight"))
 
 
-def crawl_day() -> Column:
-    return F.col("crawled_at").cast("date")
+def weigh_city_words(
+    listings: DataFrame, stops: StopList, fields: Sequence[Field] = ALL_FIELDS
+) -> DataFrame:
+    """``(city, word, weight)`` with all spellings of a city under its key."""
+    return weigh_words(with_city_key(listings), "city", stops, fields)
 
 
-def crawl_week() -> Column:
-    """The Monday on or before the day of the crawl."""
-    return F.date_sub(crawl_day(), F.weekday(crawl_day()))
+def weigh_chosen_and_all(
+    listings: DataFrame, chosen: Column, stops: StopList, fields: Sequence[Field] = ALL_FIELDS
+) -> DataFrame:
+    """``(city, word, weight, weight_all)``: over the ``chosen`` listings, possibly 0, and all."""
+    texts = (
+        field_texts(with_city_key(listings).withColumn("chosen", chosen), fields, "city", "chosen")
+        .groupBy("city", "field", "text")
+        .agg(F.count_if("chosen").alias("chosen"), F.count("*").alias("copies"))
+    )
+    return (
+        weighted_words(texts, stops, fields)
+        .groupBy("city", "word")
+        .agg(
+            total_weight(fields, "chosen").alias("weight"),
+            total_weight(fields).alias("weight_all"),
+        )
+    )

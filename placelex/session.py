@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A megabyte of text takes about a second to score, so small stages are worth spreading too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep one entry per word pair or request id, which outgrows an executor's heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -54,4 +54,4 @@ class Tables:
 
     def corpus(self) -> tuple[DataFrame, StopList]:
         """What every job over listing text starts from: the listings and the stop list."""
-        return spread(self.listings()), self.stop_list()
+        return self.listings(), self.stop_list()

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelex.functions.dates import crawl_day
 from placelex.functions.phrases import StopList, keyword_set
 from placelex.functions.text import city_key
 from placelex.operators.ordering import OrderedRows
 from placelex.operators.ranking import latest, top_k
-from placelex.plans.words import crawl_day, with_city_key
+from placelex.plans.words import with_city_key
 from placelex.sinks.commits import CommitTable, newest_per, summed_per
 from placelex.sinks.tables import write_table
 from placelex.sources.tables import Tables
