@@ -1 +1 @@
-"""Column expressions. All are Spark built-ins and need no shuffle."""
+"""Column expressions. Each works inside one row and needs no shuffle."""

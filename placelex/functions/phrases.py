@@ -1,13 +1,11 @@
-"""Keywords and key phrases of a text, after RAKE (Rose, Engel, Cramer and Cowley, 2010).
+"""Keywords and phrases of a text.
 
-A phrase is a maximal run of words that no stop word, symbol, tab or line feed interrupts. Within
-one text a word scores the mean length of the phrases it occurs in, and a phrase scores the sum of
-its words. In "Red wine and red cheese board", "red" scores (2 + 3) / 2, so "red wine" scores 4.5
-and "red cheese board" 8.5. Scores are kept as whole millionths, so that ties do not depend on the
-order of summation.
+A *word* is a maximal run of letters or numbers in the lowercased text. A *keyword* is a word of
+three or more characters that is not on the stop list. A *phrase* is a maximal run of words that no
+stop word, symbol, tab or line feed interrupts.
 
-Everything happens inside the row with built-in functions. The functions take the name of the text
-column, because the expressions are written in SQL.
+The functions take the name of the text column: they are written in SQL, so that a stop list reaches
+Spark in one call and not in one call per word.
 """
 
 from dataclasses import dataclass
@@ -15,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placelex.functions.binding import let
 from placelex.functions.text import LETTERS_AND_NUMBERS
 
 MIN_KEYWORD_LENGTH = 3
-SHORT_TEXT_WORDS = 256
+KEYWORD = f"[{LETTERS_AND_NUMBERS}]{{{MIN_KEYWORD_LENGTH},}}"
+PHRASE_BREAK = rf"[^{LETTERS_AND_NUMBERS} \r\x0B\f]+"
 
 
 @dataclass(frozen=True)
@@ -35,63 +33,9 @@ class StopList:
         return f"{word} IN ({listed})" if listed else "false"
 
 
-# Both scorers give one score per phrase. They read `runs`, the phrases of a text as arrays of
-# words, and `terms`, all those words in one array.
-
-# For short texts. A word that occurs once scores the length of its phrase, so only the few
-# repeated words need a search through the text.
-_SCORES_BY_SEARCH = let(
-    lengths="flatten(transform(runs, run -> array_repeat(size(run), size(run))))",
-    sorted="sort_array(terms)",
-    repeated="array_distinct(filter(sorted, (w, i) -> i > 0 AND w = sorted[i - 1]))",
-    lengths_of_repeated="transform(repeated, w -> filter(lengths, (n, i) -> terms[i] = w))",
-    means="""map_from_arrays(repeated, transform(lengths_of_repeated, found ->
-        aggregate(found, 0L, (total, n) -> total + n) * 1000000 div size(found)))""",
-    result="""transform(runs, run ->
-        aggregate(run, 0L, (total, w) -> total + coalesce(means[w], size(run) * 1000000L)))""",
-)
-
-# For texts of any length, in n log n. Sorted by word, the uses of a word form one span, over which
-# its mean is taken. Sorted back by phrase, the means of a phrase's words lie side by side.
-_SCORES_BY_SORT = let(
-    uses="""sort_array(flatten(transform(runs, (run, i) ->
-        transform(run, w -> named_struct('word', w, 'run', i)))))""",
-    ends="""filter(sequence(1, size(uses)), i ->
-        i = size(uses) OR uses[i].word != uses[i - 1].word)""",
-    spans="transform(ends, (stop, i) -> sequence(if(i = 0, 0, ends[i - 1]), stop - 1))",
-    means="""transform(spans, span -> aggregate(span, 0L, (total, i) ->
-        total + size(runs[uses[i].run])) * 1000000 div size(span))""",
-    shares="""sort_array(flatten(zip_with(spans, means, (span, mean) ->
-        transform(span, i -> named_struct('run', uses[i].run, 'score', mean)))))""",
-    starts="""filter(sequence(0, size(shares) - 1), i ->
-        i = 0 OR shares[i].run != shares[i - 1].run)""",
-    result="""zip_with(runs, starts, (run, first) -> aggregate(
-        sequence(first, first + size(run) - 1), 0L, (total, i) -> total + shares[i].score))""",
-)
-
-# Sorts `phrases`, repeats included, into rank order. Negating the score lets one ascending sort
-# put high scores first and break ties by phrase.
-_BEST_FIRST = let(
-    runs="transform(phrases, p -> split(p, ' '))",
-    terms="flatten(runs)",
-    scores=f"if(size(terms) <= {SHORT_TEXT_WORDS}, {_SCORES_BY_SEARCH}, {_SCORES_BY_SORT})",
-    result="""sort_array(transform(phrases, (p, i) ->
-        named_struct('negated', -scores[i], 'phrase', p)))""",
-)
-
-
-def _phrase_occurrences(text: str, stops: StopList) -> str:
-    # Symbols and stop words become empty tokens, which leave a double space between phrases.
-    token = rf"([{LETTERS_AND_NUMBERS}]+) *|[^{LETTERS_AND_NUMBERS} \r\x0B\f]+"
-    tokens = f"regexp_extract_all(lower(coalesce(`{text}`, '')), r'{token}', 1)"
-    spaced = f"array_join(transform({tokens}, w -> if({stops.holds('w')}, '', w)), ' ')"
-    return f"regexp_extract_all({spaced}, '[^ ]+(?: [^ ]+)*+', 0)"
-
-
 def keywords(text: str, stops: StopList) -> Column:
-    """Every occurrence of a word of three or more characters that is not a stop word."""
-    pattern = f"[{LETTERS_AND_NUMBERS}]{{{MIN_KEYWORD_LENGTH},}}"
-    found = f"regexp_extract_all(lower(coalesce(`{text}`, '')), r'{pattern}', 0)"
+    """Every occurrence of a keyword; none for a null text."""
+    found = f"regexp_extract_all(lower(coalesce(`{text}`, '')), r'{KEYWORD}', 0)"
     return F.expr(f"filter({found}, w -> NOT {stops.holds('w')})")
 
 
@@ -101,41 +45,14 @@ def keyword_set(stops: StopList, *texts: str) -> Column:
 
 
 def distinct_phrases(text: str, stops: StopList) -> Column:
-    """The distinct phrases of a text, unscored."""
-    return F.expr(f"array_distinct({_phrase_occurrences(text, stops)})")
-
-
-def scored_phrases(text: str, stops: StopList) -> Column:
-    """``array<struct<phrase, score_micro, rank>>``, by score descending and then by phrase."""
-    return F.expr(
-        let(
-            phrases=_phrase_occurrences(text, stops),
-            ordered=_BEST_FIRST,
-            different="filter(ordered, (p, i) -> i = 0 OR p.phrase != ordered[i - 1].phrase)",
-            result="""transform(different, (p, i) ->
-                named_struct('phrase', p.phrase, 'score_micro', -p.negated, 'rank', i + 1))""",
-        )
-    )
-
-
-def leading_phrases(text: str, stops: StopList, limit: int | str | None) -> Column:
-    """The ``limit`` best distinct phrases, in no particular order.
-
-    ``limit`` is a number or an SQL expression; none or null means "all". Texts that have no more
-    phrases than that are not scored.
-    """
-    if limit is None:
-        return distinct_phrases(text, stops)
-    return F.expr(
-        let(
-            phrases=_phrase_occurrences(text, stops),
-            result=f"""if(size(phrases) > {limit},
-                slice(array_distinct({_BEST_FIRST}.phrase), 1, {limit}),
-                array_distinct(phrases))""",
-        )
-    )
-
-
-def phrase_words(phrases: Column) -> Column:
+    """The distinct phrases of a text, single-spaced and unscored."""
+    # Symbols and stop words become empty tokens, which leave a double space between phrases.
+    token = f"([{LETTERS_AND_NUMBERS}]+) *|{PHRASE_BREAK}"
+    tokens = f"regexp_extract_all(lower(coalesce(`{text}`, '')), r'{token}', 1)"
+    spaced = f"array_join(transform({tokens}, w -> if({stops.holds('w')}, '', w)), ' ')"
+    return F.expr(f"array_distinct(regexp_extract_all({spaced}, '[^ ]+(?: [^ ]+)*+', 0))")
+
+
+def phrase_words(phrases: Column | str) -> Column:
     """Every word occurrence in an array of phrases."""
     return F.array_remove(F.split(F.array_join(phrases, " "), " "), "")

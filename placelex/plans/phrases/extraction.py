@@ -27,7 +27,7 @@ def score_field_phrases(listings: DataFrame, stops: StopList) -> DataFrame:
 def tag_listings(listings: DataFrame, stops: StopList, k: int = TOP_PHRASES) -> DataFrame:
     """The ``k`` best phrases of each listing's combined text, computed without a shuffle."""
     texts = listings.select("row_id", "event_id", combined_text())
-    best = F.inline(F.slice(scored_phrases("text", stops), 1, k))
+    best = F.inline(scored_phrases("text", stops, k))
     tags = texts.select("row_id", "event_id", best)
     return tags.select("row_id", "event_id", "rank", "phrase", "score_micro")
 

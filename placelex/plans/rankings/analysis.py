@@ -59,8 +59,8 @@ def find_example_listings(listings: DataFrame, stops: StopList, k: int = EXAMPLE
     """For each shown word of a city the ``k`` listings that add most to it, earlier rows first."""
     words = long_words(field_phrases(stops, ALL_FIELDS)).alias("words")
     texts = field_texts(with_city_key(listings), ALL_FIELDS, "row_id", "city")
-    texts = materialize(texts.select("row_id", "city", "field", words))
-    weight = total_weight(ALL_FIELDS, copies=1)
+    texts = materialize(texts.select("row_id", "city", "field", words)).withColumn("copies", F.lit(1))
+    weight = total_weight(ALL_FIELDS)
 
     weights = texts.withColumn("word", F.explode("words")).groupBy("city", "word")
     leaders = (

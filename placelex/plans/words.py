@@ -6,13 +6,14 @@ and belong to the normalised city. Either way the listings are scanned once, eac
 a city is scored once, and no shuffle is keyed by the city alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelex.functions.phrases import MIN_KEYWORD_LENGTH, StopList, leading_phrases, phrase_words
+from placelex.functions.phrases import MIN_KEYWORD_LENGTH, StopList, distinct_phrases, phrase_words
+from placelex.functions.rake import scored_phrases
 from placelex.functions.text import city_key
 
 TOP_PHRASES = 5
@@ -76,7 +77,7 @@ def count_copies(texts: DataFrame) -> DataFrame:
 def counted_words(listings: DataFrame, stops: StopList) -> DataFrame:
     """``(city, copies, word)`` per word occurrence in the best phrases of a combined text."""
     texts = count_copies(with_written_city(listings).select("city", combined_text()))
-    found = phrase_words(leading_phrases("text", stops, TOP_PHRASES))
+    found = phrase_words(scored_phrases("text", stops, TOP_PHRASES)["phrase"])
     return texts.select("city", "copies", F.explode(found).alias("word"))
 
 
@@ -85,15 +86,17 @@ def count_city_words(listings: DataFrame, stops: StopList) -> DataFrame:
     return counted_words(listings, stops).groupBy("city", "word").agg(F.sum("copies").alias("n"))
 
 
-def _by_field(values: dict[str, int | None]) -> str:
-    cases = " ".join(f"WHEN '{name}' THEN {value or 'NULL'}" for name, value in values.items())
-    return f"int(CASE field {cases} END)"
+def _by_field(values: Mapping[str, int | None]) -> Column:
+    """The value that belongs to a row's ``field``."""
+    return F.coalesce(*(F.when(F.col("field") == name, value) for name, value in values.items()))
 
 
 def field_phrases(stops: StopList, fields: Sequence[Field]) -> Column:
     """The phrases of ``text`` that count under the phrase limit of its ``field``."""
     limits = {field.name: field.phrase_limit for field in fields}
-    return leading_phrases("text", stops, _by_field(limits) if any(limits.values()) else None)
+    if not any(limits.values()):
+        return distinct_phrases("text", stops)
+    return scored_phrases("text", stops, _by_field(limits))["phrase"]
 
 
 def long_words(phrases: Column) -> Column:
@@ -108,10 +111,10 @@ def weighted_words(texts: DataFrame, stops: StopList, fields: Sequence[Field]) -
     return texts.select(*carried, word).where(f"length(word) >= {MIN_KEYWORD_LENGTH}")
 
 
-def total_weight(fields: Sequence[Field], copies: int | str = "copies") -> Column:
+def total_weight(fields: Sequence[Field], copies: str = "copies") -> Column:
     """Aggregate occurrences, each weighing as its ``field`` does times its ``copies``."""
     milliweight = _by_field({field.name: field.milliweight for field in fields})
-    return F.expr(f"sum(bigint({copies}) * {milliweight}) / 1000")
+    return F.sum(F.col(copies) * milliweight) / 1000
 
 
 def weigh_words(
