@@ -8,6 +8,7 @@ The functions take the name of the text column: they are written in SQL, so that
 Spark in one call and not in one call per word.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from placelex.functions.text import LETTERS_AND_NUMBERS
 
 MIN_KEYWORD_LENGTH = 3
-KEYWORD = f"[{LETTERS_AND_NUMBERS}]{{{MIN_KEYWORD_LENGTH},}}"
+LONG_WORD = f"[{LETTERS_AND_NUMBERS}]{{{MIN_KEYWORD_LENGTH},}}"
 PHRASE_BREAK = rf"[^{LETTERS_AND_NUMBERS} \r\x0B\f]+"
 
 
@@ -33,15 +34,20 @@ class StopList:
         return f"{word} IN ({listed})" if listed else "false"
 
 
+def _keywords(texts: Iterable[str], stops: StopList) -> Column:
+    joined = f"concat_ws(' ', {', '.join(f'`{text}`' for text in texts)})"
+    found = f"regexp_extract_all(lower({joined}), r'{LONG_WORD}', 0)"
+    return F.expr(f"filter({found}, w -> NOT {stops.holds('w')})")
+
+
 def keywords(text: str, stops: StopList) -> Column:
     """Every occurrence of a keyword; none for a null text."""
-    found = f"regexp_extract_all(lower(coalesce(`{text}`, '')), r'{KEYWORD}', 0)"
-    return F.expr(f"filter({found}, w -> NOT {stops.holds('w')})")
+    return _keywords([text], stops)
 
 
 def keyword_set(stops: StopList, *texts: str) -> Column:
     """The sorted distinct keywords of one or more columns."""
-    return F.sort_array(F.array_distinct(F.concat(*(keywords(text, stops) for text in texts))))
+    return F.sort_array(F.array_distinct(_keywords(texts, stops)))
 
 
 def distinct_phrases(text: str, stops: StopList) -> Column:

@@ -10,19 +10,16 @@ lambda functions, which are interpreted, take five times as long as these Arrow
 on a whole batch of texts at once, in time n log n, with no Python loop over rows or words.
 """
 
-import sys
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from placelex.functions.phrases import PHRASE_BREAK, StopList
+from placelex.session import ship_with_tasks
 
-# The kernels travel with the tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 MICRO = 1_000_000
 

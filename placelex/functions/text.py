@@ -18,7 +18,7 @@ def stripped(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True for null and for text that is nothing but whitespace."""
-    return F.coalesce(stripped(text) == "", F.lit(True))
+    return F.coalesce(~F.rlike(text, F.lit(r"\S")), F.lit(True))
 
 
 def single_spaced(text: Column | str) -> Column:

@@ -44,7 +44,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                 ends = materialize_step(ends, depth)
         members = _follow(members, "target", ends)
     members = materialize(members)
-    names = members.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    names = members.groupBy("target").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return join_lookup(members, names, "target").drop("target")
 
 

@@ -54,6 +54,23 @@ def _touching_cells(spots: DataFrame, side: float, reach: float) -> DataFrame:
         level += 1
 
 
+def _spots(points: DataFrame, min_points: int) -> DataFrame:
+    """One ``spot`` for the ``n`` points at each position, and whether its cell is ``dense``."""
+    crowding = points.groupBy("cell").agg((F.count("*") >= min_points).alias("dense"))
+    spots = points.groupBy("cell", "position").agg(
+        F.min("id").alias("spot"), F.count("*").alias("n")
+    )
+    return join_lookup(spots, crowding, "cell")
+
+
+def _cell_clusters(cores: DataFrame, links: DataFrame) -> DataFrame:
+    """``(cell, cluster)``: linked cells are one cluster, named by its least core."""
+    cells = cores.groupBy(F.col("cell").alias("node")).agg(F.min("spot").alias("least"))
+    cells = materialize(connected_components(cells, links).join(cells, "node"))
+    names = cells.groupBy("component").agg(F.min("least").alias("cluster"))
+    return join_lookup(cells, names, "component").selectExpr("node AS cell", "cluster")
+
+
 def density_clusters(points: DataFrame, metres: float, min_points: int) -> DataFrame:
     """``(id, role, cluster)`` for rows with a unique ``id`` and a ``position``.
 
@@ -64,39 +81,31 @@ def density_clusters(points: DataFrame, metres: float, min_points: int) -> DataF
     reach = geo.chord_of_arc(metres)
     side = 0.999 * reach / math.sqrt(3)
     points = materialize(points.withColumn("cell", geo.cell("position", side)))
-
-    # Points at the same position share their fate and travel as one spot.
-    crowding = points.groupBy("cell").agg((F.count("*") >= min_points).alias("dense"))
-    spots = points.groupBy("cell", "position").agg(F.min("id").alias("spot"), F.count("*").alias("n"))
-    spots = materialize(join_lookup(spots, crowding, "cell"))
+    spots = materialize(_spots(points, min_points))
     dense = spots.where("dense")
 
-    sparse = spots.where("NOT dense").selectExpr("spot AS owner", "cell AS home", "position AS here")
-    neighbours = materialize(
-        _nearby(sparse, "here", spots, "position", reach).select("owner", "home", "spot", "n")
-    )
-    sparse_cores = (
-        neighbours.groupBy("owner", "home")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= min_points)
-        .drop("n")
-    )
+    sparse = spots.where("NOT dense").select("spot", "cell", "position")
+    neighbours = _nearby(sparse.toDF("owner", "home", "here"), "here", spots, "position", reach)
+    neighbours = materialize(neighbours.select("owner", "home", "spot", "n"))
+    in_reach = neighbours.groupBy("owner", "home").agg(F.sum("n").alias("n"))
+    sparse_cores = in_reach.where(F.col("n") >= min_points).drop("n")
     cores = materialize(dense.select("spot", "cell").union(sparse_cores))
-    near_cores = materialize(neighbours.join(cores, "spot").select("owner", "home", "cell").distinct())
 
+    near_cores = neighbours.join(cores, "spot").select("owner", "home", "cell")
+    near_cores = materialize(near_cores.distinct())
     from_cores = near_cores.join(cores.toDF("owner", "home"), ["owner", "home"])
     links = _touching_cells(dense, side, reach).union(from_cores.select("home", "cell"))
-    cells = cores.groupBy(F.col("cell").alias("node")).agg(F.min("spot").alias("least"))
-    cells = materialize(connected_components(cells, links).join(cells, "node"))
-    names = cells.groupBy("component").agg(F.min("least").alias("cluster"))
-    clusters = join_lookup(cells, names, "component").selectExpr("node AS cell", "cluster")
 
     # The cores near a core all share its cluster, so one rule places cores and borders alike.
     reached = dense.select("spot", "cell").union(near_cores.select("owner", "cell"))
-    placed = join_lookup(reached, clusters, "cell").groupBy("spot").min("cluster")
+    placed = (
+        join_lookup(reached, _cell_clusters(cores, links), "cell")
+        .groupBy("spot")
+        .agg(F.min("cluster").alias("cluster"))
+    )
     fates = (
         spots.select("spot", "position")
-        .join(placed.toDF("spot", "cluster"), "spot")
+        .join(placed, "spot")
         .join(cores.selectExpr("spot", "true AS core"), "spot", "left")
     )
     role = "CASE WHEN core THEN 'core' WHEN cluster IS NULL THEN 'alone' ELSE 'border' END AS role"

@@ -11,38 +11,46 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placelex.operators.joins import shuffle_width
+
 PARTS = 6
+MAX_EDITS = 2
 
 
-def _remainders(text: str, growths: tuple[int, ...]) -> Column:
-    """Hashes of ``text`` without parts i and j, if those had grown by ``di`` and ``dj``."""
+def _with_remainders(rows: DataFrame, text: str, growths: tuple[int, ...]) -> DataFrame:
+    """One row per hash of ``text`` without parts i and j, if those had grown by di and dj."""
     cases = ", ".join(
-        f"array({i}, {j}, {di}, {dj})"
-        for (i, j), di, dj in product(combinations(range(PARTS), 2), growths, growths)
+        f"struct({i}, {j}, {di}, {dj})"
+        for (i, j), di, dj in product(combinations(range(PARTS), MAX_EDITS), growths, growths)
     )
-    named = f"""transform(array({cases}), c -> named_struct(
-        'i', c[0], 'j', c[1], 'di', c[2], 'dj', c[3], 'n', length(`{text}`) - c[2] - c[3]))"""
+    i, j, di, dj = map(F.col, ("_i", "_j", "_di", "_dj"))
+    known_length = (F.length(text) - di - dj).cast("bigint")
 
-    def start(part: str) -> str:
-        return f"int(({part}) * bigint(c.n) div {PARTS})"
+    def start(part: Column) -> Column:
+        return F.floor(part * known_length / PARTS)
 
-    head = f"left(`{text}`, {start('c.i')})"
-    middle = f"substr(`{text}`, {start('c.i + 1')} + c.di + 1, {start('c.j')} - {start('c.i + 1')})"
-    tail = f"right(`{text}`, c.n - {start('c.j + 1')})"
-    hashes = f"transform({named}, c -> xxhash64(c.n, c.i, c.j, {head}, {middle}, {tail}))"
-    return F.explode(F.array_distinct(F.expr(hashes)))
+    head = F.left(text, start(i))
+    middle = F.substr(text, start(i + 1) + di + 1, start(j) - start(i + 1))
+    tail = F.right(text, known_length - start(j + 1))
+    return (
+        rows.repartition(shuffle_width(rows), text)
+        .selectExpr("*", f"inline(array({cases})) AS (_i, _j, _di, _dj)")
+        .select(*rows.columns, F.xxhash64(known_length, i, j, head, middle, tail).alias("_hash"))
+    )
 
 
 def within_two_edits(
     probes: DataFrame, probe_text: str, known: DataFrame, known_text: str
 ) -> DataFrame:
     """All pairs of rows with a Levenshtein ``distance`` of at most 2, counted in code points."""
-    left = probes.withColumn("_remainder", _remainders(probe_text, (-1, 0, 1)))
-    right = known.withColumn("_remainder", _remainders(known_text, (0,)))
+    longest = known.agg(F.max(F.length(known_text))).scalar()
+    in_reach = probes.where(F.length(probe_text) <= longest + MAX_EDITS)
+    # Spark's size estimate misses the row per remainder, so the hint keeps it from broadcasting.
     return (
-        left.join(right, "_remainder")
-        .drop("_remainder")
-        .withColumn("distance", F.levenshtein(probe_text, known_text, 2))
+        _with_remainders(in_reach, probe_text, (-1, 0, 1))
+        .join(_with_remainders(known, known_text, (0,)).hint("merge"), "_hash")
+        .drop("_hash")
+        .withColumn("distance", F.levenshtein(probe_text, known_text, MAX_EDITS))
         .where("distance >= 0")
         .distinct()
     )

@@ -37,6 +37,12 @@ def latest(rows: DataFrame, key: str, *by: str) -> DataFrame:
     return top_k(rows.where(F.col(key).isNotNull()), [key], order, 1, "_age").drop("_age")
 
 
+def commonest(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """``(key, value, count)`` for the non-null value with most rows; the smaller one in a tie."""
+    counts = rows.select(key, value).dropna().groupBy(key, value).count()
+    return top_k(counts, [key], best_first("count", value), 1).drop("rank")
+
+
 def rank_all(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,92 +1,123 @@
-"""Sets with a high Jaccard similarity, found by MinHash banding (Broder, 1997)."""
+"""Sets with a high Jaccard similarity, found by MinHash banding (Broder, 1997).
+
+Sets stay tables of ``(id, item)`` rows throughout, so a set may have any size.
+"""
 
 import math
+import random
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelex.functions.binding import let
 from placelex.operators.joins import join_lookup, shuffle_width
 from placelex.operators.ranking import SHOWN, best_first, top_k
 from placelex.workspace import materialize
 
-MISS_RATE = 0.002
-SETS_PER_CELL = 32
-_MASKS = ("mask_0", "mask_1")
+MINIMA = 256
+SETS_PER_CELL = 64
 
+# The sketch of a set packs the lowest two bits of each minimum (Li and König, 2010).
+_MINIMA_PER_LONG = 32
+_SKETCH = [f"sketch_{part}" for part in range(MINIMA // _MINIMA_PER_LONG)]
 
-def choose_bands(sets: int, threshold: float) -> tuple[int, int]:
-    """Bands, and hashes per band, that miss a pair at the threshold with ``MISS_RATE``.
 
-    Bands get longer as the sets get more, which keeps chance meetings from growing as their square.
-    """
+def miss_rate(sets: int) -> float:
+    """How often a pair right at the threshold may be missed; among few sets each pair counts."""
+    return min(max(sets * 5e-6, 1e-4), 0.03)
+
+
+def choose_bands(sets: int, threshold: float) -> list[list[int]]:
+    """The minima of each band. Bands lengthen as sets multiply, to keep chance meetings rare."""
     length = max(3, round(math.log(max(sets, 1), 22)))
-    return math.ceil(-math.log(MISS_RATE) / threshold**length), length
+    bands = math.ceil(-math.log(miss_rate(sets)) / threshold**length)
+    return [random.Random(band).sample(range(MINIMA), length) for band in range(bands)]
 
 
-def _buckets(bands: int, length: int) -> Column:
-    minima = (f"array_min(transform(codes, c -> xxhash64(c, band + {i})))" for i in range(length))
-    buckets = let(
-        codes="transform(items, item -> xxhash64(item))",
-        result=f"""transform(sequence(0, {(bands - 1) * length}, {length}),
-            band -> xxhash64({", ".join(minima)}))""",
-    )
-    return F.explode(F.expr(buckets))
+def _most_differing_bits(sets: int, threshold: float) -> float:
+    """How far the sketches of two partners may differ. Unequal minima differ in 0, 1 or 2 bits."""
+    unequal = 1 - threshold
+    bits = NormalDist(MINIMA * unequal, math.sqrt(MINIMA * unequal * (1.5 - unequal)) + 1e-9)
+    return bits.inv_cdf(1 - miss_rate(sets) / 2)
 
 
-def _mask(part: int) -> Column:
-    """One word of a bitmap in which every item sets one bit."""
-    own = f"filter(transform(items, item -> hash(item)), h -> pmod(h >> 6, {len(_MASKS)}) = {part})"
-    return F.expr(f"aggregate({own}, 0L, (bits, h) -> bits | shiftleft(1L, h & 63))")
+def _summarise(contents: DataFrame, bands: list[list[int]]) -> DataFrame:
+    """Per set its ``size``, its sketch and its ``buckets``, one for each band."""
 
+    def packed(part: int) -> Column:
+        own = F.slice("minima", part * _MINIMA_PER_LONG + 1, _MINIMA_PER_LONG)
+        zero = F.lit(0).cast("bigint")
+        return F.aggregate(own, zero, lambda bits, m: F.shiftleft(bits, 2).bitwiseOR(F.pmod(m, 4)))
 
-def _partners(seekers: DataFrame, members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The verified pairs among those that meet in a cell."""
-    # Each bit in which two masks differ is an item that only one set has, which rules out nearly
-    # all chance meetings inside the join, before their items are fetched.
-    differing = " + ".join(f"bit_count(a.{mask} ^ b.{mask})" for mask in _MASKS)
-    allowed = f"{(1 - least) / (1 + least)!r}D * (a.size + b.size) + 1e-6"
-    candidates = (
+    minima = ", ".join(f"min(xxhash64({seed}, code))" for seed in range(MINIMA))
+    picked = (", ".join(f"minima[{at}]" for at in band) for band in bands)
+    buckets = ", ".join(f"xxhash64({band})" for band in picked)
+    return (
+        contents.select("id", F.xxhash64("item").alias("code"))
+        .repartition(shuffle_width(contents), "id")
+        .groupBy("id")
+        .agg(F.count("*").alias("size"), F.expr(f"array({minima}) AS minima"))
+        .withColumns({name: packed(part) for part, name in enumerate(_SKETCH)})
+        .selectExpr("id", "size", *_SKETCH, f"array({buckets}) AS buckets")
+    )
+
+
+def _candidates(seekers: DataFrame, members: DataFrame, least: float, bits: float) -> DataFrame:
+    """Each pair, once, that meets in a cell and whose sizes and sketches allow a match."""
+    differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _SKETCH)
+    # Spark's size estimate misses the row per band, so the hint keeps it from broadcasting.
+    return (
         seekers.alias("a")
-        .join(members.alias("b"), ["bucket", "cell"])
-        .where(f"a.id != b.id AND greatest({differing}, abs(a.size - b.size)) <= {allowed}")
-        .selectExpr("a.id", "b.id AS other")
+        .join(members.hint("merge").alias("b"), ["bucket", "cell"])
+        .where(f"a.id != b.id AND least(a.size, b.size) / greatest(a.size, b.size) >= {least!r}D")
+        .where(f"{differing} <= {math.floor(bits)}")
+        .selectExpr("least(a.id, b.id)", "greatest(a.id, b.id)", "a.size + b.size")
+        .toDF("id", "other", "sizes")
         .distinct()
     )
+
+
+def _verified(candidates: DataFrame, contents: DataFrame, least: float) -> DataFrame:
+    """``(id, other, jaccard)``, in both directions, for the candidates that are partners."""
     return (
-        join_lookup(join_lookup(candidates, sets, "id"), sets.toDF("other", "theirs"), "other")
-        .withColumn("shared", F.size(F.array_intersect("items", "theirs")))
-        .selectExpr("id", "other", "shared / (size(items) + size(theirs) - shared) AS jaccard")
+        candidates.join(contents, "id")
+        .join(contents.toDF("other", "item"), ["other", "item"])
+        .groupBy("id", "other", "sizes")
+        .agg(F.expr("count(*) / (sizes - count(*)) AS jaccard"))
         .where(F.col("jaccard") >= least)
+        .selectExpr("stack(2, id, other, other, id) AS (id, other)", "jaccard")
     )
 
 
 def similar_sets(
-    sets: DataFrame, threshold: float, k: int = SHOWN, sets_per_cell: int = SETS_PER_CELL
+    contents: DataFrame, threshold: float, k: int = SHOWN, sets_per_cell: int = SETS_PER_CELL
 ) -> DataFrame:
     """``(id, other, jaccard)``: up to ``k`` sets at least ``threshold`` similar to each set.
 
-    ``sets`` has a unique ``id`` and distinct ``items``. Similarities are exact. Crowded buckets
-    are split into cells, and a set looks in its own cells first. Only if it has not found ``k``
+    ``contents`` has the columns ``id`` and ``item``. Similarities are exact. Crowded buckets are
+    split into cells, and a set looks in its own cells first. Only if it has not found ``k``
     partners there does it look through the rest of its buckets, so splitting loses nothing.
     """
-    sets = sets.where("size(items) > 0").select("id", "items")
-    sets = materialize(sets.repartition(shuffle_width(sets), "id"))
-    summary = {"size": F.size("items"), **{name: _mask(at) for at, name in enumerate(_MASKS)}}
-    bucket = _buckets(*choose_bands(sets.count(), threshold)).alias("bucket")
-    hashed = materialize(sets.withColumns(summary).select("id", *summary, bucket))
+    contents = materialize(contents.select("id", "item").distinct())
+    sets = contents.select("id").distinct().count()
+    summaries = materialize(_summarise(contents, choose_bands(sets, threshold)))
+    hashed = summaries.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
-    shared = hashed.groupBy("bucket").count().where("`count` > 1")
+    shared = hashed.groupBy("bucket").count().where(F.col("count") > 1)
     cells = shared.select("bucket", F.ceil(F.col("count") / sets_per_cell).alias("cells"))
-    members = join_lookup(hashed, cells, "bucket")
+    members = join_lookup(hashed, cells.hint("merge"), "bucket")
     members = materialize(members.withColumn("cell", F.pmod(F.xxhash64("id"), "cells")))
 
-    close_by = materialize(_partners(members, members, sets, threshold))
+    def partners_of(seekers: DataFrame) -> DataFrame:
+        candidates = _candidates(seekers, members, threshold, _most_differing_bits(sets, threshold))
+        return _verified(candidates, contents, threshold)
+
+    close_by = materialize(partners_of(members))
     satisfied = close_by.groupBy("id").count().where(F.col("count") >= k)
-    seekers = (
+    still_looking = (
         members.where("cells > 1")
         .join(satisfied, "id", "left_anti")
         .withColumn("cell", F.expr("explode(array_remove(sequence(0, cells - 1), cell))"))
     )
-    found = close_by.union(_partners(seekers, members, sets, threshold))
+    found = close_by.union(partners_of(still_looking)).distinct()
     return top_k(found, ["id"], best_first("jaccard", "other"), k).drop("rank")

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from placelex.operators.joins import join_lookup, shuffle_width
 from placelex.operators.ranking import SHOWN, best_first, top_k
+from placelex.session import ship_with_tasks
 from placelex.workspace import materialize
 
-VECTORS_PER_BLOCK = 2048
+ship_with_tasks(__name__)
+
+VECTORS_PER_BLOCK = 1024
 SIMILARITY_STEPS = 10**9
 
 
@@ -19,7 +22,40 @@ def unit_vectors(entries: DataFrame) -> DataFrame:
     """Scale each vector to Euclidean length 1."""
     entries = materialize(entries)
     lengths = entries.groupBy("id").agg(F.expr("sqrt(sum(value * value)) AS length"))
-    return join_lookup(entries, lengths, "id").selectExpr("id", "feature", "value / length AS value")
+    scaled = join_lookup(entries, lengths, "id").withColumn("value", F.expr("value / length"))
+    return scaled.drop("length")
+
+
+def _best_per_row(names: pd.Index, others: pd.Index, cosines: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` greatest positive cosines of each row; ties go to the earlier of ``others``."""
+    steps = np.floor(cosines * SIMILARITY_STEPS + 0.5).astype(np.int64)
+    place = np.where(cosines > 0, np.arange(len(others)) - steps * len(others), len(others))
+    kept = min(k, len(others))
+    rows = np.repeat(np.arange(len(names)), kept)
+    columns = np.argpartition(place, kept - 1, axis=1)[:, :kept].ravel()
+    best = pd.DataFrame({"id": names[rows], "other": others[columns]})
+    best = best.assign(similarity=cosines[rows, columns], steps=steps[rows, columns])
+    return best[best["similarity"] > 0]
+
+
+def _multiply_blocks(blocks: tuple, entries: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The best partners that the vectors of each of two blocks have in the other block."""
+    left, right = (entries[entries["block"] == block] for block in blocks)
+    rows, names = left["id"].factorize(sort=True)
+    columns, others = right["id"].factorize(sort=True)
+    left_values, right_values = left["value"].to_numpy(), right["value"].to_numpy()
+
+    cosines = np.zeros((len(names), len(others)))
+    on_right = right.groupby("feature").indices
+    for feature, i in sorted(left.groupby("feature").indices.items()):
+        j = on_right[feature]
+        cosines[rows[i, None], columns[j]] += left_values[i, None] * right_values[j]
+
+    if blocks[0] == blocks[1]:
+        np.fill_diagonal(cosines, 0)
+        return _best_per_row(names, others, cosines, k)
+    both_ways = [(names, others, cosines), (others, names, cosines.T)]
+    return pd.concat(_best_per_row(*way, k) for way in both_ways)
 
 
 def nearest_by_cosine(
@@ -33,31 +69,6 @@ def nearest_by_cosine(
     a blocked sparse matrix product instead: an entry travels to the blocks that have its feature,
     products are summed in a matrix of fixed size, and only ``k`` rows per vector leave each tile.
     """
-
-    def best_of(names: pd.Index, others: pd.Index, cosines: np.ndarray) -> pd.DataFrame:
-        steps = np.floor(cosines * SIMILARITY_STEPS + 0.5).astype(np.int64)
-        place = np.where(cosines > 0, np.arange(len(others)) - steps * len(others), len(others))
-        kept = min(k, len(others))
-        rows = np.repeat(np.arange(len(names)), kept)
-        columns = np.argpartition(place, kept - 1, axis=1)[:, :kept].ravel()
-        best = pd.DataFrame({"id": names[rows], "other": others[columns]})
-        best = best.assign(similarity=cosines[rows, columns], steps=steps[rows, columns])
-        return best[best["similarity"] > 0]
-
-    def multiply(tile: tuple, found: pd.DataFrame) -> pd.DataFrame:
-        left, right = (found[found["block"] == block] for block in tile)
-        (rows, names), (columns, others) = (side["id"].factorize(sort=True) for side in (left, right))
-        left_values, right_values = left["value"].to_numpy(), right["value"].to_numpy()
-        on_right = right.groupby("feature").indices
-        cosines = np.zeros((len(names), len(others)))
-        for feature, i in sorted(left.groupby("feature").indices.items()):
-            j = on_right[feature]
-            cosines[rows[i, None], columns[j]] += left_values[i, None] * right_values[j]
-        if tile[0] == tile[1]:
-            np.fill_diagonal(cosines, 0)
-            return best_of(names, others, cosines)
-        return pd.concat([best_of(names, others, cosines), best_of(others, names, cosines.T)])
-
     vectors = materialize(unit_vectors(entries))
     blocks = max(math.ceil(vectors.select("id").distinct().count() / vectors_per_block), 1)
     vectors = vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
@@ -70,9 +81,12 @@ def nearest_by_cosine(
         join_lookup(vectors, meetings, "feature")
         .select(*vectors.columns, F.explode("meets").alias("met"))
         .selectExpr(*vectors.columns, "least(block, met) AS low", "greatest(block, met) AS high")
-        .repartition(min(shuffle_width(vectors), blocks**2), "low", "high")
+        .repartition(shuffle_width(vectors), "low", "high")
         .groupBy("low", "high")
-        .applyInPandas(multiply, "id string, other string, similarity double, steps bigint")
+        .applyInPandas(
+            lambda tile, found: _multiply_blocks(tile, found, k),
+            "id string, other string, similarity double, steps bigint",
+        )
     )
     ranked = top_k(finalists, ["id"], best_first("steps", "other"), k)
     return ranked.select("id", "rank", "other", "similarity")

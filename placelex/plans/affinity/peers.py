@@ -1,37 +1,41 @@
 """Cities and groups that resemble each other."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from placelex.functions.phrases import keyword_set
+from placelex.functions.phrases import StopList
 from placelex.operators.similar_sets import similar_sets
 from placelex.operators.vectors import nearest_by_cosine
-from placelex.plans.words import NAME_FIELDS, weigh_city_words
+from placelex.plans.words import NAME_FIELDS, keyword_rows, weigh_city_words
 from placelex.sources.tables import Tables
 
 MIN_GROUP_JACCARD = 0.4
 
 
+def match_cities(listings: DataFrame, stops: StopList) -> DataFrame:
+    """``(city, rank, other_city, similarity)`` by the cosine of the weights of name words."""
+    profiles = weigh_city_words(listings, stops, NAME_FIELDS).toDF("id", "feature", "value")
+    return nearest_by_cosine(profiles).toDF("city", "rank", "other_city", "similarity")
+
+
+def match_groups(
+    listings: DataFrame, stops: StopList, threshold: float = MIN_GROUP_JACCARD
+) -> DataFrame:
+    """``(group_id, other_group_id, jaccard)`` over the keywords of event and group names."""
+    hosted = listings.where("group_id IS NOT NULL")
+    words = keyword_rows(hosted, stops, "event_name", "group_name")
+    partners = similar_sets(words.selectExpr("group_id AS id", "word AS item"), threshold)
+    return partners.toDF("group_id", "other_group_id", "jaccard")
+
+
 def similar_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each city the six with the most similar interests, by the cosine of name-word weights."""
-    profiles = weigh_city_words(*Tables(spark, tables_dir).corpus(), NAME_FIELDS)
-    nearest = nearest_by_cosine(profiles.toDF("id", "feature", "value"))
-    return nearest.toDF("city", "rank", "other_city", "similarity")
+    return match_cities(*Tables(spark, tables_dir).corpus())
 
 
 def approx_similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each group up to six groups with which it shares at least 40% of their name words.
 
-    Every returned pair is verified; about one qualifying pair in 500 may be overlooked.
+    Every returned pair is verified. A few in a hundred of the pairs that only just qualify may be
+    overlooked, and hardly any of the others.
     """
-    listings, stops = Tables(spark, tables_dir).corpus()
-    vocabularies = (
-        listings.where("group_id IS NOT NULL")
-        .select("group_id", F.explode(keyword_set(stops, "event_name", "group_name")))
-        .toDF("id", "word")
-        .distinct()
-        .groupBy("id")
-        .agg(F.collect_list("word").alias("items"))
-    )
-    partners = similar_sets(vocabularies, MIN_GROUP_JACCARD)
-    return partners.toDF("group_id", "other_group_id", "jaccard")
+    return match_groups(*Tables(spark, tables_dir).corpus())

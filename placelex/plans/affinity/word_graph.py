@@ -1,5 +1,7 @@
 """Words that share the names of events and groups."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from placelex.operators.joins import join_lookup
 from placelex.operators.pagerank import basket_pagerank
 from placelex.operators.pairs import count_pairs, distinct_baskets
 from placelex.operators.ranking import best_first, top_k
+from placelex.plans.words import keyword_rows
 from placelex.sources.tables import Tables
 from placelex.workspace import materialize
 
@@ -23,22 +26,24 @@ def keyword_baskets(listings: DataFrame, stops: StopList, *texts: str) -> DataFr
     return distinct_baskets(listings.select(keyword_set(stops, *texts).alias("items")))
 
 
-def related_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each word the six that most often go with it in event and group names, by Jaccard."""
-    baskets = keyword_baskets(*Tables(spark, tables_dir).corpus(), "event_name", "group_name")
-    uses = materialize(baskets.withColumn("basket", fingerprint("items"))).selectExpr(
-        "basket", "n", "explode(items) AS word"
-    )
+def relate_words(
+    listings: DataFrame, stops: StopList, min_together: int = MIN_TOGETHER
+) -> DataFrame:
+    """Each name word's best partners among those that share ``min_together`` listings with it."""
+    baskets = keyword_baskets(listings, stops, "event_name", "group_name")
+    baskets = materialize(baskets.withColumn("basket", fingerprint("items")))
+    uses = baskets.select("basket", "n", F.explode("items").alias("word"))
+
     # Words too rare for any pair go first, and the others take their own count into each pair.
-    frequent = uses.groupBy("word").agg(F.sum("n").alias("alone")).where(f"alone >= {MIN_TOGETHER}")
+    totals = uses.groupBy("word").agg(F.sum("n").alias("alone"))
     pruned = (
-        join_lookup(uses, frequent, "word")
+        join_lookup(uses, totals.where(F.col("alone") >= min_together), "word")
         .groupBy("basket", "n")
-        .agg(F.expr("sort_array(collect_list(struct(word, alone))) AS items"))
+        .agg(F.sort_array(F.collect_list(F.struct("word", "alone"))).alias("items"))
     )
     partners = (
         count_pairs(pruned)
-        .where(f"together >= {MIN_TOGETHER}")
+        .where(F.col("together") >= min_together)
         .selectExpr(
             "stack(2, a.word, b.word, b.word, a.word) AS (word, other_word)",
             "together",
@@ -49,38 +54,58 @@ def related_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leaders.select("word", "rank", "other_word", "together", "jaccard")
 
 
-def frequent_word_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sets of two or three words that at least three groups, and one in 200, use in event names."""
-    listings, stops = Tables(spark, tables_dir).corpus()
+def find_word_sets(
+    listings: DataFrame, stops: StopList, one_group_in: int = ONE_GROUP_IN
+) -> DataFrame:
+    """``(words, size, support, share)`` for pairs and triples in the event names of many groups."""
     hosted = listings.where("group_id IS NOT NULL")
     groups = hosted.select("group_id").distinct().count()
-    contents = hosted.select("group_id", F.explode(keyword_set(stops, "event_name")))
-    min_support = max(MIN_TOGETHER, -(-groups // ONE_GROUP_IN))
-    return frequent_pairs_and_triples(contents.toDF("basket", "item"), min_support).selectExpr(
-        "array_join(items, ' ') AS words",
-        "size(items) AS size",
+    contents = keyword_rows(hosted, stops, "event_name").select("group_id", "word")
+    min_support = max(MIN_TOGETHER, math.ceil(groups / one_group_in))
+    return frequent_pairs_and_triples(contents.toDF("basket", "item"), min_support).select(
+        F.array_join("items", " ").alias("words"),
+        F.size("items").alias("size"),
         "support",
-        f"try_divide(support, {groups}) AS share",
+        F.try_divide("support", F.lit(groups)).alias("share"),
     )
 
 
-def word_graph_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The PageRank of each word among the words that share event names, to within 0.1%."""
-    baskets = keyword_baskets(*Tables(spark, tables_dir).corpus(), "event_name")
-    return basket_pagerank(baskets).toDF("word", "score")
+def score_word_centrality(listings: DataFrame, stops: StopList) -> DataFrame:
+    """``(word, score)``, where two words are linked by the event names that hold both."""
+    return basket_pagerank(keyword_baskets(listings, stops, "event_name")).toDF("word", "score")
 
 
-def word_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Themes: groups of words that share event names more often than chance would have it.
+def find_themes(listings: DataFrame, stops: StopList) -> DataFrame:
+    """One row per word that shares an event name with another.
 
-    One row per word that shares a name with another. ``links`` counts those sharings, ``theme`` is
-    the most linked word of its group and ``theme_words`` the size of the group.
+    ``links`` counts those sharings, ``theme`` is the most linked word of its community and
+    ``theme_words`` the size of that community.
     """
-    baskets = keyword_baskets(*Tables(spark, tables_dir).corpus(), "event_name")
-    members = find_communities(count_pairs(baskets).toDF("a", "b", "weight"))
+    links = count_pairs(keyword_baskets(listings, stops, "event_name"))
+    members = find_communities(links.toDF("a", "b", "weight"))
     themes = members.groupBy("label").agg(
         F.expr("min(struct(-degree, node)).node AS theme"), F.count("*").alias("theme_words")
     )
     return join_lookup(members, themes, "label").selectExpr(
         "node AS word", "theme", "theme_words", "degree AS links"
     )
+
+
+def related_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each word the six that most often go with it in event and group names, by Jaccard."""
+    return relate_words(*Tables(spark, tables_dir).corpus())
+
+
+def frequent_word_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of two or three words that at least three groups, and one in 200, use in event names."""
+    return find_word_sets(*Tables(spark, tables_dir).corpus())
+
+
+def word_graph_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The PageRank of each word among the words that share event names, to within 0.1%."""
+    return score_word_centrality(*Tables(spark, tables_dir).corpus())
+
+
+def word_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Themes: groups of words that share event names more often than chance would have it."""
+    return find_themes(*Tables(spark, tables_dir).corpus())

@@ -21,9 +21,9 @@ def seed_events(pages: DataFrame) -> DataFrame:
     return pages.selectExpr(_SEED, "explode(results.id) AS event").dropna().distinct()
 
 
-def crawl_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of seeds that return the same events, which is why events get counted twice."""
-    found = materialize(seed_events(Tables(spark, tables_dir).pages()))
+def measure_overlap(pages: DataFrame) -> DataFrame:
+    """The number of shared events and the Jaccard similarity of each two seeds that share any."""
+    found = materialize(seed_events(pages))
     sizes = found.groupBy("seed").agg(F.count("*").alias("events"))
     # A basket has one entry per seed, however many pages repeat the event.
     seeds_of_event = (
@@ -41,38 +41,52 @@ def crawl_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def crawl_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Regions of seeds that share events directly or through others, named by their first seed."""
-    pages = Tables(spark, tables_dir).pages()
+def find_regions(pages: DataFrame) -> DataFrame:
+    """For each seed its region's first seed and the region's numbers of seeds and events."""
     links = materialize(seed_events(pages).toDF("node", "key"))
     seeds = pages.selectExpr(_SEED).toDF("node").distinct()
 
     # All seeds of an event lie in one region, so crediting it to one of them counts it once.
     credited = links.groupBy("key").agg(F.min("node").alias("node")).groupBy("node").count()
     members = materialize(components_by_shared_key(seeds, links).join(credited, "node", "left"))
-    regions = members.groupBy("component").agg(
-        F.count("*").alias("seeds"), F.zeroifnull(F.sum("count")).alias("events")
-    )
+    regions = members.groupBy("component").agg(F.zeroifnull(F.sum("count")).alias("events"))
     return join_lookup(members, regions, "component").selectExpr(
         "node.city",
         "node.state",
         "component.city AS region_city",
         "component.state AS region_state",
-        "seeds",
+        "size AS seeds",
         "events",
     )
 
 
+def reconcile_cities(cities: DataFrame, listings: DataFrame) -> DataFrame:
+    """``(city, states, listings, events, status)`` for each city key of either table."""
+    listed = with_city_key(cities).groupBy("city").agg(F.count_distinct("state").alias("states"))
+    found = (
+        with_city_key(listings)
+        .groupBy("city")
+        .agg(F.count("*").alias("listings"), F.count_distinct("event_id").alias("events"))
+    )
+    status = (
+        F.when(F.col("states") == 0, "unlisted")
+        .when(F.col("listings") == 0, "no_events")
+        .otherwise("covered")
+    )
+    return listed.join(found, "city", "full").fillna(0).withColumn("status", status)
+
+
+def crawl_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of seeds that return the same events, which is why events get counted twice."""
+    return measure_overlap(Tables(spark, tables_dir).pages())
+
+
+def crawl_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regions of seeds that share events directly or through others, named by their first seed."""
+    return find_regions(Tables(spark, tables_dir).pages())
+
+
 def seed_city_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The city list against the cities in listings: covered, without events, or not listed."""
     tables = Tables(spark, tables_dir)
-    listed = with_city_key(tables.cities()).groupBy("city")
-    found = with_city_key(tables.listings()).groupBy("city")
-    both = listed.agg(F.count_distinct("state").alias("states")).join(
-        found.agg(F.count("*").alias("listings"), F.count_distinct("event_id").alias("events")),
-        "city",
-        "full",
-    )
-    status = """CASE WHEN states = 0 THEN 'unlisted' WHEN listings = 0 THEN 'no_events'
-                     ELSE 'covered' END AS status"""
-    return both.fillna(0).selectExpr("*", status)
+    return reconcile_cities(tables.cities(), tables.listings())

@@ -1,28 +1,14 @@
 """Checks on what the listing service sends."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelex.functions.binding import let
+from placelex.operators.joins import join_lookup
 from placelex.sinks.tables import write_with_quarantine
-from placelex.sources.responses import UNDECODABLE, decode_responses, parse_bodies
-from placelex.sources.tables import Tables
+from placelex.sources.responses import UNDECODABLE, decode_responses, page_member, parse_bodies
+from placelex.sources.tables import Tables, spread
 from placelex.workspace import output_folder
 
-_MEMBERS = "coalesce(map_entries(try_variant_get({}, '$', 'map<string, variant>')), array())"
-
-# Each path of `event` once with is_null false, and once more with true if it holds a JSON null.
-_PATHS = let(
-    found=f"""flatten(transform({_MEMBERS.format("event")}, member -> array_append(
-        transform({_MEMBERS.format("member.value")}, nested ->
-            named_struct('key', concat(member.key, '.', nested.key), 'value', nested.value)),
-        member)))""",
-    result="""concat(
-        transform(array_distinct(found.key), path -> struct(path AS path, false AS is_null)),
-        transform(array_distinct(filter(found, member -> is_variant_null(member.value)).key),
-            path -> struct(path AS path, true AS is_null)))""",
-)
-
 
 def validate_responses(responses: DataFrame, output: str) -> DataFrame:
     """Store a status for every response, and the raw body of the damaged ones."""
@@ -35,22 +21,47 @@ def validate_responses(responses: DataFrame, output: str) -> DataFrame:
     return sound.union(quarantined).drop("body")
 
 
+def _members(value: Column) -> Column:
+    """The entries of a variant object; none for any other value."""
+    entries = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
+    return F.coalesce(entries, F.array())
+
+
+def _paths(event: Column) -> Column:
+    """``array<struct<path, is_null>>`` for the members of an event and their own members."""
+
+    def entry(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), F.is_variant_null(value).alias("is_null"))
+
+    def with_inner(outer: Column) -> Column:
+        inner = F.transform(
+            _members(outer["value"]),
+            lambda member: entry(F.concat_ws(".", outer["key"], member["key"]), member["value"]),
+        )
+        return F.array_append(inner, entry(outer["key"], outer["value"]))
+
+    return F.flatten(F.transform(_members(event), with_inner))
+
+
 def count_event_members(responses: DataFrame) -> DataFrame:
     """For each member path of events, two levels deep: how often it is sent, is null, and when."""
-    events = parse_bodies(responses).selectExpr(
-        "response_id",
-        "date(fetched_at) AS day",
-        "explode(try_variant_get(page, '$.results', 'array<variant>')) AS event",
-    )
+    # A name with a dot can spell the same path as an inner member; the event still counts once.
     per_response = (
-        events.selectExpr("response_id", "day", f"inline({_PATHS})")
-        .groupBy("response_id", "day", "path")
-        .agg(F.expr("count_if(NOT is_null) AS events"), F.expr("count_if(is_null) AS nulls"))
+        parse_bodies(responses)
+        .withColumn("event", F.explode(page_member("results", "array<variant>")))
+        .withColumn("found", _paths(F.col("event")))
+        .withColumn("null_paths", F.filter("found", lambda entry: entry["is_null"])["path"])
+        .withColumn("path", F.explode(F.array_distinct("found.path")))
+        .groupBy("response_id", F.col("fetched_at").cast("date").alias("day"), "path")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(F.array_contains("null_paths", F.col("path"))).alias("nulls"),
+        )
     )
     # Dividing by the number of copies counts a response once without shuffling any body.
     copies = responses.groupBy("response_id").agg(F.count("*").alias("copies")).where("copies > 1")
     return (
-        per_response.join(copies, "response_id", "left")
+        join_lookup(per_response, copies, "response_id", "left")
         .fillna({"copies": 1})
         .groupBy("path")
         .agg(
@@ -71,4 +82,4 @@ def api_response_validation(
 
 def api_member_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which event members the service sends and since when, to notice a drifting schema."""
-    return count_event_members(Tables(spark, tables_dir).responses())
+    return count_event_members(spread(Tables(spark, tables_dir).responses()))

@@ -13,7 +13,7 @@ from placelex.plans.dashboard.lookups import (
     WORDS_OF_CITY,
     requests_per_key,
 )
-from placelex.plans.words import counted_words, weigh_city_words, with_city_key
+from placelex.plans.words import counted_words, keyword_rows, weigh_city_words, with_city_key
 from placelex.sinks.tables import write_table
 from placelex.sources.tables import Tables
 from placelex.workspace import materialize, output_folder
@@ -36,8 +36,11 @@ def match_all_words(searches: DataFrame, weights: DataFrame) -> DataFrame:
     Only the cities that have the rarest word of a search are looked at.
     """
     search = ["terms", "requests", "wanted"]
-    wanted = searches.selectExpr(
-        "array_join(words, ' ') AS terms", "requests", "size(words) AS wanted", "explode(words) word"
+    wanted = searches.select(
+        F.array_join("words", " ").alias("terms"),
+        "requests",
+        F.size("words").alias("wanted"),
+        F.explode("words").alias("word"),
     )
     weights = materialize(join_lookup(weights, wanted.select("word").distinct(), "word"))
     rarest = (
@@ -56,14 +59,61 @@ def match_all_words(searches: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def answer_word_searches(requests: DataFrame, stops: StopList, weights: DataFrame) -> DataFrame:
+    """The best cities for each search of several words, given ``(city, word, weight)`` rows."""
+    searches = materialize(word_searches(requests, stops).where("size(words) > 1"))
+    leaders = top_k(match_all_words(searches, weights), ["terms"], best_first("weight", "city"))
+    return leaders.select("terms", "rank", "city", "weight", "requests")
+
+
+def suggest_keys(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """``(asked, requests, suggestion, distance)`` for the asked keys that are not known.
+
+    Both tables hold a key and a count. The suggestion is the nearest known key within two edits,
+    and among equally near ones that with the greatest count.
+    """
+    known = materialize(known.toDF("suggestion", "uses"))
+    unknown = asked.toDF("asked", "requests").join(known, F.expr("asked = suggestion"), "left_anti")
+    unknown = materialize(unknown)
+    near = within_two_edits(unknown.select("asked"), "asked", known, "suggestion")
+    nearest = top_k(near, ["asked"], [F.asc("distance"), *best_first("uses", "suggestion")], 1)
+    return unknown.join(nearest, "asked", "left").select(*unknown.columns, "suggestion", "distance")
+
+
+def total_word_uses(listings: DataFrame, stops: StopList) -> DataFrame:
+    """``(word, total)`` for the words that a lookup can answer."""
+    return counted_words(listings, stops).groupBy("word").agg(F.sum("copies").alias("total"))
+
+
+def complete_words(totals: DataFrame, up_to: int = COMPLETE_UP_TO) -> DataFrame:
+    """``(typed, rank, word, total)`` for every beginning of at most ``up_to`` characters."""
+    lengths = F.sequence(F.lit(1), F.least(F.length("word"), F.lit(up_to)))
+    offers = totals.withColumn("n", F.explode(lengths)).withColumn("typed", F.left("word", "n"))
+    leaders = top_k(offers, ["typed"], best_first("total", "word"))
+    return leaders.select("typed", "rank", "word", "total")
+
+
+def compare_demand(requests: DataFrame, listings: DataFrame, stops: StopList) -> DataFrame:
+    """``(word, searches, events, searches_per_event)`` for each keyword that was searched for."""
+    demand = (
+        keyword_rows(requests.where(F.col("route") == CITIES_OF_WORD), stops, "term")
+        .groupBy("word")
+        .agg(F.count_distinct("request_id").alias("searches"))
+    )
+    supply = (
+        keyword_rows(listings, stops, "event_name", "group_name")
+        .groupBy("word")
+        .agg(F.count_distinct("event_id").alias("events"))
+    )
+    both = demand.join(supply, "word", "left").fillna({"events": 0})
+    return both.withColumn("searches_per_event", F.try_divide("searches", "events"))
+
+
 def lookup_multi_word_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each search of several words, the six cities that are strongest in all of them."""
     tables = Tables(spark, tables_dir)
     listings, stops = tables.corpus()
-    searches = materialize(word_searches(tables.requests(), stops).where("size(words) > 1"))
-    matches = match_all_words(searches, weigh_city_words(listings, stops))
-    leaders = top_k(matches, ["terms"], best_first("weight", "city"))
-    return leaders.select("terms", "rank", "city", "weight", "requests")
+    return answer_word_searches(tables.requests(), stops, weigh_city_words(listings, stops))
 
 
 def lookup_city_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,43 +122,17 @@ def lookup_city_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     Among equally near cities the one with more listings is suggested.
     """
     tables = Tables(spark, tables_dir)
-    known = materialize(with_city_key(tables.listings()).groupBy("city").count())
-    asked = requests_per_key(tables.requests(), WORDS_OF_CITY, DOCUMENT).toDF("asked", "requests")
-    unknown = materialize(asked.join(known, F.expr("asked = city"), "left_anti"))
-    near = within_two_edits(unknown.select("asked"), "asked", known, "city")
-    nearest = top_k(near, ["asked"], [F.asc("distance"), *best_first("count", "city")], 1)
-    return unknown.join(nearest, "asked", "left").selectExpr(
-        "asked", "requests", "city AS suggestion", "distance"
-    )
+    asked = requests_per_key(tables.requests(), WORDS_OF_CITY, DOCUMENT)
+    return suggest_keys(asked, with_city_key(tables.listings()).groupBy("city").count())
 
 
 def word_completions(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The table behind the search box: the six most used words for each typed beginning."""
-    totals = counted_words(*Tables(spark, tables_dir).corpus()).groupBy("word").agg(F.sum("copies").alias("count"))
-    lengths = f"sequence(1, least(length(word), {COMPLETE_UP_TO}))"
-    offers = totals.selectExpr(
-        f"explode(transform({lengths}, n -> left(word, n))) AS typed", "word", "`count` AS total"
-    )
-    leaders = top_k(offers, ["typed"], best_first("total", "word"))
-    completions = leaders.select("typed", "rank", "word", "total")
+    completions = complete_words(total_word_uses(*Tables(spark, tables_dir).corpus()))
     return write_table(completions, output_folder(spark, output), "completions", ["typed", "rank"])
 
 
 def word_demand_and_supply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each word is searched for, against how many events carry it in their names."""
     tables = Tables(spark, tables_dir)
-    listings, stops = tables.corpus()
-    demand = (
-        word_searches(tables.requests(), stops)
-        .withColumn("word", F.explode_outer("words"))
-        .where("word IS NOT NULL")
-        .groupBy("word")
-        .agg(F.sum("requests").alias("searches"))
-    )
-    supply = (
-        listings.withColumn("word", F.explode(keyword_set(stops, "event_name", "group_name")))
-        .groupBy("word")
-        .agg(F.count_distinct("event_id").alias("events"))
-    )
-    both = demand.join(supply, "word", "left").fillna({"events": 0})
-    return both.withColumn("searches_per_event", F.try_divide("searches", "events"))
+    return compare_demand(tables.requests(), *tables.corpus())

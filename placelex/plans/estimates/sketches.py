@@ -1,25 +1,28 @@
 """Distinct counts, frequent phrases, word counts and quantiles in bounded memory."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelex.functions.dates import crawl_week
-from placelex.functions.phrases import StopList, distinct_phrases, keyword_set, keywords
+from placelex.functions.phrases import StopList, keywords
+from placelex.functions.rake import scored_phrases
 from placelex.operators.count_min import build_sketch, estimate_counts
 from placelex.plans.dashboard.lookups import CITIES_OF_WORD
 from placelex.plans.phrases.extraction import score_field_phrases
-from placelex.plans.words import TOP_PHRASES, with_city_key
+from placelex.plans.words import TOP_PHRASES, keyword_rows, with_city_key
 from placelex.sinks.tables import write_table
-from placelex.sources.tables import Tables
+from placelex.sources.tables import Tables, spread
 from placelex.workspace import output_folder
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
-_SKETCHED = {"events": "event_id", "hosts": "group_id", "words": "word"}
+_SKETCHES = ("events", "hosts", "words")
 
-# Tracking this many phrases bounds the error of each count by 1/9000 of the total.
-TRACKED_PHRASES = 24_000
 ONE_PHRASE_IN = 1000
+# Tracking 24 times as many phrases bounds the error of each count by 1/9000 of the total.
+TRACKED_PHRASES = 24 * ONE_PHRASE_IN
 
 PERCENTS = (10, 50, 90, 99)
 QUANTILE_ACCURACY = 2000
@@ -27,79 +30,97 @@ QUANTILE_ACCURACY = 2000
 
 def sketch_city_weeks(listings: DataFrame, stops: StopList) -> DataFrame:
     """HyperLogLog sketches of events, groups and description words per city and week."""
-    described = with_city_key(listings).select(
-        "city",
-        crawl_week().alias("week"),
-        "event_id",
-        "group_id",
-        F.posexplode_outer(F.array_distinct(keywords("description", stops))).alias("at", "word"),
-    )
-    # A sketch ignores empty text, so ids get a prefix. They are entered with the first word only.
-    values = described.withColumns(
-        {
-            "event_id": F.expr("if(at > 0, NULL, concat('#', event_id))"),
-            "group_id": F.expr("if(at > 0, NULL, group_id)"),
-        }
-    )
-    return values.groupBy("city", "week").agg(
-        *(F.hll_sketch_agg(value, HLL_PRECISION).alias(name) for name, value in _SKETCHED.items())
-    )
+    keyed = with_city_key(listings).withColumn("week", crawl_week())
+    word = F.posexplode_outer(keywords("description", stops)).alias("at", "word")
+    # Ids are entered with the first word only. A sketch ignores empty text, hence the prefix.
+    is_first = F.zeroifnull("at") == 0
+    values = {
+        "events": F.when(is_first, F.concat(F.lit("#"), "event_id")),
+        "hosts": F.when(is_first, F.col("group_id")),
+        "words": F.col("word"),
+    }
+    sketches = (F.hll_sketch_agg(values[name], HLL_PRECISION).alias(name) for name in _SKETCHES)
+    return keyed.select("*", word).groupBy("city", "week").agg(*sketches)
 
 
 def estimate_cardinalities(sketches: DataFrame) -> DataFrame:
     """Merge weekly sketches into estimates per city and, under the city '', for all together."""
-    merged = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED)
-    scoped = sketches.withColumn("city", F.expr("explode(array(city, ''))"))
+    merged = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHES)
+    scoped = sketches.withColumn("city", F.explode(F.array("city", F.lit(""))))
     return scoped.groupBy("city").agg(*merged)
 
 
-def approx_city_cardinalities(
-    spark: SparkSession, tables_dir: str, output: str | None = None
-) -> DataFrame:
-    """Distinct events, groups and description words per city, from stored weekly sketches."""
-    sketches = sketch_city_weeks(*Tables(spark, tables_dir).corpus())
-    stored = write_table(sketches, output_folder(spark, output), "city_week_sketches", ["city"])
-    return estimate_cardinalities(stored)
-
-
-def approx_frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The phrases that make up a thousandth of all description phrases, with estimated counts.
+def estimate_frequent_phrases(listings: DataFrame, stops: StopList) -> DataFrame:
+    """``(phrase, n)`` for every phrase that makes up a thousandth of all description phrases.
 
     The cut lies a quarter below that share, so that the sketch's error cannot hide any of them.
     """
-    listings, stops = Tables(spark, tables_dir).corpus()
-    phrases = listings.select(F.explode(distinct_phrases("description", stops)).alias("phrase"))
+    phrases = listings.select(F.inline(scored_phrases("description", stops)))
     summary = phrases.selectExpr(
         "count(*) AS total",
         f"approx_top_k(phrase, {2 * ONE_PHRASE_IN}, {TRACKED_PHRASES}) AS leaders",
     )
     return (
-        summary.selectExpr("total", "inline(leaders) AS (phrase, n)")
-        .where(f"n >= 0.75D * total / {ONE_PHRASE_IN}")
+        summary.select("total", F.inline("leaders").alias("phrase", "n"))
+        .where(F.col("n") >= 0.75 * F.col("total") / ONE_PHRASE_IN)
         .drop("total")
     )
 
 
+def sketch_description_words(listings: DataFrame, stops: StopList) -> DataFrame:
+    """A count-min sketch of all keyword occurrences in descriptions."""
+    return build_sketch(keyword_rows(listings, stops, "description", repeats=True), "word")
+
+
+def estimate_searched_words(requests: DataFrame, stops: StopList, sketch: DataFrame) -> DataFrame:
+    """``(word, n)`` for each keyword of a word search, from the sketch alone."""
+    searches = requests.where(F.col("route") == CITIES_OF_WORD)
+    searched = keyword_rows(searches, stops, "term").select("word").distinct()
+    return estimate_counts(searched, "word", sketch)
+
+
+def estimate_score_quantiles(
+    listings: DataFrame, stops: StopList, percents: Sequence[int] = PERCENTS
+) -> DataFrame:
+    """``(field, top_five, percent, score_micro)`` over all phrases of all texts."""
+    fractions = [percent / 100 for percent in percents]
+    return (
+        score_field_phrases(listings, stops)
+        .groupBy("field", (F.col("rank") <= TOP_PHRASES).alias("top_five"))
+        .agg(F.percentile_approx("score_micro", fractions, QUANTILE_ACCURACY).alias("score_micro"))
+        .withColumn("percent", F.lit(list(percents)))
+        .select("field", "top_five", F.inline(F.arrays_zip("percent", "score_micro")))
+    )
+
+
+def approx_city_cardinalities(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
+    """Distinct events, groups and description words per city, from stored weekly sketches."""
+    listings, stops = Tables(spark, tables_dir).corpus()
+    sketches = sketch_city_weeks(spread(listings), stops)
+    stored = write_table(sketches, output_folder(spark, output), "city_week_sketches", ["city"])
+    return estimate_cardinalities(stored)
+
+
+def approx_frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases that make up a thousandth of all description phrases, with estimated counts."""
+    listings, stops = Tables(spark, tables_dir).corpus()
+    return estimate_frequent_phrases(spread(listings), stops)
+
+
 def approx_searched_word_counts(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
     """An upper estimate of how often each searched word occurs in descriptions, from a sketch."""
     tables = Tables(spark, tables_dir)
     listings, stops = tables.corpus()
-    occurrences = listings.select(F.explode(keywords("description", stops)).alias("word"))
-    sketch = write_table(build_sketch(occurrences, "word"), output_folder(spark, output), "counters")
-    searches = tables.requests().where(F.col("route") == CITIES_OF_WORD)
-    searched = searches.select(F.explode(keyword_set(stops, "term")).alias("word")).distinct()
-    return estimate_counts(searched, "word", sketch)
+    sketch = sketch_description_words(spread(listings), stops)
+    stored = write_table(sketch, output_folder(spark, output), "counters")
+    return estimate_searched_words(tables.requests(), stops, stored)
 
 
 def approx_phrase_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantiles of phrase scores per field, above and below the top-five cut, to judge that cut."""
-    phrases = score_field_phrases(*Tables(spark, tables_dir).corpus())
-    fractions = [percent / 100 for percent in PERCENTS]
-    return (
-        phrases.groupBy("field", (F.col("rank") <= TOP_PHRASES).alias("top_five"))
-        .agg(F.percentile_approx("score_micro", fractions, QUANTILE_ACCURACY).alias("score_micro"))
-        .withColumn("percent", F.lit(list(PERCENTS)))
-        .selectExpr("field", "top_five", "inline(arrays_zip(percent, score_micro))")
-    )
+    listings, stops = Tables(spark, tables_dir).corpus()
+    return estimate_score_quantiles(spread(listings), stops)

@@ -4,19 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelex.functions.dates import crawl_day
-from placelex.operators.ranking import best_first, latest, top_k
+from placelex.operators.ranking import commonest, latest
 from placelex.plans.words import with_city_key
 from placelex.sinks.tables import write_table
 from placelex.sources.tables import Tables
 from placelex.workspace import output_folder
 
 
-def _commonest(listings: DataFrame, key: str, value: str) -> DataFrame:
-    """``(key, value, count)`` for the non-null value with most rows; the smaller one in a tie."""
-    counts = listings.select(key, value).dropna().groupBy(key, value).count()
-    return top_k(counts, [key], best_first("count", value), 1).drop("rank")
-
-
 def describe_groups(listings: DataFrame) -> DataFrame:
     """One row per group: its latest names, its activity and the city of most of its listings."""
     hosted = listings.where("group_id IS NOT NULL")
@@ -29,7 +23,7 @@ def describe_groups(listings: DataFrame) -> DataFrame:
         F.min(crawl_day()).alias("first_day"),
         F.max(crawl_day()).alias("last_day"),
     )
-    homes = _commonest(with_city_key(hosted), "group_id", "city")
+    homes = commonest(with_city_key(hosted), "group_id", "city")
     return (
         current.join(activity, "group_id")
         .join(homes.withColumnRenamed("city", "main_city"), "group_id", "left")
@@ -37,6 +31,22 @@ def describe_groups(listings: DataFrame) -> DataFrame:
     )
 
 
+def summarise_cities(listings: DataFrame) -> DataFrame:
+    """One row per city key: its listings, events, groups and venues, and its busiest group."""
+    keyed = with_city_key(listings)
+    activity = keyed.groupBy("city").agg(
+        F.count("*").alias("listings"),
+        F.count_distinct("event_id").alias("events"),
+        F.count_distinct("group_id").alias("hosts"),
+        F.count_distinct("venue_id").alias("venues"),
+    )
+    return activity.join(commonest(keyed, "city", "group_id"), "city", "left").select(
+        *activity.columns,
+        F.col("group_id").alias("top_group_id"),
+        (F.col("count") / F.col("listings")).alias("top_group_share"),
+    )
+
+
 def group_directory(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """One current record per hosting group, with its activity and main city."""
     groups = describe_groups(Tables(spark, tables_dir).listings())
@@ -45,13 +55,4 @@ def group_directory(spark: SparkSession, tables_dir: str, output: str | None = N
 
 def city_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The events, groups and venues behind each city's ranking, and its busiest group's share."""
-    listings = with_city_key(Tables(spark, tables_dir).listings())
-    activity = listings.groupBy("city").agg(
-        F.count("*").alias("listings"),
-        F.count_distinct("event_id").alias("events"),
-        F.count_distinct("group_id").alias("hosts"),
-        F.count_distinct("venue_id").alias("venues"),
-    )
-    return activity.join(_commonest(listings, "city", "group_id"), "city", "left").selectExpr(
-        *activity.columns, "group_id AS top_group_id", "`count` / listings AS top_group_share"
-    )
+    return summarise_cities(Tables(spark, tables_dir).listings())

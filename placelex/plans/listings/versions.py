@@ -8,23 +8,24 @@ from placelex.operators.ordering import OrderedRows
 from placelex.operators.ranking import latest
 from placelex.sinks.commits import CommitTable, newest_per
 from placelex.sinks.tables import write_table
+from placelex.sources.pages import page_events
 from placelex.sources.tables import Tables
 from placelex.workspace import output_folder
 
 # The columns of the current-events table and the members of a crawled event that fill them.
-_MEMBERS = {"event_id": "id", "event_name": "name", "city": "venue.city", "group_name": "group.name"}
+_MEMBERS = {
+    "event_id": "id",
+    "event_name": "name",
+    "city": "venue.city",
+    "group_name": "group.name",
+}
 
 
 def newest_crawled_events(pages: DataFrame) -> DataFrame:
     """The last sighting of each event on ``pages``, cleaned as the event CSV is."""
-    sightings = (
-        pages.selectExpr(
-            "page_id", "fetched_at", *(f"results.{path} AS {n}" for n, path in _MEMBERS.items())
-        )
-        .select("page_id", "fetched_at", F.posexplode(F.arrays_zip(*_MEMBERS)))
-        .withColumns({name: export_text(f"col.{name}") for name in _MEMBERS})
-    )
-    newest = latest(sightings, "event_id", "fetched_at", "page_id", "pos")
+    sightings = page_events(pages, "page_id", "fetched_at", **_MEMBERS)
+    cleaned = sightings.withColumns({name: export_text(name) for name in _MEMBERS})
+    newest = latest(cleaned, "event_id", "fetched_at", "page_id", "pos")
     return newest.selectExpr(*_MEMBERS, "fetched_at AS seen_at")
 
 

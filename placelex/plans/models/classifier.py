@@ -12,7 +12,7 @@ from placelex.functions.dates import crawled_before
 from placelex.functions.text import city_key, words
 from placelex.operators.joins import join_lookup
 from placelex.operators.ranking import best_first, top_k
-from placelex.plans.words import combined_text
+from placelex.plans.words import combined_text, count_copies
 from placelex.sinks.tables import write_table
 from placelex.sources.tables import Tables, spread
 from placelex.workspace import materialize, output_folder
@@ -26,17 +26,21 @@ _GROUP = "group: "
 _ALWAYS = ""
 
 
+def _texts(listings: DataFrame, key: str) -> DataFrame:
+    return listings.select(key, combined_text(), "group_name")
+
+
 def _clues() -> Column:
-    whole_name = F.concat(F.lit(_GROUP), F.lower("group_name"))
-    return F.array_compact(F.array_union(words(combined_text()), F.array(whole_name)))
+    whole_name = F.coalesce(F.concat(F.lit(_GROUP), F.lower("group_name")), F.lit(_ALWAYS))
+    return F.explode(F.array_union(words("text"), F.array(whole_name, F.lit(_ALWAYS))))
 
 
 def train_city_model(labelled: DataFrame) -> DataFrame:
     """``(clue, city, votes)`` from listings whose ``city`` is their label."""
     sizes = materialize(labelled.groupBy("city").agg(F.count("*").alias("listings")))
     total = sizes.agg(F.sum("listings")).first()[0] or 1
-    clues = labelled.select(F.explode(_clues()).alias("clue"), "city")
-    counts = materialize(clues.groupBy("clue", "city").agg(F.count("*").alias("n")))
+    clues = count_copies(_texts(labelled, "city")).withColumn("clue", _clues())
+    counts = materialize(clues.groupBy("clue", "city").agg(F.sum("copies").alias("n")))
     overall = counts.groupBy("clue").agg(F.sum("n").alias("overall"))
 
     # One imagined sighting elsewhere keeps a clue that was seen once from being certain.
@@ -55,36 +59,39 @@ def train_city_model(labelled: DataFrame) -> DataFrame:
 
 def predict_cities(listings: DataFrame, model: DataFrame) -> DataFrame:
     """``(row_id, predicted_city)``. Votes are whole numbers, so equal texts get equal answers."""
-    clue = F.explode(F.array_append(_clues(), _ALWAYS)).alias("clue")
-    ballots = join_lookup(listings.select("row_id", clue), model, "clue")
+    ballots = join_lookup(_texts(listings, "row_id").withColumn("clue", _clues()), model, "clue")
     tally = ballots.groupBy("row_id", "city").agg(F.sum("votes").alias("votes"))
     winners = top_k(tally, ["row_id"], best_first("votes", "city"), 1)
     return winners.selectExpr("row_id", "city AS predicted_city")
 
 
+def measure_accuracy(predictions: DataFrame, model: DataFrame) -> DataFrame:
+    """The share of right answers, next to that of always answering the commonest city."""
+    commonest = model.where(F.col("clue") == _ALWAYS).agg(F.min("city")).first()[0]
+    actual = F.col("actual_city")
+    return predictions.where(actual.isNotNull()).agg(
+        F.count("*").alias("held_out"),
+        F.avg(actual.eqNullSafe(F.col("predicted_city")).cast("int")).alias("accuracy"),
+        F.avg(actual.eqNullSafe(commonest).cast("int")).alias("baseline"),
+    )
+
+
 def event_city_classifier(
     spark: SparkSession, tables_dir: str, output: str | None = None, train_until: str = "2025-03-17"
 ) -> DataFrame:
     """The predicted city of each listing that is newer than the training data or has no city.
 
     Stores the ``model``, the ``predictions`` made with the stored model, and their ``accuracy`` on
-    the held-out listings next to that of always answering the commonest city.
+    the held-out listings.
     """
     output = output_folder(spark, output)
-    listings = spread(Tables(spark, tables_dir).listings()).withColumn("city", city_key("city"))
+    listings = Tables(spark, tables_dir).listings().withColumn("city", city_key("city"))
     trains = F.col("city").isNotNull() & crawled_before(train_until)
     model = write_table(train_city_model(listings.where(trains)), output, "model", ["clue"])
 
     unseen = listings.where(~trains)
     actual = unseen.selectExpr("row_id", "city AS actual_city")
-    predictions = actual.join(predict_cities(unseen, model), "row_id", "left")
+    predictions = actual.join(predict_cities(spread(unseen), model), "row_id", "left")
     predictions = write_table(predictions, output, "predictions")
-
-    commonest = model.where(F.col("clue") == _ALWAYS).agg(F.min("city")).first()[0]
-    accuracy = predictions.where("actual_city IS NOT NULL").agg(
-        F.count("*").alias("held_out"),
-        F.expr("avg(int(actual_city <=> predicted_city)) AS accuracy"),
-        F.avg(F.col("actual_city").eqNullSafe(commonest).cast("int")).alias("baseline"),
-    )
-    write_table(accuracy, output, "accuracy")
+    write_table(measure_accuracy(predictions, model), output, "accuracy")
     return predictions

@@ -52,6 +52,14 @@ def recommend_words(known: DataFrame, k: int = SHOWN) -> DataFrame:
     return best.select("city", "rank", "word", "score")
 
 
+def count_hits(recommended: DataFrame, later: DataFrame) -> DataFrame:
+    """How many recommendations there are, and how many are among the ``later`` pairs."""
+    borne_out = later.select("city", "word", F.lit(True).alias("hit"))
+    return recommended.join(borne_out, ["city", "word"], "left").agg(
+        F.count("*").alias("recommendations"), F.count("hit").alias("hits")
+    )
+
+
 def city_word_recommendations(
     spark: SparkSession, tables_dir: str, output: str | None = None, train_until: str = "2025-03-03"
 ) -> DataFrame:
@@ -66,10 +74,5 @@ def city_word_recommendations(
     )
     recommended = recommend_words(pairs.where("weight > 0"))
     recommended = write_table(recommended, output, "recommendations", ["city", "rank"])
-
-    later = pairs.where("weight = 0").selectExpr("city", "word", "true AS hit")
-    hits = recommended.join(later, ["city", "word"], "left").agg(
-        F.count("*").alias("recommendations"), F.count("hit").alias("hits")
-    )
-    write_table(hits, output, "hits")
+    write_table(count_hits(recommended, pairs.where("weight = 0")), output, "hits")
     return recommended

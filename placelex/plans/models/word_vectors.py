@@ -1,5 +1,6 @@
 """Words that are used alike, by skip-gram vectors (Mikolov et al., 2013)."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,9 @@ VOCABULARY = 200_000
 DIMENSIONS = 32
 MIN_COUNT = 5
 WORDS_PER_TRAINER = 150_000
+# A small corpus is read several times, until the model has seen this many words.
+MIN_WORDS_SEEN = 1_000_000
+MAX_PASSES = 10
 _ROWS_PER_PRODUCT = 128
 
 _VECTORS = "word string, vector array<float>"
@@ -49,7 +53,7 @@ def learn_word_vectors(
         vectorSize=DIMENSIONS,
         minCount=min_count,
         numPartitions=trainers,
-        maxIter=min(max(4 * WORDS_PER_TRAINER // occurrences, 2), 10),
+        maxIter=min(math.ceil(MIN_WORDS_SEEN / occurrences), MAX_PASSES),
         stepSize=0.05,
         seed=seed,
     )

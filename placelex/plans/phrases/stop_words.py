@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelex.functions.phrases import StopList, keywords
+from placelex.functions.phrases import StopList
 from placelex.functions.text import words
-from placelex.plans.words import ALL_FIELDS, count_copies, field_texts, with_city_key
+from placelex.plans.words import ALL_FIELDS, count_copies, field_texts, keyword_rows, with_city_key
 from placelex.sources.stop_list import read_stop_lines, stop_list_of
 from placelex.sources.tables import Tables, spread
 from placelex.workspace import output_folder
@@ -36,8 +36,7 @@ def find_widespread_words(
     keyed = with_city_key(listings)
     all_listings, all_cities = keyed.agg(F.count("*"), F.count_distinct("city")).first()
     reach = (
-        count_copies(keyed.select("city", "description"))
-        .withColumn("word", F.explode(F.array_distinct(keywords("description", stops))))
+        keyword_rows(count_copies(keyed.select("city", "description")), stops, "description")
         .groupBy("word")
         .agg(F.sum("copies").alias("listings"), F.count_distinct("city").alias("cities"))
     )

@@ -28,6 +28,21 @@ def backfill_cities(listings: DataFrame, radius: int = BACKFILL_METRES) -> DataF
     return filled.selectExpr("row_id", "label AS city", "metres")
 
 
+def map_city_spellings(listings: DataFrame) -> DataFrame:
+    """``(city_raw, city_key, legacy_key, listings, display_name)`` for each spelling."""
+    spellings = (
+        listings.where("city IS NOT NULL")
+        .groupBy("city")
+        .count()
+        .select("city", city_key("city"), legacy_city_key("city"), "count")
+        .toDF("city_raw", "city_key", "legacy_key", "listings")
+    )
+    leading = top_k(spellings, ["city_key"], best_first("listings", "city_raw"), 1)
+    names = leading.selectExpr("city_key", "city_raw AS display_name")
+    named = join_lookup(spellings, names, "city_key", "left")
+    return named.select(*spellings.columns, "display_name")
+
+
 def missing_city_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For listings without a city, that of the venue nearest their group's home, within 25 km."""
     return backfill_cities(Tables(spark, tables_dir).listings())
@@ -38,15 +53,4 @@ def city_key_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The display name is the commonest spelling among those that share the key.
     """
-    listings = Tables(spark, tables_dir).listings()
-    spellings = (
-        listings.where("city IS NOT NULL")
-        .groupBy("city")
-        .count()
-        .select("city", city_key("city"), legacy_city_key("city"), "count")
-        .toDF("city_raw", "city_key", "legacy_key", "listings")
-    )
-    commonest = top_k(spellings, ["city_key"], best_first("listings", "city_raw"), 1)
-    names = commonest.selectExpr("city_key", "city_raw AS display_name")
-    named = join_lookup(spellings, names, "city_key", "left")
-    return named.select(*spellings.columns, "display_name")
+    return map_city_spellings(Tables(spark, tables_dir).listings())

@@ -16,16 +16,16 @@ CORE_NEIGHBOURS = 4
 
 
 def current_venues(listings: DataFrame) -> DataFrame:
+    """The most recent listing of each venue, which describes it."""
     return latest(listings, "venue_id", "crawled_at", "row_id")
 
 
-def venue_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The place behind each venue id, named by its least id.
+def resolve_venues(listings: DataFrame) -> DataFrame:
+    """``(venue_id, place_id, venues)``, where chains of matches of any length make one place.
 
     Venues match if they share a city and an address, or a name and a position, ignoring case and
-    punctuation. Chains of matches of any length make one place.
+    punctuation.
     """
-    venues = current_venues(Tables(spark, tables_dir).listings())
     # Adding zero turns -0.0 into 0.0. A key is null as soon as one of its parts is.
     coordinates = F.expr("concat(longitude + 0D, ' ', lattitude + 0D)")
     position = F.when(geo.is_usable("longitude", "lattitude"), coordinates)
@@ -33,16 +33,25 @@ def venue_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.concat(squeezed("address"), F.lit(" in "), city_key("city")),
         F.concat(squeezed("location"), F.lit(" at "), position),
     )
-    keyed = materialize(venues.select(F.col("venue_id").alias("node"), keys.alias("keys")))
-    links = keyed.selectExpr("node", "explode(keys) AS key").dropna()
+    keyed = materialize(current_venues(listings).select("venue_id", keys).toDF("node", "keys"))
+    links = keyed.select("node", F.explode("keys").alias("key")).dropna()
     return components_by_shared_key(keyed, links).toDF("venue_id", "place_id", "venues")
 
 
+def find_hotspots(
+    listings: DataFrame, metres: float = NEIGHBOUR_METRES, neighbours: int = CORE_NEIGHBOURS
+) -> DataFrame:
+    """``(venue_id, role, hotspot_id)`` for each venue with a usable position, by DBSCAN."""
+    placed = current_venues(listings).where(geo.is_usable("longitude", "lattitude"))
+    points = placed.select("venue_id", geo.point("longitude", "lattitude")).toDF("id", "position")
+    return density_clusters(points, metres, neighbours).toDF("venue_id", "role", "hotspot_id")
+
+
+def venue_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place behind each venue id, named by the least of the ids that stand for it."""
+    return resolve_venues(Tables(spark, tables_dir).listings())
+
+
 def venue_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Districts of venues that have four venues within 200 metres, across city borders."""
-    venues = current_venues(Tables(spark, tables_dir).listings())
-    points = venues.where(geo.is_usable("longitude", "lattitude")).select(
-        F.col("venue_id").alias("id"), geo.point("longitude", "lattitude").alias("position")
-    )
-    clusters = density_clusters(points, NEIGHBOUR_METRES, CORE_NEIGHBOURS)
-    return clusters.toDF("venue_id", "role", "hotspot_id")
+    return find_hotspots(Tables(spark, tables_dir).listings())

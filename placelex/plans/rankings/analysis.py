@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placelex.functions.phrases import StopList
+from placelex.functions.phrases import MIN_KEYWORD_LENGTH, StopList, phrase_words
 from placelex.operators.joins import join_lookup
 from placelex.operators.ranking import SHOWN, best_first, top_k
 from placelex.plans.words import (
@@ -14,7 +14,6 @@ from placelex.plans.words import (
     count_copies,
     field_phrases,
     field_texts,
-    long_words,
     total_weight,
     weigh_city_words,
     weighted_words,
@@ -57,14 +56,19 @@ def measure_lists(entries: DataFrame) -> DataFrame:
 
 def find_example_listings(listings: DataFrame, stops: StopList, k: int = EXAMPLES) -> DataFrame:
     """For each shown word of a city the ``k`` listings that add most to it, earlier rows first."""
-    words = long_words(field_phrases(stops, ALL_FIELDS)).alias("words")
+    words = phrase_words(field_phrases(stops, ALL_FIELDS)).alias("words")
     texts = field_texts(with_city_key(listings), ALL_FIELDS, "row_id", "city")
-    texts = materialize(texts.select("row_id", "city", "field", words)).withColumn("copies", F.lit(1))
-    weight = total_weight(ALL_FIELDS)
+    texts = materialize(texts.select("row_id", "city", "field", words))
+    weight = total_weight(ALL_FIELDS, copies=None)
 
-    weights = texts.withColumn("word", F.explode("words")).groupBy("city", "word")
+    weights = (
+        texts.withColumn("word", F.explode("words"))
+        .where(F.length("word") >= MIN_KEYWORD_LENGTH)
+        .groupBy("city", "word")
+        .agg(weight.alias("weight"))
+    )
     leaders = (
-        top_k(weights.agg(weight.alias("weight")), ["city"], best_first("weight", "word"))
+        top_k(weights, ["city"], best_first("weight", "word"))
         .groupBy("city")
         .agg(F.collect_list("word").alias("leaders"))
     )

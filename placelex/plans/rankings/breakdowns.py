@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from placelex.functions.dates import crawl_week
 from placelex.functions.geo import is_usable
-from placelex.functions.phrases import StopList, keyword_set
+from placelex.functions.phrases import StopList
 from placelex.operators.ranking import best_first, top_k
-from placelex.plans.words import weigh_words, with_city_key
+from placelex.plans.words import keyword_rows, weigh_words, with_city_key
 from placelex.sources.pages import page_events
-from placelex.sources.tables import Tables, spread
+from placelex.sources.tables import Tables
 
 # Map cells per degree.
 ZOOMS = (1, 4, 16)
@@ -26,10 +26,9 @@ def rank_group_words(listings: DataFrame, stops: StopList) -> DataFrame:
 
 def rank_state_words(pages: DataFrame, stops: StopList) -> DataFrame:
     """The name words with most distinct events at level 'state', and at level 'all'."""
+    events = page_events(pages, "state", id="id", name="name").where("id IS NOT NULL")
     counts = (
-        page_events(pages, "state", id="id", name="name")
-        .where("id IS NOT NULL")
-        .withColumn("word", F.explode(keyword_set(stops, "name")))
+        keyword_rows(events, stops, "name")
         .selectExpr("stack(2, 'state', state, 'all', '') AS (level, state)", "word", "id")
         .groupBy("level", "state", "word")
         .agg(F.count_distinct("id").alias("events"))
@@ -42,9 +41,9 @@ def rank_cell_words(
     listings: DataFrame, stops: StopList, zooms: Sequence[int] = ZOOMS
 ) -> DataFrame:
     """The words in most event and group names of each map cell, for each zoom."""
+    placed = listings.where(is_usable("longitude", "lattitude"))
     counts = (
-        listings.where(is_usable("longitude", "lattitude"))
-        .withColumn("word", F.explode(keyword_set(stops, "event_name", "group_name")))
+        keyword_rows(placed, stops, "event_name", "group_name")
         .withColumn("zoom", F.explode(F.lit(list(zooms))))
         .groupBy(
             "zoom",
@@ -60,10 +59,9 @@ def rank_cell_words(
 
 def rank_weekly_gains(listings: DataFrame, stops: StopList) -> DataFrame:
     """The name words of each city and week by their gain in distinct events on the week before."""
+    dated = with_city_key(listings.where("event_id IS NOT NULL")).withColumn("week", crawl_week())
     weekly = (
-        with_city_key(listings.where("event_id IS NOT NULL"))
-        .withColumn("week", crawl_week())
-        .withColumn("word", F.explode(keyword_set(stops, "event_name")))
+        keyword_rows(dated, stops, "event_name")
         .groupBy("city", "week", "word")
         .agg(F.count_distinct("event_id").alias("n"))
     )
@@ -92,11 +90,9 @@ def state_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def map_cell_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six leading name words per map cell at three zooms, however the city is spelled."""
-    listings, stops = Tables(spark, tables_dir).corpus()
-    return rank_cell_words(spread(listings), stops)
+    return rank_cell_words(*Tables(spark, tables_dir).corpus())
 
 
 def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six name words whose number of events grew most in each city since the week before."""
-    listings, stops = Tables(spark, tables_dir).corpus()
-    return rank_weekly_gains(spread(listings), stops)
+    return rank_weekly_gains(*Tables(spark, tables_dir).corpus())

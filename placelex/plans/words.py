@@ -1,9 +1,10 @@
-"""The two ways in which listings turn into words, which all rankings share.
+"""The ways in which listings turn into words, which all rankings share.
 
 *Counted* words come from the best phrases of a listing's combined text and belong to the city as
 it was written. *Weighted* words come from each text field on its own, carry that field's weight
 and belong to the normalised city. Either way the listings are scanned once, each different text of
-a city is scored once, and no shuffle is keyed by the city alone.
+a city is scored once, and no shuffle is keyed by the city alone. Lighter jobs use plain *keywords*,
+which need no scoring.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelex.functions.phrases import MIN_KEYWORD_LENGTH, StopList, distinct_phrases, phrase_words
+from placelex.functions.phrases import (
+    LONG_WORD,
+    MIN_KEYWORD_LENGTH,
+    StopList,
+    distinct_phrases,
+    phrase_words,
+)
 from placelex.functions.rake import scored_phrases
 from placelex.functions.text import city_key
 
@@ -53,6 +60,13 @@ def with_city_key(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("city").rlike(r"[^0-9\s]")).withColumn("city", city_key("city"))
 
 
+def keyword_rows(rows: DataFrame, stops: StopList, *texts: str, repeats: bool = False) -> DataFrame:
+    """Repeat each row for every different ``word`` in ``texts``, or for every occurrence of one."""
+    found = F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(LONG_WORD), 0)
+    word = F.explode(found if repeats else F.array_distinct(found))
+    return rows.withColumn("word", word).where(f"NOT {stops.holds('word')}")
+
+
 def combined_text() -> Column:
     return F.concat_ws(" ", "event_name", "description", "group_name").alias("text")
 
@@ -99,22 +113,17 @@ def field_phrases(stops: StopList, fields: Sequence[Field]) -> Column:
     return scored_phrases("text", stops, _by_field(limits))["phrase"]
 
 
-def long_words(phrases: Column) -> Column:
-    """The occurrences of words that are long enough to carry weight."""
-    return F.filter(phrase_words(phrases), lambda word: F.length(word) >= MIN_KEYWORD_LENGTH)
-
-
 def weighted_words(texts: DataFrame, stops: StopList, fields: Sequence[Field]) -> DataFrame:
     """Turn rows with a ``field`` and a ``text`` into one row per ``word`` occurrence."""
     carried = (name for name in texts.columns if name != "text")
     word = F.explode(phrase_words(field_phrases(stops, fields))).alias("word")
-    return texts.select(*carried, word).where(f"length(word) >= {MIN_KEYWORD_LENGTH}")
+    return texts.select(*carried, word).where(F.length("word") >= MIN_KEYWORD_LENGTH)
 
 
-def total_weight(fields: Sequence[Field], copies: str = "copies") -> Column:
-    """Aggregate occurrences, each weighing as its ``field`` does times its ``copies``."""
+def total_weight(fields: Sequence[Field], copies: str | None = "copies") -> Column:
+    """Aggregate occurrences, each weighing as its ``field`` does, times the column ``copies``."""
     milliweight = _by_field({field.name: field.milliweight for field in fields})
-    return F.sum(F.col(copies) * milliweight) / 1000
+    return F.sum(milliweight * F.col(copies) if copies else milliweight) / 1000
 
 
 def weigh_words(

@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -9,8 +11,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A megabyte of text takes about a second to score, so small stages are worth spreading too.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Text turns into many times its size in words, so small stages are worth spreading too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Scoring a batch of texts takes about twenty times its size in memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep one entry per word pair or request id, which outgrows an executor's heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,3 +31,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Results do not depend on these settings; speed does."""
     builder = SparkSession.builder.appName("placelex")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -16,9 +16,9 @@ def stop_list_of(lines: DataFrame, max_words: int = MAX_STOP_WORDS) -> StopList:
 
     The words travel with every task, so a list of more than ``max_words`` is refused.
     """
-    found = lines.select(F.explode(words("word"))).distinct().take(max_words + 1)
+    found = lines.select(F.explode(words("word"))).take(max_words + 1)
     if len(found) > max_words:
-        raise ValueError(f"a stop list may hold at most {max_words} different words")
+        raise ValueError(f"a stop list may hold at most {max_words} words")
     return StopList(frozenset(word for (word,) in found))
 
 

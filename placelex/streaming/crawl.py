@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelex.operators.joins import join_lookup
-from placelex.plans.crawl.progress import first_gaps, judge_pages
+from placelex.plans.crawl.progress import first_gaps
 from placelex.sinks.commits import CommitTable, newest_per
 from placelex.sinks.tables import with_verdict
+from placelex.sources.pages import judge_pages
 from placelex.sources.responses import UNDECODABLE, decode_responses
 from placelex.sources.tables import Tables
 from placelex.streaming.dedupe import first_deliveries

@@ -7,9 +7,9 @@ watermark is set, because every row counts however late it is.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelex.functions.phrases import StopList, keyword_set
+from placelex.functions.phrases import StopList
 from placelex.operators.ranking import best_first, top_k
-from placelex.plans.words import count_city_words, weigh_city_words
+from placelex.plans.words import count_city_words, keyword_rows, weigh_city_words
 from placelex.sinks.commits import CommitTable, newest_per
 from placelex.sinks.landing import land_texts
 from placelex.sources.csv_files import read_event_records
@@ -58,7 +58,7 @@ def follow_word_cities(records: DataFrame, stops: StopList, output: str) -> Data
 def follow_word_windows(listings: DataFrame, stops: StopList, output: str) -> DataFrame:
     """Keep the six commonest name words of the seven days that start at each midnight."""
     counts = (
-        listings.withColumn("word", F.explode(keyword_set(stops, "event_name")))
+        keyword_rows(listings, stops, "event_name")
         .select(F.window("crawled_at", "7 days", "1 day"), "word")
         .groupBy(F.expr("date(window.start) AS window_start"), "word")
         .agg(F.count("*").alias("n"))

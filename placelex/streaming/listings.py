@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelex.functions.dates import crawl_day
-from placelex.functions.phrases import StopList, keyword_set
+from placelex.functions.phrases import StopList
 from placelex.functions.text import city_key
 from placelex.operators.ordering import OrderedRows
 from placelex.operators.ranking import latest, top_k
-from placelex.plans.words import with_city_key
+from placelex.plans.words import keyword_rows, with_city_key
 from placelex.sinks.commits import CommitTable, newest_per, summed_per
 from placelex.sinks.tables import write_table
 from placelex.sources.tables import Tables
@@ -40,7 +40,7 @@ def follow_current_words(listings: DataFrame, stops: StopList, output: str) -> D
         aged = top_k(both, ["event_id"], [F.desc("crawled_at"), F.desc("row_id")], 2)
         # An arrival in first place is added, and a stored version in second place is taken back.
         changes = materialize(aged.where("change = if(rank = 1, 1, -1)"))
-        words = with_city_key(changes).withColumn("word", F.explode(keyword_set(stops, "event_name")))
+        words = keyword_rows(with_city_key(changes), stops, "event_name")
 
         # The counts go first: a retry must still find the versions that they were derived from.
         counts.commit(words.groupBy("city", "word").agg(F.sum("change").alias("events")), number)
