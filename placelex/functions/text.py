@@ -43,8 +43,8 @@ def legacy_city_key(city: Column | str) -> Column:
 
 
 def word_key(term: Column | str) -> Column:
-    """The key under which a typed word is looked up."""
-    return F.lower(stripped(term))
+    """The key under which a typed word is looked up; null if nothing was typed."""
+    return F.nullif(F.lower(stripped(term)), F.lit(""))
 
 
 def squeezed(text: Column | str) -> Column:

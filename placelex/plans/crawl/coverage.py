@@ -60,6 +60,35 @@ def find_regions(pages: DataFrame) -> DataFrame:
     )
 
 
+def measure_yield(pages: DataFrame) -> DataFrame:
+    """What each seed cost in ``pages`` and what it brought in ``events``.
+
+    ``discovered`` counts the events that it returned before any other seed, the smaller seed
+    winning a tie, and ``only_here`` those that no other seed ever returned.
+    """
+    sightings = materialize(
+        pages.selectExpr(_SEED, "fetched_at", "explode(results.id) AS event")
+        .dropna()
+        .groupBy("seed", "event")
+        .agg(F.min("fetched_at").alias("first_seen"))
+    )
+    firsts = (
+        sightings.groupBy("event")
+        .agg(F.expr("min(struct(first_seen, seed)).seed AS seed"), F.count("*").alias("seeds"))
+        .groupBy("seed")
+        .agg(F.count("*").alias("discovered"), F.count_if(F.col("seeds") == 1).alias("only_here"))
+    )
+    return (
+        pages.groupBy(F.expr(_SEED))
+        .agg(F.count_distinct("page_id").alias("pages"))
+        .join(sightings.groupBy("seed").agg(F.count("*").alias("events")), "seed", "left")
+        .join(firsts, "seed", "left")
+        .fillna(0)
+        .select("seed.*", "pages", "events", "discovered", "only_here")
+        .withColumn("discovered_per_page", F.col("discovered") / F.col("pages"))
+    )
+
+
 def reconcile_cities(cities: DataFrame, listings: DataFrame) -> DataFrame:
     """``(city, states, listings, events, status)`` for each city key of either table."""
     listed = with_city_key(cities).groupBy("city").agg(F.count_distinct("state").alias("states"))
@@ -86,6 +115,11 @@ def crawl_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_regions(Tables(spark, tables_dir).pages())
 
 
+def crawl_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many new events each seed brings per page, so a slow crawl can put the best first."""
+    return measure_yield(Tables(spark, tables_dir).pages())
+
+
 def seed_city_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The city list against the cities in listings: covered, without events, or not listed."""
     tables = Tables(spark, tables_dir)

@@ -1,21 +1,7 @@
--- DuckDB measures edits in bytes, so each pair is first spelled in an alphabet of single bytes.
 WITH known AS (
-    SELECT city_key AS city, count(*) AS listings FROM {{keyed_listings}}
+    SELECT city_key AS suggestion, count(*) AS uses FROM {{keyed_listings}}
     WHERE city_key IS NOT NULL GROUP BY city_key),
-missed AS (
+wanted AS (
     SELECT list_key AS asked, count(*) AS requests FROM {{keyed_requests}}
-    WHERE route IN ('findevents', 'document') AND list_key IS NOT NULL
-      AND list_key NOT IN (SELECT city FROM known)
-    GROUP BY list_key),
-pairs AS (
-    SELECT asked, city, listings,
-           array_to_string(list_distinct(regexp_extract_all(asked || city, '.')), '') AS letters,
-           array_to_string(list_transform(range(1, 128), lambda c: chr(c::INT)), '') AS bytes
-    FROM missed JOIN known ON abs(length(asked) - length(city)) <= 2),
-near AS (
-    SELECT *, levenshtein(translate(asked, letters, bytes), translate(city, letters, bytes))::INT
-                  AS distance
-    FROM pairs WHERE distance <= 2)
-SELECT asked, requests, city AS suggestion, distance
-FROM missed LEFT JOIN near USING (asked)
-QUALIFY row_number() OVER (PARTITION BY asked ORDER BY distance, listings DESC, city) = 1
+    WHERE route IN ('findevents', 'document') AND list_key IS NOT NULL GROUP BY list_key)
+SELECT * FROM {{nearest_keys}}

@@ -126,6 +126,16 @@ def lookup_city_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggest_keys(asked, with_city_key(tables.listings()).groupBy("city").count())
 
 
+def lookup_word_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each word lookup that found nothing, the nearest word with a list, within two edits.
+
+    Among equally near words the one that listings use most is suggested.
+    """
+    tables = Tables(spark, tables_dir)
+    asked = requests_per_key(tables.requests(), CITIES_OF_WORD)
+    return suggest_keys(asked, total_word_uses(*tables.corpus()))
+
+
 def word_completions(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The table behind the search box: the six most used words for each typed beginning."""
     completions = complete_words(total_word_uses(*Tables(spark, tables_dir).corpus()))

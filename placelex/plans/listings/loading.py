@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelex.operators.joins import shuffle_width
 from placelex.sinks.landing import land_texts, landed_file_id
 from placelex.sinks.tables import write_with_quarantine
 from placelex.sources.csv_files import read_event_records
@@ -14,6 +15,8 @@ from placelex.workspace import output_folder
 def load_event_csv(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, DataFrame]:
     """Store the records of all files in ``folder``; return the good and the quarantined ones."""
     records = read_event_records(spark.read, folder).withColumn("file_id", landed_file_id("file"))
+    # Exports are small, so a task takes many of them and writes two files for all.
+    records = records.coalesce(shuffle_width(records))
     good, bad = write_with_quarantine(records, F.col("reason").isNotNull(), output, "events")
     return good.select("file_id", *EVENT_COLUMNS), bad.select("file_id", "file", "reason", "record")
 

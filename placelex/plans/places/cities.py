@@ -7,11 +7,16 @@ from placelex.functions import geo
 from placelex.functions.text import city_key, legacy_city_key
 from placelex.operators.joins import join_lookup
 from placelex.operators.nearest import nearest_place
-from placelex.operators.ranking import best_first, top_k
+from placelex.operators.ranking import best_first, commonest, top_k
 from placelex.plans.words import with_city_key
 from placelex.sources.tables import Tables
+from placelex.workspace import materialize
 
 BACKFILL_METRES = 25_000
+FALLBACK_METRES = 50_000
+ENOUGH_LISTINGS = 10
+TYPO_EDITS = 2
+_STATE_CODE = r"[ ,]+[a-z]{2}\z"
 
 
 def backfill_cities(listings: DataFrame, radius: int = BACKFILL_METRES) -> DataFrame:
@@ -43,6 +48,59 @@ def map_city_spellings(listings: DataFrame) -> DataFrame:
     return named.select(*spellings.columns, "display_name")
 
 
+def _city_sizes(keyed: DataFrame) -> DataFrame:
+    return keyed.groupBy("city").agg(F.count("*").alias("listings"))
+
+
+def propose_merges(listings: DataFrame) -> DataFrame:
+    """``(city, merge_into, reason, listings, support)`` for keys that stand for a larger city.
+
+    Similar names alone prove little, as real cities have them too. More than half of a key's
+    listings, its ``support``, must also come from groups that mostly list in the larger city.
+    """
+    keyed = materialize(with_city_key(listings).select("city", "group_id"))
+    sizes = _city_sizes(keyed)
+    homes = commonest(keyed, "group_id", "city").selectExpr("group_id", "city AS merge_into")
+    pairs = (
+        join_lookup(keyed.groupBy("city", "group_id").count(), homes, "group_id")
+        .groupBy("city", "merge_into")
+        .agg(F.sum("count").alias("support"))
+    )
+    has_state_code = F.regexp_replace("city", _STATE_CODE, "") == F.col("merge_into")
+    is_typo = F.levenshtein("city", "merge_into", TYPO_EDITS) > 0
+    alike = pairs.withColumn("reason", F.when(has_state_code, "state_code").when(is_typo, "typo"))
+    return (
+        join_lookup(alike.dropna(), sizes.toDF("merge_into", "listings_there"), "merge_into")
+        .join(sizes, "city")
+        .where("listings_there > listings AND 2 * support > listings")
+        .select("city", "merge_into", "reason", "listings", "support")
+    )
+
+
+def find_fallbacks(
+    listings: DataFrame, enough: int = ENOUGH_LISTINGS, radius: int = FALLBACK_METRES
+) -> DataFrame:
+    """``(city, listings, fallback_city, metres)`` for the cities without ``enough`` listings.
+
+    Two cities are as far apart as their nearest venues. Nulls mean that none is in range.
+    """
+    keyed = with_city_key(listings)
+    sizes = materialize(_city_sizes(keyed))
+    is_sparse = F.col("listings") < enough
+    placed = keyed.where(geo.is_usable("longitude", "lattitude"))
+    venues = placed.select("city", geo.point("longitude", "lattitude").alias("origin")).distinct()
+    venues = materialize(join_lookup(venues, sizes, "city"))
+
+    places = venues.where(~is_sparse).selectExpr("origin AS place", "city AS label")
+    nearest = (
+        join_lookup(venues, nearest_place(venues.where(is_sparse), places, radius), "origin")
+        .groupBy("city")
+        .agg(F.min(F.struct("metres", "label")).alias("best"))
+    )
+    fallbacks = sizes.where(is_sparse).join(nearest, "city", "left")
+    return fallbacks.selectExpr("city", "listings", "best.label AS fallback_city", "best.metres")
+
+
 def missing_city_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For listings without a city, that of the venue nearest their group's home, within 25 km."""
     return backfill_cities(Tables(spark, tables_dir).listings())
@@ -54,3 +112,13 @@ def city_key_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     The display name is the commonest spelling among those that share the key.
     """
     return map_city_spellings(Tables(spark, tables_dir).listings())
+
+
+def city_spelling_merges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City keys that are a larger city with a typo or a state code, and so split its ranking."""
+    return propose_merges(Tables(spark, tables_dir).listings())
+
+
+def sparse_city_fallbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For cities of under ten listings, the nearest city within 50 km whose list can stand in."""
+    return find_fallbacks(Tables(spark, tables_dir).listings())

@@ -1,6 +1,6 @@
-"""Venues that are the same place, and venues that lie close together."""
+"""Venues that are the same place, lie close together or have their coordinates swapped."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelex.functions import geo
@@ -13,6 +13,7 @@ from placelex.workspace import materialize
 
 NEIGHBOUR_METRES = 200
 CORE_NEIGHBOURS = 4
+NEAR_HOME_METRES = 100_000
 
 
 def current_venues(listings: DataFrame) -> DataFrame:
@@ -47,6 +48,30 @@ def find_hotspots(
     return density_clusters(points, metres, neighbours).toDF("venue_id", "role", "hotspot_id")
 
 
+def find_swapped_positions(listings: DataFrame, metres: float = NEAR_HOME_METRES) -> DataFrame:
+    """Venue positions that are near the home of the group in more listings if swapped than not."""
+
+    def near_home(longitude: str, latitude: str) -> Column:
+        distance = geo.great_circle(f"{longitude}_first", "home")
+        return F.count_if(geo.is_usable(longitude, latitude) & (distance <= metres))
+
+    points = {
+        "home": geo.point("group_lon", "group_lat"),
+        "longitude_first": geo.point("longitude", "lattitude"),
+        "lattitude_first": geo.point("lattitude", "longitude"),
+    }
+    return (
+        listings.where(F.col("venue_id").isNotNull() & geo.is_usable("group_lon", "group_lat"))
+        .withColumns(points)
+        .groupBy("venue_id", "longitude", "lattitude")
+        .agg(
+            near_home("longitude", "lattitude").alias("near_as_written"),
+            near_home("lattitude", "longitude").alias("near_if_swapped"),
+        )
+        .where("near_if_swapped > near_as_written")
+    )
+
+
 def venue_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place behind each venue id, named by the least of the ids that stand for it."""
     return resolve_venues(Tables(spark, tables_dir).listings())
@@ -55,3 +80,8 @@ def venue_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def venue_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Districts of venues that have four venues within 200 metres, across city borders."""
     return find_hotspots(Tables(spark, tables_dir).listings())
+
+
+def swapped_venue_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Venues whose longitude and latitude are the wrong way round, judged by their hosts' homes."""
+    return find_swapped_positions(Tables(spark, tables_dir).listings())

@@ -14,6 +14,7 @@ from placelex.plans.words import (
     count_copies,
     field_phrases,
     field_texts,
+    keyword_rows,
     total_weight,
     weigh_city_words,
     weighted_words,
@@ -95,6 +96,18 @@ def find_distinctive_words(weights: DataFrame) -> DataFrame:
     return leaders.select("city", "rank", "word", "cities", "score")
 
 
+def rank_by_groups(listings: DataFrame, stops: StopList) -> DataFrame:
+    """Each city's name words by the number of groups that use them, then by their listings."""
+    hosted = with_city_key(listings.where("group_id IS NOT NULL"))
+    votes = (
+        keyword_rows(hosted, stops, "event_name", "group_name")
+        .groupBy("city", "word")
+        .agg(F.count_distinct("group_id").alias("hosts"), F.count("*").alias("listings"))
+    )
+    leaders = top_k(votes, ["city"], [F.desc("hosts"), *best_first("listings", "word")])
+    return leaders.select("city", "rank", "word", "hosts", "listings")
+
+
 def compare_weightings(
     listings: DataFrame, stops: StopList, variants: Mapping[str, Sequence[float]] = WEIGHT_VARIANTS
 ) -> DataFrame:
@@ -154,6 +167,11 @@ def city_distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_distinctive_words(weigh_city_words(*Tables(spark, tables_dir).corpus()))
 
 
+def city_words_by_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's six leading name words with one vote per group, so no busy group dominates."""
+    return rank_by_groups(*Tables(spark, tables_dir).corpus())
+
+
 def field_weight_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of a city's six leading words stay, and keep their rank, under other weights."""
     return compare_weightings(*Tables(spark, tables_dir).corpus())

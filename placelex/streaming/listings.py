@@ -57,6 +57,18 @@ def _add_arrivals(days: DataFrame) -> DataFrame:
     )
 
 
+def _arrivals_table(spark: SparkSession, output: str) -> CommitTable:
+    """Counts per city and day, with the greatest ``crawled_at`` and ``row_id`` that they cover."""
+    schema = """city string, day date, on_time bigint, late bigint,
+                crawled_at timestamp_ntz, row_id bigint"""
+    return CommitTable(spark, f"{output}/arrivals", schema, _add_arrivals)
+
+
+def stored_arrivals(spark: SparkSession, output: str) -> DataFrame:
+    """``(city, day, on_time, late)`` as counted so far."""
+    return _arrivals_table(spark, output).read().drop("crawled_at", "row_id")
+
+
 def count_arrivals(listings: DataFrame, output: str, hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Count listings per city and day in ``arrivals``; late ones also go to ``late_listings``.
 
@@ -64,9 +76,7 @@ def count_arrivals(listings: DataFrame, output: str, hours: int = LATE_AFTER_HOU
     batches must come in that order. A watermark would not do: it moves only between batches, so the
     result would depend on where they are cut, and it drops the rows that are wanted here.
     """
-    schema = """city string, day date, on_time bigint, late bigint,
-                crawled_at timestamp_ntz, row_id bigint"""
-    arrivals = CommitTable(listings.sparkSession, f"{output}/arrivals", schema, _add_arrivals)
+    arrivals = _arrivals_table(listings.sparkSession, output)
 
     def apply(batch: DataFrame, number: int) -> None:
         if arrivals.has(number):
@@ -90,7 +100,7 @@ def count_arrivals(listings: DataFrame, output: str, hours: int = LATE_AFTER_HOU
         arrivals.commit(_add_arrivals(judged), number)
 
     apply_batches(listings, apply, output)
-    return arrivals.read().drop("crawled_at", "row_id")
+    return stored_arrivals(listings.sparkSession, output)
 
 
 def stream_current_event_words(
@@ -108,5 +118,5 @@ def stream_daily_arrivals(
     """Listings per city and day, split into those on time and those over two days late."""
     output = output_folder(spark, output)
     for listings in deliveries_in_order(Tables(spark, tables_dir).listings(), "row_id", output):
-        arrivals = count_arrivals(listings, output)
-    return arrivals
+        count_arrivals(listings, output)
+    return stored_arrivals(spark, output)

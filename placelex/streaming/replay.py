@@ -1,7 +1,12 @@
-"""Feeding a stored table to a streaming job in several batches."""
+"""Feeding a stored table to a streaming job in several batches.
 
+Feeding the same output folder again delivers only what the table has gained since.
+"""
+
+import hashlib
 import math
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +16,13 @@ from placelex import files
 from placelex.sources.tables import Tables
 
 BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 _COMPLETE = "_COMPLETE"
 
 
 def in_batches(reader: DataStreamReader, file_count: int) -> DataStreamReader:
-    return reader.option("maxFilesPerTrigger", max(math.ceil(file_count / BATCHES), 1))
+    per_batch = min(max(math.ceil(file_count / BATCHES), 1), MAX_FILES_PER_BATCH)
+    return reader.option("maxFilesPerTrigger", per_batch)
 
 
 def _write_once(rows: DataFrame, path: str) -> None:
@@ -27,28 +34,38 @@ def _write_once(rows: DataFrame, path: str) -> None:
 def table_stream(tables: Tables, name: str, output: str, *columns: str) -> DataFrame:
     """The given columns of a table as a stream, in no particular order.
 
-    A table of many files is streamed where it lies. One of fewer files than batches is first dealt
-    out into more.
+    A table of many files is streamed where it lies. If it starts out with fewer files than batches,
+    each of its files is first dealt out into several.
     """
+    spark, landing = tables.spark, f"{output}/landing"
     rows = tables.read(name).select(*columns)
-    path, file_count = tables.path(name), len(rows.inputFiles())
-    if file_count < BATCHES:
-        path, file_count = f"{output}/landing", BATCHES * max(rows.rdd.getNumPartitions(), 1)
-        _write_once(rows.repartition(file_count), path)
-    reader = tables.spark.readStream.schema(rows.schema)
-    return in_batches(reader, file_count).parquet(path)
+    sources, reader = rows.inputFiles(), spark.readStream.schema(rows.schema)
+    if not 0 < len(sources) < BATCHES and not files.exists(spark, landing):
+        return in_batches(reader, len(sources)).parquet(tables.path(name))
+
+    parts = BATCHES * math.ceil(rows.rdd.getNumPartitions() / len(sources))
+    for source in sources:
+        dealt = spark.read.schema(rows.schema).parquet(unquote(source)).repartition(parts)
+        _write_once(dealt, f"{landing}/{hashlib.sha256(source.encode()).hexdigest()}")
+    return in_batches(reader, parts * len(sources)).parquet(landing, recursiveFileLookup=True)
 
 
 def deliveries_in_order(rows: DataFrame, order: str, output: str) -> Iterator[DataFrame]:
     """Land ``rows`` range by range of the integer column ``order``; yield the stream after each.
 
     A file source promises no order among files that are already there, so the caller lets its job
-    catch up before it asks for the next delivery.
+    catch up before it asks for the next delivery. Each delivery is named by the end of its range,
+    and the last one of an earlier run is offered again in case that run stopped in it.
     """
-    least, greatest = rows.agg(F.zeroifnull(F.min(order)), F.zeroifnull(F.max(order))).first()
-    width = (greatest - least) // BATCHES + 1
-    for number, start in enumerate(range(least, greatest + 1, width)):
-        delivery = rows.where(F.col(order).between(start, min(start + width - 1, greatest)))
-        _write_once(delivery, f"{output}/landing/{number}")
-        reader = rows.sparkSession.readStream.schema(rows.schema)
-        yield reader.option("recursiveFileLookup", True).parquet(f"{output}/landing")
+    spark, landing, place = rows.sparkSession, f"{output}/landing", F.col(order)
+    ends = sorted(map(int, files.names_in(spark, landing)))
+    finished = max(len(ends) - 1, 0)
+    waiting = rows.where(place > ends[-1]) if ends else rows
+    first, last = waiting.agg(F.min(place), F.max(place)).first()
+    if first is not None:
+        ends += sorted({first + (last - first) * (n + 1) // BATCHES for n in range(BATCHES)})
+
+    for at in range(finished, len(ends)):
+        after_previous = rows.where(place > ends[at - 1]) if at else rows
+        _write_once(after_previous.where(place <= ends[at]), f"{landing}/{ends[at]}")
+        yield spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
