@@ -16,5 +16,9 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """One self-contained SELECT for the result called ``name``."""
-    text = _FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{definition(used[1])})", text)
+    return expand(_FILES[name].read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """Put a subquery in place of each ``{{name}}``."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{definition(used[1])})", sql)

@@ -25,6 +25,10 @@ def single_spaced(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
+def lf_line_ends(text: Column | str) -> Column:
+    return F.replace(text, F.lit("\r\n"), F.lit("\n"))
+
+
 def without_digits(text: Column | str) -> Column:
     return F.regexp_replace(text, "[0-9]+", "")
 

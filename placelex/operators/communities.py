@@ -8,6 +8,21 @@ from placelex.operators.ranking import best_first, top_k
 from placelex.workspace import materialize, materialize_step
 
 
+def _offers(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``weight`` of each node's links to its own community and to each neighbouring one."""
+    volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
+    placed = materialize(join_lookup(members, volumes, "label"))
+    weights = (
+        join_lookup(links, placed.selectExpr("node AS other", "label", "volume"), "other")
+        .drop("other")
+        .unionByName(placed.selectExpr("node", "label", "volume", "0L AS weight"))
+        .groupBy("node", "label", "volume")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    own = placed.withColumnsRenamed({"label": "own_label", "volume": "own_volume"})
+    return join_lookup(weights, own, "node")
+
+
 def find_communities(edges: DataFrame, sweeps: int = 6, resolution: float = 2.0) -> DataFrame:
     """``(node, degree, label)`` for the nodes of ``edges``, given once each as ``(a, b, weight)``.
 
@@ -16,29 +31,17 @@ def find_communities(edges: DataFrame, sweeps: int = 6, resolution: float = 2.0)
     """
     links = materialize(edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight"))
     degrees = materialize(links.groupBy("node").agg(F.sum("weight").alias("degree")))
-    volume = degrees.agg(F.sum("degree")).first()[0] or 1
-    members = degrees.withColumn("label", F.col("node"))
+    total = degrees.agg(F.sum("degree")).first()[0] or 1
+    others = F.expr("volume - if(label = own_label, degree, 0)")
+    gain = F.col("weight") - resolution * F.col("degree") * others / total
+    is_no_weaker = F.expr("volume > own_volume OR volume = own_volume AND label >= own_label")
 
+    members = degrees.withColumn("label", F.col("node"))
     for step in range(1, sweeps + 1):
-        volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-        labelled = join_lookup(members, volumes, "label")
-        neighbours = labelled.selectExpr("node AS other", "label", "volume")
-        offers = (
-            join_lookup(links, neighbours, "other")
-            .drop("other")
-            .unionByName(labelled.selectExpr("node", "label", "volume", "0L AS weight"))
-            .groupBy("node", "label", "volume")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        offers = join_lookup(offers, members.withColumnRenamed("label", "current"), "node")
-
-        # Neighbours that move at once would swap for ever. At first only the weaker one moves;
-        # later a changing quarter of the nodes waits.
-        stronger = "(volume, label) > (degree AS volume, current AS label)"
-        may_move = stronger if step == 1 else f"pmod(xxhash64({step}, node), 4) > 0"
-        others = "volume - if(label = current, degree, 0)"
-        gain = F.expr(f"weight - {resolution!r}D * degree * ({others}) / {volume}")
-        open_offers = offers.where(f"label = current OR {may_move}")
+        # Neighbours that move at once would swap for ever. A node may always join a stronger
+        # community, but a weaker one only in a random half of the later sweeps.
+        has_turn = F.lit(step > 1) & (F.xxhash64(F.lit(step), "node") > 0)
+        open_offers = _offers(links, members).where(is_no_weaker | has_turn)
         chosen = top_k(open_offers, ["node"], best_first(gain, "label"), 1)
         members = materialize_step(chosen.select("node", "degree", "label"), step)
     return members

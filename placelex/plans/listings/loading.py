@@ -12,11 +12,13 @@ from placelex.sources.tables import Tables
 from placelex.workspace import output_folder
 
 
-def load_event_csv(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, DataFrame]:
+def load_event_csv(
+    spark: SparkSession, folder: str, output: str, crlf: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """Store the records of all files in ``folder``; return the good and the quarantined ones."""
-    records = read_event_records(spark.read, folder).withColumn("file_id", landed_file_id("file"))
+    records = read_event_records(spark.read, folder, crlf)
     # Exports are small, so a task takes many of them and writes two files for all.
-    records = records.coalesce(shuffle_width(records))
+    records = records.withColumn("file_id", landed_file_id("file")).coalesce(shuffle_width(records))
     good, bad = write_with_quarantine(records, F.col("reason").isNotNull(), output, "events")
     return good.select("file_id", *EVENT_COLUMNS), bad.select("file_id", "file", "reason", "record")
 
@@ -27,5 +29,5 @@ def event_csv_load(spark: SparkSession, tables_dir: str, output: str | None = No
     # Each run lands the files afresh, so that it loads exactly the exports that are waiting now.
     landing = output_folder(spark)
     land_texts(Tables(spark, tables_dir).read("event_csv_files"), landing)
-    good, _ = load_event_csv(spark, landing, output)
+    good, _ = load_event_csv(spark, landing, output, crlf=False)
     return good

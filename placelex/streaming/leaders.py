@@ -83,7 +83,7 @@ def stream_csv_word_cities(
     tables, output = Tables(spark, tables_dir), output_folder(spark, output)
     exports, landing = tables.read("event_csv_files"), f"{output}/landing"
     land_texts(exports, landing)
-    records = read_event_records(in_batches(spark.readStream, exports.count()), landing)
+    records = read_event_records(in_batches(spark.readStream, exports.count()), landing, crlf=False)
     return follow_word_cities(records, tables.stop_list(), output)
 
 

@@ -1,7 +1,7 @@
 WITH pages AS {{judged_pages}},
 offsets AS (
     SELECT crawl_id, page_offset, arg_min(events, page_id) AS held,
-           page_offset + 1 = row_number() OVER (PARTITION BY crawl_id ORDER BY page_offset) AS in_run
+           page_offset = row_number() OVER (PARTITION BY crawl_id ORDER BY page_offset) - 1 AS in_run
     FROM pages WHERE good AND page_offset >= 0
     GROUP BY crawl_id, page_offset),
 runs AS (

@@ -2,12 +2,14 @@
 
 import math
 import os
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from placelex.definitions import definition
+from placelex.definitions import definition, expand
 from placelex.sources.schemas import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -27,9 +29,10 @@ def database(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def defined_rows(name: str, tables_dir: str) -> list[tuple]:
+def query(sql: str, tables_dir: str) -> list[tuple]:
+    """The rows of a statement in which ``{{name}}`` stands for an SQL definition."""
     with database(tables_dir) as connection:
-        return connection.sql(definition(name)).fetchall()
+        return connection.sql(expand(sql)).fetchall()
 
 
 def _in_order(rows) -> list[tuple]:
@@ -60,3 +63,10 @@ def assert_as_defined(actual: DataFrame, name: str, tables_dir: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types)), actual.dtypes
         assert_rows(actual, expected.fetchall())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action on ``rows`` it shows what adaptive execution chose."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
