@@ -31,5 +31,6 @@ def purpose(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def stores_output(job: Job) -> bool:
-    return "output" in inspect.signature(job).parameters
+def parameters(job: Job) -> list[str]:
+    """The names of the optional parameters; jobs that store something have ``output``."""
+    return list(inspect.signature(job).parameters)[2:]

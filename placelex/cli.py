@@ -1,6 +1,7 @@
 """Keyword analytics over event listings: export crawls, build rankings and look them up."""
 
 import argparse
+import json
 import sys
 from collections.abc import Callable, Sequence
 
@@ -80,8 +81,12 @@ def run(options: argparse.Namespace) -> None:
     job = catalog.jobs().get(options.job)
     if job is None:
         sys.exit(f"there is no job called {options.job!r}; 'placelex jobs' lists them")
-    stores = {"output": options.output} if catalog.stores_output(job) else {}
-    write_table(job(build_session(), options.tables, **stores), options.output, "result")
+    given, accepted = dict(options.parameters), catalog.parameters(job)
+    if unknown := set(given) - set(accepted):
+        sys.exit(f"{options.job} has no parameter {', '.join(sorted(unknown))}")
+    if "output" in accepted:
+        given["output"] = options.output
+    write_table(job(build_session(), options.tables, **given), options.output, "result")
 
 
 def _print_json(answer: DataFrame) -> None:
@@ -97,6 +102,14 @@ def _field(text: str) -> Field:
         raise argparse.ArgumentTypeError(f"{text!r}: {problem}") from problem
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("placelex", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -142,6 +155,15 @@ def _parser() -> argparse.ArgumentParser:
     running = command(run, output)
     running.add_argument("job")
     running.add_argument("--tables", required=True, help="folder of NAME.parquet input tables")
+    running.add_argument(
+        "--set",
+        dest="parameters",
+        action="append",
+        default=[],
+        type=_parameter,
+        metavar="NAME=VALUE",
+        help="a parameter of the job's function, as text or JSON",
+    )
     return parser
 
 

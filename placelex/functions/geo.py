@@ -7,6 +7,7 @@ names.
 """
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,31 +16,33 @@ EARTH_RADIUS = 6_371_000.0
 AXES = ("x", "y", "z")
 
 
-def _per_axis(template: str) -> str:
-    return "struct(" + ", ".join(f"{template.format(axis=a)} AS {a}" for a in AXES) + ")"
+def _axes(name: str) -> list[Column]:
+    return [F.col(f"{name}.{axis}") for axis in AXES]
 
 
-def _length(template: str) -> Column:
-    return F.expr("sqrt(" + " + ".join(f"pow({template.format(axis=a)}, 2)" for a in AXES) + ")")
+def _triple(values: Iterable[Column]) -> Column:
+    return F.struct(*(value.alias(axis) for value, axis in zip(values, AXES)))
+
+
+def _length(offsets: Iterable[Column]) -> Column:
+    return F.sqrt(sum(offset**2 for offset in offsets))
 
 
 def is_usable(longitude: str, latitude: str) -> Column:
     """True for coordinates within range, except the (0, 0) that stands for "unknown"."""
-    within_range = f"abs({longitude}) <= 180 AND abs({latitude}) <= 90"
-    return F.expr(f"coalesce({within_range} AND ({longitude} != 0 OR {latitude} != 0), false)")
+    within_range = (F.abs(longitude) <= 180) & (F.abs(latitude) <= 90)
+    is_known = (F.col(longitude) != 0) | (F.col(latitude) != 0)
+    return F.coalesce(within_range & is_known, F.lit(False))
 
 
 def point(longitude: str, latitude: str) -> Column:
-    from_axis = F.cos(F.radians(latitude)) * EARTH_RADIUS
-    return F.struct(
-        (from_axis * F.cos(F.radians(longitude))).alias("x"),
-        (from_axis * F.sin(F.radians(longitude))).alias("y"),
-        (F.sin(F.radians(latitude)) * EARTH_RADIUS).alias("z"),
-    )
+    east, north = F.radians(longitude), F.radians(latitude)
+    from_axis = F.cos(north) * EARTH_RADIUS
+    return _triple([from_axis * F.cos(east), from_axis * F.sin(east), F.sin(north) * EARTH_RADIUS])
 
 
 def chord(one: str, other: str) -> Column:
-    return _length(f"{one}.{{axis}} - {other}.{{axis}}")
+    return _length(a - b for a, b in zip(_axes(one), _axes(other)))
 
 
 def great_circle(one: str, other: str) -> Column:
@@ -53,34 +56,44 @@ def chord_of_arc(metres: float) -> float:
 
 def cell(position: str, side: float) -> Column:
     """The grid cube that holds a point. Grids whose sides differ by a power of two nest."""
-    return F.expr(_per_axis(f"floor({position}.{{axis}} / {side!r}D)"))
+    return _triple(F.floor(along / side) for along in _axes(position))
 
 
 def cells_around(position: str, side: float, reach: float) -> Column:
     """The cubes within ``reach`` of a point: eight at most if ``side`` is twice the reach."""
-    x, y, z = (
-        f"sequence(floor(({position}.{axis} - {reach!r}D) / {side!r}D),"
-        f" floor(({position}.{axis} + {reach!r}D) / {side!r}D))"
-        for axis in AXES
+    xs, ys, zs = (
+        F.sequence(F.floor((along - reach) / side), F.floor((along + reach) / side))
+        for along in _axes(position)
     )
-    column = f"transform({z}, k -> named_struct('x', i, 'y', j, 'z', k))"
-    return F.expr(f"flatten(transform({x}, i -> flatten(transform({y}, j -> {column}))))")
+
+    def slab(x: Column) -> Column:
+        return F.flatten(F.transform(ys, lambda y: F.transform(zs, lambda z: _triple([x, y, z]))))
+
+    return F.flatten(F.transform(xs, slab))
 
 
 def bounding_box(position: str) -> Column:
     """Aggregate points into ``struct<low, high, member>``: two corners and one of the points."""
-    low, high = (_per_axis(f"{end}({position}.{{axis}})") for end in ("min", "max"))
-    return F.expr(f"struct({low} AS low, {high} AS high, min({position}) AS member)")
+    return F.struct(
+        _triple(map(F.min, _axes(position))).alias("low"),
+        _triple(map(F.max, _axes(position))).alias("high"),
+        F.min(position).alias("member"),
+    )
+
+
+def _gap(low: str, high: str, box: str) -> Column:
+    spans = zip(_axes(low), _axes(high), _axes(f"{box}.low"), _axes(f"{box}.high"))
+    return _length(
+        F.greatest(start - box_end, box_start - end, F.lit(0.0))
+        for start, end, box_start, box_end in spans
+    )
 
 
 def gap_to_box(position: str, box: str) -> Column:
     """A lower bound of the chord from a point to anything in a box."""
-    here = f"{position}.{{axis}}"
-    return _length(f"greatest({box}.low.{{axis}} - {here}, {here} - {box}.high.{{axis}}, 0D)")
+    return _gap(position, position, box)
 
 
 def gap_between_boxes(one: str, other: str) -> Column:
     """A lower bound of the chord from anything in one box to anything in the other."""
-    ahead = f"{one}.low.{{axis}} - {other}.high.{{axis}}"
-    behind = f"{other}.low.{{axis}} - {one}.high.{{axis}}"
-    return _length(f"greatest({ahead}, {behind}, 0D)")
+    return _gap(f"{one}.low", f"{one}.high", other)

@@ -61,6 +61,12 @@ def export_text(text: Column | str) -> Column:
     return F.replace(F.regexp_replace(text, r"[^\x00-\x7F]+", ""), F.lit(","), F.lit(" "))
 
 
-def fingerprint(*columns: Column | str) -> Column:
-    """A SHA-256 digest that stands in for long values in a shuffle. Nulls equal each other."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+def needs_cleaning(text: Column | str) -> Column:
+    """Whether :func:`export_text` would change the text."""
+    return F.contains(text, F.lit(",")) | (F.octet_length(text) > F.length(text))
+
+
+def fingerprint(*columns: str) -> Column:
+    """A 128-bit hash that stands in for long values in a shuffle. Nulls equal each other."""
+    values = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
+    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")

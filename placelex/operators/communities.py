@@ -1,11 +1,38 @@
-"""Communities in a weighted graph by local moves that raise modularity (Blondel et al., 2008)."""
+"""Communities in a weighted graph.
+
+Every node first follows the stronger neighbour that it is most tied to. The resulting trees are
+then refined by local moves that raise modularity (Blondel et al., 2008). Started from single nodes,
+those moves would need several times as many passes over the graph.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelex.operators.joins import join_lookup
 from placelex.operators.ranking import best_first, top_k
-from placelex.workspace import materialize, materialize_step
+from placelex.workspace import materialize, materialize_as_table, materialize_step
+
+# A node follows a neighbour only if their link is this many times heavier than chance would give.
+MIN_LIFT = 4
+# Each jump doubles how far up its chain of leaders a node has looked.
+JUMPS = 3
+
+
+def _follow_leaders(links: DataFrame, degrees: DataFrame, total: int) -> DataFrame:
+    """``(node, degree, label)``, where the label is the top of a node's chain of leaders."""
+    ends = join_lookup(join_lookup(links, degrees, "node"), degrees.toDF("other", "pull"), "other")
+    surplus = F.col("weight") - MIN_LIFT * F.col("degree") / total * F.col("pull")
+    choices = (
+        ends.where("pull > degree OR pull = degree AND other > node")
+        .select("node", "degree", F.col("other").alias("label"), surplus.alias("surplus"))
+        .union(degrees.selectExpr("node", "degree", "node", "0D"))
+    )
+    chosen = top_k(choices, ["node"], best_first("surplus", "label"), 1)
+    members = materialize(chosen.select("node", "degree", "label"))
+    for _ in range(JUMPS):
+        above = join_lookup(members, members.selectExpr("node AS label", "label AS top"), "label")
+        members = materialize(above.selectExpr("node", "degree", "top AS label"))
+    return members
 
 
 def _offers(links: DataFrame, members: DataFrame) -> DataFrame:
@@ -23,24 +50,25 @@ def _offers(links: DataFrame, members: DataFrame) -> DataFrame:
     return join_lookup(weights, own, "node")
 
 
-def find_communities(edges: DataFrame, sweeps: int = 6, resolution: float = 2.0) -> DataFrame:
+def find_communities(edges: DataFrame, sweeps: int = 3, resolution: float = 2.0) -> DataFrame:
     """``(node, degree, label)`` for the nodes of ``edges``, given once each as ``(a, b, weight)``.
 
     In each sweep nodes move to the community to which their links most exceed what chance would
     give. A higher ``resolution`` expects more of chance and so gives smaller communities.
     """
-    links = materialize(edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight"))
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
+    links = materialize_as_table(both_ways)
     degrees = materialize(links.groupBy("node").agg(F.sum("weight").alias("degree")))
     total = degrees.agg(F.sum("degree")).first()[0] or 1
     others = F.expr("volume - if(label = own_label, degree, 0)")
     gain = F.col("weight") - resolution * F.col("degree") * others / total
     is_no_weaker = F.expr("volume > own_volume OR volume = own_volume AND label >= own_label")
 
-    members = degrees.withColumn("label", F.col("node"))
-    for step in range(1, sweeps + 1):
+    members = _follow_leaders(links, degrees, total)
+    for step in range(JUMPS + 1, JUMPS + sweeps + 1):
         # Neighbours that move at once would swap for ever. A node may always join a stronger
-        # community, but a weaker one only in a random half of the later sweeps.
-        has_turn = F.lit(step > 1) & (F.xxhash64(F.lit(step), "node") > 0)
+        # community, but a weaker one only in a random three quarters of the sweeps.
+        has_turn = F.pmod(F.xxhash64(F.lit(step), "node"), 4) > 0
         open_offers = _offers(links, members).where(is_no_weaker | has_turn)
         chosen = top_k(open_offers, ["node"], best_first(gain, "label"), 1)
         members = materialize_step(chosen.select("node", "degree", "label"), step)

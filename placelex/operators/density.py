@@ -6,6 +6,7 @@ sparse cells ever list their neighbours. Clusters are components of cells, not o
 """
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,29 +30,31 @@ def _touching_cells(spots: DataFrame, side: float, reach: float) -> DataFrame:
     Two bounding boxes usually settle it: they are too far apart, or their sample points are near
     enough. Boxes that do not are split, and only their parts that might touch are tried again.
     """
-
-    def boxes(level: int, end: str) -> DataFrame:
-        return spots.groupBy(
-            geo.cell("position", side / 4 ** max(level - 1, 0)).alias(f"whole_{end}"),
-            geo.cell("position", side / 4**level).alias(f"part_{end}"),
-        ).agg(geo.bounding_box("position").alias(f"box_{end}"))
-
-    pairs = _nearby(boxes(0, "a"), "box_a.member", boxes(0, "b"), "box_b.member", 3 * reach)
+    box = geo.bounding_box("position")
+    may_touch = geo.gap_between_boxes("box_a", "box_b") <= reach
+    touch = (geo.chord("box_a.member", "box_b.member") <= reach).alias("touch")
+
+    def boxes(level: int) -> list[DataFrame]:
+        """The box of each part of each cell of the level above, named for both ends of a pair."""
+        whole, part = (geo.cell("position", side / 4**at) for at in (max(level - 1, 0), level))
+        found = spots.groupBy(whole.alias("whole"), part.alias("part")).agg(box)
+        return [found.toDF(f"whole_{end}", f"part_{end}", f"box_{end}") for end in "ab"]
+
+    ones, others = boxes(0)
+    pairs = _nearby(ones, "box_a.member", others, "box_b.member", 3 * reach)
     pairs = pairs.selectExpr("*", "part_a AS a", "part_b AS b").where("a < b")
     touching = pairs.select("a", "b").limit(0)
-    level = 1
-    while True:
-        possible = pairs.where(geo.gap_between_boxes("box_a", "box_b") <= reach)
-        touch = (geo.chord("box_a.member", "box_b.member") <= reach).alias("touch")
-        possible = materialize_step(possible.select("a", "b", "part_a", "part_b", touch), level)
+    for level in count(1):
+        possible = pairs.where(may_touch).select("a", "b", "part_a", "part_b", touch)
+        possible = materialize_step(possible, level)
         settled = possible.where("touch").select("a", "b")
         touching = touching.union(settled)
         unsettled = possible.join(settled, ["a", "b"], "left_anti")
         if unsettled.isEmpty():
             return touching
         pairs = unsettled.selectExpr("a", "b", "part_a AS whole_a", "part_b AS whole_b")
-        pairs = pairs.join(boxes(level, "a"), "whole_a").join(boxes(level, "b"), "whole_b")
-        level += 1
+        ones, others = boxes(level)
+        pairs = pairs.join(ones, "whole_a").join(others, "whole_b")
 
 
 def _spots(points: DataFrame, min_points: int) -> DataFrame:

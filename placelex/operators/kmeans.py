@@ -5,11 +5,12 @@ allow. It therefore clusters a hashed copy of fixed width. Exact steps, in which
 table, then settle what the hashing blurred.
 """
 
+import math
 from itertools import count
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,41 +35,38 @@ def _rough_clusters(vectors: DataFrame, k: int, width: int, seed: int) -> DataFr
     hashed = materialize(slots.select("id", parsed["vector"].alias("features")))
     if hashed.isEmpty():
         return hashed.selectExpr("id", "0 AS cluster")
-    model = KMeans(k=k, seed=seed, predictionCol="cluster").fit(hashed)
+    # The block solver fails if there are fewer different vectors than clusters.
+    model = KMeans(k=k, seed=seed, solver="row", predictionCol="cluster").fit(hashed)
     return materialize(model.transform(hashed).select("id", "cluster"))
 
 
-def _measure(
-    vectors: DataFrame, assigned: DataFrame, k: int, step: int
-) -> tuple[DataFrame, DataFrame]:
-    """The centres of an assignment, and each vector's squared distances to all of them."""
-    sizes = assigned.groupBy("cluster").count()
-    centres = materialize(
+def _centres(vectors: DataFrame, assigned: DataFrame) -> DataFrame:
+    sizes = assigned.groupBy("cluster").agg(F.count("*").alias("size"))
+    return (
         join_lookup(vectors, assigned.join(F.broadcast(sizes), "cluster"), "id")
         .groupBy("cluster", "feature")
-        .agg(F.expr("sum(value / `count`) AS mean"))
+        .agg(F.expr("sum(value / size) AS mean"))
     )
+
+
+def _measure(vectors: DataFrame, assigned: DataFrame, centres: DataFrame, k: int) -> DataFrame:
+    """Each vector's squared ``distance`` to its own centre, and the ``nearest`` cluster."""
     squares = dict(centres.groupBy("cluster").agg(F.expr("sum(mean * mean)")).take(k))
-    distances = (
-        f"greatest(1 + {squares[c]!r}D - 2 * sum(if(cluster = {c}, value * mean, 0)), 0D)"
-        if c in squares
-        else "double('inf')"
-        for c in range(k)
-    )
-    measured = (
+
+    def distance_to(cluster: int) -> Column:
+        product = F.expr(f"sum(if(cluster = {cluster}, value * mean, 0))")
+        return F.greatest(1 + squares.get(cluster, math.inf) - 2 * product, F.lit(0.0))
+
+    own, least = F.get("distances", "cluster"), F.array_min("distances")
+    nearer = F.when(least < own - _NEGLIGIBLE, F.array_position("distances", least) - 1)
+    return (
         join_lookup(vectors, centres, "feature")
         .groupBy("id")
-        .agg(F.expr(f"array({', '.join(distances)}) AS distances"))
+        .agg(F.array(*map(distance_to, range(k))).alias("distances"))
         .join(assigned, "id")
-        .selectExpr(
-            "id",
-            "cluster",
-            "distances[cluster] AS distance",
-            f"""if(array_min(distances) < distances[cluster] - {_NEGLIGIBLE},
-                int(array_position(distances, array_min(distances))) - 1, cluster) AS nearest""",
-        )
+        .withColumns({"distance": own, "nearest": F.coalesce(nearer.cast("int"), "cluster")})
+        .drop("distances")
     )
-    return materialize_step(measured, step), centres
 
 
 def cluster_unit_vectors(
@@ -82,13 +80,15 @@ def cluster_unit_vectors(
     vectors = materialize(vectors)
     assigned = _rough_clusters(vectors, k, width, seed)
     for step in count(1):
-        measured, centres = _measure(vectors, assigned, k, step)
+        centres = materialize(_centres(vectors, assigned))
+        measured = materialize_step(_measure(vectors, assigned, centres, k), step)
         totals = (F.expr("count(*) AS size"), F.expr("count_if(nearest != cluster) AS leaving"))
         used = measured.groupBy("cluster").agg(*totals).take(k)
         if sum(c.leaving for c in used) > unsettled * sum(c.size for c in used):
             assigned = measured.selectExpr("id", "nearest AS cluster")
             continue
 
+        # An unused cluster starts again from the vector that fits its own cluster worst.
         vacant = set(range(k)) - {c.cluster for c in used}
         off_centre = measured.where(F.col("distance") > _NEGLIGIBLE)
         farthest = off_centre.orderBy(F.desc("distance"), "id").first() if vacant else None

@@ -1,6 +1,7 @@
 """The exact nearest place within a radius, by narrowing down through ever finer grid cells."""
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,14 +40,14 @@ def nearest_place(
 
     around = F.explode(geo.cells_around("origin", sides[0], reach))
     open_cells = origins.select("origin").distinct().withColumn("cell", around)
-    for coarse, fine in zip(sides, sides[1:]):
-        boxes = places.groupBy(
-            geo.cell("place", coarse).alias("cell"), geo.cell("place", fine).alias("part")
-        ).agg(geo.bounding_box("place").alias("box"))
-        nearest_seen = F.min(geo.chord("origin", "box.member")).over(Window.partitionBy("origin"))
+    box, gap = geo.bounding_box("place"), geo.gap_to_box("origin", "box")
+    nearest_seen = F.min(geo.chord("origin", "box.member")).over(Window.partitionBy("origin"))
+    cells = [geo.cell("place", side) for side in sides]
+    for coarse, fine in pairwise(cells):
+        boxes = places.groupBy(coarse, fine).agg(box).toDF("cell", "part", "box")
         open_cells = (
             join_lookup(open_cells, boxes, "cell")
-            .withColumn("gap", geo.gap_to_box("origin", "box"))
+            .withColumn("gap", gap)
             .where(F.col("gap") <= reach)
             .withColumn("bound", nearest_seen + _ROUNDING)
             .where("gap <= bound")
@@ -54,7 +55,7 @@ def nearest_place(
         )
 
     return (
-        join_lookup(open_cells, places.withColumn("cell", geo.cell("place", sides[-1])), "cell")
+        join_lookup(open_cells, places.withColumn("cell", cells[-1]), "cell")
         .withColumn("metres", (geo.great_circle("origin", "place") + 0.5).cast("int"))
         .where(F.col("metres") <= radius)
         .groupBy("origin")

@@ -39,22 +39,19 @@ def basket_pagerank(baskets: DataFrame, damping: float = 0.85, error: float = 1e
     if not nodes:
         return degrees.selectExpr("item", "0D AS score")
     jump = (1 - damping) / nodes
+    sent = F.col("score") / F.col("degree")
+    received = F.col("n") * (F.sum(sent).over(Window.partitionBy("basket")) - sent)
+    plain = (jump + damping * F.sum("received")).alias("plain")
 
     def sweep(state: DataFrame, factor: float) -> DataFrame:
-        sent = F.col("score") / F.col("degree")
-        received = F.col("n") * (F.sum(sent).over(Window.partitionBy("basket")) - sent)
+        """``plain`` is the walk's next step from ``before``, and ``score`` goes on beyond it."""
+        extrapolated = f"before + {factor!r}D * (plain - before) AS score"
         return (
             join_lookup(memberships, state, "item")
             .withColumn("received", received)
             .groupBy("item", "degree", "score", "before")
-            .agg(F.expr(f"{jump!r}D + {damping!r}D * sum(received) AS plain"))
-            .selectExpr(
-                "item",
-                "degree",
-                f"before + {factor!r}D * (plain - before) AS score",
-                "score AS before",
-                "plain",
-            )
+            .agg(plain)
+            .selectExpr("item", "degree", extrapolated, "score AS before", "plain")
         )
 
     def error_bound(state: DataFrame) -> float:

@@ -1,13 +1,13 @@
 """Sets with a high Jaccard similarity, found by MinHash banding (Broder, 1997).
 
-Sets stay tables of ``(id, item)`` rows throughout, so a set may have any size.
+No row ever holds more than a chunk of a set, so a set may have any size.
 """
 
 import math
 import random
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelex.operators.joins import join_lookup, shuffle_width
@@ -15,7 +15,8 @@ from placelex.operators.ranking import SHOWN, best_first, top_k
 from placelex.workspace import materialize
 
 MINIMA = 256
-SETS_PER_CELL = 64
+SETS_PER_CELL = 16
+ITEMS_PER_CHUNK = 4096
 
 # The sketch of a set packs the lowest two bits of each minimum (Li and König, 2010).
 _MINIMA_PER_LONG = 32
@@ -43,49 +44,59 @@ def _most_differing_bits(sets: int, threshold: float) -> float:
 
 def _summarise(contents: DataFrame, bands: list[list[int]]) -> DataFrame:
     """Per set its ``size``, its sketch and its ``buckets``, one for each band."""
-
-    def packed(part: int) -> Column:
-        own = F.slice("minima", part * _MINIMA_PER_LONG + 1, _MINIMA_PER_LONG)
-        zero = F.lit(0).cast("bigint")
-        return F.aggregate(own, zero, lambda bits, m: F.shiftleft(bits, 2).bitwiseOR(F.pmod(m, 4)))
-
-    minima = ", ".join(f"min(xxhash64({seed}, code))" for seed in range(MINIMA))
+    # The minima are taken in parts, as Spark does not compile a stage with hundreds of columns.
+    minima = ", ".join(f"min(xxhash64(code ^ {seed}))" for seed in range(_MINIMA_PER_LONG))
+    packed = " | ".join(f"shiftleft(minima[{at}] & 3, {2 * at})" for at in range(_MINIMA_PER_LONG))
+    parts = (
+        contents.repartition(shuffle_width(contents), "id")
+        .withColumn("part", F.explode(F.lit(list(range(len(_SKETCH))))))
+        .withColumn("code", F.xxhash64("part", "item"))
+        .groupBy("id", "part")
+        .agg(F.count("*").alias("size"), F.expr(f"array({minima}) AS minima"))
+        .withColumn("bits", F.expr(packed))
+    )
     picked = (", ".join(f"minima[{at}]" for at in band) for band in bands)
     buckets = ", ".join(f"xxhash64({band})" for band in picked)
     return (
-        contents.select("id", F.xxhash64("item").alias("code"))
-        .repartition(shuffle_width(contents), "id")
-        .groupBy("id")
-        .agg(F.count("*").alias("size"), F.expr(f"array({minima}) AS minima"))
-        .withColumns({name: packed(part) for part, name in enumerate(_SKETCH)})
+        parts.groupBy("id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("part", "bits", "minima"))).alias("parts"))
+        .withColumns({name: F.col("parts")[at]["bits"] for at, name in enumerate(_SKETCH)})
+        .withColumn("minima", F.flatten("parts.minima"))
         .selectExpr("id", "size", *_SKETCH, f"array({buckets}) AS buckets")
     )
 
 
+def _chunks(contents: DataFrame, summaries: DataFrame) -> DataFrame:
+    """``(id, items)``: each set as one array, or as several if it is large."""
+    chunk = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / ITEMS_PER_CHUNK))
+    sized = join_lookup(contents, summaries.select("id", "size"), "id")
+    chunks = sized.groupBy("id", chunk).agg(F.collect_list("item").alias("items"))
+    return chunks.select("id", "items")
+
+
 def _candidates(seekers: DataFrame, members: DataFrame, least: float, bits: float) -> DataFrame:
-    """Each pair, once, that meets in a cell and whose sizes and sketches allow a match."""
+    """The pairs that meet in a cell and whose sizes and sketches allow a match."""
     differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _SKETCH)
     # Spark's size estimate misses the row per band, so the hint keeps it from broadcasting.
     return (
         seekers.alias("a")
         .join(members.hint("merge").alias("b"), ["bucket", "cell"])
         .where(f"a.id != b.id AND least(a.size, b.size) / greatest(a.size, b.size) >= {least!r}D")
-        .where(f"{differing} <= {math.floor(bits)}")
-        .selectExpr("least(a.id, b.id)", "greatest(a.id, b.id)", "a.size + b.size")
-        .toDF("id", "other", "sizes")
+        .selectExpr("a.id", "b.id AS other", "a.size + b.size AS sizes", f"{differing} AS bits")
+        .where(F.col("bits") <= bits)
         .distinct()
     )
 
 
-def _verified(candidates: DataFrame, contents: DataFrame, least: float) -> DataFrame:
-    """``(id, other, jaccard)``, in both directions, for the candidates that are partners."""
+def _verified(candidates: DataFrame, chunks: DataFrame, least: float) -> DataFrame:
+    """``(id, other, jaccard)`` for the candidates that are partners."""
     return (
-        candidates.join(contents, "id")
-        .join(contents.toDF("other", "item"), ["other", "item"])
+        candidates.join(chunks, "id")
+        .join(chunks.toDF("other", "theirs"), "other")
         .groupBy("id", "other", "sizes")
-        .agg(F.expr("count(*) / (sizes - count(*)) AS jaccard"))
+        .agg(F.sum(F.size(F.array_intersect("items", "theirs"))).alias("shared"))
+        .selectExpr("id", "other", "shared / (sizes - shared) AS jaccard")
         .where(F.col("jaccard") >= least)
-        .selectExpr("stack(2, id, other, other, id) AS (id, other)", "jaccard")
     )
 
 
@@ -95,29 +106,28 @@ def similar_sets(
     """``(id, other, jaccard)``: up to ``k`` sets at least ``threshold`` similar to each set.
 
     ``contents`` has the columns ``id`` and ``item``. Similarities are exact. Crowded buckets are
-    split into cells, and a set looks in its own cells first. Only if it has not found ``k``
-    partners there does it look through the rest of its buckets, so splitting loses nothing.
+    split into cells, and a set first tries the likeliest candidates in its own cells. If that does
+    not give it ``k`` partners, it tries all candidates in all its buckets, so nothing is lost.
     """
     contents = materialize(contents.select("id", "item").distinct())
     sets = contents.select("id").distinct().count()
+    bits = _most_differing_bits(sets, threshold)
     summaries = materialize(_summarise(contents, choose_bands(sets, threshold)))
-    hashed = summaries.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    chunks = materialize(_chunks(contents, summaries))
 
+    hashed = summaries.withColumn("bucket", F.explode("buckets")).drop("buckets")
     shared = hashed.groupBy("bucket").count().where(F.col("count") > 1)
     cells = shared.select("bucket", F.ceil(F.col("count") / sets_per_cell).alias("cells"))
     members = join_lookup(hashed, cells.hint("merge"), "bucket")
     members = materialize(members.withColumn("cell", F.pmod(F.xxhash64("id"), "cells")))
 
-    def partners_of(seekers: DataFrame) -> DataFrame:
-        candidates = _candidates(seekers, members, threshold, _most_differing_bits(sets, threshold))
-        return _verified(candidates, contents, threshold)
+    nearby = _candidates(members, members, threshold, bits)
+    likeliest = top_k(nearby, ["id"], [F.asc("bits"), F.asc("other")], 2 * k)
+    found = materialize(_verified(likeliest, chunks, threshold))
 
-    close_by = materialize(partners_of(members))
-    satisfied = close_by.groupBy("id").count().where(F.col("count") >= k)
-    still_looking = (
-        members.where("cells > 1")
-        .join(satisfied, "id", "left_anti")
-        .withColumn("cell", F.expr("explode(array_remove(sequence(0, cells - 1), cell))"))
-    )
-    found = close_by.union(partners_of(still_looking)).distinct()
-    return top_k(found, ["id"], best_first("jaccard", "other"), k).drop("rank")
+    satisfied = found.groupBy("id").count().where(F.col("count") >= k)
+    every_cell = F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
+    still_looking = members.join(satisfied, "id", "left_anti").withColumn("cell", every_cell)
+    rest = _verified(_candidates(still_looking, members, threshold, bits), chunks, threshold)
+    partners = found.union(rest).distinct()
+    return top_k(partners, ["id"], best_first("jaccard", "other"), k).drop("rank")

@@ -1,92 +1,125 @@
-"""Sparse vectors as tables ``(id, feature, value)``, and their exact nearest neighbours."""
+"""Vectors as tables ``(id, feature, value)``, and their exact nearest neighbours.
+
+A join on the feature would shuffle a row for each two vectors that share a common one. This is a
+blocked matrix product instead. Vectors are numbered into blocks, and two blocks that share features
+form a *tile*. A tile's features stream through one matrix of fixed size, however many they are, and
+only ``k`` rows per vector leave it.
+"""
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelex.operators.joins import join_lookup, shuffle_width
+from placelex.operators.ordering import OrderedRows
 from placelex.operators.ranking import SHOWN, best_first, top_k
 from placelex.session import ship_with_tasks
 from placelex.workspace import materialize
 
 ship_with_tasks(__name__)
 
-VECTORS_PER_BLOCK = 1024
+MAX_VECTORS_PER_BLOCK = 2048
+FEATURES_PER_PRODUCT = 512
 SIMILARITY_STEPS = 10**9
 
 
+def _lengths(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("id").agg(F.expr("sqrt(sum(value * value)) AS length"))
+
+
 def unit_vectors(entries: DataFrame) -> DataFrame:
     """Scale each vector to Euclidean length 1."""
     entries = materialize(entries)
-    lengths = entries.groupBy("id").agg(F.expr("sqrt(sum(value * value)) AS length"))
-    scaled = join_lookup(entries, lengths, "id").withColumn("value", F.expr("value / length"))
-    return scaled.drop("length")
-
-
-def _best_per_row(names: pd.Index, others: pd.Index, cosines: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` greatest positive cosines of each row; ties go to the earlier of ``others``."""
-    steps = np.floor(cosines * SIMILARITY_STEPS + 0.5).astype(np.int64)
-    place = np.where(cosines > 0, np.arange(len(others)) - steps * len(others), len(others))
-    kept = min(k, len(others))
-    rows = np.repeat(np.arange(len(names)), kept)
-    columns = np.argpartition(place, kept - 1, axis=1)[:, :kept].ravel()
-    best = pd.DataFrame({"id": names[rows], "other": others[columns]})
-    best = best.assign(similarity=cosines[rows, columns], steps=steps[rows, columns])
-    return best[best["similarity"] > 0]
-
-
-def _multiply_blocks(blocks: tuple, entries: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The best partners that the vectors of each of two blocks have in the other block."""
-    left, right = (entries[entries["block"] == block] for block in blocks)
-    rows, names = left["id"].factorize(sort=True)
-    columns, others = right["id"].factorize(sort=True)
-    left_values, right_values = left["value"].to_numpy(), right["value"].to_numpy()
-
-    cosines = np.zeros((len(names), len(others)))
-    on_right = right.groupby("feature").indices
-    for feature, i in sorted(left.groupby("feature").indices.items()):
-        j = on_right[feature]
-        cosines[rows[i, None], columns[j]] += left_values[i, None] * right_values[j]
-
-    if blocks[0] == blocks[1]:
-        np.fill_diagonal(cosines, 0)
-        return _best_per_row(names, others, cosines, k)
-    both_ways = [(names, others, cosines), (others, names, cosines.T)]
-    return pd.concat(_best_per_row(*way, k) for way in both_ways)
+    scaled = join_lookup(entries, _lengths(entries), "id")
+    return scaled.selectExpr("id", "feature", "value / length AS value")
+
+
+def _as_matrix(holders: pa.ListArray, size: int) -> np.ndarray:
+    """One row per feature from the ``(slot, value)`` entries of the vectors that hold it."""
+    matrix = np.zeros((len(holders), size))
+    slots, values = (column.to_numpy() for column in holders.flatten().flatten())
+    matrix[pc.list_parent_indices(holders).to_numpy(), slots] = values
+    return matrix
+
+
+def _multiply(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
+    cosines = np.zeros((size, size))
+    for batch in batches:
+        for start in range(0, len(batch), FEATURES_PER_PRODUCT):
+            features = batch.slice(start, FEATURES_PER_PRODUCT)
+            cosines += _as_matrix(features["lows"], size).T @ _as_matrix(features["highs"], size)
+    return cosines
+
+
+def _best_per_row(cosines: np.ndarray, block: int, other: int, k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` greatest positive cosines of each row; ties go to the earlier column."""
+    size, rows = len(cosines), np.arange(len(cosines))
+    steps = np.multiply(cosines, SIMILARITY_STEPS, order="C")
+    steps += 0.5
+    np.floor(steps, out=steps)
+    steps[cosines <= 0] = -1
+    for _ in range(k):
+        columns = steps.argmax(axis=1)
+        best = {
+            "number": block * size + rows,
+            "other_number": other * size + columns,
+            "similarity": cosines[rows, columns],
+            "steps": steps[rows, columns],
+        }
+        yield pa.record_batch(best).filter(best["steps"] >= 0)
+        steps[rows, columns] = -1
+
+
+def _finalists(numbered: DataFrame, size: int, k: int) -> DataFrame:
+    """The ``k`` best partners that each vector has in each block."""
+
+    def search(
+        tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        low, high = (block.as_py() for block in tile)
+        cosines = _multiply(batches, size)
+        if low == high:
+            np.fill_diagonal(cosines, 0)
+        else:
+            yield from _best_per_row(cosines.T, high, low, k)
+        yield from _best_per_row(cosines, low, high, k)
+
+    entry = F.struct((F.col("number") % size).alias("slot"), F.expr("value / length AS value"))
+    block = F.floor(F.col("number") / size)
+    holders = numbered.groupBy("feature", block).agg(F.collect_list(entry))
+    return (
+        holders.toDF("feature", "low", "lows")
+        .join(holders.toDF("feature", "high", "highs"), "feature")
+        .where("low < high OR low = high AND size(lows) > 1")
+        .drop("feature")
+        .repartition(shuffle_width(numbered), "low", "high")
+        .groupBy("low", "high")
+        .applyInArrow(search, "number bigint, other_number bigint, similarity double, steps double")
+    )
 
 
 def nearest_by_cosine(
-    entries: DataFrame, k: int = SHOWN, vectors_per_block: int = VECTORS_PER_BLOCK
+    entries: DataFrame, k: int = SHOWN, vectors_per_block: int = MAX_VECTORS_PER_BLOCK
 ) -> DataFrame:
-    """``(id, rank, other, similarity)``: the ``k`` most similar vectors that share a feature.
+    """``(id, rank, other, similarity)``: the ``k`` vectors with the greatest positive cosine.
 
-    Ids are text and values positive. Ranks follow the cosine to nine decimals, then the other id.
-
-    A join on the feature would shuffle a row for each two vectors that share a common one. This is
-    a blocked sparse matrix product instead: an entry travels to the blocks that have its feature,
-    products are summed in a matrix of fixed size, and only ``k`` rows per vector leave each tile.
+    Ranks follow the cosine to nine decimals, then the other id.
     """
-    vectors = materialize(unit_vectors(entries))
-    blocks = max(math.ceil(vectors.select("id").distinct().count() / vectors_per_block), 1)
-    vectors = vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    meetings = (
-        vectors.groupBy("feature")
-        .agg(F.collect_set("block").alias("meets"), F.count("*").alias("holders"))
-        .where("holders > 1")
-    )
-    finalists = (
-        join_lookup(vectors, meetings, "feature")
-        .select(*vectors.columns, F.explode("meets").alias("met"))
-        .selectExpr(*vectors.columns, "least(block, met) AS low", "greatest(block, met) AS high")
-        .repartition(shuffle_width(vectors), "low", "high")
-        .groupBy("low", "high")
-        .applyInPandas(
-            lambda tile, found: _multiply_blocks(tile, found, k),
-            "id string, other string, similarity double, steps bigint",
-        )
-    )
-    ranked = top_k(finalists, ["id"], best_first("steps", "other"), k)
-    return ranked.select("id", "rank", "other", "similarity")
+    entries = materialize(entries)
+    in_order = OrderedRows.of(_lengths(entries), [], ["id"])
+    vectors = materialize(in_order.with_sum_before(number=F.lit(1)).rows)
+
+    # Few vectors get small blocks, so that each core still has about two tiles.
+    blocks = 2 * math.sqrt(entries.sparkSession.sparkContext.defaultParallelism)
+    size = min(math.ceil(max(vectors.count(), 1) / blocks), vectors_per_block)
+    finalists = _finalists(join_lookup(entries, vectors, "id"), size, k)
+
+    names = vectors.select("number", "id")
+    ranked = top_k(finalists, ["number"], best_first("steps", "other_number"), k)
+    named = join_lookup(ranked, names.toDF("other_number", "other"), "other_number")
+    return named.join(names, "number").select("id", "rank", "other", "similarity")

@@ -5,7 +5,8 @@ WITH searches AS (
     GROUP BY words),
 matches AS (
     SELECT terms, city, sum(weight) AS weight, requests
-    FROM (SELECT *, unnest(words) AS word FROM searches) JOIN {{weighted_city_rankings}} USING (word)
+    FROM (SELECT *, unnest(words) AS word FROM searches)
+    JOIN {{weighted_city_rankings}} USING (word)
     GROUP BY terms, words, city, requests
     HAVING count(*) = len(words))
 SELECT terms, row_number() OVER (PARTITION BY terms ORDER BY weight DESC, city)::INT AS rank,

@@ -1,4 +1,8 @@
-"""Distinct counts, frequent phrases, word counts and quantiles in bounded memory."""
+"""Distinct counts, frequent phrases, word counts and quantiles in bounded memory.
+
+Every task that reads text yields summaries of its own, and a large table has far too many tasks for
+one of them to merge all that. So the tasks are made fewer, or their summaries merge in two steps.
+"""
 
 from collections.abc import Sequence
 
@@ -6,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelex.functions.dates import crawl_week
-from placelex.functions.phrases import StopList, keywords
+from placelex.functions.phrases import StopList
 from placelex.functions.rake import scored_phrases
 from placelex.operators.count_min import build_sketch, estimate_counts
+from placelex.operators.joins import shuffle_width
 from placelex.plans.dashboard.lookups import CITIES_OF_WORD
 from placelex.plans.phrases.extraction import score_field_phrases
 from placelex.plans.words import TOP_PHRASES, keyword_rows, with_city_key
@@ -23,6 +28,7 @@ _SKETCHES = ("events", "hosts", "words")
 ONE_PHRASE_IN = 1000
 # Tracking 24 times as many phrases bounds the error of each count by 1/9000 of the total.
 TRACKED_PHRASES = 24 * ONE_PHRASE_IN
+MERGE_GROUPS = 512
 
 PERCENTS = (10, 50, 90, 99)
 QUANTILE_ACCURACY = 2000
@@ -30,17 +36,18 @@ QUANTILE_ACCURACY = 2000
 
 def sketch_city_weeks(listings: DataFrame, stops: StopList) -> DataFrame:
     """HyperLogLog sketches of events, groups and description words per city and week."""
-    keyed = with_city_key(listings).withColumn("week", crawl_week())
-    word = F.posexplode_outer(keywords("description", stops)).alias("at", "word")
-    # Ids are entered with the first word only. A sketch ignores empty text, hence the prefix.
-    is_first = F.zeroifnull("at") == 0
-    values = {
-        "events": F.when(is_first, F.concat(F.lit("#"), "event_id")),
-        "hosts": F.when(is_first, F.col("group_id")),
-        "words": F.col("word"),
-    }
-    sketches = (F.hll_sketch_agg(values[name], HLL_PRECISION).alias(name) for name in _SKETCHES)
-    return keyed.select("*", word).groupBy("city", "week").agg(*sketches)
+    keyed = with_city_key(listings.coalesce(shuffle_width(listings)))
+    keyed = keyed.withColumn("week", crawl_week())
+    # A sketch ignores empty text, hence the prefix.
+    ids = keyed.selectExpr("city", "week", "concat('#', event_id) AS events", "group_id AS hosts")
+    # Spark sorts the input of many sketches, which is quick if the listings were sorted before.
+    words = keyword_rows(keyed.sortWithinPartitions("city", "week"), stops, "description")
+    return (
+        words.selectExpr("city", "week", "word AS words")
+        .unionByName(ids, allowMissingColumns=True)
+        .groupBy("city", "week")
+        .agg(*(F.hll_sketch_agg(name, HLL_PRECISION).alias(name) for name in _SKETCHES))
+    )
 
 
 def estimate_cardinalities(sketches: DataFrame) -> DataFrame:
@@ -56,9 +63,15 @@ def estimate_frequent_phrases(listings: DataFrame, stops: StopList) -> DataFrame
     The cut lies a quarter below that share, so that the sketch's error cannot hide any of them.
     """
     phrases = listings.select(F.inline(scored_phrases("description", stops)))
-    summary = phrases.selectExpr(
-        "count(*) AS total",
-        f"approx_top_k(phrase, {2 * ONE_PHRASE_IN}, {TRACKED_PHRASES}) AS leaders",
+    sketches = phrases.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("group")).agg(
+        F.count("*").alias("n"),
+        F.expr(f"approx_top_k_accumulate(phrase, {TRACKED_PHRASES}) AS sketch"),
+    )
+    # Merging no sketches at all is an error, which the constant key avoids.
+    merged = f"approx_top_k_combine(sketch, {TRACKED_PHRASES})"
+    summary = sketches.groupBy(F.lit("all")).agg(
+        F.sum("n").alias("total"),
+        F.expr(f"approx_top_k_estimate({merged}, {2 * ONE_PHRASE_IN}) AS leaders"),
     )
     return (
         summary.select("total", F.inline("leaders").alias("phrase", "n"))
@@ -85,7 +98,7 @@ def estimate_score_quantiles(
     """``(field, top_five, percent, score_micro)`` over all phrases of all texts."""
     fractions = [percent / 100 for percent in percents]
     return (
-        score_field_phrases(listings, stops)
+        score_field_phrases(listings.coalesce(shuffle_width(listings)), stops)
         .groupBy("field", (F.col("rank") <= TOP_PHRASES).alias("top_five"))
         .agg(F.percentile_approx("score_micro", fractions, QUANTILE_ACCURACY).alias("score_micro"))
         .withColumn("percent", F.lit(list(percents)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelex.functions.geo import is_usable
-from placelex.functions.text import fingerprint, is_blank, without_digits
+from placelex.functions.text import fingerprint, is_blank, needs_cleaning, without_digits
 from placelex.operators.ordering import OrderedRows
 from placelex.sinks.tables import write_table, write_with_quarantine
 from placelex.sources.schemas import EVENT_COLUMNS
@@ -21,20 +21,15 @@ def _rules() -> dict[str, Column]:
         "no_name": is_blank("event_name"),
         "no_city": is_blank(without_digits("city")),
         "bad_position": has_position & ~is_usable("longitude", "lattitude"),
-        "not_cleaned": texts.rlike(r",|[^\x00-\x7F]"),
+        "not_cleaned": needs_cleaning(texts),
         "repeat": F.col("is_original").isNull(),
     }
 
 
 def with_broken_rules(listings: DataFrame) -> DataFrame:
     """Add ``rules``, the names of the rules that a row breaks."""
-    # Adding zero turns -0.0 into 0.0, so that equal numbers get equal digests.
-    values = (
-        (F.col(name) + 0.0).alias(name) if kind == "double" else name
-        for name, kind in EVENT_COLUMNS.items()
-    )
     originals = (
-        listings.groupBy(fingerprint(*values))
+        listings.groupBy(fingerprint(*EVENT_COLUMNS))
         .agg(F.min("row_id").alias("row_id"))
         .selectExpr("row_id", "true AS is_original")
     )

@@ -1,6 +1,6 @@
 """The current version of each event, and the versions before it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelex.functions.text import export_text, fingerprint
@@ -61,25 +61,32 @@ def trace_versions(listings: DataFrame) -> DataFrame:
     sightings = listings.where("event_id IS NOT NULL").select(
         "event_id", "crawled_at", "row_id", "event_name", "venue_id", content.alias("content")
     )
-    opens = "int(content IS DISTINCT FROM previous.content)"
+    opens = F.expr("content IS DISTINCT FROM previous.content")
     numbered = (
         OrderedRows.of(sightings, ["event_id"], ["crawled_at", "row_id"])
         .with_previous("content")
-        .with_sum_before(earlier=F.expr(opens))
-        .rows.selectExpr("*", f"{opens} AS opens")
+        .with_sum_before(earlier=opens.cast("int"))
+        .rows.withColumn("earlier", F.col("earlier").cast("int"))
     )
     # The sighting that opens a version also visits the version before, to close it.
-    visits = numbered.selectExpr(
-        "*", "explode(sequence(int(greatest(earlier, 1)), int(earlier + opens))) AS version"
-    ).withColumn("closes", F.expr("opens = 1 AND version = earlier"))
-    from_opener = "max({}) FILTER (WHERE opens = 1 AND NOT closes) AS {}"
-    return visits.groupBy("event_id", "version").agg(
-        F.expr(from_opener.format("row_id", "first_row_id")),
-        F.expr(from_opener.format("event_name", "event_name")),
-        F.expr(from_opener.format("venue_id", "venue_id")),
-        F.expr(from_opener.format("crawled_at", "valid_from")),
-        F.expr("max(crawled_at) FILTER (WHERE closes) AS valid_to"),
-        F.expr("count_if(NOT closes) AS sightings"),
+    own_version = F.col("earlier") + opens.cast("int")
+    visited = F.explode(F.sequence(F.greatest("earlier", F.lit(1)), own_version))
+    closes = F.col("version") < own_version
+
+    def at_opening(column: str) -> Column:
+        return F.max(F.when(opens & ~closes, F.col(column)))
+
+    return (
+        numbered.withColumn("version", visited)
+        .groupBy("event_id", "version")
+        .agg(
+            at_opening("row_id").alias("first_row_id"),
+            at_opening("event_name").alias("event_name"),
+            at_opening("venue_id").alias("venue_id"),
+            at_opening("crawled_at").alias("valid_from"),
+            F.max(F.when(closes, F.col("crawled_at"))).alias("valid_to"),
+            F.count_if(~closes).alias("sightings"),
+        )
     )
 
 

@@ -1,10 +1,7 @@
 """Words that are used alike, by skip-gram vectors (Mikolov et al., 2013)."""
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +10,21 @@ from pyspark.sql import functions as F
 from placelex.functions.phrases import StopList, keywords
 from placelex.operators.joins import shuffle_width
 from placelex.operators.ranking import SHOWN
+from placelex.operators.vectors import nearest_by_cosine
 from placelex.plans.words import ALL_FIELDS, field_texts
 from placelex.sources.tables import Tables
 from placelex.workspace import materialize
 
-# Every task holds all vectors, so their number is bounded: 200,000 by 32 floats are 26 MB.
+# Every trainer holds all vectors, so their number is bounded: 200,000 by 32 floats are 26 MB.
 VOCABULARY = 200_000
 DIMENSIONS = 32
 MIN_COUNT = 5
-WORDS_PER_TRAINER = 150_000
+WORDS_PER_TRAINER = 50_000
 # A small corpus is read several times, until the model has seen this many words.
-MIN_WORDS_SEEN = 1_000_000
+MIN_WORDS_SEEN = 600_000
 MAX_PASSES = 10
-_ROWS_PER_PRODUCT = 128
 
 _VECTORS = "word string, vector array<float>"
-_NEIGHBOURS = "word string, rank int, neighbor string, similarity double"
 
 
 def learn_word_vectors(
@@ -62,32 +58,10 @@ def learn_word_vectors(
 
 
 def nearest_words(vectors: DataFrame, k: int = SHOWN) -> DataFrame:
-    """The exact ``k`` nearest words by cosine; each task compares its words with the matrix."""
-    spark = vectors.sparkSession
-    table = vectors.limit(VOCABULARY + 1).toArrow().sort_by("word")
-    if len(table) > VOCABULARY:
-        raise ValueError(f"at most {VOCABULARY} word vectors can be searched")
-    kept = min(k, len(table) - 1)
-    if kept < 1:
-        return spark.createDataFrame([], _NEIGHBOURS)
-    matrix = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    shared = spark.sparkContext.broadcast((table["word"].to_numpy(), units))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, directions = shared.value
-        for start in (start for batch in batches for start in batch["id"]):
-            own = np.arange(start, min(start + _ROWS_PER_PRODUCT, len(words)))
-            cosines = directions[own] @ directions.T
-            cosines[own - start, own] = -np.inf
-            rows = np.repeat(own, kept)
-            others = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept].ravel()
-            best = pd.DataFrame({"word": words[rows], "neighbor": words[others]})
-            best["similarity"] = cosines[rows - start, others].clip(-1, 1).astype(float)
-            best = best.sort_values(["similarity", "neighbor"], ascending=[False, True])
-            yield best.assign(rank=best.groupby("word").cumcount() + 1)
-
-    return spark.range(0, len(table), _ROWS_PER_PRODUCT).mapInPandas(search, _NEIGHBOURS)
+    """``(word, rank, neighbor, similarity)``: exactly the ``k`` nearest words by cosine."""
+    entries = vectors.select("word", F.posexplode(F.col("vector").cast("array<double>")))
+    nearest = nearest_by_cosine(entries.toDF("id", "feature", "value"), k)
+    return nearest.toDF("word", "rank", "neighbor", "similarity")
 
 
 def word_vector_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ homed AS (
 -- DuckDB measures edits in bytes, so each pair is first spelled in single bytes.
 pairs AS (
     SELECT city, merge_into, listings, count(*) AS support,
-           array_to_string(list_distinct(regexp_extract_all(city || merge_into, '.')), '') AS letters,
+           array_to_string(list_distinct(regexp_extract_all(city || merge_into, '.')), '')
+               AS letters,
            array_to_string(list_transform(range(1, 128), lambda c: chr(c::INT)), '') AS bytes
     FROM homed WHERE listings_there > listings GROUP BY city, merge_into, listings)
 SELECT city, merge_into,

@@ -12,7 +12,8 @@ reach (core, other) AS (
     SELECT core, there FROM reach JOIN neighbours ON other = here WHERE there IN (FROM cores)),
 hotspots AS (SELECT core, min(other) AS hotspot FROM reach GROUP BY core)
 SELECT here AS venue_id,
-       CASE WHEN count(*) >= 4 THEN 'core' WHEN count(core) > 0 THEN 'border' ELSE 'alone' END AS role,
+       CASE WHEN count(*) >= 4 THEN 'core' WHEN count(core) > 0 THEN 'border'
+            ELSE 'alone' END AS role,
        min(hotspot) AS hotspot_id
 FROM neighbours LEFT JOIN hotspots ON there = core
 GROUP BY here

@@ -5,7 +5,8 @@ WITH RECURSIVE described AS (
 links (here, there) AS (
     SELECT a.venue_id, b.venue_id FROM described a JOIN described b USING (city_key, street)
     UNION
-    SELECT a.venue_id, b.venue_id FROM described a JOIN described b USING (name, longitude, lattitude)
+    SELECT a.venue_id, b.venue_id
+    FROM described a JOIN described b USING (name, longitude, lattitude)
     WHERE a.usable),
 reach (venue_id, other) AS (
     SELECT venue_id, venue_id FROM described

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelex.functions.phrases import StopList
+from placelex.operators.joins import shuffle_width
 from placelex.operators.ranking import best_first, top_k
 from placelex.plans.words import count_city_words, keyword_rows, weigh_city_words
 from placelex.sinks.commits import CommitTable, newest_per
 from placelex.sinks.landing import land_texts
+from placelex.sinks.tables import with_verdict
 from placelex.sources.csv_files import read_event_records
 from placelex.sources.tables import Tables
 from placelex.streaming.replay import in_batches, table_stream
@@ -48,11 +50,16 @@ def follow_city_words(listings: DataFrame, stops: StopList, output: str) -> Data
 
 
 def follow_word_cities(records: DataFrame, stops: StopList, output: str) -> DataFrame:
-    """Keep each word's six leading cities from a stream of CSV records; quarantine bad ones."""
-    bad = records.where("reason IS NOT NULL").select("file", "reason", "record")
-    append_to_table(bad, output, "quarantine")
-    counts = count_city_words(records.where("reason IS NULL"), stops)
-    return keep_leaders(counts, "word", "city", "n", output)
+    """Keep each word's six leading cities from a stream of CSV records.
+
+    Each file is parsed once, into the table ``events`` or its quarantine, and the counts follow
+    that table.
+    """
+    judged = with_verdict(records.coalesce(shuffle_width(records)), F.col("reason").isNotNull())
+    stored = append_to_table(judged, output, "events", "verdict")
+    reader = in_batches(records.sparkSession.readStream, len(stored.inputFiles()))
+    events = reader.schema(stored.schema).parquet(f"{output}/events").where("reason IS NULL")
+    return keep_leaders(count_city_words(events, stops), "word", "city", "n", output)
 
 
 def follow_word_windows(listings: DataFrame, stops: StopList, output: str) -> DataFrame:

@@ -17,12 +17,12 @@ from placelex.streaming.runner import apply_batches
 from placelex.workspace import materialize, output_folder
 
 LATE_AFTER_HOURS = 48
-_VERSION = ("event_id", "crawled_at", "row_id", "city", "event_name")
+_SIGHTING = ("event_id", "crawled_at", "row_id", "city", "event_name")
 
 
 def follow_current_words(listings: DataFrame, stops: StopList, output: str) -> DataFrame:
     """Keep each event's current version in ``versions`` and its name words in ``counts``."""
-    spark, sightings = listings.sparkSession, listings.select(*_VERSION)
+    spark, sightings = listings.sparkSession, listings.select(*_SIGHTING)
     versions = CommitTable(
         spark, f"{output}/versions", sightings.schema.toDDL(), newest_per("event_id")
     )
@@ -44,7 +44,7 @@ def follow_current_words(listings: DataFrame, stops: StopList, output: str) -> D
 
         # The counts go first: a retry must still find the versions that they were derived from.
         counts.commit(words.groupBy("city", "word").agg(F.sum("change").alias("events")), number)
-        versions.commit(changes.where("change = 1").select(*_VERSION), number)
+        versions.commit(changes.where("change = 1").select(*_SIGHTING), number)
 
     apply_batches(sightings, apply, output)
     return counts.read()
@@ -108,7 +108,7 @@ def stream_current_event_words(
 ) -> DataFrame:
     """Events per city and name word, where an event that is renamed or moves counts only anew."""
     tables, output = Tables(spark, tables_dir), output_folder(spark, output)
-    listings = table_stream(tables, "event_listings", output, *_VERSION)
+    listings = table_stream(tables, "event_listings", output, *_SIGHTING)
     return follow_current_words(listings, tables.stop_list(), output)
 
 
@@ -117,6 +117,7 @@ def stream_daily_arrivals(
 ) -> DataFrame:
     """Listings per city and day, split into those on time and those over two days late."""
     output = output_folder(spark, output)
-    for listings in deliveries_in_order(Tables(spark, tables_dir).listings(), "row_id", output):
+    sightings = Tables(spark, tables_dir).listings().select(*_SIGHTING)
+    for listings in deliveries_in_order(sightings, "row_id", output):
         count_arrivals(listings, output)
     return stored_arrivals(spark, output)

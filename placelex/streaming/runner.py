@@ -1,27 +1,45 @@
 """Running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-def _catch_up(writer: DataStreamWriter, progress: str) -> None:
-    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+
+@contextmanager
+def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """By default Spark starts a task for each file of a batch just to look up its size."""
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     try:
-        query.awaitTermination()
+        yield
     finally:
-        query.stop()
+        spark.conf.unset(_LISTING_TASKS)
+
+
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
+    with _one_listing_task_per_core(spark):
+        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def apply_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], output: str) -> None:
     """Call ``apply`` with each new batch and its number. After a failure a batch comes again."""
-    _catch_up(stream.writeStream.outputMode("update").foreachBatch(apply), f"{output}/progress")
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    _catch_up(stream.sparkSession, writer, f"{output}/progress")
 
 
 def append_to_table(stream: DataFrame, output: str, name: str, *partitions: str) -> DataFrame:
     """Append new rows to a Parquet table exactly once, and return the table."""
     path = f"{output}/{name}"
     writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partitions)
-    _catch_up(writer, f"{output}/{name}_progress")
+    _catch_up(stream.sparkSession, writer, f"{output}/{name}_progress")
     return stream.sparkSession.read.schema(stream.schema).parquet(path)

@@ -1,7 +1,8 @@
 WITH pages AS {{judged_pages}},
 offsets AS (
     SELECT crawl_id, page_offset, arg_min(events, page_id) AS held,
-           page_offset = row_number() OVER (PARTITION BY crawl_id ORDER BY page_offset) - 1 AS in_run
+           page_offset = row_number() OVER (PARTITION BY crawl_id ORDER BY page_offset) - 1
+               AS in_run
     FROM pages WHERE good AND page_offset >= 0
     GROUP BY crawl_id, page_offset),
 runs AS (
@@ -11,6 +12,7 @@ runs AS (
     FROM (SELECT DISTINCT crawl_id FROM pages) LEFT JOIN offsets USING (crawl_id)
     GROUP BY crawl_id)
 SELECT *,
-       EXISTS (FROM pages p WHERE p.crawl_id = runs.crawl_id AND page_offset = next_offset AND is_end)
+       EXISTS (FROM pages p
+               WHERE p.crawl_id = runs.crawl_id AND page_offset = next_offset AND is_end)
            AS finished
 FROM runs

@@ -4,7 +4,8 @@ WITH counts AS (
     JOIN {{listing_keywords}} USING (row_id)
     WHERE field = 'event_name'
     GROUP BY ALL)
-SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, word)::INT AS rank,
+SELECT window_start,
+       row_number() OVER (PARTITION BY window_start ORDER BY n DESC, word)::INT AS rank,
        word, n
 FROM counts
 QUALIFY rank <= 6

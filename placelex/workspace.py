@@ -33,14 +33,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_step(rows: DataFrame, step: int) -> DataFrame:
-    """Like :func:`materialize`, for the state of a loop whose steps count from 1.
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a table in the shared folder.
 
-    A checkpoint inherits the size estimate of its plan, and joins multiply estimates, so in a long
-    loop they grow until planning stalls. A written table now and then restores the true size.
+    This is slower than a checkpoint, but Spark plans with the true size of a table, whereas a
+    checkpoint inherits the estimate of its plan.
     """
-    if step % STEPS_BETWEEN_TABLES:
-        return materialize(rows)
     path = output_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_step(rows: DataFrame, step: int) -> DataFrame:
+    """Keep the state of a loop whose steps count from 1.
+
+    Joins multiply size estimates, so in a long loop they grow until planning stalls. A table now
+    and then restores the true size.
+    """
+    return materialize(rows) if step % STEPS_BETWEEN_TABLES else materialize_as_table(rows)

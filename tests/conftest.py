@@ -4,7 +4,7 @@ from placelex.functions.phrases import StopList
 from placelex.session import build_session
 from tests.compare import supplied
 from tests.odd_rows import odd_tables
-from tests.rows import STOP_WORDS, write_tables
+from tests.rows import STOP_WORDS, listing, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,10 +29,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def folders(spark, tmp_path_factory) -> dict[str, str]:
-    """Folders of input tables: the supplied ones, odd ones and empty ones."""
+    """Folders of input tables: the supplied ones, odd ones, and ones of a single row or none."""
+    odd = odd_tables()
+    single = {name: rows[:1] for name, rows in odd.items()}
+    single["event_listings"] = [listing(1, "Alba", "Chess Club", description="chess", group_id=1)]
     return {
         "supplied": supplied("sf0.01"),
-        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd),
+        "single": write_tables(tmp_path_factory.mktemp("single"), **single),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), stop_words=[]),
     }
 

@@ -19,8 +19,8 @@ WORDS = [
 ]
 GAPS = [" "] * 9 + ["  ", ", ", ". ", "\t", "\n", "\r", "\r\n", "\v", "\f", "\xa0", "😀", '"', "\\"]
 CITIES = [
-    *["Port Alba", " port  alba 12345", "PORT ALBA\t", "Port Alba, NC", "Port Albx", "Bree", "Brée"],
-    *["Bree\xa0", "X", "Dun 7 Eaves", "a|b", "𝒳ville", "12345", " ", "", None],
+    *["Port Alba", " port  alba 12345", "PORT ALBA\t", "Port Alba, NC", "Port Albx"],
+    *["Bree", "Brée", "Bree\xa0", "X", "Dun 7 Eaves", "a|b", "𝒳ville", "12345", " ", "", None],
 ]
 POSITIONS = [
     *[(-78.6, 35.8), (-78.601, 35.8), (-78.602, 35.801), (-78.6, 35.8025), (-78.7, 35.9)],
@@ -29,13 +29,20 @@ POSITIONS = [
     *[(float("inf"), 5.0), (None, None)],
 ]
 MARKUP = [
-    *["<p>", "</p>", "<BR/>", "<a href='x'\n>", "<!-- a > b -->", "<script>a<b</SCRIPT >", "<script>"],
-    *["<style>p{}</style>", "&amp;", "&#233;", "&#xE9", "&nbsp", " & ", " < ", ">", "<!--"],
+    *["<p>", "</p>", "<BR/>", "<a href='x'\n>", "<!-- a > b -->", "<script>a<b</SCRIPT >"],
+    *["<script>", "<style>p{}</style>", "&amp;", "&#233;", "&#xE9", "&nbsp"],
+    *[" & ", " < ", ">", "<!--"],
 ]
 DAYS = [14, 0, -30, -1, -1e-6, 0.5, 2, 6.999, 7, 12, 13.999, 16, 21, 27]
 EVENT_IDS = ["e", "E", "e ", "é1", "1", "a,b", "", None, *(f"e{n}" for n in range(60))]
 NUMBERS = [7, 0, -3, 2**63 - 1, None, *range(10, 45)]
-SEEDS = [("Port Alba", "NC"), ("Port Alba ", "NC"), ("Brée", "VA"), ('O"Hare, W', ""), ("Zed", "ZZ")]
+SEEDS = [
+    ("Port Alba", "NC"),
+    ("Port Alba ", "NC"),
+    ("Brée", "VA"),
+    ('O"Hare, W', ""),
+    ("Zed", "ZZ"),
+]
 STOP_LINES = ["the", "The ", "AND\r", "of", "of", "", "  ", "Don't", "x²½"]
 
 
@@ -123,8 +130,10 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     events = make.with_copies([make.flat_event() for _ in range(240)])
     row_ids = make.sample(range(-50, 2000), len(events))
     routes = ["findcities", "findevents", "document", "FindEvents"]
-    terms = CITIES + WORDS + ["bre", "ches", " YOGA\n", "x" * 500, *(make.text(3) for _ in range(30))]
+    terms = CITIES + WORDS + ["bre", "ches", " YOGA\n", "x" * 500]
+    terms += [make.text(3) for _ in range(30)]
     exports = ["", HEADER, *(make.export() for _ in range(12))]
+    exports.append(exports[-1])
     return {
         "event_listings": [
             dict(row_id=row_id, crawled_at=day(make.pick(DAYS)), **values)
@@ -139,7 +148,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "lookup_requests": make.with_copies(
             [request(n, make.pick(routes), make.pick(terms), make.pick(DAYS)) for n in range(300)]
         ),
-        "event_csv_files": [csv_file(n - 1, text) for n, text in enumerate([*exports, exports[-1]])],
+        "event_csv_files": [csv_file(n - 1, text) for n, text in enumerate(exports)],
         "crawl_cities": [
             dict(city=city, state=state)
             for city, state in [*SEEDS[:4], SEEDS[0], *((f"Town {n}", "NC") for n in range(14))]

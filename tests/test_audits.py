@@ -44,7 +44,11 @@ def test_returning_to_an_earlier_name_starts_a_new_version(spark):
     ]
     assert_rows(
         trace_versions(listings(spark, *rows)).drop("event_id", "venue_id"),
-        [(1, 4, "A", day(0), day(2), 2), (2, 2, None, day(2), day(3), 1), (3, 3, "A", day(3), None, 1)],
+        [
+            (1, 4, "A", day(0), day(2), 2),
+            (2, 2, None, day(2), day(3), 1),
+            (3, 3, "A", day(3), None, 1),
+        ],
     )
 
 
@@ -94,9 +98,9 @@ def test_two_groups_outvote_one_busy_group(spark, stops):
 
 def test_a_burst_is_measured_against_the_week_before(spark):
     days = [0, 6, 6] + [7] * 6 + [8] * 6 + [9] * 6
-    log = frame(spark, "lookup_requests", [request(n, "document", "Alba", d) for n, d in enumerate(days)])
+    log = [request(n, "document", "Alba", at) for n, at in enumerate(days)]
     assert_rows(
-        find_bursts(log).select("day", "requests", "usual"),
+        find_bursts(frame(spark, "lookup_requests", log)).select("day", "requests", "usual"),
         [(day(7).date(), 6, 3 / 7), (day(8).date(), 6, 8 / 7)],
     )
 
@@ -125,8 +129,8 @@ def test_unfinished_cities_become_the_next_city_list(spark, tmp_path, output):
             page(5, 2, event("b"), city="Cole", crawl_id=3),
         ],
     )
-    statuses = dict(crawl_resume_points(spark, tables, output).select("city", "status").collect())
-    assert list(map(statuses.get, sorted(statuses))) == ["complete", "failed", "interrupted", "not_started"]
+    statuses = [row.status for row in sorted(crawl_resume_points(spark, tables, output).collect())]
+    assert statuses == ["complete", "failed", "interrupted", "not_started"]
     expected = [("Bree", "NC", "0"), ("Cole", "NC", "1"), ("Dun, W", "NC", "0")]
     assert_rows(spark.read.csv(f"{output}/next_cities"), expected)
     assert read_city_list(spark, f"{output}/next_cities").count() == 3

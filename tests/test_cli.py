@@ -41,7 +41,11 @@ def test_from_json_responses_to_a_lookup(spark, tmp_path, output, capsys):
     (tmp_path / "cities.csv").write_text("Alba,NC\n")
     landed = response(1, 0, event("a", "The Chess"), fetched_at="2025-03-03T10:00:00")
     (tmp_path / "landed.json").write_text(json.dumps(landed))
-    crawl = [f"--cities={tmp_path}/cities.csv", f"--responses={tmp_path}/landed.json", "--format=json"]
+    crawl = [
+        f"--cities={tmp_path}/cities.csv",
+        f"--responses={tmp_path}/landed.json",
+        "--format=json",
+    ]
 
     main(["export", *crawl, "--output", output])
     main(["load", "--files", f"{output}/event_csv", "--output", output])
@@ -60,9 +64,16 @@ def test_jobs_are_listed_with_their_purpose_and_run_by_name(spark, folders, outp
     assert_as_defined(spark.read.parquet(f"{output}/result"), "city_key_mapping", folders["odd"])
 
 
+def test_parameters_reach_the_job(spark, folders, output):
+    where = ["--tables", folders["odd"], "--output", output]
+    main(["run", "top_words_change_feed", *where, "--set", "since=2000-01-01"])
+    assert_rows(spark.read.parquet(f"{output}/result").select("change").distinct(), [("enter",)])
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
+        "run list_lengths --tables in --output out --set since=2000-01-01",
         "run nonsense --tables in --output out",
         "rank names --field event_name:1 --events in --output out",
         "rank weighted --field event_name --events in --output out",

@@ -11,27 +11,32 @@ from tests.compare import assert_as_defined
 JOBS = jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
 CASES = [(name, tables) for tables in ("odd", "supplied", "empty") for name in DEFINED]
+OPEN_CASES = [(name, kind) for kind in ("single", "empty") for name in JOBS if name not in DEFINED]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, folders):
+def outcomes(request, spark, folders):
     """The selected cases, run several at a time: on small tables one job leaves most cores idle."""
 
-    def compare(name: str, tables: str) -> None:
-        assert_as_defined(JOBS[name](spark, folders[tables]), name, folders[tables])
+    def run(name: str, tables: str) -> list | None:
+        result = JOBS[name](spark, folders[tables])
+        if name in DEFINED:
+            return assert_as_defined(result, name, folders[tables])
+        return result.collect()
 
-    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    tests = (test for test in request.session.items if "outcomes" in test.fixturenames)
     with ThreadPoolExecutor(6) as pool:
         cases = (test.callspec.params["case"] for test in tests)
-        yield {case: pool.submit(compare, *case) for case in cases}
+        yield {case: pool.submit(run, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_job_returns_what_its_definition_states(comparisons, case):
-    comparisons[case].result()
+def test_job_returns_what_its_definition_states(outcomes, case):
+    outcomes[case].result()
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
-def test_estimates_and_models_of_empty_tables_are_empty(spark, folders, name):
-    assert JOBS[name](spark, folders["empty"]).collect() == []
+@pytest.mark.parametrize("case", OPEN_CASES, ids="-".join)
+def test_estimates_and_models_cope_with_one_row_and_invent_nothing_from_none(outcomes, case):
+    rows = outcomes[case].result()
+    assert "single" in case or rows == []

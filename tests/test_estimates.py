@@ -77,7 +77,8 @@ def test_score_quantiles(spark, tables):
 
 
 def test_similar_groups(spark, tables):
-    sql = """SELECT group_id, list(word) FROM event_listings JOIN {{listing_keywords}} USING (row_id)
+    sql = """SELECT group_id, list(word)
+             FROM event_listings JOIN {{listing_keywords}} USING (row_id)
              WHERE field <> 'description' AND group_id IS NOT NULL GROUP BY group_id"""
     partners = partners_of({group: set(words) for group, words in query(sql, tables)}, 0.4)
     possible = sum(min(n, 6) for n in Counter(own for own, _ in partners).values())

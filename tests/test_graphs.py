@@ -36,7 +36,7 @@ def test_components_of_a_long_chain_a_star_and_lone_nodes(spark):
 
 
 def test_shared_keys_connect_through_other_nodes(spark):
-    links = spark.createDataFrame([(3, "x"), (2, "x"), (2, "y"), (1, "y"), (0, "z")], ["node", "key"])
+    links = spark.createDataFrame(zip([3, 2, 2, 1, 0], "xxyyz"), ["node", "key"])
     found = components_by_shared_key(spark.range(4).toDF("node"), links)
     assert_rows(found, [(0, 0, 1), (1, 1, 3), (2, 1, 3), (3, 1, 3)])
 

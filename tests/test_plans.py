@@ -48,7 +48,8 @@ def test_name_weights_need_neither_descriptions_nor_python(tables, stops):
 def test_only_the_needed_members_of_pages_are_read(tables, stops):
     pages = tables.pages()
     assert columns_read(plan_of(seed_events(pages))) == {"city", "state", "results", "id"}
-    assert columns_read(plan_of(rank_state_words(pages, stops))) == {"state", "results", "id", "name"}
+    by_state = rank_state_words(pages, stops)
+    assert columns_read(plan_of(by_state)) == {"state", "results", "id", "name"}
     assert "results" not in columns_read(plan_of(accept_pages(pages)))
 
 

@@ -48,7 +48,8 @@ def test_name_rankings_ignore_descriptions(events, stops, output):
 
 
 def test_weights_and_phrase_limits_are_parameters(events, stops):
-    found = weigh_city_words(events, stops, [Field("description", 0.1, 1), Field("event_name", 0.2)])
+    fields = [Field("description", 0.1, 1), Field("event_name", 0.2)]
+    found = weigh_city_words(events, stops, fields)
     assert dict(found.drop("city").collect()) == {"wine": 0.4, "chess": 0.2, "red": 0.1}
 
 

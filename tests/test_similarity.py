@@ -42,6 +42,7 @@ def test_nearest_by_cosine(spark, vectors_per_block):
         for n in range(60)
         for feature in draw.sample(range(3 if n % 3 == 0 else 30), draw.randint(1, 3))
     ] + [("lone", "own", 1.0)]
+    entries += [(name, f"f{n}", n % 7 + 1.0) for name in ("long", "wide") for n in range(12_000)]
     ids, matrix = unit_matrix(entries)
     expected = []
     for name, cosines in zip(ids, matrix @ matrix.T):
@@ -57,12 +58,13 @@ def test_similar_sets_with_a_third_of_them_equal(spark, sets_per_cell):
     draw = random.Random(3)
     sets = {n: set(range(10)) for n in range(100)}
     sets |= {n: set(draw.sample(range(n // 5 * 9, n // 5 * 9 + 14), 8)) for n in range(100, 298)}
-    sets |= {298: set(range(4)), 299: set(range(5000))}
+    sets |= {298: set(range(4)), 299: set(range(5000)), 300: set(range(1000, 10_000))}
     partners = partners_of(sets, 0.4)
     possible = sum(min(n, 6) for n in Counter(own for own, _ in partners).values())
 
     contents = spark.createDataFrame([(n, item) for n in sets for item in sets[n]], ["id", "item"])
     found = similar_sets(contents, 0.4, sets_per_cell=sets_per_cell).collect()
     assert all(partners[own, other] == jaccard for own, other, jaccard in found)
+    assert (299, 300, 0.4) in found
     assert max(Counter(row.id for row in found).values()) == 6
     assert len(set(found)) == len(found) >= 0.99 * possible

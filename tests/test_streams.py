@@ -78,8 +78,9 @@ def test_lists_too_large_to_broadcast_give_the_same_answers(spark, folders, outp
     assert_as_defined(log, "stream_lookup_answers", folders["odd"])
 
 
-def test_late_listings_are_set_aside_whole(spark, tmp_path, output):
-    rows = [listing(n, "Alba", f"Chess {n}", crawled_at=day(at)) for n, at in enumerate([5, 3, 2.9])]
+def test_late_listings_are_set_aside(spark, tmp_path, output):
+    days = enumerate([5, 3, 2.9])
+    rows = [listing(n, "Alba", f"Chess {n}", crawled_at=day(at)) for n, at in days]
     arrivals = stream_daily_arrivals(spark, write_tables(tmp_path, event_listings=rows), output)
     assert_rows(arrivals.selectExpr("sum(on_time)", "sum(late)"), [(2, 1)])
     assert_rows(spark.read.parquet(f"{output}/late_listings").select("event_name"), [("Chess 2",)])
@@ -87,7 +88,8 @@ def test_late_listings_are_set_aside_whole(spark, tmp_path, output):
 
 def test_listings_out_of_row_order_stop_the_count(spark, tmp_path, output):
     tables = Tables(spark, write_tables(tmp_path, event_listings=[listing(2)]))
-    stream = spark.readStream.schema(tables.listings().schema).parquet(tables.path("event_listings"))
+    reader = spark.readStream.schema(tables.listings().schema)
+    stream = reader.parquet(tables.path("event_listings"))
     count_arrivals(stream, output)
     append_rows(tmp_path, "event_listings", [listing(1)])
     with pytest.raises(StreamingQueryException, match="out of row order"):
