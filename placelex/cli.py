@@ -62,7 +62,10 @@ def refresh(options: argparse.Namespace) -> None:
 
 def lookup(options: argparse.Namespace) -> None:
     """Print a city's leading words, a word's leading cities or a city's document."""
-    dashboard = Dashboard(build_session(), options.published)
+    try:
+        dashboard = Dashboard(build_session(), options.published)
+    except FileNotFoundError as problem:
+        sys.exit(str(problem))
     if options.what == "document":
         _print_json(dashboard.document(options.term))
     else:

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from placelex.session import shuffle_partitions
+
 _NO_FEWER_PARTITIONS = 1 << 20
 
 
@@ -23,4 +25,4 @@ def join_lookup(
 
 def shuffle_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, for stages that must not be coalesced."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shuffle_partitions(rows.sparkSession)

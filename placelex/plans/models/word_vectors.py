@@ -31,8 +31,8 @@ def learn_word_vectors(
     listings: DataFrame, stops: StopList, vocabulary: int = VOCABULARY, seed: int = 0
 ) -> DataFrame:
     """``(word, vector)`` for the commonest words, ``vocabulary`` at most, from distinct texts."""
-    texts = field_texts(listings, ALL_FIELDS).select(keywords("text", stops).alias("words"))
-    sentences = materialize(texts.distinct())
+    texts = field_texts(listings, ALL_FIELDS).select("text").distinct()
+    sentences = materialize(texts.select(keywords("text", stops).alias("words")))
     counts = materialize(sentences.selectExpr("explode(words) AS word").groupBy("word").count())
 
     commonest = counts.where(F.col("count") >= MIN_COUNT).orderBy(F.desc("count"))

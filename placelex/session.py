@@ -1,11 +1,14 @@
 """A Spark session with the settings that suit these jobs."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -30,7 +33,30 @@ SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Results do not depend on these settings; speed does."""
     builder = SparkSession.builder.appName("placelex")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+    return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's setting. On a single machine, one per core stands in for Spark's default."""
+    context = spark.sparkContext
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """Apply for a while those of ``settings`` that the session's owner has not chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -1,29 +1,22 @@
 """Running a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
+from placelex.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 
-@contextmanager
-def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """By default Spark starts a task for each file of a batch just to look up its size."""
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS)
+# By default Spark starts a task for each file of a batch just to look up its size.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
-    with _one_listing_task_per_core(spark):
+    tasks = {
+        _LISTING_TASKS: spark.sparkContext.defaultParallelism,
+        SHUFFLE_PARTITIONS: shuffle_partitions(spark),
+    }
+    with default_settings(spark, tasks):
         query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
