@@ -2,9 +2,9 @@
 
 from collections import Counter
 
+import hypothesis
 import pytest
 import regex
-from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -13,6 +13,8 @@ from placelex.functions.rake import scored_phrases
 from tests.odd_rows import GAPS, WORDS
 from tests.rows import STOP_WORDS
 
+TEXTS = st.lists(st.sampled_from(WORDS + GAPS)).map("".join)
+
 
 def evaluate(spark, column, *texts):
     rows = spark.createDataFrame(zip(texts), "text string").coalesce(1)
@@ -82,15 +84,15 @@ def test_the_end_of_a_long_text_counts(spark, stops):
         {"spark.sql.execution.arrow.useLargeVarTypes": "true"},
     ],
 )
-def test_scores_do_not_depend_on_arrow_settings(spark, stops, request, changed):
-    request.getfixturevalue("settings")(changed)
+def test_scores_do_not_depend_on_arrow_settings(spark, stops, settings, changed):
+    settings(changed)
     texts = ["red wine", "red, wine and red cheese", None, "the", "wine"]
     found = evaluate(spark, scored_phrases("text", stops), *texts)
     assert found == [scored_one_by_one(text) for text in texts]
 
 
-@settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(WORDS + GAPS)).map("".join), min_size=30, max_size=40))
+@hypothesis.settings(max_examples=15, deadline=None, database=None)
+@hypothesis.given(st.lists(TEXTS, min_size=30, max_size=40))
 def test_phrases_match_a_plain_loop(spark, texts):
     stops = StopList(frozenset(STOP_WORDS))
     both = F.struct(scored_phrases("text", stops), distinct_phrases("text", stops))
