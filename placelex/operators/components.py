@@ -1,11 +1,46 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelex.operators.joins import join_lookup
+from placelex.session import ship_with_tasks
 from placelex.workspace import materialize, materialize_step
 
+ship_with_tasks(__name__)
+
+EDGES_PER_TASK = 200_000
+
+
+def least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node below ``nodes``, the least one that the edges ``a[i], b[i]`` connect it to."""
+    label = np.arange(nodes)
+    while (label[a] != label[b]).any():
+        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+        while (label[label] != label).any():
+            label = label[label]
+    return label
+
+
+def _merge_at_once(edges: DataFrame) -> DataFrame:
+    """``(node, target)`` with one target per component, for edges that fit in a task."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = pa.concat_batches(list(batches))
+        numbers = ends["name"].dictionary_encode().indices.to_numpy()
+        rows = np.unique(numbers, return_index=True)[1]
+        roots = least_reachable(numbers[::2], numbers[1::2], len(rows))
+        nodes = ends["node"].take(rows)
+        yield pa.record_batch({"node": nodes, "target": nodes.take(roots)})
+
+    ends = edges.coalesce(1).selectExpr("explode(array(a, b)) AS node")
+    schema = ends.selectExpr("node", "node AS target").schema
+    return ends.withColumn("name", F.to_json(F.struct("node"))).mapInArrow(merge, schema)
+
 
 def _proper(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -17,22 +52,27 @@ def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """``(node, component, size)`` for each ``node``; the least node names its component.
 
     ``edges`` has the columns ``a`` and ``b``. In each step every node merges into its neighbour
     with the least hash. The graph shrinks by a constant factor whatever its shape, so even a long
-    chain takes a logarithmic number of steps, and no node's neighbours are ever collected.
+    chain takes a logarithmic number of steps, and no node's neighbours are ever collected. Once at
+    most ``edges_per_task`` edges are left, one last step merges them all.
     """
     steps: list[DataFrame] = []
     edges = materialize(_proper(edges))
-    while not edges.isEmpty():
+    while (left := edges.count()) > edges_per_task:
         step = len(steps) + 1
         choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, target)")
         lowest = F.expr(f"min(struct(xxhash64({step}, target), target)).target AS target")
         moves = materialize(choices.groupBy("node").agg(lowest))
         edges = materialize_step(_proper(_follow(_follow(edges, "a", moves), "b", moves)), step)
         steps.append(moves)
+    if left:
+        steps.append(materialize(_merge_at_once(edges)))
 
     # Later steps have fewer nodes, so composing them from the last one keeps the joins small.
     members = nodes.selectExpr("node", "node AS target")

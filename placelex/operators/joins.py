@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from placelex.session import shuffle_partitions
 
+BROADCAST_ROWS = 500_000
 _NO_FEWER_PARTITIONS = 1 << 20
 
 
@@ -23,6 +25,19 @@ def join_lookup(
     return rows.join(lookup.coalesce(_NO_FEWER_PARTITIONS), keys, how)
 
 
+def join_narrow(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join heavy ``rows`` to a stored table whose rows have a small, fixed size.
+
+    The table is counted. Up to ``BROADCAST_ROWS`` it is broadcast, so that ``rows`` stay where
+    they are; a longer one is joined by ``join_lookup``.
+    """
+    if lookup.count() > BROADCAST_ROWS:
+        return join_lookup(rows, lookup, on, how)
+    return rows.join(F.broadcast(lookup), on if isinstance(on, str) else list(on), how)
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, for stages that must not be coalesced."""
     return shuffle_partitions(rows.sparkSession)

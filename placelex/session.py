@@ -47,7 +47,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+def default_settings(spark: SparkSession, settings: Mapping[str, int | str]) -> Iterator[None]:
     """Apply for a while those of ``settings`` that the session's owner has not chosen."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:

@@ -1,15 +1,23 @@
 """The shared folder for intermediate results, which outlives any single executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placelex.session import default_settings
+
 STEPS_BETWEEN_TABLES = 4
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without one. It gets a new folder that lasts as long as the process.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
@@ -17,6 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="placelex-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -37,10 +46,12 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder.
 
     This is slower than a checkpoint, but Spark plans with the true size of a table, whereas a
-    checkpoint inherits the estimate of its plan.
+    checkpoint inherits the estimate of its plan. The table is also compressed, and the shuffle
+    files that led to it are released as soon as it is written.
     """
     path = output_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
