@@ -14,6 +14,7 @@ from placelex.llm.personal_data import find_personal_data
 from placelex.llm.sharding import text_bytes, write_shards
 from placelex.llm.substrings import remove_repeats
 from placelex.llm.token_files import read_token_files, write_token_files
+from placelex.llm.toxicity import THRESHOLD, train_on_labels
 from placelex.operators.joins import join_narrow
 from placelex.sources.tables import spread
 from placelex.workspace import output_folder
@@ -92,6 +93,15 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity; a third are held out, so that their labels can test the model."""
+    documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    score = train_on_labels(documents, labels.where(~held_out)).score()
+    scored = spread(documents).select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that a weighted mix of one and a half times the corpus takes from each document."""
     documents = read_table(spark, tables_dir, "documents")

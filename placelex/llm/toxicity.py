@@ -3,13 +3,13 @@
 Reports confirm toxic documents, but nobody confirms harmless ones. Non-negative PU learning (Kiryo
 et al., 2017) treats all unlabelled text as harmless and then takes out the loss of its toxic share,
 which it estimates from the confirmed examples and the class prior. If that corrected loss falls
-below zero the model is fitting noise, and the step raises it again instead.
+clearly below zero the model is fitting noise, and the step raises it again instead.
 
 The model is linear in *cues*: words, and beginnings of words, that confirmed examples hold
 significantly more often than text in general. Beginnings catch forms that training never saw.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,39 +18,218 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelex.llm.arrays import binaries, flat_bytes, lists, owners, run_starts, slices
+from placelex.llm.arrays import binaries, flat_bytes, owners, row_binaries, run_starts, slices
 from placelex.llm.corpus import text_of
 from placelex.llm.words import Words
+from placelex.operators.joins import join_narrow
 from placelex.sources.tables import spread
 from placelex.workspace import materialize_as_table
 
 THRESHOLD = 0.7
 MAX_CONFIRMED = 4_000
 MAX_UNLABELLED = 16_000
-MAX_CUES = 512
-STEM_LENGTHS = (4, 5, 6)
-# Twice the log-likelihood ratio that a cue needs; chance gives this about once in 100,000.
-MIN_EVIDENCE = 18.0
-_STEPS, _LEARNING_RATE, _SPARSITY = 400, 0.1, 2e-4
+MAX_CUES = 128
+STEM_LENGTHS = range(3, 10)
+# What a cue needs: twice the log-likelihood ratio of its uses in confirmed examples against those
+# that chance gives, the estimated toxic share of its uses, and examples that hold it.
+MIN_EVIDENCE, MIN_PRECISION, MIN_EXAMPLES = 10.0, 0.4, 3
+# A text uses a cue once for each different word that has it, up to this many times.
+MAX_USES = 4
+# How far the corrected loss may fall below zero, as a share of the prior, which is itself a guess.
+TOLERANCE = 0.15
+_STEPS, _LEARNING_RATE, _WEIGHT_DECAY, _POOLING = 400, 0.1, 1e-5, 0.05
+_SPACED = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
 def _candidates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
     """Each word's text and number, and by number the word and its beginnings, in lower case."""
     data, offsets = flat_bytes(texts)
-    spaced = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
-    words = Words.of(binaries(np.frombuffer(data.tobytes().translate(spaced), np.uint8), offsets))
+    words = Words.of(binaries(np.frombuffer(data.tobytes().translate(_SPACED), np.uint8), offsets))
     encoded = words.strings().view(pa.string()).dictionary_encode()
     # The closing space tells a whole word from the same letters at the start of a longer one.
     whole = pc.binary_join_element_wise(pc.utf8_lower(encoded.dictionary), "", " ")
     stems = [pc.utf8_slice_codeunits(whole, 0, length) for length in STEM_LENGTHS]
-    return owners(words.counts), encoded.indices.to_numpy(), [whole, *stems]
+    proper = [pc.if_else(pc.equal(stem, whole), "", stem) for stem in stems]
+    return owners(words.counts), encoded.indices.to_numpy(), [whole, *proper]
 
 
-def _cue_counts(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """How often each text (row) holds each cue (column), and each text's number of words."""
+def _features(texts: pa.Array, cues: list[str]) -> np.ndarray:
+    """Each cue's damped density in each text: a stray cue in a long text says little."""
     text, word, forms = _candidates(texts)
     counts = np.zeros((len(texts), len(cues)), np.float32)
     for form in forms:
-        cue = pc.index_in(form, cues).fill_null(-1).to_numpy()[word]
+        cue = pc.index_in(form, pa.array(cues, pa.string())).fill_null(-1).to_numpy()[word]
         np.add.at(counts, (text[cue >= 0], cue[cue >= 0]), 1)
-    return counts, np.bincount(text, minlength=len(texts))
+    lengths = np.bincount(text, minlength=len(texts)).astype(np.float32)
+    return np.log1p(300 * counts / (lengths[:, None] + 100))
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    cues: list[str]
+    weights: np.ndarray
+    bias: float
+
+    def score(self, text: Column | str = "text") -> Column:
+        """How likely the whole text is toxic, from 0 to 1; null scores as the empty text does."""
+
+        def score_slice(batch: pa.RecordBatch) -> np.ndarray:
+            # A row sum, unlike a matrix product, does not depend on a text's place in its batch.
+            return _sigmoid((_features(batch["text"], self.cues) * self.weights).sum(1) + self.bias)
+
+        @F.arrow_udf("double")
+        def toxicity(texts: pa.Array) -> pa.Array:
+            parts = slices([pa.record_batch({"text": texts})])
+            return pa.array(np.concatenate([*map(score_slice, parts)]))
+
+        return toxicity(text_of(text))
+
+
+def fit_positive_unlabelled(
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float
+) -> np.ndarray:
+    """Non-negative weights and, last, a bias that minimise the non-negative PU risk, by Adam.
+
+    Missing a positive costs the logistic loss. Flagging a negative costs the sigmoid loss, which is
+    bounded, so that the difference which estimates it cannot run away. The fewer the positives, the
+    more the weights are drawn to their mean.
+    """
+    positive, unlabelled = (np.c_[rows, np.ones(len(rows))] for rows in (positive, unlabelled))
+    weights, mean, square = np.zeros((3, positive.shape[1]))
+    weights[-1] = np.log(prior / (1 - prior))
+    for step in range(1, _STEPS + 1):
+        on_positive, on_all = _sigmoid(positive @ weights), _sigmoid(unlabelled @ weights)
+        negative_risk = on_all.mean() - prior * on_positive.mean()
+        gradient = (on_all * (1 - on_all)) @ unlabelled / len(unlabelled)
+        gradient -= prior * (on_positive * (1 - on_positive)) @ positive / len(positive)
+        if negative_risk < -TOLERANCE * prior:
+            gradient = -gradient
+        else:
+            gradient -= prior * (1 - on_positive) @ positive / len(positive)
+        gradient[:-1] += _WEIGHT_DECAY * weights[:-1]
+        gradient[:-1] += _POOLING / len(positive) * (weights[:-1] - weights[:-1].mean())
+
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        scale = np.sqrt(square / (1 - 0.99**step)) + 1e-8
+        weights -= _LEARNING_RATE * mean / (1 - 0.9**step) / scale
+        weights[:-1] = np.maximum(weights[:-1], 0)
+    return weights
+
+
+def _sample(documents: DataFrame, size: int, is_confirmed: bool) -> DataFrame:
+    """About ``size`` different texts at most, chosen by their hash."""
+    texts = documents.select(text_of().alias("text"), F.lit(is_confirmed).alias("is_confirmed"))
+    different = texts.agg(F.approx_count_distinct("text")).first()[0]
+    draw = F.shiftrightunsigned(F.xxhash64("is_confirmed", "text"), 11) / 2**53
+    return texts.where(draw * different <= size).distinct()
+
+
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each possible cue's uses in the confirmed and in the other texts of each slice."""
+    for batch in slices(batches):
+        text, word, forms = _candidates(batch["text"])
+        held = np.sort(text << 32 | word)
+        text, word = np.divmod(held[run_starts(held)], 1 << 32)
+        cues = pa.concat_arrays(forms).dictionary_encode()
+        numbers = cues.indices.to_numpy().astype(np.int64).reshape(len(forms), -1)
+        pairs, uses = np.unique(numbers[:, word] << 32 | text, return_counts=True)
+        cue, text = np.divmod(pairs, 1 << 32)
+        uses = np.minimum(uses, MAX_USES)
+        is_confirmed = batch["is_confirmed"].to_numpy(zero_copy_only=False)[text]
+        parts = {
+            "examples": is_confirmed,
+            "confirmed": uses * is_confirmed,
+            "others": uses * ~is_confirmed,
+        }
+        sums = {name: np.bincount(cue, part).astype(np.int64) for name, part in parts.items()}
+        yield pa.record_batch({"cue": cues.dictionary, **sums})
+
+
+def _without_redundant(ranked: Iterable[tuple[str, int]]) -> list[str]:
+    """Skip a cue that only narrows a better one, or widens it by no confirmed use."""
+    chosen: dict[str, int] = {}
+    for cue, confirmed in ranked:
+        if len(chosen) < MAX_CUES and not any(
+            cue.startswith(better) or (better.startswith(cue) and uses == confirmed)
+            for better, uses in chosen.items()
+        ):
+            chosen[cue] = confirmed
+    return list(chosen)
+
+
+def _select_cues(sample: DataFrame, prior: float, confirmed: int, others: int) -> dict[str, float]:
+    """The cues, each with how far it is trusted: hardly if it only just has enough evidence."""
+    schema = "cue string, examples long, confirmed long, others long"
+    counted = sample.mapInArrow(_count_uses, schema)
+    totals = counted.groupBy("cue").agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
+    seen, expected = F.col("confirmed"), F.greatest("others", F.lit(1)) * (confirmed / others)
+    evidence = 2 * (seen * F.ln(seen / expected) - seen + expected)
+    ranked = (
+        totals.where(f"cue != '' AND examples >= {MIN_EXAMPLES}")
+        .where((seen > expected * max(MIN_PRECISION / prior, 1)) & (evidence >= MIN_EVIDENCE))
+        .orderBy(evidence.desc(), F.length("cue").desc(), "cue")
+    )
+    best = ranked.select("cue", "confirmed", evidence).take(32 * MAX_CUES)
+    trust = {cue: 1 - (0.9 * MIN_EVIDENCE / strength) ** 2 for cue, _, strength in best}
+    return {cue: trust[cue] for cue in _without_redundant(row[:2] for row in best)}
+
+
+def train_toxicity(
+    confirmed: DataFrame,
+    unlabelled: DataFrame,
+    prior: float,
+    max_confirmed: int = MAX_CONFIRMED,
+    max_unlabelled: int = MAX_UNLABELLED,
+) -> ToxicityModel:
+    """Learn from the ``text`` of toxic documents and of a corpus whose toxic share is ``prior``.
+
+    The model is fitted on hash samples of about ``max_confirmed`` and ``max_unlabelled`` whole
+    texts, of which only ``MAX_CUES`` numbers each leave the cluster. Repeated texts count once,
+    null is empty and other columns are ignored. Without any cue, as when a table is empty, every
+    text scores the prior.
+    """
+    if not 0 < prior < 1:
+        raise ValueError("the prior is a share between 0 and 1")
+    both = _sample(confirmed, max_confirmed, True).union(_sample(unlabelled, max_unlabelled, False))
+    sample = spread(materialize_as_table(both))
+    sizes = sample.agg(F.count_if("is_confirmed"), F.count_if(~F.col("is_confirmed"))).first()
+    trusted = _select_cues(sample, prior, *sizes) if all(sizes) else {}
+    cues, trust = list(trusted), np.array(list(trusted.values()))
+    if not cues:
+        return ToxicityModel([], np.zeros(0), np.log(prior / (1 - prior)))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            features = row_binaries(_features(batch["text"], cues))
+            yield batch.select(["is_confirmed"]).append_column("features", features)
+
+    described = sample.mapInArrow(describe, "is_confirmed boolean, features binary").toArrow()
+    described = described.sort_by("features")
+    features = flat_bytes(described["features"].combine_chunks())[0].view(np.float32)
+    features = features.reshape(-1, len(cues)) * trust
+    is_confirmed = described["is_confirmed"].to_numpy()
+    weights = fit_positive_unlabelled(features[is_confirmed], features[~is_confirmed], prior)
+    return ToxicityModel(cues, weights[:-1] * trust, weights[-1])
+
+
+def train_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train with the documents that ``labels`` (``doc_id``, ``toxic``) confirms by a 1.
+
+    The labels are taken to cover a fair sample, so their smoothed mean is the prior; a 0 has no
+    other use, and a null none at all.
+    """
+    toxic, judged = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
+    ids = labels.where("toxic = 1").select("doc_id")
+    confirmed = join_narrow(documents, ids, "doc_id", "semi")
+    return train_toxicity(confirmed, documents, (toxic + 1) / (judged + 2))
+
+
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The rows that score below ``threshold``, each judged on its own and with all its columns."""
+    return documents.where(model.score() < threshold)
