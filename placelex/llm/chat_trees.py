@@ -154,7 +154,8 @@ def build_chat_trees(
         for tree in _grow(encoded, max_tokens):
             yield pa.RecordBatch.from_pylist([tree.row()], schema)
 
-    turn = F.struct(F.isnull("turn"), "turn", text_of("role").alias("role"), text_of().alias("text"))
+    said = (text_of(name).alias(name) for name in ("role", "text"))
+    turn = F.struct(F.isnull("turn"), "turn", *said)
     whole = (
         turns.where("conv_id IS NOT NULL")
         .groupBy(F.col("conv_id").cast("long").alias("conv_id"))

@@ -36,7 +36,8 @@ def _winnow(rows: DataFrame, gram: int) -> DataFrame:
         sequence(1, size(words) - k + 1), at -> (xxhash64(slice(words, at, k)) << 31) | at) END"""
     picks = """transform(
         array_distinct(transform(
-            sequence(1, size(ranked) - span + k), at -> array_min(slice(ranked, at, span - k + 1)))),
+            sequence(1, size(ranked) - span + k),
+            at -> array_min(slice(ranked, at, span - k + 1)))),
         least -> int(least & 2147483647))"""
     rows = rows.withColumn("k", F.least("span", F.lit(gram))).withColumn("ranked", F.expr(ranked))
     return rows.withColumn("picks", F.expr(picks)).drop("ranked")

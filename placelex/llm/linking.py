@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placelex.llm.arrays import hash_together, lists, row_binaries, scramble, slices
+from placelex.llm.arrays import flat_bytes, hash_together, lists, row_binaries, scramble, slices
 from placelex.llm.corpus import identified_texts
 from placelex.operators.components import connected_components, least_reachable
 from placelex.operators.joins import join_lookup
@@ -177,7 +177,7 @@ def _stray_requests(tiles: DataFrame, measure: Measure) -> DataFrame:
             tile[name].to_numpy()
             for name in ("doc_id", "size", "part", "block", "is_stray", "is_probe")
         )
-        sketches = np.frombuffer(b"".join(tile["sketch"].to_numpy()), np.uint8).reshape(len(ids), -1)
+        sketches = flat_bytes(tile["sketch"].combine_chunks())[0].reshape(len(ids), -1)
         members = np.flatnonzero(~is_probe)
         wanted = np.zeros(len(ids), bool)
         sent = []
@@ -191,7 +191,8 @@ def _stray_requests(tiles: DataFrame, measure: Measure) -> DataFrame:
             sent += [(probe, block) for block in set(blocks[close].tolist())]
         sent += zip(np.flatnonzero(wanted), blocks[wanted])
         rows, block = np.array(sent, np.int64).reshape(-1, 2).T
-        return tile.select(["doc_id", "load", "is_probe"]).take(rows).append_column("block", [block])
+        requested = tile.select(["doc_id", "load", "is_probe"]).take(rows)
+        return requested.append_column("block", [block])
 
     schema = "doc_id long, load long, is_probe boolean, block long"
     return tiles.groupBy("bucket", "y", "x").applyInArrow(screen, schema).distinct()

@@ -79,7 +79,8 @@ class PrefixPartition:
             counts = np.zeros(shape, np.int64)
             for batch in slices(batches):
                 words = Words.of(batch["text"])
-                for row, hashes in zip(counts, _prefix_hashes(words, words.windows(depth)[0], depth)):
+                leaves, _ = words.windows(depth)
+                for row, hashes in zip(counts, _prefix_hashes(words, leaves, depth)):
                     row += np.bincount((hashes % len(row)).astype(np.int64), minlength=len(row))
             used = np.flatnonzero(counts)
             yield pa.record_batch({"counter": used, "n": counts.ravel()[used]})

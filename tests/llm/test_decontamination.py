@@ -50,7 +50,8 @@ def test_every_shared_window_is_found_and_nothing_else(spark, monkeypatch, broad
 
 
 def test_dropping_keeps_clean_documents_with_their_columns(spark):
-    table = documents(spark, [(1, f"so {prose(1, 10)}!", "a"), (2, prose(1, 9), "b"), (3, None, "c")])
+    rows = [(1, f"so {prose(1, 10)}!", "a"), (2, prose(1, 9), "b"), (3, None, "c")]
+    table = documents(spark, rows)
     kept = drop_contaminated(table, benchmark(spark, [(1, prose(1, 30))]))
     assert sorted(kept.collect()) == sorted(table.where("doc_id > 1").collect())
 

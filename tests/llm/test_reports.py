@@ -1,7 +1,15 @@
+import zlib
+from collections import Counter
+from hashlib import sha256
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from placelex.llm import reports
-from tests.compare import assert_as_defined, supplied
+from placelex.llm.tokenizing import default_tokenizer_file
+from tests.compare import assert_as_defined, assert_rows, query, supplied
+from tests.llm.texts import documents
 
 
 @pytest.mark.parametrize(
@@ -9,3 +17,30 @@ from tests.compare import assert_as_defined, supplied
 )
 def test_report_returns_what_its_definition_states(spark, report):
     assert_as_defined(report(spark, supplied("sf0.01")), report.__name__, supplied("sf0.01"))
+
+
+def test_the_token_index_describes_the_ids_of_the_library(spark):
+    tokenizer, start, expected = Tokenizer.from_file(default_tokenizer_file()), 0, []
+    for doc_id, text in sorted(query("SELECT doc_id, text FROM documents", supplied("sf0.001"))):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert_rows(reports.token_index(spark, supplied("sf0.001")), expected)
+
+
+def test_the_mix_comes_within_half_a_document_of_each_target(spark):
+    found, taken = reports.source_mix(spark, supplied("sf0.001")).collect(), Counter()
+    for row in found:
+        taken[row.source] += row.taken
+    longest = {row.source: row for row in sorted(found, key=lambda row: row.size)}.values()
+    assert all(abs(taken[row.source] - row.target) <= row.size / 2 for row in longest)
+    assert sum(row.target for row in longest) == pytest.approx(1.5 * sum(row.size for row in found))
+
+
+def test_only_the_main_kinds_of_personal_data_are_counted(spark, tmp_path):
+    made_up = "10.0.0.1 kim@example.org @kim"
+    documents(spark, [(1, made_up, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    main = "email:9:24,ip:0:8"
+    expected = (1, 1, 1, 0, 0, sha256(main.encode()).hexdigest(), f"{main},handle:25:29")
+    assert_rows(reports.personal_data_spans(spark, str(tmp_path)), [expected])
+    assert_rows(reports.shard_placement(spark, str(tmp_path)), [(1, 29, "b", 0, 0, 29, 1)])

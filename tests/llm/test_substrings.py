@@ -58,6 +58,7 @@ def test_only_suffixes_that_branch_off_late_lie_under_a_deep_node():
 def test_longer_prefixes_split_a_phrase_that_begins_many_suffixes(spark):
     texts = [" of the same ".join(prose(n, 100).split()) for n in range(40)]
     rows = [(text, len(split(text)) - 12) for text in texts]
-    partition = PrefixPartition.of(frame(spark, rows, text=pa.string(), suffixes=pa.int32()), 13, 500)
+    passages = frame(spark, rows, text=pa.string(), suffixes=pa.int32())
+    partition = PrefixPartition.of(passages, 13, 500)
     words = Words.of(pa.array(texts))
     assert np.bincount(partition.groups_of(words, words.windows(13)[0])).max() < 2 * 500
