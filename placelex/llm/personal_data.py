@@ -7,7 +7,7 @@ the anchors inside its last find, so the time stays linear in the length of the
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Container, Iterator
 from itertools import product
 from string import ascii_letters, digits
 
@@ -34,10 +34,12 @@ _HANDLE = re.compile(r"(?<![^\s(])@[A-Za-z][A-Za-z0-9_]{2,29}+(?![\w@(]|\.\w)")
 _LOGIN = re.compile(r"([^\s/@:]++(?::[^\s/@]*+)?)@[\w\[]")
 _IBAN = re.compile(r"[ :]{1,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
 _ACCOUNT = re.compile(r"(?i)(?: (?:number|no\.?|id))?[ :=#]{1,4}([0-9](?:[ -]?[0-9]){5,19})(?!\w)")
+_HOUSE = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: [A-Z][a-z]{1,19}){1,3}\Z")
+_ACCESS_KEY = re.compile(r"\bAKIA[0-9A-Z]{16}\b")
 _SECRET = re.compile(r"""["']? {0,2}[:=] {0,2}["']?([^\s"',;]{6,}+)""")
 
 
-def _reach_left(text: str, start: int, floor: int, allowed: Iterable[str]) -> int:
+def _reach_left(text: str, start: int, floor: int, allowed: Container[str]) -> int:
     while start > floor and text[start - 1] in allowed:
         start -= 1
     return start
@@ -47,7 +49,7 @@ def _digits(number: str) -> list[int]:
     return [int(character) for character in number if character in digits]
 
 
-def _address(domain: re.Pattern) -> Parser:
+def _email(domain: re.Pattern) -> Parser:
     def parse(text: str, start: int, end: int, floor: int) -> Reading:
         mailbox = _reach_left(text, start, floor, _MAILBOX)
         host = domain.match(text, end)
@@ -75,9 +77,18 @@ def _phone(text: str, start: int, end: int, floor: int) -> Reading:
     return found and (*found.span(), 8 <= len(_digits(found[0])) <= 15)
 
 
-def _handle(text: str, start: int, end: int, floor: int) -> Reading:
-    found = _HANDLE.match(text, start)
-    return found and (*found.span(), True)
+def _street(text: str, start: int, end: int, floor: int) -> Reading:
+    """A house number and up to three capitalised words before the word for the street."""
+    house = _HOUSE.search(text, max(start - 70, floor), start)
+    return house and (house.start(), end, not text[end : end + 1].isalpha())
+
+
+def _from_anchor(pattern: re.Pattern) -> Parser:
+    def parse(text: str, start: int, end: int, floor: int) -> Reading:
+        found = pattern.match(text, start)
+        return found and (*found.span(), True)
+
+    return parse
 
 
 def _iban(text: str, start: int, end: int, floor: int) -> Reading:
@@ -113,12 +124,13 @@ def _cues(*words: str) -> list[str]:
 
 # The anchors and the parser of each kind, in the order in which spans are listed.
 KINDS: dict[str, tuple[list[str], Parser]] = {
-    "email": (["@"], _address(_DOMAIN)),
+    "email": (["@"], _email(_DOMAIN)),
     "ip": (_between_digits("."), _ip),
     "card": (_between_digits("", " ", "-"), _card),
     "phone": ([f"+{digit}" for digit in digits], _phone),
-    "spelled_email": (_cues("[at]", " [at]", "(at)", " (at)"), _address(_SPELLED_DOMAIN)),
-    "handle": (["@"], _handle),
+    "spelled_email": (_cues("[at]", " [at]", "(at)", " (at)"), _email(_SPELLED_DOMAIN)),
+    "handle": (["@"], _from_anchor(_HANDLE)),
+    "street": ([" Street", " Avenue", " Road", " Lane", " Drive", " Boulevard"], _street),
     "url_login": (["://"], _value_after(_LOGIN)),
     "iban": (_cues("iban"), _iban),
     "account": (_cues("account", "acct", "ssn", "passport"), _value_after(_ACCOUNT)),
@@ -126,6 +138,7 @@ KINDS: dict[str, tuple[list[str], Parser]] = {
         _cues("password", "passwd", "token", "secret", "api_key", "apikey"),
         _value_after(_SECRET, _is_no_plain_word),
     ),
+    "access_key": (["AKIA"], _from_anchor(_ACCESS_KEY)),
 }
 
 

@@ -51,6 +51,8 @@ def test_expanding_anchors_finds_what_searching_everywhere_does(text):
     [
         ("ask kim [at] example [dot] org.", "spelled_email", "kim [at] example [dot] org"),
         ("follow @some_one today", "handle", "@some_one"),
+        ("to 221B Old Mill Road, by noon", "street", "221B Old Mill Road"),
+        (f"key AKIA{'X' * 16}.", "access_key", f"AKIA{'X' * 16}"),
         ("ftp://kim:pw@localhost/x", "url_login", "kim:pw"),
         ("IBAN: GB82 WEST 1234 5698 7654 32 BIC X", "iban", "GB82 WEST 1234 5698 7654 32"),
         ("Account no. 12-345678, thanks", "account", "12-345678"),
@@ -63,7 +65,8 @@ def test_cues_lead_to_further_kinds(text, kind, value):
 
 def test_look_alikes_are_left_alone():
     text = """See https://example.org/a at 5 @ noon, IBAN GB82 WEST 1234 5698 7654 33, on account
-        of 12 cats. The secret: patience. Version 1.2.3.400, card 4111 1111 1111 1112."""
+        of 12 cats. The secret: patience. Version 1.2.3.400, card 4111 1111 1111 1112.
+        Wall Street sold 3 Red Roadsters."""
     assert found_in(text) == []
 
 
