@@ -1,9 +1,13 @@
 """From raw documents to a packed token stream for training.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder that
-holds the tables ``documents``, ``labels`` and ``benchmark``.
+holds the tables ``documents``, ``labels`` and ``benchmark``. To run them all:
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from placelex.llm.corpus import read_table
@@ -12,6 +16,7 @@ from placelex.llm.minhash import drop_near_duplicates
 from placelex.llm.mixing import cycling_weights, mix
 from placelex.llm.reports import MIX_BUDGET, MIX_WEIGHTS, token_stream
 from placelex.llm.toxicity import drop_toxic, train_on_labels
+from placelex.session import build_session
 from placelex.sources.tables import spread
 from placelex.workspace import materialize_as_table
 
@@ -49,12 +54,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, cycling_weights(MIX_WEIGHTS), MIX_BUDGET)
 
 
-def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write every row, repeats included, to the token files and return the index of those files.
 
     A null or empty text is just the end id, and rows without an id come last.
     """
-    return token_stream(docs)
+    return token_stream(docs, output)
 
 
 STAGES = [
@@ -66,12 +73,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, storing each result as Parquet in the shared folder.
 
-    All stages but the last keep whatever columns they are given, and no rows in give no rows out.
+    The token files go to ``output``, or to the shared folder too. All stages but the last keep
+    whatever columns they are given, and no rows in give no rows out.
     """
+    *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in filters:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+    return materialize_as_table(last(spark, docs, sf_dir, output))
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    print(f"{run(build_session(), *sys.argv[1:]).count()} documents packed")
