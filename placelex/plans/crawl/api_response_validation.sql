@@ -9,7 +9,8 @@ SELECT response_id,
        events
 FROM (SELECT *,
              CASE WHEN json_type(page, '$.meta.count') IN ('BIGINT', 'UBIGINT')
-                  THEN (page ->> '$.meta.count')::HUGEINT END AS claimed,
+                    OR abs(try_cast((page -> '$.meta.count')::VARCHAR AS DOUBLE)) >= 2 ** 63
+                  THEN (page ->> '$.meta.count')::DOUBLE END AS claimed,
              CASE WHEN page IS NOT NULL
                   THEN coalesce(json_array_length(page, '$.results'), 0)::INT END AS events
       FROM {{parsed_responses}})

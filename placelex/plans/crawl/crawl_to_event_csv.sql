@@ -1,6 +1,6 @@
 WITH listed AS (
     SELECT *, (page ->> '$.problem') IS NULL
-              AND coalesce(try_cast(page ->> '$.meta.count' AS BIGINT) > 0, false) AS good
+              AND coalesce(try_cast((page -> '$.meta.count')::VARCHAR AS DOUBLE) > 0, false) AS good
     FROM {{parsed_responses}} SEMI JOIN crawl_cities USING (city, state)),
 accepted AS (
     SELECT response_id FROM listed
