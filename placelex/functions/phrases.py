@@ -8,6 +8,8 @@ The functions take the name of the text column: they are written in SQL, so that
 Spark in one call and not in one call per word.
 """
 
+import json
+import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -19,6 +21,12 @@ from placelex.functions.text import LETTERS_AND_NUMBERS
 MIN_KEYWORD_LENGTH = 3
 LONG_WORD = f"[{LETTERS_AND_NUMBERS}]{{{MIN_KEYWORD_LENGTH},}}"
 PHRASE_BREAK = rf"[^{LETTERS_AND_NUMBERS} \r\x0B\f]+"
+_MOST_LITERALS = 1000
+
+
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
 
 
 @dataclass(frozen=True)
@@ -28,10 +36,20 @@ class StopList:
     words: frozenset[str]
 
     def holds(self, word: str) -> str:
-        """SQL that tests the operand ``word``; Spark turns it into one hash lookup."""
-        escaped = (entry.replace("\\", "\\\\").replace("'", "\\'") for entry in sorted(self.words))
-        listed = ", ".join(f"'{entry}'" for entry in escaped)
-        return f"{word} IN ({listed})" if listed else "false"
+        """SQL that tests the operand ``word`` by one hash lookup.
+
+        Spark plans each literal on its own, so a long list is passed as one value: a hash table
+        that is decoded once and reaches the executors with the stage's broadcast.
+        """
+        entries = sorted(self.words)
+        if len(entries) <= _MOST_LITERALS:
+            return f"{word} IN ({', '.join(map(_quoted, entries))})" if entries else "false"
+        slots: list[list[str]] = [[] for _ in range(len(entries) // 4)]
+        for entry in entries:
+            slots[zlib.crc32(entry.encode()) % len(slots)].append(entry)
+        table = f"from_json({_quoted(json.dumps(slots))}, 'array<array<string>>')"
+        slot = f"int(crc32(encode({word}, 'UTF-8')) % {len(slots)})"
+        return f"array_contains({table}[{slot}], {word})"
 
 
 def _keywords(texts: Iterable[str], stops: StopList) -> Column:

@@ -8,18 +8,11 @@ from placelex.functions.phrases import StopList
 from placelex.functions.text import words
 from placelex.sources.schemas import TABLES
 
-MAX_STOP_WORDS = 50_000
 
-
-def stop_list_of(lines: DataFrame, max_words: int = MAX_STOP_WORDS) -> StopList:
-    """Split the lines in column ``word`` as texts are split, so "Don't" stops "don" and "t".
-
-    The words travel with every task, so a list of more than ``max_words`` is refused.
-    """
-    found = lines.select(F.explode(words("word"))).take(max_words + 1)
-    if len(found) > max_words:
-        raise ValueError(f"a stop list may hold at most {max_words} words")
-    return StopList(frozenset(word for (word,) in found))
+def stop_list_of(lines: DataFrame) -> StopList:
+    """Split the lines in column ``word`` as texts are split, so "Don't" stops "don" and "t"."""
+    found = lines.coalesce(1).select(F.explode(words("word")).alias("word"))
+    return StopList(frozenset(found.agg(F.collect_set("word")).first()[0]))
 
 
 def read_stop_lines(spark: SparkSession, path: str) -> DataFrame:
