@@ -36,16 +36,18 @@ def export(options: argparse.Namespace) -> None:
 
 def load(options: argparse.Namespace) -> None:
     """Load event CSV files into a typed table, setting malformed records aside."""
-    good, bad = load_event_csv(build_session(), options.files, options.output)
-    print(f"{good.count()} records loaded, {bad.count()} quarantined")
+    _load_and_report(options.files, options.output)
 
 
 def rank(options: argparse.Namespace) -> None:
-    """Build and store one kind of ranking from flat events."""
+    """Build and store one kind of ranking from flat events; CSV files are loaded first."""
     if options.fields and options.kind != "weighted":
         sys.exit("--field applies to the weighted ranking only")
     spark = build_session()
-    events = read_events(spark, options.events, options.format)
+    if options.format == "csv":
+        events = _load_and_report(options.events, options.output)
+    else:
+        events = read_events(spark, options.events)
     stops = read_stop_list(spark, options.stop_list)
     weights = {"fields": options.fields} if options.fields else {}
     RANKINGS[options.kind](events, stops, options.output, **weights)
@@ -92,6 +94,12 @@ def run(options: argparse.Namespace) -> None:
     write_table(job(build_session(), options.tables, **given), options.output, "result")
 
 
+def _load_and_report(folder: str, output: str) -> DataFrame:
+    good, bad = load_event_csv(build_session(), folder, output)
+    print(f"{good.count()} records loaded, {bad.count()} quarantined")
+    return good
+
+
 def _print_json(answer: DataFrame) -> None:
     for (line,) in answer.selectExpr("to_json(struct(*))").toLocalIterator():
         print(line)

@@ -31,3 +31,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def count_matching(spark: SparkSession, folder: str, prefix: str) -> int:
+    """The number of names in ``folder`` that begin with ``prefix``."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return 0
+    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+    return len(system.listStatus(location, wanted))
+
+
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()

@@ -3,31 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelex.operators.joins import shuffle_width
 from placelex.sinks.landing import land_texts, landed_file_id
 from placelex.sinks.tables import write_with_quarantine
-from placelex.sources.csv_files import read_event_records
+from placelex.sources.csv_files import most_fields_of, read_event_records, read_exports
 from placelex.sources.schemas import EVENT_COLUMNS
 from placelex.sources.tables import Tables
 from placelex.workspace import output_folder
 
 
-def load_event_csv(
-    spark: SparkSession, folder: str, output: str, crlf: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """Store the records of all files in ``folder``; return the good and the quarantined ones."""
-    records = read_event_records(spark.read, folder, crlf)
-    # Exports are small, so a task takes many of them and writes two files for all.
-    records = records.withColumn("file_id", landed_file_id("file")).coalesce(shuffle_width(records))
+def _store(records: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+    # Exports are small, so their records are gathered into fewer files once they are parsed.
+    records = records.withColumn("file_id", landed_file_id("file")).hint("rebalance")
     good, bad = write_with_quarantine(records, F.col("reason").isNotNull(), output, "events")
     return good.select("file_id", *EVENT_COLUMNS), bad.select("file_id", "file", "reason", "record")
 
 
+def load_event_csv(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, DataFrame]:
+    """Store the records of all files in ``folder``; return the good and the quarantined ones."""
+    return _store(read_exports(spark, folder), output)
+
+
 def event_csv_load(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The well-formed records of the waiting CSV exports, typed; the others go to quarantine."""
     output = output_folder(spark, output)
     # Each run lands the files afresh, so that it loads exactly the exports that are waiting now.
-    landing = output_folder(spark)
-    land_texts(Tables(spark, tables_dir).read("event_csv_files"), landing)
-    good, _ = load_event_csv(spark, landing, output, crlf=False)
+    exports, landing = Tables(spark, tables_dir).read("event_csv_files"), output_folder(spark)
+    land_texts(exports, landing)
+    widest = most_fields_of(exports, "csv_text")
+    records = read_event_records(spark.read, landing, crlf=False, most_fields=widest)
+    good, _ = _store(records, output)
     return good

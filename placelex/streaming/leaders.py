@@ -14,7 +14,7 @@ from placelex.plans.words import count_city_words, keyword_rows, weigh_city_word
 from placelex.sinks.commits import CommitTable, newest_per
 from placelex.sinks.landing import land_texts
 from placelex.sinks.tables import with_verdict
-from placelex.sources.csv_files import read_event_records
+from placelex.sources.csv_files import most_fields_of, read_event_records
 from placelex.sources.tables import Tables
 from placelex.streaming.replay import in_batches, table_stream
 from placelex.streaming.runner import append_to_table, apply_batches
@@ -55,7 +55,8 @@ def follow_word_cities(records: DataFrame, stops: StopList, output: str) -> Data
     Each file is parsed once, into the table ``events`` or its quarantine, and the counts follow
     that table.
     """
-    judged = with_verdict(records.coalesce(shuffle_width(records)), F.col("reason").isNotNull())
+    gathered = records.repartition(shuffle_width(records))
+    judged = with_verdict(gathered, F.col("reason").isNotNull())
     stored = append_to_table(judged, output, "events", "verdict")
     reader = in_batches(records.sparkSession.readStream, len(stored.inputFiles()))
     events = reader.schema(stored.schema).parquet(f"{output}/events").where("reason IS NULL")
@@ -90,7 +91,9 @@ def stream_csv_word_cities(
     tables, output = Tables(spark, tables_dir), output_folder(spark, output)
     exports, landing = tables.read("event_csv_files"), f"{output}/landing"
     land_texts(exports, landing)
-    records = read_event_records(in_batches(spark.readStream, exports.count()), landing, crlf=False)
+    reader = in_batches(spark.readStream, exports.count())
+    widest = most_fields_of(exports, "csv_text")
+    records = read_event_records(reader, landing, crlf=False, most_fields=widest)
     return follow_word_cities(records, tables.stop_list(), output)
 
 

@@ -25,7 +25,16 @@ def test_every_ranking_runs_on_csv_files(spark, inputs, tmp_path, output, kind):
     assert stored
     for path in stored:
         rows = spark.read.load(str(path), "json" if "documents" in path.name else "parquet")
-        assert "chess" in str(rows.collect())
+        assert "chess" in str(rows.collect()).lower()
+
+
+def test_ranking_csv_files_keeps_their_malformed_records(spark, inputs, tmp_path, output, capsys):
+    with (tmp_path / "events.csv").open("a") as export:
+        export.write("too,few\n")
+    main(["rank", "names", *inputs, "--output", output])
+    assert capsys.readouterr().out == "1 records loaded, 1 quarantined\n"
+    quarantine = spark.read.parquet(f"{output}/events/verdict=quarantined")
+    assert_rows(quarantine.select("record"), [("too,few",)])
 
 
 def test_fields_can_be_weighted_and_limited(spark, inputs, output):

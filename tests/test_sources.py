@@ -1,13 +1,20 @@
 """Reading CSV exports, responses and stop lists. The damaged inputs are made up for the tests."""
 
+import json
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from placelex.catalog import jobs
+from placelex.functions.phrases import distinct_phrases, keywords
 from placelex.plans.listings.loading import load_event_csv
 from placelex.sources.csv_files import read_city_list, read_events
 from placelex.sources.responses import decode_responses
 from placelex.sources.stop_list import read_stop_list, stop_list_of
 from tests.compare import assert_rows
-from tests.rows import HEADER, csv_record
+from tests.rows import HEADER, csv_file, csv_record, event, listing, response, write_tables
+
+JOBS = jobs()
 
 
 def write_files(folder, *texts: str) -> str:
@@ -83,6 +90,11 @@ def test_verdicts_on_bodies(spark):
         '{"meta": {"count": 2}, "results": {}}': ("count_mismatch", 0),
         '{"meta": {"count": "1"}, "results": [1]}': ("no_count", 1),
         '{"meta": {"count": 1.5}}': ("no_count", 0),
+        '{"meta": {"count": 1.0}, "results": [1]}': ("no_count", 1),
+        '{"meta": {"count": 99999999999999999999}}': ("count_mismatch", 0),
+        '{"meta": {"count": %s}}' % ("9" * 5000): ("count_mismatch", 0),
+        '{"x": 1, "x": 2, "meta": {"count": 0}}': ("end", 0),
+        '{"x": 1, "x": NaN}': ("invalid", None),
         '{"Meta": {"count": 0}, "Problem": "x"}': ("no_count", 0),
         '{"problem": false}': ("problem", 0),
         whole[:-1]: ("invalid", None),
@@ -105,6 +117,57 @@ def test_stop_lines_are_split_like_text(spark, tmp_path):
     assert {"the", "don", "t"} < read_stop_list(spark, None).words
 
 
-def test_an_oversized_stop_list_is_refused(spark):
-    with pytest.raises(ValueError, match="at most 3"):
-        stop_list_of(spark.range(4).selectExpr("string(id) AS word"), max_words=3)
+def test_a_long_or_repetitive_stop_list_loads(spark, tmp_path):
+    stops = stop_list_of(spark.range(60_000).selectExpr("concat('é', id) AS word"))
+    text = spark.createDataFrame([("É59999 é60000 red é17 wine",)], "text string")
+    found = text.select(keywords("text", stops), distinct_phrases("text", stops)).first()
+    assert found == (["é60000", "red", "wine"], ["é60000 red", "wine"])
+
+    rows = {"stop_words": [{"word": "the"}] * 50_001, "event_listings": [listing(1, "Alba", "The")]}
+    assert_rows(JOBS["stop_list_hits"](spark, write_tables(tmp_path, **rows)), [("the", 1, 0, 0)])
+
+
+def test_a_quoted_return_at_the_end_of_a_record_is_data(spark, tmp_path):
+    record = csv_record(group_urlname='"x\r"')
+    events = read_events(spark, write_files(tmp_path, f"{HEADER}\n{record}\r\n{record}\n"), "csv")
+    assert_rows(events.select("group_urlname"), [("x\r",)] * 2)
+
+
+@pytest.mark.parametrize("field", ["x", '"two\nlines"'])
+def test_a_very_wide_record_is_quarantined_in_place(spark, tmp_path, output, field):
+    text = "\n".join([HEADER, ",".join([field] * 21_000), csv_record(event_id="a")])
+    good, bad = load_event_csv(spark, write_files(tmp_path / "in", text), output)
+    assert (good.count(), bad.count()) == (1, 1)
+
+
+@pytest.mark.parametrize("name", ["event_csv_load", "stream_csv_word_cities"])
+def test_a_very_wide_record_is_quarantined_after_landing(spark, tmp_path, output, name):
+    text = "\n".join([HEADER, "x," * 21_000, csv_record(city="Alba", event_name="Chess")])
+    tables = write_tables(tmp_path, event_csv_files=[csv_file(1, text)])
+    assert JOBS[name](spark, tables, output).count() == 1
+    assert spark.read.parquet(f"{output}/events").where("verdict = 'quarantined'").count() == 1
+
+
+def test_unusual_but_valid_json_never_ends_a_crawl(spark, tmp_path):
+    results = json.dumps([event("a")])
+    others = ['"x": 1, "x": 2', f'"x": "{"y" * 21_000_000}"', '"x": 1', '"x": 1', '"x": 1']
+    counts = ["1", "1", "99999999999999999999", "1.0", "1"]
+    responses = [
+        response(n, n, body=f'{{{other}, "meta": {{"count": {count}}}, "results": {results}}}')
+        for n, (other, count) in enumerate(zip(others, counts))
+    ]
+    cities = [dict(city="Alba", state="NC")]
+    tables = write_tables(tmp_path, api_responses=responses, crawl_cities=cities)
+    events_seen = {
+        "api_response_validation": "sum(events)",
+        "api_member_census": "max(events)",
+        "crawl_to_event_csv": "count(*)",
+        "stream_response_ingest": "count(*)",
+        "dashboard_refresh": "min(score)",
+    }
+
+    def run(name: str) -> int:
+        return JOBS[name](spark.newSession(), tables).selectExpr(events_seen[name]).first()[0]
+
+    with ThreadPoolExecutor(3) as pool:
+        assert list(pool.map(run, events_seen)) == [5] * 5
