@@ -3,21 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelex.operators.joins import join_narrow
+from placelex.operators import joins
 from placelex.workspace import materialize_as_table
 
 
 def one_row_per_id(rows: DataFrame, key: str, preference: Column | None = None) -> DataFrame:
     """One row for each value of the numeric column ``key``, which is never null.
 
-    Repeated ids are found from that column alone, and only their rows are merged. The row with the
-    greatest ``preference`` stays; without one, rows that share an id must be equal.
+    Repeated ids are found from that column alone. If they are few enough to broadcast, only their
+    rows are shuffled; otherwise all rows are, once. The row with the greatest ``preference`` stays;
+    without one, rows that share an id must be equal.
     """
+    chosen = F.first(F.struct("*")) if preference is None else F.max_by(F.struct("*"), preference)
+
+    def merged(some: DataFrame) -> DataFrame:
+        return some.groupBy(key).agg(chosen.alias("_row")).select("_row.*")
+
     counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
     repeated = materialize_as_table(counts.where("_rows > 1").select(key))
-    if repeated.isEmpty():
+    repeats = repeated.count()
+    if not repeats:
         return rows
-    chosen = F.first(F.struct("*")) if preference is None else F.max_by(F.struct("*"), preference)
-    merged = join_narrow(rows, repeated, key, "left_semi").groupBy(key).agg(chosen.alias("_row"))
-    unique = join_narrow(rows, repeated, key, "left_anti").unionByName(merged.select("_row.*"))
-    return rows.limit(0).unionByName(unique)
+    if repeats > joins.BROADCAST_ROWS:
+        return merged(rows)
+    same_id = rows[key] == repeated[key]
+    copies, others = (rows.join(F.broadcast(repeated), same_id, how) for how in ("semi", "anti"))
+    return others.union(merged(copies))

@@ -1,19 +1,18 @@
 """Distinct counts, frequent phrases, word counts and quantiles in bounded memory.
 
 Every task that reads text yields summaries of its own, and a large table has far too many tasks for
-one of them to merge all that. So the tasks are made fewer, or their summaries merge in two steps.
+one of them to merge all that. So the summaries merge in two steps, first in groups of tasks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelex.functions.dates import crawl_week
 from placelex.functions.phrases import StopList
 from placelex.functions.rake import scored_phrases
 from placelex.operators.count_min import build_sketch, estimate_counts
-from placelex.operators.joins import shuffle_width
 from placelex.plans.dashboard.lookups import CITIES_OF_WORD
 from placelex.plans.phrases.extraction import score_field_phrases
 from placelex.plans.words import TOP_PHRASES, keyword_rows, with_city_key
@@ -31,22 +30,27 @@ TRACKED_PHRASES = 24 * ONE_PHRASE_IN
 MERGE_GROUPS = 512
 
 PERCENTS = (10, 50, 90, 99)
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size misplaces a quantile by under a thousandth of the values.
+QUANTILE_SKETCH_SIZE = 4000
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("group")
 
 
 def sketch_city_weeks(listings: DataFrame, stops: StopList) -> DataFrame:
     """HyperLogLog sketches of events, groups and description words per city and week."""
-    keyed = with_city_key(listings.coalesce(shuffle_width(listings)))
-    keyed = keyed.withColumn("week", crawl_week())
+    keyed = with_city_key(listings).withColumn("week", crawl_week())
     # A sketch ignores empty text, hence the prefix.
     ids = keyed.selectExpr("city", "week", "concat('#', event_id) AS events", "group_id AS hosts")
-    # Spark sorts the input of many sketches, which is quick if the listings were sorted before.
-    words = keyword_rows(keyed.sortWithinPartitions("city", "week"), stops, "description")
     return (
-        words.selectExpr("city", "week", "word AS words")
+        keyword_rows(keyed, stops, "description")
+        .selectExpr("city", "week", "word AS words")
         .unionByName(ids, allowMissingColumns=True)
-        .groupBy("city", "week")
+        .groupBy("city", "week", _merge_group())
         .agg(*(F.hll_sketch_agg(name, HLL_PRECISION).alias(name) for name in _SKETCHES))
+        .groupBy("city", "week")
+        .agg(*(F.hll_union_agg(name).alias(name) for name in _SKETCHES))
     )
 
 
@@ -63,7 +67,7 @@ def estimate_frequent_phrases(listings: DataFrame, stops: StopList) -> DataFrame
     The cut lies a quarter below that share, so that the sketch's error cannot hide any of them.
     """
     phrases = listings.select(F.inline(scored_phrases("description", stops)))
-    sketches = phrases.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("group")).agg(
+    sketches = phrases.groupBy(_merge_group()).agg(
         F.count("*").alias("n"),
         F.expr(f"approx_top_k_accumulate(phrase, {TRACKED_PHRASES}) AS sketch"),
     )
@@ -96,11 +100,14 @@ def estimate_score_quantiles(
     listings: DataFrame, stops: StopList, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
     """``(field, top_five, percent, score_micro)`` over all phrases of all texts."""
-    fractions = [percent / 100 for percent in percents]
+    fractions = F.lit([percent / 100 for percent in percents])
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), fractions)
     return (
-        score_field_phrases(listings.coalesce(shuffle_width(listings)), stops)
-        .groupBy("field", (F.col("rank") <= TOP_PHRASES).alias("top_five"))
-        .agg(F.percentile_approx("score_micro", fractions, QUANTILE_ACCURACY).alias("score_micro"))
+        score_field_phrases(listings, stops)
+        .groupBy("field", (F.col("rank") <= TOP_PHRASES).alias("top_five"), _merge_group())
+        .agg(F.kll_sketch_agg_bigint("score_micro", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("field", "top_five")
+        .agg(quantiles.alias("score_micro"))
         .withColumn("percent", F.lit(list(percents)))
         .select("field", "top_five", F.inline(F.arrays_zip("percent", "score_micro")))
     )

@@ -6,6 +6,8 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from placelex.operators import joins
+from placelex.operators.copies import one_row_per_id
 from placelex.operators.joins import join_lookup
 from placelex.operators.ordering import OrderedRows
 from placelex.operators.ranking import best_first, commonest, latest, rank_all, top_k
@@ -83,3 +85,10 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, settings):
     joined = join_lookup(rows, rows.groupBy("key").count(), "key")
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_the_preferred_row_of_each_id_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    rows = spark.sql("VALUES ('a', 1), ('c', 1), ('b', 2), ('d', 3), ('d', 3) AS t(text, id)")
+    assert_rows(one_row_per_id(rows, "id", rows.text), [("c", 1), ("b", 2), ("d", 3)])

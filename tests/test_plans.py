@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from placelex.operators.copies import one_row_per_id
 from placelex.plans.crawl.coverage import seed_events
 from placelex.plans.crawl.progress import accept_pages
+from placelex.plans.estimates.sketches import estimate_score_quantiles, sketch_city_weeks
 from placelex.plans.phrases.extraction import score_field_phrases, tag_listings
 from placelex.plans.rankings.breakdowns import rank_state_words
 from placelex.plans.words import NAME_FIELDS, count_city_words, weigh_city_words
@@ -56,3 +58,15 @@ def test_only_the_needed_members_of_pages_are_read(tables, stops):
 def test_a_body_is_parsed_once(tables):
     decoded = decode_responses(tables.responses()).where("status = 'ok' AND events > 0")
     assert plan_of(decoded).count("parseJson(") == 1
+    assert plan_of(decoded).count("decode_json(") == 1
+
+
+@pytest.mark.parametrize("job", [sketch_city_weeks, estimate_score_quantiles])
+def test_sketches_keep_the_splits_of_the_scan_and_sort_no_text(tables, stops, job):
+    assert not re.search(r"Coalesce \d|Sort ", plan_of(job(tables.listings(), stops)))
+
+
+def test_only_the_bodies_of_repeated_responses_are_shuffled(tables):
+    plan = plan_of(one_row_per_id(tables.responses(), "response_id"))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
