@@ -16,8 +16,10 @@ def find_bursts(
 ) -> DataFrame:
     """``(day, route, list_key, requests, usual)``; ``usual`` is the mean of the seven days before.
 
-    The window sees one row per key and day, however many requests a key has.
+    Days before the log begins are unknown, not quiet: the mean covers only logged days, and the
+    first day has no bursts. The window sees one row per key and day, however busy the key.
     """
+    first_day = requests.agg(F.min(F.col("requested_at").cast("date"))).scalar()
     daily = (
         keyed_requests(requests, *ROUTES)
         .where("list_key IS NOT NULL")
@@ -27,7 +29,9 @@ def find_bursts(
     by_day = Window.partitionBy("route", "list_key").orderBy(F.unix_date("day"))
     before = F.zeroifnull(F.sum("requests").over(by_day.rangeBetween(-DAYS_BEFORE, -1)))
     least = F.greatest(F.lit(min_requests), times_usual * F.col("usual"))
-    return daily.withColumn("usual", before / DAYS_BEFORE).where(F.col("requests") >= least)
+    covered = F.least(F.datediff("day", first_day), F.lit(DAYS_BEFORE))
+    judged = daily.withColumn("before", before).withColumn("usual", F.try_divide("before", covered))
+    return judged.where(F.col("usual").isNotNull() & (F.col("requests") >= least)).drop("before")
 
 
 def lookup_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:

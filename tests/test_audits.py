@@ -105,6 +105,13 @@ def test_a_burst_is_measured_against_the_week_before(spark):
     )
 
 
+def test_steady_traffic_from_the_first_day_is_no_burst(spark):
+    days = list(range(9)) * 10 + [3] * 30
+    log = [request(n, "document", "Alba", at) for n, at in enumerate(days)]
+    found = find_bursts(frame(spark, "lookup_requests", log)).select("day", "requests", "usual")
+    assert_rows(found, [(day(3).date(), 40, 10.0)])
+
+
 def test_an_event_is_discovered_by_the_seed_that_returned_it_first(spark):
     pages = [
         page(1, 0, event("a"), event("b"), fetched_at=day(1)),
