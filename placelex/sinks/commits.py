@@ -2,8 +2,8 @@
 
 Each commit writes only its changed rows, to a folder of its own, and then an empty marker file. A
 folder without a marker is never read, so a stop in mid-write changes nothing. Readers merge the
-commits; every few commits the merged table is written whole, which keeps their number small.
-There is one writer at a time.
+commits. The merged table is written whole only once the changes are half its size, so on average
+a commit costs as much as its own rows. There is one writer at a time.
 """
 
 import uuid
@@ -56,9 +56,12 @@ class CommitTable:
     merge: Merge
     snapshot_every: int = 16
 
+    def labels(self) -> list[str]:
+        return [commit.label for commit in self._log()]
+
     def has(self, label: int | str) -> bool:
         """Whether the changes with this label were committed."""
-        return any(commit.label == str(label) for commit in self._log())
+        return str(label) in self.labels()
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, just those that match one of its rows."""
@@ -75,7 +78,7 @@ class CommitTable:
         label = attempt if label is None else str(label)
         if any(commit.label == label for commit in log):
             return False
-        kind = "changes" if len(log) % self.snapshot_every else "snapshot"
+        kind = "snapshot" if self._is_snapshot_due(self._live(log)) else "changes"
         if kind == "snapshot":
             numbered = changes.withColumn("commit", F.lit(len(log)))
             changes = self.merge(self._scan(self._live(log)).unionByName(numbered))
@@ -89,6 +92,12 @@ class CommitTable:
         log = self._log()
         return [self._folder(commit) for commit in log[: len(log) - len(self._live(log))]]
 
+    def _is_snapshot_due(self, live: list[Commit]) -> bool:
+        if len(live) % self.snapshot_every:
+            return False
+        sizes = [files.bytes_in(self.spark, self._folder(commit)) for commit in live]
+        return 2 * sum(sizes[1:]) >= sum(sizes[:1])
+
     def _log(self) -> list[Commit]:
         markers = files.names_in(self.spark, f"{self.path}/_log")
         return [Commit(*name.split(".", 3)) for name in markers if name[0].isdigit()]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from placelex.sinks import landing
 from placelex.sinks.commits import CommitTable, newest_per, summed_per
 from placelex.sinks.documents import city_documents
 from placelex.sinks.landing import land_as_partitions, land_texts, landed_file_id
@@ -56,6 +57,14 @@ def test_snapshots_bound_what_readers_merge(spark, output):
     assert not any(old in path for old in table.superseded() for path in table.read().inputFiles())
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, output):
+    table = CommitTable(spark, output, COUNTS, newest_per("key"), snapshot_every=2)
+    table.commit(spark.range(20_000).selectExpr("string(id) AS key", "id AS n"))
+    for n in range(3):
+        table.commit(spark.sql(f"SELECT 'a' AS key, {n}L AS n"))
+    assert table.superseded() == [] and table.read().count() == 20_001
+
+
 def test_a_failed_commit_leaves_the_old_table(spark, output):
     table = CommitTable(spark, output, COUNTS, newest_per("key"))
     table.commit(spark.createDataFrame([("a", 1), ("b", 1)], COUNTS), "first")
@@ -76,6 +85,13 @@ def test_each_text_lands_once(spark, output, land_first):
     assert_rows(records, [(-1, "Brée"), (2, "Brée"), (3, "Brée")])
 
 
+def test_files_that_land_elsewhere_are_noticed(spark, tmp_path, output, monkeypatch):
+    write = landing.land_on_mount
+    monkeypatch.setattr(landing, "land_on_mount", lambda texts, _: write(texts, str(tmp_path)))
+    with pytest.raises(RuntimeError, match="0 of 1 files"):
+        land_texts(frame(spark, "event_csv_files", [csv_file(1, HEADER)]), output)
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rdd-*"))
