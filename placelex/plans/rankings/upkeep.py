@@ -1,8 +1,9 @@
 """Keeping stored rankings current without building them again."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelex.functions.dates import crawled_before
@@ -22,6 +23,12 @@ def _add_up(weights: DataFrame) -> DataFrame:
     )
 
 
+def _in_period(start: str, end: str) -> Column:
+    """Crawled from the day ``start`` until before the day ``end``; '' leaves that side open."""
+    since = ~crawled_before(start) if start else F.lit(True)
+    return since & crawled_before(end) if end else since
+
+
 class CityWeights:
     """Stored word weights per city, to which numbered batches of listings are added."""
 
@@ -30,16 +37,53 @@ class CityWeights:
         self.output = output
         self.table = CommitTable(spark, f"{output}/city_weights", schema, _add_up)
 
-    def add_batch(self, number: int, listings: DataFrame, stops: StopList) -> bool:
-        """Add the weights of one batch. A number that was added before is skipped unread."""
+    def add_batch(
+        self, number: int, listings: DataFrame, stops: StopList, label: str | None = None
+    ) -> bool:
+        """Add the weights of one batch, unless its label, or else its number, was added before."""
         weights = weigh_city_words(listings, stops).withColumn("last_batch", F.lit(number))
-        return self.table.commit(weights, number)
+        return self.table.commit(weights, label or number)
+
+    def add_period(
+        self, number: int, listings: DataFrame, stops: StopList, start: str, end: str
+    ) -> bool:
+        """Add those listings of a period that no earlier call has added.
+
+        Each commit is labelled with its period, last ``row_id`` and number of rows. So a listing
+        counts once even if periods are cut differently next time or the table has grown since.
+        """
+        is_added, added = F.lit(False), 0
+        for label in self.table.labels():
+            since, until, last_row, rows = label.split("_")
+            is_added |= _in_period(since, until) & (F.col("row_id") <= int(last_row))
+            added += int(rows)
+        is_new = _in_period(start, end) & ~is_added
+        covered, rows, last_row = listings.agg(
+            F.count_if(is_added), F.count_if(is_new), F.max(F.when(is_new, F.col("row_id")))
+        ).first()
+        if covered > added:
+            raise ValueError("listings arrived out of row order")
+        label = f"{start}_{end}_{last_row}_{rows}"
+        return rows > 0 and self.add_batch(number, listings.where(is_new), stops, label)
 
     def refresh_rankings(self) -> DataFrame:
         lists = rank_city_words(self.table.read(), "last_batch")
         return write_table(lists, self.output, CITY_WORDS, ["city", "rank"])
 
 
+def list_changes(old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
+    """The entries that must enter, move or leave for the old lists to become the new ones."""
+    old = old_lists.selectExpr("city", "word", "rank AS old_rank")
+    new = new_lists.selectExpr("city", "word", "rank AS new_rank")
+    change = """CASE WHEN old_rank IS NULL THEN 'enter' WHEN new_rank IS NULL THEN 'leave'
+                     ELSE 'move' END AS change"""
+    return (
+        old.join(new, ["city", "word"], "full")
+        .where("old_rank IS DISTINCT FROM new_rank")
+        .selectExpr("city", "word", change, "old_rank", "new_rank")
+    )
+
+
 class ServedLists:
     """The stored leading words of each city, changed entry by entry."""
 
@@ -52,18 +96,6 @@ class ServedLists:
             lambda entries: newest(entries).where("rank IS NOT NULL"),
         )
 
-    def changes_to(self, lists: DataFrame) -> DataFrame:
-        """The entries that must enter, move or leave for the stored lists to become ``lists``."""
-        old = self.table.read().withColumnRenamed("rank", "old_rank")
-        new = lists.selectExpr("city", "word", "rank AS new_rank")
-        change = """CASE WHEN old_rank IS NULL THEN 'enter' WHEN new_rank IS NULL THEN 'leave'
-                         ELSE 'move' END AS change"""
-        return (
-            old.join(new, ["city", "word"], "full")
-            .where("old_rank IS DISTINCT FROM new_rank")
-            .selectExpr("city", "word", change, "old_rank", "new_rank")
-        )
-
     def apply(self, changes: DataFrame) -> None:
         """Insert, update and delete entries. Changes state the outcome, so a repeat is harmless."""
         self.table.commit(changes.selectExpr("city", "word", "new_rank AS rank"))
@@ -78,15 +110,13 @@ def city_weights_incremental(
     """Weighted city rankings built one crawl batch at a time, each text being read once.
 
     A new batch begins on each day in ``batch_starts``. The last batch is offered twice, as it is
-    after a retry, and counts once.
+    after a retry, and counts once. A later run adds only the listings that have arrived since.
     """
-    remaining, stops = Tables(spark, tables_dir).corpus()
+    listings, stops = Tables(spark, tables_dir).corpus()
     weights = CityWeights(spark, output_folder(spark, output))
-    for number, day in enumerate(batch_starts, start=1):
-        weights.add_batch(number, remaining.where(crawled_before(day)), stops)
-        remaining = remaining.where(~crawled_before(day))
-    for _ in range(2):
-        weights.add_batch(len(batch_starts) + 1, remaining, stops)
+    batches = list(enumerate(pairwise(["", *batch_starts, ""]), start=1))
+    for number, period in [*batches, batches[-1]]:
+        weights.add_period(number, listings, stops, *period)
     return weights.refresh_rankings()
 
 
@@ -95,7 +125,8 @@ def top_words_change_feed(
 ) -> DataFrame:
     """What the listings crawled since a day change in each city's six leading words.
 
-    The old lists are stored first, and only the returned changes are then written to them.
+    The old lists are stored first, and only changes are then written to them. The feed always
+    leads from the old lists to the new ones, so a rerun returns it again.
     """
     listings, stops = Tables(spark, tables_dir).corpus()
     weights = materialize(weigh_chosen_and_all(listings, crawled_before(since), stops))
@@ -107,7 +138,7 @@ def top_words_change_feed(
     output = output_folder(spark, output)
     served = ServedLists(spark, output)
     served.table.commit(leaders("weight"), "initial")
-    changes = served.changes_to(leaders("weight_all"))
-    changes = write_table(changes, output, "list_changes", ["city"])
-    served.apply(changes)
-    return changes
+    new_lists = leaders("weight_all")
+    feed = write_table(list_changes(leaders("weight"), new_lists), output, "list_changes", ["city"])
+    served.apply(list_changes(served.table.read(), new_lists))
+    return feed

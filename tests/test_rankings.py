@@ -7,10 +7,17 @@ import pytest
 
 from placelex.plans.listings.versions import CurrentEvents
 from placelex.plans.rankings import counted, weighted
-from placelex.plans.rankings.upkeep import CityWeights, ServedLists, top_words_change_feed
+from placelex.plans.rankings.expiry import stale_event_expiry
+from placelex.plans.rankings.upkeep import (
+    CityWeights,
+    ServedLists,
+    city_weights_incremental,
+    top_words_change_feed,
+)
 from placelex.plans.words import Field, weigh_city_words
+from placelex.sinks.releases import Release
 from tests.compare import assert_rows, query
-from tests.rows import day, event, frame, listing, listings, page
+from tests.rows import append_rows, day, event, frame, listing, listings, page, write_tables
 
 
 @pytest.fixture
@@ -114,3 +121,54 @@ def test_merging_the_same_pages_again_changes_nothing(spark, output):
             current.table.read().select("event_id", "event_name", "action"),
             [("a", "Caf 1", "updated"), ("b", "Newer", "kept"), ("c", "Caf 1", "inserted")],
         )
+
+
+def test_a_rerun_returns_the_change_feed_again_and_follows_new_rows(spark, tmp_path, output):
+    rows = [listing(1, "Alba", "Wine"), listing(2, "Alba", "Chess", crawled_at=day(20))]
+    tables = write_tables(tmp_path, event_listings=rows)
+    for _ in range(2):
+        feed = [("alba", "chess", "enter", None, 1), ("alba", "wine", "move", 1, 2)]
+        assert_rows(top_words_change_feed(spark, tables, output), feed)
+    append_rows(tables, "event_listings", [listing(3, "Alba", "Wine", crawled_at=day(21))])
+    assert_rows(top_words_change_feed(spark, tables, output), [("alba", "chess", "enter", None, 2)])
+    served = ServedLists(spark, output).table.read()
+    assert_rows(served, [("alba", "wine", 1), ("alba", "chess", 2)])
+
+
+def test_a_listing_is_added_once_however_batches_are_cut_later(spark, tmp_path, output):
+    rows = [listing(2 * n, "Alba", "Chess", crawled_at=day(8 * n)) for n in range(4)]
+    tables = write_tables(tmp_path, event_listings=rows)
+
+    def weight(*starts: str) -> float:
+        return city_weights_incremental(spark, tables, output, starts).first().weight
+
+    assert weight("2025-03-17") == weight("2025-03-17", "2025-03-24") == 8
+    append_rows(tables, "event_listings", [listing(9, "Alba", "Chess", crawled_at=day(1))])
+    assert weight("2025-03-17") == 10
+    append_rows(tables, "event_listings", [listing(1, "Alba", "Chess")])
+    with pytest.raises(ValueError, match="out of row order"):
+        weight("2025-03-17")
+
+
+def test_expiry_neither_loses_nor_doubles_a_row(spark, tmp_path, output, monkeypatch):
+    rows = [
+        listing(1, "Alba", "Chess", event_id="a", crawled_at=day(-9)),
+        listing(2, "Alba", "Chess", event_id="a", crawled_at=day(1)),
+        listing(3, "Alba", "Chess Wine", event_id="b", crawled_at=day(-1)),
+        listing(4, None, "Yoga", crawled_at=day(9)),
+    ]
+    tables = write_tables(tmp_path, event_listings=rows)
+
+    def expire(cutoff: str) -> tuple:
+        nowhere, alba = sorted(stale_event_expiry(spark, tables, output, cutoff).collect())
+        assert nowhere == ("", 1, 0, 0, 0.0, "")
+        return alba[1:]
+
+    assert expire("2025-03-03") == expire("2025-03-03") == (2, 1, 1, 4.0, "chess")
+    assert Release.current(spark, output).number == 2
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Release, "publish", lambda _: 1 / 0)
+        expire("2025-03-10")
+    assert expire("2025-03-10") == (0, 3, 2, 0.0, "")
+    append_rows(tables, "event_listings", [listing(5, "Alba", event_id="b", crawled_at=day(9))])
+    assert expire("2025-03-10") == (2, 2, 0, 4.0, "chess wine")
