@@ -1,20 +1,25 @@
 """Following a crawl while its pages land."""
 
+from collections.abc import Iterator
+from itertools import count
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from placelex.operators.joins import join_lookup
-from placelex.plans.crawl.progress import first_gaps
 from placelex.sinks.commits import CommitTable, newest_per
 from placelex.sinks.tables import with_verdict
 from placelex.sources.pages import judge_pages
 from placelex.sources.responses import UNDECODABLE, decode_responses
 from placelex.sources.tables import Tables
-from placelex.streaming.dedupe import first_deliveries
+from placelex.streaming.dedupe import first_deliveries, thin_out
 from placelex.streaming.replay import table_stream
 from placelex.streaming.runner import append_to_table, apply_batches
 from placelex.workspace import materialize, output_folder
 
+_PROGRESS = "crawl_id bigint, next_offset bigint, events bigint, waiting bigint, finished boolean"
+
 
 def ingest_responses(responses: DataFrame, output: str) -> DataFrame:
     """Append the events of new responses to ``events``; damaged bodies go to its quarantine."""
@@ -42,50 +47,58 @@ def ingest_responses(responses: DataFrame, output: str) -> DataFrame:
     return stored.where("verdict = 'accepted'").drop("status", "body", "verdict")
 
 
-def _per_offset(pages: DataFrame) -> DataFrame:
-    """What is known of each offset: its good page with the least id, and whether it is the end."""
-    return pages.groupBy("crawl_id", "page_offset").agg(
-        F.min("page").alias("page"), F.bool_or("is_end").alias("is_end")
-    )
+def _progress(pages: DataFrame) -> DataFrame:
+    """The new progress of each crawl that a batch touches.
 
+    Spark's state store keeps three numbers per offset of a crawl, for its good page with the least
+    id, and the offsets of its end pages. A batch looks up only its own crawls.
+    """
 
-def _progress(offsets: DataFrame) -> DataFrame:
-    offsets = materialize(offsets.withColumn("good", F.col("page").isNotNull()))
-    in_run = "good AND page_offset >= 0 AND page_offset < next_offset"
+    def advance(
+        key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        stored, ends = state.getOption or ([], [])
+        good, ends = {page[0]: list(page) for page in stored}, set(ends)
+        for batch in batches:
+            for _, offset, page_id, events, is_good, is_end in batch.to_numpy().tolist():
+                if is_good and (offset not in good or page_id < good[offset][1]):
+                    good[offset] = [offset, page_id, events]
+                if is_end:
+                    ends.add(offset)
+        state.update((list(good.values()), list(ends)))
+
+        gap = next(offset for offset in count() if offset not in good)
+        progress = {
+            "crawl_id": key,
+            "next_offset": gap,
+            "events": sum(good[offset][2] for offset in range(gap)),
+            "waiting": sum(offset > gap for offset in good),
+            "finished": gap in ends,
+        }
+        yield pd.DataFrame(progress)
+
+    events = "coalesce(array_size(results), 0) AS events"
+    summaries = judge_pages(pages).selectExpr(
+        "crawl_id", "page_offset", "page_id", events, "good", "is_end"
+    )
+    state = "good array<array<bigint>>, ends array<bigint>"
+    outcome = ["crawl_id", "page_offset", "good", "is_end"]
     return (
-        join_lookup(offsets, first_gaps(offsets, "crawl_id"), "crawl_id")
-        .groupBy("crawl_id", "next_offset", "finished")
-        .agg(
-            F.expr(f"sum(if({in_run}, page.events, 0)) AS events"),
-            F.expr("count_if(good AND page_offset > next_offset) AS waiting"),
-        )
+        thin_out(summaries, outcome, [("page_id", "ascending")])
+        .groupBy("crawl_id")
+        .applyInPandasWithState(advance, _PROGRESS, state, "update", GroupStateTimeout.NoTimeout)
     )
 
 
 def follow_crawls(pages: DataFrame, output: str) -> DataFrame:
     """Keep one row per crawl in ``crawls``, writing only those that a batch touches."""
-    spark = pages.sparkSession
-    offsets = CommitTable(
-        spark,
-        f"{output}/offsets",
-        "crawl_id bigint, page_offset bigint, page struct<id: bigint, events: int>, is_end boolean",
-        _per_offset,
-    )
-    crawls = CommitTable(
-        spark,
-        f"{output}/crawls",
-        "crawl_id bigint, next_offset bigint, events bigint, waiting bigint, finished boolean",
-        newest_per("crawl_id"),
-    )
+    crawls = CommitTable(pages.sparkSession, f"{output}/crawls", _PROGRESS, newest_per("crawl_id"))
 
-    def apply(batch: DataFrame, number: int) -> None:
-        landed = materialize(_per_offset(batch))
-        offsets.commit(landed, number)
-        crawls.commit(_progress(offsets.read(only=landed.select("crawl_id").distinct())), number)
+    def apply(changed: DataFrame, number: int) -> None:
+        # A batch that comes again is not committed again, but it still has to rebuild the state.
+        crawls.commit(materialize(changed), number)
 
-    page = "if(good, struct(page_id AS id, coalesce(array_size(results), 0) AS events), NULL) page"
-    summaries = judge_pages(pages).selectExpr("crawl_id", "page_offset", page, "is_end")
-    apply_batches(summaries, apply, output)
+    apply_batches(_progress(pages), apply, output)
     return crawls.read()
 
 

@@ -1,5 +1,9 @@
 """Dropping repeated deliveries from a stream."""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,3 +18,19 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """
     salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS)
     return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
+
+
+def thin_out(stream: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]]) -> DataFrame:
+    """Keep the first row in ``order`` of each key within each Arrow batch, without any state.
+
+    Custom state does not combine before its shuffle either; this spares it a flood of one key.
+    """
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by(order)
+            numbered = pa.table(ordered.select(keys)).append_column("row", [np.arange(len(batch))])
+            groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield ordered.take(groups["row_min"].to_numpy())
+
+    return stream.mapInArrow(firsts, stream.schema)

@@ -1,17 +1,21 @@
 """Counts over arriving listings that depend on what arrived before."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from placelex.functions.dates import crawl_day
 from placelex.functions.phrases import StopList
 from placelex.functions.text import city_key
 from placelex.operators.ordering import OrderedRows
-from placelex.operators.ranking import latest, top_k
 from placelex.plans.words import keyword_rows, with_city_key
 from placelex.sinks.commits import CommitTable, newest_per, summed_per
 from placelex.sinks.tables import write_table
 from placelex.sources.tables import Tables
+from placelex.streaming.dedupe import thin_out
 from placelex.streaming.replay import deliveries_in_order, table_stream
 from placelex.streaming.runner import apply_batches
 from placelex.workspace import materialize, output_folder
@@ -20,12 +24,43 @@ LATE_AFTER_HOURS = 48
 _SIGHTING = ("event_id", "crawled_at", "row_id", "city", "event_name")
 
 
-def follow_current_words(listings: DataFrame, stops: StopList, output: str) -> DataFrame:
-    """Keep each event's current version in ``versions`` and its name words in ``counts``."""
-    spark, sightings = listings.sparkSession, listings.select(*_SIGHTING)
-    versions = CommitTable(
-        spark, f"{output}/versions", sightings.schema.toDDL(), newest_per("event_id")
+def _version_changes(listings: DataFrame) -> DataFrame:
+    """Each event's new version with a ``change`` of 1, and the one that it replaces with -1.
+
+    Spark's state store keeps the current versions, so a batch looks up only its own events.
+    """
+
+    def replace(
+        key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        sightings = (row[1:] for batch in batches for row in batch.to_numpy().tolist())
+        newest, stored = max(sightings, key=lambda row: row[:2]), state.getOption
+        if stored is None or newest[:2] > list(stored[:2]):
+            state.update(tuple(newest))
+            changes = [(*key, *newest, 1), *([(*key, *stored, -1)] if stored else [])]
+            yield pd.DataFrame(changes, columns=["event_id", "micros", *_SIGHTING[2:], "change"])
+
+    epoch = "TIMESTAMP_NTZ '1970-01-01'"
+    micros = f"timestampdiff(MICROSECOND, {epoch}, crawled_at) AS micros"
+    with_id = listings.where("event_id IS NOT NULL")
+    sightings = with_id.selectExpr("event_id", micros, *_SIGHTING[2:])
+    version = "micros bigint, row_id bigint, city string, event_name string"
+    schemas = f"event_id string, {version}, change bigint", version
+    return (
+        thin_out(sightings, ["event_id"], [("micros", "descending"), ("row_id", "descending")])
+        .groupBy("event_id")
+        .applyInPandasWithState(replace, *schemas, "update", GroupStateTimeout.NoTimeout)
+        .withColumn("crawled_at", F.expr(f"timestampadd(MICROSECOND, micros, {epoch})"))
     )
+
+
+def follow_current_words(listings: DataFrame, stops: StopList, output: str) -> DataFrame:
+    """Keep each event's current version in ``versions`` and its name words in ``counts``.
+
+    A batch adds its changes to both tables and reads neither.
+    """
+    spark, schema = listings.sparkSession, listings.select(*_SIGHTING).schema.toDDL()
+    versions = CommitTable(spark, f"{output}/versions", schema, newest_per("event_id"))
     counts = CommitTable(
         spark,
         f"{output}/counts",
@@ -34,19 +69,12 @@ def follow_current_words(listings: DataFrame, stops: StopList, output: str) -> D
     )
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = materialize(latest(batch, "event_id", "crawled_at", "row_id"))
-        stored = versions.read(only=arrived.select("event_id")).withColumn("change", F.lit(-1))
-        both = stored.unionByName(arrived.withColumn("change", F.lit(1)))
-        aged = top_k(both, ["event_id"], [F.desc("crawled_at"), F.desc("row_id")], 2)
-        # An arrival in first place is added, and a stored version in second place is taken back.
-        changes = materialize(aged.where("change = if(rank = 1, 1, -1)"))
+        changes = materialize(batch)
         words = keyword_rows(with_city_key(changes), stops, "event_name")
-
-        # The counts go first: a retry must still find the versions that they were derived from.
         counts.commit(words.groupBy("city", "word").agg(F.sum("change").alias("events")), number)
         versions.commit(changes.where("change = 1").select(*_SIGHTING), number)
 
-    apply_batches(sightings, apply, output)
+    apply_batches(_version_changes(listings), apply, output)
     return counts.read()
 
 
@@ -117,7 +145,6 @@ def stream_daily_arrivals(
 ) -> DataFrame:
     """Listings per city and day, split into those on time and those over two days late."""
     output = output_folder(spark, output)
-    sightings = Tables(spark, tables_dir).listings().select(*_SIGHTING)
-    for listings in deliveries_in_order(sightings, "row_id", output):
+    for listings in deliveries_in_order(Tables(spark, tables_dir).listings(), "row_id", output):
         count_arrivals(listings, output)
     return stored_arrivals(spark, output)

@@ -55,11 +55,16 @@ def deliveries_in_order(rows: DataFrame, order: str, output: str) -> Iterator[Da
 
     A file source promises no order among files that are already there, so the caller lets its job
     catch up before it asks for the next delivery. Each delivery is named by the end of its range,
-    and the last one of an earlier run is offered again in case that run stopped in it.
+    and the last one of an earlier run is offered again in case that run stopped in it. It is an
+    error if the table has gained rows in a range that was already delivered.
     """
     spark, landing, place = rows.sparkSession, f"{output}/landing", F.col(order)
     ends = sorted(map(int, files.names_in(spark, landing)))
     finished = max(len(ends) - 1, 0)
+    if landed := [end for end in ends if files.exists(spark, f"{landing}/{end}/{_COMPLETE}")]:
+        delivered = spark.read.schema(rows.schema).parquet(*(f"{landing}/{end}" for end in landed))
+        if rows.where(place <= landed[-1]).count() > delivered.count():
+            raise ValueError(f"rows arrived out of {order} order")
     waiting = rows.where(place > ends[-1]) if ends else rows
     first, last = waiting.agg(F.min(place), F.max(place)).first()
     if first is not None:

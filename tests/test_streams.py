@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from placelex import files
 from placelex.catalog import jobs
+from placelex.sinks.commits import CommitTable
 from placelex.sources.tables import Tables
 from placelex.streaming.listings import count_arrivals, stream_daily_arrivals
 from placelex.streaming.lookups import answer_lookups, store_answers
@@ -56,21 +57,37 @@ def test_streams_go_on_after_a_replayed_batch_and_new_rows(spark, tmp_path):
         list(pool.map(run_twice, STREAMED_TABLES))
 
 
-@pytest.mark.parametrize("name", ["stream_current_event_words", "stream_crawl_progress"])
-def test_a_stop_between_the_two_tables_of_a_batch(spark, folders, output, monkeypatch, name):
+@pytest.mark.parametrize(
+    "name, fatal", [("stream_current_event_words", 4), ("stream_crawl_progress", 2)]
+)
+def test_a_stop_before_the_last_commit_of_a_batch(spark, folders, output, monkeypatch, name, fatal):
     create_marker, commits = files.create_marker, count(1)
 
-    def stop_at_fourth_commit(session, path: str) -> None:
-        if "/_log/" in path and next(commits) == 4:
+    def stop_at_fatal_commit(session, path: str) -> None:
+        if "/_log/" in path and next(commits) == fatal:
             raise InterruptedError
         create_marker(session, path)
 
-    monkeypatch.setattr(files, "create_marker", stop_at_fourth_commit)
+    monkeypatch.setattr(files, "create_marker", stop_at_fatal_commit)
     with pytest.raises(StreamingQueryException):
         JOBS[name](spark, folders["odd"], output)
     assert_as_defined(JOBS[name](spark, folders["odd"], output), name, folders["odd"])
 
 
+@pytest.mark.parametrize("name", ["stream_current_event_words", "stream_crawl_progress"])
+def test_no_batch_reads_what_earlier_ones_stored(spark, folders, output, monkeypatch, name):
+    scan, commits_read = CommitTable._scan, []
+
+    def counted_scan(table: CommitTable, commits: list):
+        commits_read.append(len(commits))
+        return scan(table, commits)
+
+    monkeypatch.setattr(CommitTable, "_scan", counted_scan)
+    JOBS[name](spark, folders["odd"], output)
+    *by_batches, by_the_result = commits_read
+    assert not any(by_batches) and by_the_result > 1
+
+
 def test_lists_too_large_to_broadcast_give_the_same_answers(spark, folders, output):
     tables = Tables(spark, folders["odd"])
     requests = table_stream(tables, "lookup_requests", output, "request_id", "route", "term")
@@ -83,7 +100,17 @@ def test_late_listings_are_set_aside(spark, tmp_path, output):
     rows = [listing(n, "Alba", f"Chess {n}", crawled_at=day(at)) for n, at in days]
     arrivals = stream_daily_arrivals(spark, write_tables(tmp_path, event_listings=rows), output)
     assert_rows(arrivals.selectExpr("sum(on_time)", "sum(late)"), [(2, 1)])
-    assert_rows(spark.read.parquet(f"{output}/late_listings").select("event_name"), [("Chess 2",)])
+    late = spark.read.parquet(f"{output}/late_listings").drop("batch")
+    assert_rows(late, Tables(spark, str(tmp_path)).listings().where("row_id = 2").collect())
+
+
+def test_a_rerun_refuses_a_row_behind_those_already_counted(spark, tmp_path, output):
+    tables = write_tables(tmp_path, event_listings=[listing(10)])
+    for _ in range(2):
+        assert stream_daily_arrivals(spark, tables, output).first().on_time == 1
+    append_rows(tables, "event_listings", [listing(5)])
+    with pytest.raises(ValueError, match="out of row_id order"):
+        stream_daily_arrivals(spark, tables, output)
 
 
 def test_listings_out_of_row_order_stop_the_count(spark, tmp_path, output):
