@@ -1,75 +1,103 @@
-"""Communities in a weighted graph.
+"""Communities of items that share baskets, without listing the pairs.
 
-Every node first follows the stronger neighbour that it is most tied to. The resulting trees are
-then refined by local moves that raise modularity (Blondel et al., 2008). Started from single nodes,
-those moves would need several times as many passes over the graph.
+Every item first follows the strongest item of the baskets that it is most tied to. The resulting
+trees are then refined by local moves that raise modularity (Blondel et al., 2008). Started from
+single items, those moves would need several times as many passes. An item's links to a community
+are read from how many members of it each of its baskets holds.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelex.operators.joins import join_lookup
+from placelex.operators.pairs import basket_memberships
 from placelex.operators.ranking import best_first, top_k
 from placelex.workspace import materialize, materialize_as_table, materialize_step
 
-# A node follows a neighbour only if their link is this many times heavier than chance would give.
+# An item follows another only if their link is this many times heavier than chance would give.
 MIN_LIFT = 4
-# Each jump doubles how far up its chain of leaders a node has looked.
-JUMPS = 3
+# Modularity lies between -1 and 1; a sweep that adds less than this to it has not raised it.
+LEAST_RISE = 1e-4
+# Not every item has its turn in every sweep, so one sweep without a rise does not end the search.
+PATIENCE = 2
 
 
-def _follow_leaders(links: DataFrame, degrees: DataFrame, total: int) -> DataFrame:
-    """``(node, degree, label)``, where the label is the top of a node's chain of leaders."""
-    ends = join_lookup(join_lookup(links, degrees, "node"), degrees.toDF("other", "pull"), "other")
-    surplus = F.col("weight") - MIN_LIFT * F.col("degree") / total * F.col("pull")
-    choices = (
-        ends.where("pull > degree OR pull = degree AND other > node")
-        .select("node", "degree", F.col("other").alias("label"), surplus.alias("surplus"))
-        .union(degrees.selectExpr("node", "degree", "node", "0D"))
+def _follow_leaders(memberships: DataFrame, degrees: DataFrame, total: int) -> DataFrame:
+    """``(item, degree, label)``, where the label is the top of an item's chain of leaders."""
+    strongest = F.max(F.struct("degree", "item")).over(Window.partitionBy("basket"))
+    ties = (
+        join_lookup(memberships, degrees, "item")
+        .withColumn("leader", strongest)
+        .where("leader.item != item")
+        .groupBy("item", "degree", "leader")
+        .agg(F.sum("n").alias("weight"), F.max("links").alias("links"))
+    )
+    surplus = F.col("weight") - MIN_LIFT * F.col("degree") / total * F.col("leader.degree")
+    # An item whose links all come from one basket has nobody else to follow.
+    surplus = F.when(F.col("links") == F.col("degree"), 1.0).otherwise(surplus)
+    choices = ties.select("item", "degree", "leader.item", surplus).union(
+        degrees.selectExpr("item", "degree", "item", "0D")
     )
-    chosen = top_k(choices, ["node"], best_first("surplus", "label"), 1)
-    members = materialize(chosen.select("node", "degree", "label"))
-    for _ in range(JUMPS):
-        above = join_lookup(members, members.selectExpr("node AS label", "label AS top"), "label")
-        members = materialize(above.selectExpr("node", "degree", "top AS label"))
-    return members
+    choices = choices.toDF("item", "degree", "label", "surplus")
+    members = materialize(top_k(choices, ["item"], best_first("surplus", "label"), 1))
+    for jump in count(1):
+        above = join_lookup(members, members.selectExpr("item AS label", "label AS top"), "label")
+        members = above.selectExpr("item", "degree", "top AS label", "top != label AS moved")
+        members = materialize_step(members, jump)
+        if members.where("moved").isEmpty():
+            return members.drop("moved")
 
 
-def _offers(links: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``weight`` of each node's links to its own community and to each neighbouring one."""
+def _offers(memberships: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``weight`` of each item's links to its own community and to each neighbouring one."""
     volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-    placed = materialize(join_lookup(members, volumes, "label"))
-    weights = (
-        join_lookup(links, placed.selectExpr("node AS other", "label", "volume"), "other")
-        .drop("other")
-        .unionByName(placed.selectExpr("node", "label", "volume", "0L AS weight"))
-        .groupBy("node", "label", "volume")
-        .agg(F.sum("weight").alias("weight"))
+    placed = join_lookup(memberships, join_lookup(members, volumes, "label"), "item")
+    placed = placed.repartition("basket")
+    present = placed.groupBy("basket", "label", "volume").agg(F.count("*").alias("present"))
+    return (
+        placed.withColumnsRenamed({"label": "own_label", "volume": "own_volume"})
+        .join(present, "basket")
+        .groupBy("item", "degree", "own_label", "own_volume", "label", "volume")
+        .agg(F.expr("sum(n * (present - int(label = own_label))) AS weight"))
     )
-    own = placed.withColumnsRenamed({"label": "own_label", "volume": "own_volume"})
-    return join_lookup(weights, own, "node")
 
 
-def find_communities(edges: DataFrame, sweeps: int = 3, resolution: float = 2.0) -> DataFrame:
-    """``(node, degree, label)`` for the nodes of ``edges``, given once each as ``(a, b, weight)``.
+def find_communities(baskets: DataFrame, resolution: float = 2.0) -> DataFrame:
+    """``(item, degree, label)`` for the items that share a basket with another.
 
-    In each sweep nodes move to the community to which their links most exceed what chance would
-    give. A higher ``resolution`` expects more of chance and so gives smaller communities.
+    ``baskets`` holds distinct ``items`` arrays and their number ``n``. In each sweep items move to
+    the community to which their links most exceed what chance would give, until modularity stops
+    rising. A higher ``resolution`` expects more of chance and so gives smaller communities.
     """
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
-    links = materialize_as_table(both_ways)
-    degrees = materialize(links.groupBy("node").agg(F.sum("weight").alias("degree")))
-    total = degrees.agg(F.sum("degree")).first()[0] or 1
+    memberships = materialize_as_table(basket_memberships(baskets))
+    degrees = materialize(memberships.groupBy("item").agg(F.sum("links").alias("degree")))
+    total = degrees.agg(F.sum("degree")).first()[0]
+    if not total:
+        return degrees.withColumn("label", F.col("item"))
     others = F.expr("volume - if(label = own_label, degree, 0)")
     gain = F.col("weight") - resolution * F.col("degree") * others / total
     is_no_weaker = F.expr("volume > own_volume OR volume = own_volume AND label >= own_label")
 
-    members = _follow_leaders(links, degrees, total)
-    for step in range(JUMPS + 1, JUMPS + sweeps + 1):
-        # Neighbours that move at once would swap for ever. A node may always join a stronger
+    members = best = _follow_leaders(memberships, degrees, total)
+    highest, last_rise = -float("inf"), 0
+    for sweep in count(1):
+        # Neighbours that move at once would swap for ever. An item may always join a stronger
         # community, but a weaker one only in a random three quarters of the sweeps.
-        has_turn = F.pmod(F.xxhash64(F.lit(step), "node"), 4) > 0
-        open_offers = _offers(links, members).where(is_no_weaker | has_turn)
-        chosen = top_k(open_offers, ["node"], best_first(gain, "label"), 1)
-        members = materialize_step(chosen.select("node", "degree", "label"), step)
-    return members
+        has_turn = F.pmod(F.xxhash64(F.lit(sweep), "item"), 4) > 0
+        moved = materialize_as_table(
+            _offers(memberships, members)
+            .where(is_no_weaker | has_turn)
+            .groupBy("item", "degree")
+            .agg(
+                F.min(F.struct(-gain, "label"))["label"].alias("label"),
+                F.max(F.when(F.col("label") == F.col("own_label"), gain)).alias("gain_before"),
+            )
+        )
+        modularity = moved.agg(F.sum("gain_before")).first()[0] / total
+        if modularity >= highest + LEAST_RISE:
+            best, highest, last_rise = members, modularity, sweep
+        elif sweep - last_rise >= PATIENCE:
+            return best
+        members = moved.drop("gain_before")

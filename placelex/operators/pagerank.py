@@ -6,8 +6,8 @@ from itertools import count, islice
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placelex.functions.text import fingerprint
 from placelex.operators.joins import join_lookup
+from placelex.operators.pairs import basket_memberships
 from placelex.workspace import materialize, materialize_step
 
 SWEEPS_PER_CHECK = 4
@@ -29,11 +29,7 @@ def basket_pagerank(baskets: DataFrame, damping: float = 0.85, error: float = 1e
     the summed ``n`` of their common baskets. What an item receives through a basket is the total
     sent into it less its own part, so a sweep is linear in the size of the baskets.
     """
-    memberships = materialize(
-        baskets.where("size(items) > 1")
-        .withColumn("basket", fingerprint("items"))
-        .selectExpr("basket", "n", "n * (size(items) - 1) AS links", "explode(items) AS item")
-    )
+    memberships = materialize(basket_memberships(baskets))
     degrees = materialize(memberships.groupBy("item").agg(F.sum("links").alias("degree")))
     nodes, volume = degrees.agg(F.count("*"), F.sum("degree")).first()
     if not nodes:

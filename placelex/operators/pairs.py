@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placelex.functions.text import fingerprint
 from placelex.operators.joins import shuffle_width
 
 TILE = 256
@@ -13,6 +14,15 @@ def distinct_baskets(rows: DataFrame) -> DataFrame:
     return rows.groupBy("items").agg(F.count("*").alias("n"))
 
 
+def basket_memberships(baskets: DataFrame) -> DataFrame:
+    """``(basket, n, links, item)``, where ``links`` weighs an item's ties within that basket."""
+    return (
+        baskets.where("size(items) > 1")
+        .withColumn("basket", fingerprint("items"))
+        .selectExpr("basket", "n", "n * (size(items) - 1) AS links", "explode(items) AS item")
+    )
+
+
 def count_pairs(baskets: DataFrame, *within: str, tile: int = TILE) -> DataFrame:
     """``(*within, a, b, together)``: the summed ``n`` of the baskets in which a comes before b.
 

@@ -81,13 +81,12 @@ def find_themes(listings: DataFrame, stops: StopList) -> DataFrame:
     ``links`` counts those sharings, ``theme`` is the most linked word of its community and
     ``theme_words`` the size of that community.
     """
-    links = count_pairs(keyword_baskets(listings, stops, "event_name"))
-    members = find_communities(links.toDF("a", "b", "weight"))
+    members = find_communities(keyword_baskets(listings, stops, "event_name"))
     themes = members.groupBy("label").agg(
-        F.expr("min(struct(-degree, node)).node AS theme"), F.count("*").alias("theme_words")
+        F.expr("min(struct(-degree, item)).item AS theme"), F.count("*").alias("theme_words")
     )
     return join_lookup(members, themes, "label").selectExpr(
-        "node AS word", "theme", "theme_words", "degree AS links"
+        "item AS word", "theme", "theme_words", "degree AS links"
     )
 
 

@@ -23,15 +23,15 @@ def random_baskets(count: int, items: int, longest: int) -> list[list[int]]:
     return [sorted(draw.sample(range(items), draw.randint(0, longest))) for _ in range(count)]
 
 
-def test_components_of_a_long_chain_a_star_and_lone_nodes(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 100, 10_000])
+def test_components_of_a_long_chain_a_star_and_lone_nodes(spark, edges_per_task):
     chain = [(n, n + 1) for n in range(400)]
     star = [(700, n) for n in range(450, 700)]
     edges = [*chain, *star, (800, 800), (801, 802), (802, 801)]
     names = components_of(range(810), edges)
     sizes = Counter(names.values())
-    found = connected_components(
-        spark.range(810).toDF("node"), spark.createDataFrame(edges, "a bigint, b bigint")
-    )
+    links = spark.createDataFrame(edges, "a bigint, b bigint")
+    found = connected_components(spark.range(810).toDF("node"), links, edges_per_task)
     assert_rows(found, [(node, name, sizes[name]) for node, name in names.items()])
 
 
@@ -69,8 +69,14 @@ def test_pagerank_is_within_its_error_on_an_awkward_graph(spark):
 
 def test_cliques_with_thin_bridges_become_communities(spark):
     cliques = [range(start, start + 8) for start in range(0, 48, 8)]
-    edges = [(a, b, 5) for clique in cliques for a, b in combinations(clique, 2)]
-    edges += [(n, n + 8, 1) for n in range(0, 40, 8)]
-    members = find_communities(spark.createDataFrame(edges, ["a", "b", "weight"])).collect()
-    found = {frozenset(m.node for m in members if m.label == own.label) for own in members}
+    baskets = [(list(pair), 5) for clique in cliques[:3] for pair in combinations(clique, 2)]
+    baskets += [(list(clique), 5) for clique in cliques[3:]]
+    baskets += [([n, n + 8], 1) for n in range(0, 40, 8)]
+    members = find_communities(spark.createDataFrame(baskets, BASKETS)).collect()
+    found = {frozenset(m.item for m in members if m.label == own.label) for own in members}
     assert found == set(map(frozenset, cliques))
+
+
+def test_the_pairs_of_a_huge_basket_are_never_listed(spark):
+    members = find_communities(spark.sql("SELECT sequence(1, 50000) AS items, 1L AS n"), 0.5)
+    assert_rows(members.groupBy("label", "degree").count().drop("label"), [(49_999, 50_000)])
