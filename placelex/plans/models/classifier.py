@@ -22,8 +22,8 @@ from placelex.workspace import materialize, output_folder
 MIN_LEAD = 0.15
 GROUP_NAME_BOOST = 4
 _GROUP = "group: "
-# Every listing has this clue. It gives the commonest city one vote, which any other outweighs.
-_ALWAYS = ""
+# Under this clue, which no listing has, the model names the city for listings without a vote.
+_FALLBACK = ""
 
 
 def _texts(listings: DataFrame, key: str) -> DataFrame:
@@ -31,8 +31,12 @@ def _texts(listings: DataFrame, key: str) -> DataFrame:
 
 
 def _clues() -> Column:
-    whole_name = F.coalesce(F.concat(F.lit(_GROUP), F.lower("group_name")), F.lit(_ALWAYS))
-    return F.explode(F.array_union(words("text"), F.array(whole_name, F.lit(_ALWAYS))))
+    whole_name = F.array_compact(F.array(F.concat(F.lit(_GROUP), F.lower("group_name"))))
+    return F.explode(F.array_union(words("text"), whole_name))
+
+
+def _commonest_city(model: DataFrame) -> str | None:
+    return model.where(F.col("clue") == _FALLBACK).agg(F.min("city")).first()[0]
 
 
 def train_city_model(labelled: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def train_city_model(labelled: DataFrame) -> DataFrame:
         .select("clue", "city", (boost * F.col("lead") ** 2 * 1e6).cast("bigint").alias("votes"))
     )
     commonest = sizes.orderBy(*best_first("listings", "city")).limit(1)
-    return votes.union(commonest.select(F.lit(_ALWAYS), "city", F.lit(1)))
+    return votes.union(commonest.select(F.lit(_FALLBACK), "city", F.lit(1)))
 
 
 def predict_cities(listings: DataFrame, model: DataFrame) -> DataFrame:
@@ -62,13 +66,13 @@ def predict_cities(listings: DataFrame, model: DataFrame) -> DataFrame:
     ballots = join_lookup(_texts(listings, "row_id").withColumn("clue", _clues()), model, "clue")
     tally = ballots.groupBy("row_id", "city").agg(F.sum("votes").alias("votes"))
     winners = top_k(tally, ["row_id"], best_first("votes", "city"), 1)
-    return winners.selectExpr("row_id", "city AS predicted_city")
+    predicted = F.coalesce("city", F.lit(_commonest_city(model))).alias("predicted_city")
+    return listings.select("row_id").join(winners, "row_id", "left").select("row_id", predicted)
 
 
 def measure_accuracy(predictions: DataFrame, model: DataFrame) -> DataFrame:
     """The share of right answers, next to that of always answering the commonest city."""
-    commonest = model.where(F.col("clue") == _ALWAYS).agg(F.min("city")).first()[0]
-    actual = F.col("actual_city")
+    commonest, actual = _commonest_city(model), F.col("actual_city")
     return predictions.where(actual.isNotNull()).agg(
         F.count("*").alias("held_out"),
         F.avg(actual.eqNullSafe(F.col("predicted_city")).cast("int")).alias("accuracy"),

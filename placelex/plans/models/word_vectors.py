@@ -1,66 +1,67 @@
-"""Words that are used alike, by skip-gram vectors (Mikolov et al., 2013)."""
+"""Words that are used alike, by the company they keep (Levy and Goldberg, 2014).
 
-import math
+A word is described by its pointwise mutual information with each word near it. That long vector is
+projected on signs that the hash of each context gives. It is all joins and sums of integers, so no
+table of words has to fit anywhere and the result does not depend on how the work is split.
+"""
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelex.functions.phrases import StopList, keywords
-from placelex.operators.joins import shuffle_width
+from placelex.operators.hyperplanes import nearest_in_leaves
+from placelex.operators.joins import join_lookup, shuffle_width
 from placelex.operators.ranking import SHOWN
-from placelex.operators.vectors import nearest_by_cosine
 from placelex.plans.words import ALL_FIELDS, field_texts
 from placelex.sources.tables import Tables
-from placelex.workspace import materialize
+from placelex.workspace import materialize_as_table
 
-# Every trainer holds all vectors, so their number is bounded: 200,000 by 32 floats are 26 MB.
-VOCABULARY = 200_000
-DIMENSIONS = 32
-MIN_COUNT = 5
-WORDS_PER_TRAINER = 50_000
-# A small corpus is read several times, until the model has seen this many words.
-MIN_WORDS_SEEN = 600_000
-MAX_PASSES = 10
+# How many keywords to either side are a word's context.
+REACH = 2
+DIMENSIONS = 128
+_SIGNS_PER_HASH = 64
 
-_VECTORS = "word string, vector array<float>"
 
-
-def learn_word_vectors(
-    listings: DataFrame, stops: StopList, vocabulary: int = VOCABULARY, seed: int = 0
-) -> DataFrame:
-    """``(word, vector)`` for the commonest words, ``vocabulary`` at most, from distinct texts."""
+def count_contexts(listings: DataFrame, stops: StopList) -> DataFrame:
+    """``(word, context, n)`` over the distinct texts of all fields, in both directions."""
     texts = field_texts(listings, ALL_FIELDS).select("text").distinct()
-    sentences = materialize(texts.select(keywords("text", stops).alias("words")))
-    counts = materialize(sentences.selectExpr("explode(words) AS word").groupBy("word").count())
+    sentences = texts.repartition(shuffle_width(texts), "text").select(keywords("text", stops))
+    shifted = (f"slice(words, {step + 2}, size(words)) AS after{step}" for step in range(REACH))
+    later = ", ".join(f"after{step}" for step in range(REACH))
+    return (
+        sentences.toDF("words")
+        .selectExpr("words", *shifted)
+        .selectExpr(f"inline_outer(arrays_zip(words, {later}))")
+        .selectExpr("words AS one", f"explode(array({later})) AS other")
+        .where("other IS NOT NULL")
+        .selectExpr("stack(2, one, other, other, one) AS (word, context)")
+        .groupBy("word", "context")
+        .agg(F.count("*").alias("n"))
+    )
 
-    commonest = counts.where(F.col("count") >= MIN_COUNT).orderBy(F.desc("count"))
-    summary = (F.count("*"), F.min("count"), F.max("count"), F.sum("count"))
-    found, least, most, occurrences = commonest.limit(vocabulary + 1).agg(*summary).first()
-    min_count = least + 1 if found > vocabulary else MIN_COUNT
-    if not found or most < min_count:
-        return listings.sparkSession.createDataFrame([], _VECTORS)
 
-    # Trainers work apart and are averaged after each pass, so each needs enough text of its own.
-    trainers = min(max(occurrences // WORDS_PER_TRAINER, 2), shuffle_width(listings))
-    learner = Word2Vec(
-        inputCol="words",
-        vectorSize=DIMENSIONS,
-        minCount=min_count,
-        numPartitions=trainers,
-        maxIter=min(math.ceil(MIN_WORDS_SEEN / occurrences), MAX_PASSES),
-        stepSize=0.05,
-        seed=seed,
+def learn_word_vectors(listings: DataFrame, stops: StopList) -> DataFrame:
+    """``(word, vector)`` for every keyword that has another one near it in some text."""
+    counts = materialize_as_table(count_contexts(listings, stops))
+    totals = materialize_as_table(counts.groupBy("word").agg(F.sum("n").alias("own")))
+    overall = totals.agg(F.sum("own")).first()[0] or 1
+    # Information rests on more evidence the more often a pair was seen; every context counts a bit.
+    weight = f"greatest(bigint(1000 * ln(n / own * {overall} / theirs) * ln(1 + n)), 1) AS weight"
+    with_theirs = join_lookup(counts, totals.toDF("context", "theirs"), "context")
+    parts = (
+        join_lookup(with_theirs, totals, "word")
+        .withColumn("part", F.explode(F.lit(list(range(DIMENSIONS // _SIGNS_PER_HASH)))))
+        .selectExpr("word", "part", weight, "xxhash64(part, context) AS signs")
     )
-    vectors = learner.fit(sentences).getVectors()
-    return vectors.withColumn("vector", vector_to_array("vector", "float32"))
+    sums = (f"sum(if(getbit(signs, {bit}) = 0, weight, -weight))" for bit in range(_SIGNS_PER_HASH))
+    projected = parts.groupBy("word", "part").agg(F.expr(f"array({', '.join(sums)}) AS sums"))
+    whole = "flatten(sort_array(collect_list(struct(part, sums))).sums) AS vector"
+    return projected.groupBy("word").agg(F.expr(whole))
 
 
 def nearest_words(vectors: DataFrame, k: int = SHOWN) -> DataFrame:
-    """``(word, rank, neighbor, similarity)``: exactly the ``k`` nearest words by cosine."""
-    entries = vectors.select("word", F.posexplode(F.col("vector").cast("array<double>")))
-    nearest = nearest_by_cosine(entries.toDF("id", "feature", "value"), k)
+    """``(word, rank, neighbor, similarity)``: ``k`` of the nearest words, with exact cosines."""
+    nearest = nearest_in_leaves(vectors.toDF("id", "vector"), k)
     return nearest.toDF("word", "rank", "neighbor", "similarity")
 
 

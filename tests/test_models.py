@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from placelex.operators.hyperplanes import deal_to_leaves, nearest_in_leaves
 from placelex.operators.kmeans import cluster_unit_vectors
 from placelex.operators.vectors import unit_vectors
 from placelex.plans.affinity.word_graph import find_themes, word_communities
@@ -18,6 +19,8 @@ from placelex.plans.models.word_vectors import (
     nearest_words,
     word_vector_neighbors,
 )
+from placelex.sources.tables import Tables
+from placelex.workspace import materialize
 from tests.brute_force import unit_matrix
 from tests.compare import assert_rows, query
 from tests.rows import day, listing, listings, write_tables
@@ -31,7 +34,7 @@ def tables(request, folders) -> str:
 
 
 @pytest.fixture
-def themed(spark):
+def themed(spark, request):
     """Listings in which the city "art" uses only the words "art0" to "art11", and so on."""
     draw = random.Random(1)
 
@@ -40,7 +43,7 @@ def themed(spark):
 
     rows = (
         listing(n, theme, text(theme, 3), description=text(theme, 9))
-        for n, theme in enumerate(THEMES * 100)
+        for n, theme in enumerate(THEMES * (getattr(request, "param", 400) // len(THEMES)))
     )
     return listings(spark, *rows, listing(-1), listing(-2, "Mute", description="of the"))
 
@@ -132,6 +135,7 @@ def test_recommendations_are_new_words_and_about_as_good_as_popular_ones(spark,
     assert spark.read.parquet(f"{output}/hits").first().hits == hits >= 0.8 * baseline - 2
 
 
+@pytest.mark.parametrize("themed", [400, 504, 5000], indirect=True)
 def test_topics_separate_planted_themes(themed, stops):
     mixes = learn_city_topics(themed, stops, topics=8).collect()
     for theme in THEMES:
@@ -139,9 +143,11 @@ def test_topics_separate_planted_themes(themed, stops):
         assert set(map(theme_of, leading.top_words.split())) == {theme}
 
 
-def test_the_topic_shares_of_a_city_add_up_to_one(spark, tables):
-    totals = event_topics(spark, tables).groupBy("city").sum("share").collect()
-    assert totals and all(total == pytest.approx(1) for _, total in totals)
+def test_every_described_city_has_topic_shares_that_add_up_to_one(spark, tables):
+    sql = """SELECT DISTINCT city_key, 1::DOUBLE FROM {{listing_keywords}}
+             JOIN {{keyed_listings}} USING (row_id)
+             WHERE field = 'description' AND city_key <> ''"""
+    assert_rows(event_topics(spark, tables).groupBy("city").sum("share"), query(sql, tables))
 
 
 def test_communities_are_the_planted_themes(themed, stops):
@@ -173,6 +179,31 @@ def test_nearest_words_are_exact(spark):
     assert_rows(found.select("word", "rank", "neighbor"), expected)
 
 
+def test_every_word_with_a_context_has_the_same_neighbours_however_work_is_split(
+    spark, folders, settings
+):
+    results = []
+    for partitions in ("2", "16"):
+        settings({"spark.sql.shuffle.partitions": partitions})
+        results.append(sorted(word_vector_neighbors(spark, folders["odd"]).collect()))
+    sql = """SELECT DISTINCT word, 6 FROM {{listing_keywords}}
+             QUALIFY count(*) OVER (PARTITION BY row_id, field) > 1"""
+    assert Counter(row.word for row in results[0]) == dict(query(sql, folders["odd"]))
+    assert results[0] == results[1]
+
+
+def test_leaves_hold_most_true_neighbours_and_do_not_grow_with_the_words(spark, folders):
+    vectors = materialize(learn_word_vectors(*Tables(spark, folders["supplied"]).corpus()))
+    words, matrix = map(np.array, zip(*vectors.collect()))
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    sixth = dict(zip(words[::10], np.sort(units[::10] @ units.T)[:, -7]))
+    vectors = vectors.toDF("id", "vector")
+    found = [row for row in nearest_in_leaves(vectors).collect() if row.id in sixth]
+    assert np.mean([row.similarity >= sixth[row.id] - 1e-5 for row in found]) >= 0.9
+    sizes = deal_to_leaves(vectors, 2, 100).groupBy("tree", "leaf").count()
+    assert len(words) > 5000 and sizes.agg({"count": "max"}).first()[0] <= 100
+
+
 def test_no_word_is_its_own_neighbour(spark, folders):
     found = word_vector_neighbors(spark, folders["odd"]).collect()
     assert found and all(row.word != row.neighbor and abs(row.similarity) <= 1 for row in found)
