@@ -4,17 +4,23 @@ A known text is cut into six parts. Two edits spoil at most two of them, so the
 unchanged, and at known places, in any text that near. Both sides emit hashes of such four-part
 remainders, and only texts with a common hash are compared. Each remainder keeps two thirds of the
 text, so few texts share one, and their number does not grow with the length of the text.
+
+Short texts have remainders that very many share. Where only the nearest one is wanted, they are
+found by deleting single characters instead, and only the best text of each pattern takes part.
 """
 
+from collections.abc import Sequence
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelex.operators.joins import shuffle_width
+from placelex.operators.joins import join_lookup, shuffle_width
+from placelex.operators.ranking import top_k
 
 PARTS = 6
 MAX_EDITS = 2
+SHORT = 8
 
 
 def _with_remainders(rows: DataFrame, text: str, growths: tuple[int, ...]) -> DataFrame:
@@ -54,3 +60,49 @@ def within_two_edits(
         .where("distance >= 0")
         .distinct()
     )
+
+
+def _with_deletions(rows: DataFrame, text: str, longest: int) -> DataFrame:
+    """One row per ``_rest`` of ``text`` without the characters ``_i`` and ``_j``; 0 is none."""
+    places = [(0, 0), *combinations(range(longest + 1), MAX_EDITS)]
+    cases = ", ".join(f"struct({i}, {j})" for i, j in places)
+    i, j = F.col("_i"), F.col("_j")
+    rest = F.concat(F.left(text, i - 1), F.substr(text, i + 1, j - i - 1), F.substr(text, j + 1))
+    return (
+        rows.where(F.length(text) <= longest)
+        .selectExpr("*", f"inline(array({cases})) AS (_i, _j)")
+        .where(j <= F.length(text))
+        .withColumn("_rest", rest)
+    )
+
+
+def short_candidates(
+    probes: DataFrame, probe_text: str, known: DataFrame, known_text: str, order: Sequence[Column]
+) -> DataFrame:
+    """A bounded number of short known rows per probe, among which is its best short match.
+
+    Known texts that leave the same rest by the same deletions can all be reached by the same edits,
+    so the first of them in ``order`` is as good as any.
+    """
+    shortened = _with_deletions(known, known_text, SHORT)
+    patterns = top_k(shortened, ["_rest", "_i", "_j"], order, 1, "_n")
+    rests = _with_deletions(probes, probe_text, SHORT + MAX_EDITS).drop("_i", "_j")
+    return join_lookup(rests, patterns, "_rest").select(*probes.columns, *known.columns)
+
+
+def nearest_within_two_edits(
+    probes: DataFrame, probe_text: str, known: DataFrame, known_text: str, order: Sequence[Column]
+) -> DataFrame:
+    """For each probe text the known row with the least ``distance``, if that is at most 2.
+
+    Ties go to the first in ``order``, which is a total order of the known rows.
+    """
+    long_probes = probes.where(F.length(probe_text) > SHORT - MAX_EDITS)
+    long_known = known.where(F.length(known_text) > SHORT)
+    near = (
+        short_candidates(probes, probe_text, known, known_text, order)
+        .withColumn("distance", F.levenshtein(probe_text, known_text, MAX_EDITS))
+        .where("distance >= 0")
+        .unionByName(within_two_edits(long_probes, probe_text, long_known, known_text))
+    )
+    return top_k(near, [probe_text], [F.asc("distance"), *order], 1, "_n").drop("_n")

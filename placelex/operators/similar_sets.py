@@ -1,10 +1,14 @@
-"""Sets with a high Jaccard similarity, found by MinHash banding (Broder, 1997).
+"""Sets with a high Jaccard similarity, found by MinHash (Broder, 1997).
 
-No row ever holds more than a chunk of a set, so a set may have any size.
+Sets that agree in a minimum share a bucket. A crowded bucket is split on a further minimum, in
+several ways at once, so that two partners stay together in more than one of them on average
+(Christiani, Pagh and Sivertsen, 2018). The chance of losing a pair therefore has one bound, however
+many sets there are and however often their buckets are split. Buckets hold ids only, and no row
+ever holds more than a chunk of a set, so a set may have any size.
 """
 
 import math
-import random
+from functools import reduce
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
@@ -12,38 +16,40 @@ from pyspark.sql import functions as F
 
 from placelex.operators.joins import join_lookup, shuffle_width
 from placelex.operators.ranking import SHOWN, best_first, top_k
-from placelex.workspace import materialize
+from placelex.workspace import materialize, materialize_as_table
 
+# How often a pair right at the threshold may be missed by the buckets, and again by the sketches.
+MISS_RATE = 0.002
 MINIMA = 256
 SETS_PER_CELL = 16
+SEEKERS_PER_BUCKET = 64
 ITEMS_PER_CHUNK = 4096
+# The first search, for sets with many close partners, uses a few bands of several minima.
+_FIRST_BANDS, _FIRST_BAND_LENGTH = 12, 3
 
 # The sketch of a set packs the lowest two bits of each minimum (Li and König, 2010).
 _MINIMA_PER_LONG = 32
 _SKETCH = [f"sketch_{part}" for part in range(MINIMA // _MINIMA_PER_LONG)]
 
 
-def miss_rate(sets: int) -> float:
-    """How often a pair right at the threshold may be missed; among few sets each pair counts."""
-    return min(max(sets * 5e-6, 1e-4), 0.03)
+def choose_branching(threshold: float) -> tuple[int, int]:
+    """In how many ways all sets are split at first, and a crowded bucket after that."""
+    ways = math.ceil(1.15 / threshold)
+    dies_out = 0.0
+    for _ in range(1000):
+        dies_out = (1 - threshold + threshold * dies_out) ** ways
+    return math.ceil(math.log(MISS_RATE) / math.log(max(dies_out, MISS_RATE))), ways
 
 
-def choose_bands(sets: int, threshold: float) -> list[list[int]]:
-    """The minima of each band. Bands lengthen as sets multiply, to keep chance meetings rare."""
-    length = max(3, round(math.log(max(sets, 1), 22)))
-    bands = math.ceil(-math.log(miss_rate(sets)) / threshold**length)
-    return [random.Random(band).sample(range(MINIMA), length) for band in range(bands)]
-
-
-def _most_differing_bits(sets: int, threshold: float) -> float:
+def _most_differing_bits(threshold: float) -> float:
     """How far the sketches of two partners may differ. Unequal minima differ in 0, 1 or 2 bits."""
     unequal = 1 - threshold
     bits = NormalDist(MINIMA * unequal, math.sqrt(MINIMA * unequal * (1.5 - unequal)) + 1e-9)
-    return bits.inv_cdf(1 - miss_rate(sets) / 2)
+    return bits.inv_cdf(1 - MISS_RATE)
 
 
-def _summarise(contents: DataFrame, bands: list[list[int]]) -> DataFrame:
-    """Per set its ``size``, its sketch and its ``buckets``, one for each band."""
+def _summarise(contents: DataFrame) -> DataFrame:
+    """Per set its ``size``, its ``minima`` and its sketch."""
     # The minima are taken in parts, as Spark does not compile a stage with hundreds of columns.
     minima = ", ".join(f"min(xxhash64(code ^ {seed}))" for seed in range(_MINIMA_PER_LONG))
     packed = " | ".join(f"shiftleft(minima[{at}] & 3, {2 * at})" for at in range(_MINIMA_PER_LONG))
@@ -55,14 +61,11 @@ def _summarise(contents: DataFrame, bands: list[list[int]]) -> DataFrame:
         .agg(F.count("*").alias("size"), F.expr(f"array({minima}) AS minima"))
         .withColumn("bits", F.expr(packed))
     )
-    picked = (", ".join(f"minima[{at}]" for at in band) for band in bands)
-    buckets = ", ".join(f"xxhash64({band})" for band in picked)
     return (
         parts.groupBy("id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("part", "bits", "minima"))).alias("parts"))
         .withColumns({name: F.col("parts")[at]["bits"] for at, name in enumerate(_SKETCH)})
-        .withColumn("minima", F.flatten("parts.minima"))
-        .selectExpr("id", "size", *_SKETCH, f"array({buckets}) AS buckets")
+        .select("id", "size", *_SKETCH, F.flatten("parts.minima").alias("minima"))
     )
 
 
@@ -74,16 +77,58 @@ def _chunks(contents: DataFrame, summaries: DataFrame) -> DataFrame:
     return chunks.select("id", "items")
 
 
-def _candidates(seekers: DataFrame, members: DataFrame, least: float, bits: float) -> DataFrame:
-    """The pairs that meet in a cell and whose sizes and sketches allow a match."""
+def _cells(summaries: DataFrame, sets_per_cell: int) -> DataFrame:
+    """``(id, seeks, bucket)`` with the sets that agree in a band dealt into small cells."""
+    band = f"band, slice(minima, {_FIRST_BAND_LENGTH} * band + 1, {_FIRST_BAND_LENGTH})"
+    buckets = f"explode(transform(sequence(0, {_FIRST_BANDS - 1}), band -> xxhash64({band})))"
+    members = summaries.selectExpr("id", f"{buckets} AS bucket")
+    cell = f"pmod(xxhash64(id, bucket), ceil(count / {sets_per_cell}))"
+    shared = join_lookup(members, members.groupBy("bucket").count().where("count > 1"), "bucket")
+    return shared.selectExpr("id", "true AS seeks", f"xxhash64(bucket, {cell}) AS bucket")
+
+
+def _split(members: DataFrame, summaries: DataFrame, ways: int) -> DataFrame:
+    """Split each bucket in several ways, each on a minimum that the bucket's own hash picks."""
+    child = f"xxhash64(bucket, way, minima[pmod(hash(bucket, way), {MINIMA})])"
+    children = f"transform(buckets, bucket -> transform(sequence(1, {ways}), way -> {child}))"
+    listed = members.groupBy("id", "seeks").agg(F.collect_list("bucket").alias("buckets"))
+    return listed.join(summaries, "id").selectExpr(
+        "id", "seeks", f"explode(flatten({children})) AS bucket"
+    )
+
+
+def _uncrowded_buckets(members: DataFrame, summaries: DataFrame, threshold: float) -> DataFrame:
+    """``(id, seeks, bucket)`` for buckets in which some, but few, sets still seek partners."""
+    ways, later_ways = choose_branching(threshold)
+    # Sets that are still together after so many splits are partners rather than a crowd.
+    deepest = math.ceil(math.log(summaries.count() + 2, 1 / min(threshold, 0.5)))
+    members, finished = members.withColumn("bucket", F.lit(0)), []
+    for depth in range(1, deepest + 1):
+        members, ways = _split(members, summaries, ways), later_ways
+        sizes = members.groupBy("bucket").agg(
+            F.count("*").alias("n"), F.count_if("seeks").alias("seekers")
+        )
+        crowded = (F.col("seekers") > SEEKERS_PER_BUCKET) & (depth < deepest)
+        useful = sizes.where("n > 1 AND seekers > 0").select("bucket", crowded.alias("crowded"))
+        members = materialize_as_table(join_lookup(members, useful.hint("merge"), "bucket"))
+        finished.append(members.where("NOT crowded"))
+        members = members.where("crowded")
+        if members.isEmpty():
+            break
+    return reduce(DataFrame.union, finished)
+
+
+def _candidates(members: DataFrame, summaries: DataFrame, least: float) -> DataFrame:
+    """The pairs of a seeker and a set in its bucket whose sizes and sketches allow a match."""
     differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _SKETCH)
-    # Spark's size estimate misses the row per band, so the hint keeps it from broadcasting.
+    sketched = members.join(summaries.drop("minima"), "id")
     return (
-        seekers.alias("a")
-        .join(members.hint("merge").alias("b"), ["bucket", "cell"])
+        sketched.where("seeks")
+        .alias("a")
+        .join(sketched.hint("merge").alias("b"), "bucket")
         .where(f"a.id != b.id AND least(a.size, b.size) / greatest(a.size, b.size) >= {least!r}D")
         .selectExpr("a.id", "b.id AS other", "a.size + b.size AS sizes", f"{differing} AS bits")
-        .where(F.col("bits") <= bits)
+        .where(F.col("bits") <= _most_differing_bits(least))
         .distinct()
     )
 
@@ -105,29 +150,20 @@ def similar_sets(
 ) -> DataFrame:
     """``(id, other, jaccard)``: up to ``k`` sets at least ``threshold`` similar to each set.
 
-    ``contents`` has the columns ``id`` and ``item``. Similarities are exact. Crowded buckets are
-    split into cells, and a set first tries the likeliest candidates in its own cells. If that does
-    not give it ``k`` partners, it tries all candidates in all its buckets, so nothing is lost.
+    ``contents`` has the columns ``id`` and ``item``. Similarities are exact. A set first tries the
+    likeliest candidates in a few small cells, which is enough if it has very many partners. If that
+    does not give it ``k``, it tries all candidates in all its buckets.
     """
     contents = materialize(contents.select("id", "item").distinct())
-    sets = contents.select("id").distinct().count()
-    bits = _most_differing_bits(sets, threshold)
-    summaries = materialize(_summarise(contents, choose_bands(sets, threshold)))
+    summaries = materialize_as_table(_summarise(contents))
     chunks = materialize(_chunks(contents, summaries))
 
-    hashed = summaries.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    shared = hashed.groupBy("bucket").count().where(F.col("count") > 1)
-    cells = shared.select("bucket", F.ceil(F.col("count") / sets_per_cell).alias("cells"))
-    members = join_lookup(hashed, cells.hint("merge"), "bucket")
-    members = materialize(members.withColumn("cell", F.pmod(F.xxhash64("id"), "cells")))
-
-    nearby = _candidates(members, members, threshold, bits)
+    nearby = _candidates(_cells(summaries, sets_per_cell), summaries, threshold)
     likeliest = top_k(nearby, ["id"], [F.asc("bits"), F.asc("other")], 2 * k)
     found = materialize(_verified(likeliest, chunks, threshold))
 
-    satisfied = found.groupBy("id").count().where(F.col("count") >= k)
-    every_cell = F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
-    still_looking = members.join(satisfied, "id", "left_anti").withColumn("cell", every_cell)
-    rest = _verified(_candidates(still_looking, members, threshold, bits), chunks, threshold)
-    partners = found.union(rest).distinct()
+    counted = summaries.select("id").join(found.groupBy("id").count(), "id", "left")
+    members = counted.select("id", (F.zeroifnull("count") < k).alias("seeks"))
+    rest = _candidates(_uncrowded_buckets(members, summaries, threshold), summaries, threshold)
+    partners = found.union(_verified(rest, chunks, threshold)).distinct()
     return top_k(partners, ["id"], best_first("jaccard", "other"), k).drop("rank")

@@ -1,18 +1,18 @@
 """Vectors as tables ``(id, feature, value)``, and their exact nearest neighbours.
 
 A join on the feature would shuffle a row for each two vectors that share a common one. This is a
-blocked matrix product instead. Vectors are numbered into blocks, and two blocks that share features
-form a *tile*. A tile's features stream through one matrix of fixed size, however many they are, and
-only ``k`` rows per vector leave it.
+blocked matrix product instead, of only those blocks that can matter. Vectors with the same heaviest
+feature are put in one block, and each first searches its own. Its k-th cosine there is a floor. Its
+commonest features, as long as they are together too short to reach the floor, cannot make a
+neighbour on their own (Bayardo et al., 2007), so it visits only blocks that hold one of the others.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelex.operators.joins import join_lookup, shuffle_width
@@ -23,19 +23,17 @@ from placelex.workspace import materialize
 
 ship_with_tasks(__name__)
 
-MAX_VECTORS_PER_BLOCK = 2048
+VECTORS_PER_BLOCK = 1024
 FEATURES_PER_PRODUCT = 512
 SIMILARITY_STEPS = 10**9
-
-
-def _lengths(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("id").agg(F.expr("sqrt(sum(value * value)) AS length"))
+_LENGTH = "sqrt(sum(value * value)) AS length"
+_BEST = "block long, seat long, slot long, similarity double, steps double"
 
 
 def unit_vectors(entries: DataFrame) -> DataFrame:
     """Scale each vector to Euclidean length 1."""
     entries = materialize(entries)
-    scaled = join_lookup(entries, _lengths(entries), "id")
+    scaled = join_lookup(entries, entries.groupBy("id").agg(F.expr(_LENGTH)), "id")
     return scaled.selectExpr("id", "feature", "value / length AS value")
 
 
@@ -48,78 +46,98 @@ def _as_matrix(holders: pa.ListArray, size: int) -> np.ndarray:
 
 
 def _multiply(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
+    """A tile's features stream through one matrix of fixed size, however many they are."""
     cosines = np.zeros((size, size))
     for batch in batches:
         for start in range(0, len(batch), FEATURES_PER_PRODUCT):
-            features = batch.slice(start, FEATURES_PER_PRODUCT)
-            cosines += _as_matrix(features["lows"], size).T @ _as_matrix(features["highs"], size)
+            some = batch.slice(start, FEATURES_PER_PRODUCT)
+            cosines += _as_matrix(some["guests"], size).T @ _as_matrix(some["hosts"], size)
     return cosines
 
 
-def _best_per_row(cosines: np.ndarray, block: int, other: int, k: int) -> Iterator[pa.RecordBatch]:
-    """The ``k`` greatest positive cosines of each row; ties go to the earlier column."""
-    size, rows = len(cosines), np.arange(len(cosines))
-    steps = np.multiply(cosines, SIMILARITY_STEPS, order="C")
-    steps += 0.5
-    np.floor(steps, out=steps)
-    steps[cosines <= 0] = -1
-    for _ in range(k):
-        columns = steps.argmax(axis=1)
-        best = {
-            "number": block * size + rows,
-            "other_number": other * size + columns,
-            "similarity": cosines[rows, columns],
-            "steps": steps[rows, columns],
-        }
-        yield pa.record_batch(best).filter(best["steps"] >= 0)
-        steps[rows, columns] = -1
-
-
-def _finalists(numbered: DataFrame, size: int, k: int) -> DataFrame:
-    """The ``k`` best partners that each vector has in each block."""
-
-    def search(
+def _search(visits: DataFrame, units: DataFrame, size: int, k: int) -> DataFrame:
+    """``(id, block, slot, similarity, steps)``: each visit's ``k`` greatest positive cosines."""
+
+    def best_hosts(
         tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        low, high = (block.as_py() for block in tile)
-        cosines = _multiply(batches, size)
-        if low == high:
-            np.fill_diagonal(cosines, 0)
-        else:
-            yield from _best_per_row(cosines.T, high, low, k)
-        yield from _best_per_row(cosines, low, high, k)
-
-    entry = F.struct((F.col("number") % size).alias("slot"), F.expr("value / length AS value"))
-    block = F.floor(F.col("number") / size)
-    holders = numbered.groupBy("feature", block).agg(F.collect_list(entry))
+        block, party = (number.as_py() for number in tile)
+        cosines, rows = _multiply(batches, size), np.arange(size)
+        steps = np.where(cosines > 0, np.floor(cosines * SIMILARITY_STEPS + 0.5), -1)
+        for _ in range(k):
+            # Slots follow ids, so a tie goes to the smaller id.
+            slots = steps.argmax(axis=1)
+            best = {
+                "block": np.full(size, block),
+                "seat": party * size + rows,
+                "slot": slots,
+                "similarity": cosines[rows, slots],
+                "steps": steps[rows, slots],
+            }
+            yield pa.record_batch(best).filter(best["steps"] >= 0)
+            steps[rows, slots] = -1
+
+    seats = OrderedRows.of(visits, ["block"], ["id"]).with_sum_before(seat=F.lit(1)).rows
+    guests = (
+        join_lookup(units.select("id", "feature", "value"), seats, "id")
+        .groupBy("block", F.expr(f"seat div {size} AS party"), "feature")
+        .agg(F.expr(f"collect_list(struct(seat % {size}, value)) AS guests"))
+    )
+    hosts = units.groupBy("block", "feature").agg(F.expr("collect_list(struct(slot, value)) hosts"))
     return (
-        holders.toDF("feature", "low", "lows")
-        .join(holders.toDF("feature", "high", "highs"), "feature")
-        .where("low < high OR low = high AND size(lows) > 1")
+        join_lookup(guests, hosts, ["block", "feature"])
         .drop("feature")
-        .repartition(shuffle_width(numbered), "low", "high")
-        .groupBy("low", "high")
-        .applyInArrow(search, "number bigint, other_number bigint, similarity double, steps double")
+        .repartition(shuffle_width(units), "block", "party")
+        .groupBy("block", "party")
+        .applyInArrow(best_hosts, _BEST)
+        .join(seats, ["block", "seat"])
+        .drop("seat")
+    )
+
+
+def _place(entries: DataFrame, size: int) -> DataFrame:
+    """``(id, length, block, slot)`` with ``size`` vectors to a block."""
+    heaviest = "max(struct(abs(value), feature)).feature AS heaviest"
+    vectors = entries.groupBy("id").agg(F.expr(_LENGTH), F.expr(heaviest))
+    numbered = OrderedRows.of(vectors, [], ["heaviest", "id"]).with_sum_before(n=F.lit(1)).rows
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("id")) - 1
+    return numbered.selectExpr("id", "length", f"n div {size} AS block").withColumn("slot", slot)
+
+
+def _further_visits(units: DataFrame, floors: DataFrame) -> DataFrame:
+    """``(id, block)`` for the other blocks in which a cosine could reach the vector's ``floor``."""
+    holders = materialize(units.groupBy("feature", "block").count())
+    reach = holders.groupBy("feature").agg(F.sum("count").alias("reach"))
+    rated = join_lookup(units.withColumnRenamed("block", "home"), reach, "feature")
+    ordered = OrderedRows.of(rated, ["id"], [F.desc("reach"), "feature"])
+    summed = ordered.with_sum_before(commoner=F.col("value") ** 2).rows
+    margin = 2 / SIMILARITY_STEPS
+    essential = join_lookup(summed, floors, "id", "left").where(
+        F.expr("sqrt(commoner + value * value)") + margin >= F.zeroifnull("floor")
     )
+    visits = join_lookup(essential, holders, "feature").where("block != home")
+    return visits.select("id", "block").distinct()
 
 
 def nearest_by_cosine(
-    entries: DataFrame, k: int = SHOWN, vectors_per_block: int = MAX_VECTORS_PER_BLOCK
+    entries: DataFrame, k: int = SHOWN, vectors_per_block: int = VECTORS_PER_BLOCK
 ) -> DataFrame:
     """``(id, rank, other, similarity)``: the ``k`` vectors with the greatest positive cosine.
 
     Ranks follow the cosine to nine decimals, then the other id.
     """
     entries = materialize(entries)
-    in_order = OrderedRows.of(_lengths(entries), [], ["id"])
-    vectors = materialize(in_order.with_sum_before(number=F.lit(1)).rows)
-
-    # Few vectors get small blocks, so that each core still has about two tiles.
-    blocks = 2 * math.sqrt(entries.sparkSession.sparkContext.defaultParallelism)
-    size = min(math.ceil(max(vectors.count(), 1) / blocks), vectors_per_block)
-    finalists = _finalists(join_lookup(entries, vectors, "id"), size, k)
-
-    names = vectors.select("number", "id")
-    ranked = top_k(finalists, ["number"], best_first("steps", "other_number"), k)
-    named = join_lookup(ranked, names.toDF("other_number", "other"), "other_number")
-    return named.join(names, "number").select("id", "rank", "other", "similarity")
+    places = materialize(_place(entries, vectors_per_block))
+    units = join_lookup(entries, places, "id").withColumn("value", F.expr("value / length"))
+    units = materialize(units.drop("length"))
+
+    def neighbours(visits: DataFrame, wanted: int) -> DataFrame:
+        found = _search(visits, units, vectors_per_block, wanted)
+        others = places.selectExpr("block", "slot", "id AS other")
+        return join_lookup(found, others, ["block", "slot"]).where("id != other")
+
+    order = best_first("steps", "other")
+    at_home = materialize(top_k(neighbours(places.select("id", "block"), k + 1), ["id"], order, k))
+    floors = at_home.where(F.col("rank") == k).selectExpr("id", "similarity AS floor")
+    found = at_home.drop("rank").unionByName(neighbours(_further_visits(units, floors), k))
+    return top_k(found, ["id"], order, k).select("id", "rank", "other", "similarity")

@@ -35,7 +35,7 @@ def similar_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each group up to six groups with which it shares at least 40% of their name words.
 
-    Every returned pair is verified. A few in a hundred of the pairs that only just qualify may be
+    Every returned pair is verified. A few in a thousand of the pairs that only just qualify may be
     overlooked, and hardly any of the others.
     """
     return match_groups(*Tables(spark, tables_dir).corpus())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelex.functions.phrases import StopList, keyword_set
-from placelex.operators.edit_distance import within_two_edits
+from placelex.operators.edit_distance import nearest_within_two_edits
 from placelex.operators.joins import join_lookup
 from placelex.operators.ranking import best_first, top_k
 from placelex.plans.dashboard.lookups import (
@@ -75,8 +75,8 @@ def suggest_keys(asked: DataFrame, known: DataFrame) -> DataFrame:
     known = materialize(known.toDF("suggestion", "uses"))
     unknown = asked.toDF("asked", "requests").join(known, F.expr("asked = suggestion"), "left_anti")
     unknown = materialize(unknown)
-    near = within_two_edits(unknown.select("asked"), "asked", known, "suggestion")
-    nearest = top_k(near, ["asked"], [F.asc("distance"), *best_first("uses", "suggestion")], 1)
+    order = best_first("uses", "suggestion")
+    nearest = nearest_within_two_edits(unknown.select("asked"), "asked", known, "suggestion", order)
     return unknown.join(nearest, "asked", "left").select(*unknown.columns, "suggestion", "distance")
 
 

@@ -5,7 +5,14 @@ from collections import Counter
 
 import pytest
 
-from placelex.operators.edit_distance import within_two_edits
+from placelex.operators import similar_sets as set_search
+from placelex.operators import vectors
+from placelex.operators.edit_distance import (
+    nearest_within_two_edits,
+    short_candidates,
+    within_two_edits,
+)
+from placelex.operators.ranking import best_first
 from placelex.operators.similar_sets import similar_sets
 from placelex.operators.vectors import nearest_by_cosine
 from tests.brute_force import edits_between, partners_of, unit_matrix
@@ -33,6 +40,23 @@ def test_texts_within_two_edits(spark):
     )
     assert_rows(found, expected)
 
+    uses = {text: draw.randrange(3) for text in sorted(known)}
+    worst_first = sorted(expected, key=lambda near: (near[2], -uses[near[1]], near[1]))[::-1]
+    nearest = nearest_within_two_edits(
+        spark.createDataFrame(zip(probes), ["probe"]),
+        "probe",
+        spark.createDataFrame(uses.items(), ["known", "uses"]),
+        "known",
+        best_first("uses", "known"),
+    )
+    assert_rows(nearest.drop("uses"), {near[0]: near for near in worst_first}.values())
+
+
+def test_a_short_probe_does_not_meet_every_short_text(spark):
+    texts = spark.createDataFrame([(chr(0x4E00 + n) * 2,) for n in range(500)], ["known"])
+    probes = spark.createDataFrame([("ab",)], ["probe"])
+    assert short_candidates(probes, "probe", texts, "known", [texts.known]).count() == 1
+
 
 @pytest.mark.parametrize("vectors_per_block", [7, 1024])
 def test_nearest_by_cosine(spark, vectors_per_block):
@@ -68,3 +92,37 @@ def test_similar_sets_with_a_third_of_them_equal(spark, sets_per_cell):
     assert (299, 300, 0.4) in found
     assert max(Counter(row.id for row in found).values()) == 6
     assert len(set(found)) == len(found) >= 0.99 * possible
+
+
+def test_pairs_at_the_threshold_are_found_with_work_that_follows_the_input(spark, monkeypatch):
+    candidates, met = set_search._candidates, Counter()
+
+    def counted(members, *others):
+        pairs = members.groupBy("bucket").count().selectExpr("coalesce(sum(count * count), 0)")
+        met[size] += pairs.first()[0]
+        return candidates(members, *others)
+
+    monkeypatch.setattr(set_search, "_candidates", counted)
+    for size in (1000, 10_000):
+        # Two neighbouring sets share four of their ten items, one of which is in every set.
+        item = "CASE WHEN n = 0 THEN 0 WHEN n < 4 THEN xxhash64(id div 2, n) ELSE -7 * id - n END"
+        sets = spark.range(size).selectExpr("id", "explode(sequence(0, 6)) AS n")
+        found = similar_sets(sets.selectExpr("id", f"{item} AS item"), 0.4)
+        assert found.where("id div 2 = other div 2 AND jaccard = 0.4").count() >= 0.98 * size
+    assert met[10_000] < 40 * met[1000]
+
+
+def test_the_blocks_that_a_vector_visits_do_not_multiply_with_the_vectors(spark, monkeypatch):
+    search, visits = vectors._search, Counter()
+
+    def counted(wanted, *others):
+        visits[size] += wanted.count()
+        return search(wanted, *others)
+
+    monkeypatch.setattr(vectors, "_search", counted)
+    for size in (200, 2000):
+        # Every two vectors share a light feature, and each ten a heavy one.
+        entries = "stack(2, -1L, 1D + id % 3, id div 10, 9D) AS (feature, value)"
+        found = nearest_by_cosine(spark.range(size).selectExpr("id", entries), vectors_per_block=64)
+        assert found.where("id div 10 = other div 10").count() == 6 * size
+    assert visits[2000] < 30 * visits[200]
