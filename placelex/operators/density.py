@@ -8,7 +8,7 @@ sparse cells ever list their neighbours. Clusters are components of cells, not o
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelex.functions import geo
@@ -17,14 +17,23 @@ from placelex.operators.joins import join_lookup
 from placelex.workspace import materialize, materialize_step
 
 
-def _nearby(left: DataFrame, one: str, right: DataFrame, other: str, reach: float) -> DataFrame:
-    """Pairs of rows within ``reach``; ``left`` must have a bounded number of rows per area."""
+def _nearby(
+    left: DataFrame, one: str, right: DataFrame, other: str, reach: float, *keys: str
+) -> DataFrame:
+    """Pairs of rows with equal ``keys`` within ``reach``; ``left`` must have few rows per area."""
     probes = left.withColumn("_block", F.explode(geo.cells_around(one, 2 * reach, reach)))
-    pairs = join_lookup(right.withColumn("_block", geo.cell(other, 2 * reach)), probes, "_block")
+    blocks = right.withColumn("_block", geo.cell(other, 2 * reach))
+    pairs = join_lookup(blocks, probes, ["_block", *keys])
     return pairs.where(geo.chord(one, other) <= reach).drop("_block")
 
 
-def _touching_cells(spots: DataFrame, side: float, reach: float) -> DataFrame:
+def _cell(side: float, *keys: str) -> Column:
+    """The cell of each ``position``; each value of ``keys`` has a grid of its own."""
+    cube = geo.cell("position", side)
+    return F.struct(*keys, cube.alias("cube")) if keys else cube
+
+
+def _touching_cells(spots: DataFrame, side: float, reach: float, *keys: str) -> DataFrame:
     """Pairs ``(a, b)`` of cells in which some two points are within reach.
 
     Two bounding boxes usually settle it: they are too far apart, or their sample points are near
@@ -36,12 +45,15 @@ def _touching_cells(spots: DataFrame, side: float, reach: float) -> DataFrame:
 
     def boxes(level: int) -> list[DataFrame]:
         """The box of each part of each cell of the level above, named for both ends of a pair."""
-        whole, part = (geo.cell("position", side / 4**at) for at in (max(level - 1, 0), level))
+        whole, part = (_cell(side / 4**at, *keys) for at in (max(level - 1, 0), level))
         found = spots.groupBy(whole.alias("whole"), part.alias("part")).agg(box)
         return [found.toDF(f"whole_{end}", f"part_{end}", f"box_{end}") for end in "ab"]
 
-    ones, others = boxes(0)
-    pairs = _nearby(ones, "box_a.member", others, "box_b.member", 3 * reach)
+    ones, others = (
+        found.select("*", *(f"part_{end}.{key}" for key in keys))
+        for found, end in zip(boxes(0), "ab")
+    )
+    pairs = _nearby(ones, "box_a.member", others, "box_b.member", 3 * reach, *keys)
     pairs = pairs.selectExpr("*", "part_a AS a", "part_b AS b").where("a < b")
     touching = pairs.select("a", "b").limit(0)
     for level in count(1):
@@ -74,6 +86,22 @@ def _cell_clusters(cores: DataFrame, links: DataFrame) -> DataFrame:
     return join_lookup(cells, names, "component").selectExpr("node AS cell", "cluster")
 
 
+def _grid(metres: float) -> tuple[float, float]:
+    """The side of a cell whose diagonal is just within reach, and that reach as a chord."""
+    reach = geo.chord_of_arc(metres)
+    return 0.999 * reach / math.sqrt(3), reach
+
+
+def chained_points(points: DataFrame, metres: float, *keys: str) -> DataFrame:
+    """Add ``chain``, equal for the rows of a key that steps of at most ``metres`` connect."""
+    side, reach = _grid(metres)
+    points = points.withColumn("node", _cell(side, *keys))
+    spots = materialize(points.select(*keys, "position", "node").distinct())
+    links = _touching_cells(spots, side, reach, *keys)
+    chains = connected_components(spots.select("node").distinct(), links)
+    return join_lookup(points, chains.selectExpr("node", "component AS chain"), "node").drop("node")
+
+
 def density_clusters(points: DataFrame, metres: float, min_points: int) -> DataFrame:
     """``(id, role, cluster)`` for rows with a unique ``id`` and a ``position``.
 
@@ -81,8 +109,7 @@ def density_clusters(points: DataFrame, metres: float, min_points: int) -> DataF
     cores form a cluster, named by its least core. A *border* point takes the least cluster among
     the cores near it, and any other point is *alone*, with a null cluster.
     """
-    reach = geo.chord_of_arc(metres)
-    side = 0.999 * reach / math.sqrt(3)
+    side, reach = _grid(metres)
     points = materialize(points.withColumn("cell", geo.cell("position", side)))
     spots = materialize(_spots(points, min_points))
     dense = spots.where("dense")
