@@ -2,7 +2,7 @@
 
 A suffix travels with its words, so sending every suffix would shuffle the corpus many times over.
 A sieve therefore first sets aside text that certainly has no deep node: stretches whose sampled
-seed, half a window long, no other document has sampled. The suffixes of what is left are grouped by
+seed, half a window long, is sampled nowhere else. The suffixes of what is left are grouped by
 their prefixes. In each group's subtree, the leaves under a deep internal node are occurrences of a
 repeat, and those that follow each other in a document make up a maximal repeated passage.
 """
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelex.llm.arrays import (
@@ -20,6 +20,7 @@ from placelex.llm.arrays import (
     lists,
     offsets_of,
     owners,
+    ranges,
     run_starts,
     scramble,
     slices,
@@ -27,12 +28,12 @@ from placelex.llm.arrays import (
 from placelex.llm.corpus import identified_texts
 from placelex.llm.suffix_trees import PrefixPartition, repeated_leaves
 from placelex.llm.words import Words
-from placelex.operators.joins import join_lookup
 from placelex.sources.tables import spread
 from placelex.workspace import materialize_as_table
 
 MIN_WORDS = 13
 GROUP_SUFFIXES = 50_000
+_REMEMBERED_SEEDS = 1 << 20
 # A run is ``suffixes`` consecutive suffixes of a document, from word ``start`` on.
 _RUN = "doc_id long, start int, suffixes int"
 
@@ -43,7 +44,7 @@ def _runs(ids: np.ndarray, starts: np.ndarray, suffixes: np.ndarray) -> dict[str
 
 def _with_runs(texts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
     listed = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "suffixes")).alias("runs"))
-    return texts.join(listed, "doc_id", how)
+    return texts.join(materialize_as_table(listed), "doc_id", how)
 
 
 def _merged(words: Words, runs: pa.Array, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,41 +59,65 @@ def _merged(words: Words, runs: pa.Array, reach: int) -> tuple[np.ndarray, np.nd
     return texts[opens], starts[opens], ends[np.roll(opens, -1)] - starts[opens]
 
 
+def _seeds(words: Words, leaves: np.ndarray, depth: int) -> np.ndarray:
+    """For each suffix, the least hash of half as many consecutive words within ``depth``."""
+    length, hashes = depth // 2 + 1, words.hashes()
+    grams = hash_together(np.roll(hashes, -step) for step in range(length))
+    least = grams[leaves]
+    for step in range(1, depth - length + 1):
+        np.minimum(least, grams[step:][leaves], out=least)
+    return least
+
+
 def _sieve(texts: DataFrame, depth: int) -> DataFrame:
-    """The runs of suffixes whose least seed within ``depth`` words is another document's too."""
-    seed_words = depth // 2 + 1
+    """The runs of suffixes with one seed, if some other run has that seed too.
+
+    Once a task has seen a seed repeat, its further runs are spread at random, so a passage that
+    most documents hold sends about one row per task to the same place.
+    """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated = np.zeros(_REMEMBERED_SEEDS, np.uint64)
         for batch in slices(batches):
             words = Words.of(batch["text"])
             leaves, counts = words.windows(depth)
-            hashes, text = words.hashes(), owners(counts)
-            seeds = hash_together(np.roll(hashes, -step) for step in range(seed_words))
-            least = seeds[leaves]
-            for step in range(1, depth - seed_words + 1):
-                np.minimum(least, seeds[step:][leaves], out=least)
-            heads = run_starts(least, text)
-            ids = batch["doc_id"].to_numpy()[text[heads]]
+            seeds, text = _seeds(words, leaves, depth), owners(counts)
+            heads = run_starts(seeds, text)
+            seeds, ids = seeds[heads], batch["doc_id"].to_numpy()[text[heads]]
             starts = leaves[heads] - words.first[text[heads]]
-            runs = _runs(ids, starts, np.diff(heads, append=len(leaves)))
-            yield pa.record_batch(runs | {"seed": least[heads].view(np.int64)})
 
-    runs = materialize_as_table(spread(texts).mapInArrow(sample, f"{_RUN}, seed long"))
-    holders = runs.groupBy("seed").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
-    return join_lookup(runs, holders.where("is_shared"), "seed", "semi")
+            _, first, number, runs = np.unique_all(seeds)
+            is_known = repeated[seeds % len(repeated)] == seeds
+            is_shared = is_known | (runs[number] > 1)
+            repeated[seeds[is_shared] % len(repeated)] = seeds[is_shared]
+            is_sent = (first[number] == np.arange(len(seeds))) & ~is_known
+            seeds = np.where(is_sent, seeds, scramble(ids) + scramble(starts + 1) * seeds)
+            found = _runs(ids, starts, np.diff(heads, append=len(leaves)))
+            yield pa.record_batch(found | {"seed": seeds.view(np.int64), "is_shared": is_shared})
+
+    runs = spread(texts).mapInArrow(sample, f"{_RUN}, seed long, is_shared boolean")
+    counted = runs.withColumn("n", F.count("*").over(Window.partitionBy("seed")))
+    return counted.where("is_shared OR n > 1")
 
 
 def _passages(texts: DataFrame, runs: DataFrame, depth: int) -> DataFrame:
-    """The longest unbroken runs, each with the ``text`` of its suffixes down to ``depth``."""
+    """The longest unbroken runs, each with the ``text`` of its suffixes down to ``depth``.
+
+    They are ordered by their least seed, which brings passages that overlap into the same batch.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = Words.of(batch["text"])
             text, first, suffixes = _merged(words, batch["runs"], 0)
+            seeds = _seeds(words, ranges(first, suffixes), depth)
             merged = _runs(batch["doc_id"].to_numpy()[text], first - words.first[text], suffixes)
-            yield pa.record_batch(merged | {"text": words.passages(first, suffixes + depth - 1)})
+            merged["text"] = words.passages(first, suffixes + depth - 1)
+            merged["seed"] = np.minimum.reduceat(seeds, offsets_of(suffixes)[:-1]).view(np.int64)
+            yield pa.record_batch(merged)
 
-    return _with_runs(texts, runs, "inner").mapInArrow(cut, f"{_RUN}, text binary")
+    passages = _with_runs(texts, runs, "inner").mapInArrow(cut, f"{_RUN}, text binary, seed long")
+    return passages.hint("rebalance", "seed").sortWithinPartitions("seed").drop("seed")
 
 
 def _deal(passages: DataFrame, partition: PrefixPartition) -> DataFrame:
@@ -195,7 +220,7 @@ def remove_repeats(
     texts = identified_texts(documents)
     passages = materialize_as_table(_passages(texts, _sieve(texts, min_words), min_words))
     dealt = _deal(passages, PrefixPartition.of(passages, min_words, group_size))
-    repeats = materialize_as_table(_repeats(dealt, min_words, group_size))
+    repeats = _repeats(dealt, min_words, group_size)
     schema = """doc_id long, n_words long, n_removed long,
         repeats array<struct<start: long, end: long>>, text string"""
     return _with_runs(texts, repeats, "left").mapInArrow(remove, schema)
