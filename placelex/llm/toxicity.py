@@ -54,14 +54,14 @@ def _candidates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]
 
 
 def _features(texts: pa.Array, cues: list[str]) -> np.ndarray:
-    """Each cue's damped density in each text: a stray cue in a long text says little."""
+    """Each cue's damped count in each text. Length dilutes a cue, but never to nothing."""
     text, word, forms = _candidates(texts)
     counts = np.zeros((len(texts), len(cues)), np.float32)
     for form in forms:
         cue = pc.index_in(form, pa.array(cues, pa.string())).fill_null(-1).to_numpy()[word]
         np.add.at(counts, (text[cue >= 0], cue[cue >= 0]), 1)
     lengths = np.bincount(text, minlength=len(texts)).astype(np.float32)
-    return np.log1p(300 * counts / (lengths[:, None] + 100))
+    return np.log1p(counts * (250 / (lengths[:, None] + 100) + 0.2))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -31,6 +31,7 @@ def test_unconfirmed_toxic_texts_go_even_in_forms_never_seen(spark):
         return prose(n, 40 + n % 50) + f" Grumbl{n}x, grumbl{n}y!" * (n % 5 == 0)
 
     rows = [(n, text(n), "web") for n in range(500)] + odd_rows()
+    rows.append((500, prose(500, 50_000) + " grumbler" * 40, None))
     judged = [(n, int(n % 5 == 0)) for n in range(100)] + [(0, 1), (105, None), (None, 1)]
     table = documents(spark, rows)
     model = train_on_labels(table, labels(spark, judged))
