@@ -18,6 +18,7 @@ from placelex.workspace import materialize_as_table
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
+PIECE_WORDS = 512
 # Digits, lower-case ASCII letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -26,60 +27,76 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
 
 
-def _winnow(rows: DataFrame, gram: int) -> DataFrame:
-    """Add ``picks``: where the least ``k``-gram of every ``span`` consecutive ``words`` begins.
+def _pieces(texts: DataFrame, key: str, window: int) -> DataFrame:
+    """The ``words`` of each text in bounded pieces, which overlap so that no window is cut."""
+    pieces = f"""transform(sequence(0, greatest(size(words) - {window}, 0), {PIECE_WORDS}),
+        skipped -> struct(skipped, slice(words, skipped + 1, {PIECE_WORDS + window - 1})))"""
+    return (
+        texts.select(key, _words(F.col("text")).alias("words"))
+        .selectExpr(key, "size(words) AS n_words", f"{pieces} AS pieces")
+        .selectExpr(key, "n_words", "inline_outer(pieces) AS (skipped, words)")
+        .withColumn("hashes", F.expr("transform(words, word -> xxhash64(word))"))
+    )
+
+
+def _winnow(pieces: DataFrame, spans: Column, window: int, gram: int) -> DataFrame:
+    """For each of the ``spans`` and each ``start``, the ``pick`` where the least k-gram begins.
 
     A k-gram's position is kept in the low bits of its hash, so a minimum carries it along and the
-    leftmost of equal k-grams wins.
+    leftmost of equal k-grams wins. A span below ``window`` is its own only k-gram, and a piece with
+    too few words gets one row of nulls. The minima are taken row by row, because Spark compiles
+    that and only interprets lambda functions.
     """
-    ranked = """CASE WHEN size(words) >= span THEN transform(
-        sequence(1, size(words) - k + 1), at -> (xxhash64(slice(words, at, k)) << 31) | at) END"""
-    picks = """transform(
-        array_distinct(transform(
-            sequence(1, size(ranked) - span + k),
-            at -> array_min(slice(ranked, at, span - k + 1)))),
-        least -> int(least & 2147483647))"""
-    rows = rows.withColumn("k", F.least("span", F.lit(gram))).withColumn("ranked", F.expr(ranked))
-    return rows.withColumn("picks", F.expr(picks)).drop("ranked")
+    k = min(gram, window)
+    mixed = " ^ ".join(["hash", *(f"(get(hashes, at + {n}) >> {n})" for n in range(1, k))])
+    ranked = f"transform(hashes, (hash, at) -> (({mixed}) << 31) | at)"
+    starts = "if(size(words) < span, NULL, sequence(0, size(words) - span))"
+
+    def pick(start: str) -> Column:
+        grams = ", ".join(f"get(ranked, {start} + {n})" for n in range(window - k + 1))
+        return F.expr(f"if(span = {window}, int(least(NULL, {grams}) & 2147483647), {start})")
+
+    fingerprint = f"xxhash64(span, slice(hashes, pick + 1, least(span, {k})))"
+    return (
+        pieces.withColumn("ranked", F.expr(ranked))
+        .withColumn("span", F.explode_outer(spans))
+        .withColumn("start", F.explode_outer(F.expr(starts)))
+        .withColumns({"pick": pick("start"), "previous_pick": pick("start - 1")})
+        .withColumn("fingerprint", F.expr(fingerprint))
+    )
 
 
 def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     """Each distinct window of each item, with its fingerprint and the words that ``lead`` it.
 
-    A short item is winnowed over as many of its first words as the next lower power of two, so
-    that documents have to be winnowed at few different spans.
+    A short item's fingerprint is that of its first 1, 2, 4, ... words, up to ``gram``, so that
+    documents have to be searched at few different spans.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), _words(text_of()).alias("item"))
-    cuts = f"sequence(1, greatest(size(item) - {window} + 1, 1))"
-    windows = items.selectExpr(
-        "item_id", f"explode(transform({cuts}, at -> slice(item, at, {window}))) AS words"
-    )
-    span = f"if(size(words) = {window}, {window}, 1 << (length(bin(size(words))) - 1))"
-    picked = _winnow(windows.where("size(words) > 0").withColumn("span", F.expr(span)), gram)
-    return picked.selectExpr(
-        "item_id",
-        "span",
-        "xxhash64(span, slice(words, picks[0], k)) AS fingerprint",
-        "picks[0] - 1 AS lead",
-        "size(words) AS length",
-        "concat_ws(' ', words) AS passage",
-    ).distinct()
+    items = benchmark.select(F.col("item_id").cast("string"), text_of().alias("text"))
+    length = F.least("n_words", F.lit(window))
+    pieces = _pieces(items, "item_id", window).withColumn("length", length)
+    span = f"if(length = {window}, {window}, 1 << (length(bin(least(length, {gram}))) - 1))"
+    picked = _winnow(pieces, F.array(F.expr(span)), window, gram)
+    whole = picked.where("start + length <= size(words)")
+    passage = "concat_ws(' ', slice(words, start + 1, length)) AS passage"
+    columns = ("item_id", "span", "fingerprint", "pick - start AS lead", "length", passage)
+    return whole.selectExpr(*columns).distinct()
 
 
 def _fingerprints(texts: DataFrame, spans: list[int], window: int, gram: int) -> DataFrame:
-    """The fingerprints of each document, with the words around them; a null one if it has none."""
-    words = texts.select("doc_id", _words(F.col("text")).alias("words"))
-    picked = _winnow(words.withColumn("span", F.explode_outer(F.lit(spans))), gram)
+    """The fingerprints of each document with the words around them; one row ``is_first``."""
+    windows = _winnow(_pieces(texts, "doc_id", window), F.lit(spans), window, gram)
+    picked = windows.where("coalesce(start, 0) = 0 OR pick != previous_pick")
     reach = max(window - gram, 0)
-    prints = f"""transform(picks, at -> struct(
-        at,
-        xxhash64(span, slice(words, at, k)) AS fingerprint,
-        least(at - 1, {reach}) AS before,
-        concat_ws(' ', slice(words, greatest(at - {reach}, 1), {reach + window})) AS context))"""
-    rows = picked.selectExpr("doc_id", "size(words) AS n_words", "span", f"{prints} AS prints")
-    rows = rows.select("*", F.posexplode_outer("prints").alias("number", "print"))
-    is_first = f"span = {spans[0]} AND coalesce(number, 0) = 0 AS is_first"
-    return rows.selectExpr("doc_id", "n_words", is_first, "print.*")
+    return picked.selectExpr(
+        "doc_id",
+        "n_words",
+        f"skipped = 0 AND span = {spans[0]} AND coalesce(start, 0) = 0 AS is_first",
+        "skipped + pick AS at",
+        "fingerprint",
+        f"least(pick, {reach}) AS before",
+        f"concat_ws(' ', slice(words, greatest(pick - {reach}, 0) + 1, {reach + window})) context",
+    )
 
 
 def _extend(hits: DataFrame) -> DataFrame:
@@ -87,7 +104,7 @@ def _extend(hits: DataFrame) -> DataFrame:
     placed = hits.selectExpr("doc_id", "at", "before", "context", "inline(placements)")
     return placed.where("lead <= before").selectExpr(
         "doc_id",
-        "at - 1 - lead AS start",
+        "at - lead AS start",
         "length",
         "concat_ws(' ', slice(split(context, ' '), before - lead + 1, length)) AS passage",
     )

@@ -3,7 +3,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from placelex.llm.decontamination import WORD, drop_contaminated, find_contamination
+from placelex.llm.decontamination import PIECE_WORDS, WORD, drop_contaminated, find_contamination
 from placelex.operators import joins
 from tests.llm.texts import ascii_lower, documents, frame, odd_rows, prose, standing
 
@@ -35,6 +35,8 @@ def test_every_shared_window_is_found_and_nothing_else(spark, monkeypatch, broad
     items += [(30, prose(30, 60, vocabulary=2)), (31, "ha " * 12), (32, None), (33, "?!")]
     items += [(None, "STRAßE İ"), (34, "straße i̇"), (35, "k"), (25, "Second, version"), items[20]]
     rows = [(100 + n, prose(n, 80, vocabulary=2), None) for n in range(40, 60)] + odd_rows()
+    for n in range(30):
+        rows.append((200 + n, f"{'x ' * (PIECE_WORDS + 9 - n)}{items[6 + n % 5][1]}", None))
     for n, text in items[:25]:
         words = text.upper().split()
         rows.append((n, f"{prose(50 + n, n % 7)} {'; '.join(words)}.{prose(70 + n, n % 3)}", None))
