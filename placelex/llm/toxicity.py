@@ -11,6 +11,7 @@ significantly more often than text in general. Beginnings catch forms that train
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ STEM_LENGTHS = range(3, 10)
 # What a cue needs: twice the log-likelihood ratio of its uses in confirmed examples against those
 # that chance gives, the estimated toxic share of its uses, and examples that hold it.
 MIN_EVIDENCE, MIN_PRECISION, MIN_EXAMPLES = 10.0, 0.4, 3
+# A cue is beyond doubt with this much evidence and precision.
+SURE_EVIDENCE, SURE_PRECISION = 50.0, 0.8
 # A text uses a cue once for each different word that has it, up to this many times.
 MAX_USES = 4
 # How far the corrected loss may fall below zero, as a share of the prior, which is itself a guess.
@@ -53,15 +56,31 @@ def _candidates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]
     return owners(words.counts), encoded.indices.to_numpy(), [whole, *proper]
 
 
-def _features(texts: pa.Array, cues: list[str]) -> np.ndarray:
-    """Each cue's damped count in each text. Length dilutes a cue, but never to nothing."""
+class Cue(NamedTuple):
+    """``trust`` scales the cue's feature, and no text's length dilutes a use below ``floor``."""
+
+    spelling: str
+    trust: float
+    floor: float
+
+    @classmethod
+    def judged(cls, spelling: str, evidence: float, precision: float) -> "Cue":
+        """Doubtful cues turn up by chance in any long text, so only sure ones get a floor."""
+        is_sure = evidence >= SURE_EVIDENCE and precision >= SURE_PRECISION
+        return cls(spelling, 1 - (0.9 * MIN_EVIDENCE / evidence) ** 2, 0.2 * is_sure)
+
+
+def _features(texts: pa.Array, cues: list[Cue]) -> np.ndarray:
+    """Each cue's damped density in each text."""
     text, word, forms = _candidates(texts)
-    counts = np.zeros((len(texts), len(cues)), np.float32)
+    spellings = pa.array([cue.spelling for cue in cues], pa.string())
+    counts = np.zeros((len(texts), len(cues)))
     for form in forms:
-        cue = pc.index_in(form, pa.array(cues, pa.string())).fill_null(-1).to_numpy()[word]
-        np.add.at(counts, (text[cue >= 0], cue[cue >= 0]), 1)
-    lengths = np.bincount(text, minlength=len(texts)).astype(np.float32)
-    return np.log1p(counts * (250 / (lengths[:, None] + 100) + 0.2))
+        found = pc.index_in(form, spellings).fill_null(-1).to_numpy()[word]
+        np.add.at(counts, (text[found >= 0], found[found >= 0]), 1)
+    lengths = np.bincount(text, minlength=len(texts))
+    worth = np.maximum(300 / (lengths[:, None] + 100), [cue.floor for cue in cues])
+    return (np.log1p(counts * worth) * [cue.trust for cue in cues]).astype(np.float32)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -70,7 +89,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    cues: list[str]
+    cues: list[Cue]
     weights: np.ndarray
     bias: float
 
@@ -161,8 +180,7 @@ def _without_redundant(ranked: Iterable[tuple[str, int]]) -> list[str]:
     return list(chosen)
 
 
-def _select_cues(sample: DataFrame, prior: float, confirmed: int, others: int) -> dict[str, float]:
-    """The cues, each with how far it is trusted: hardly if it only just has enough evidence."""
+def _select_cues(sample: DataFrame, prior: float, confirmed: int, others: int) -> list[Cue]:
     schema = "cue string, examples long, confirmed long, others long"
     counted = sample.mapInArrow(_count_uses, schema)
     totals = counted.groupBy("cue").agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
@@ -173,9 +191,9 @@ def _select_cues(sample: DataFrame, prior: float, confirmed: int, others: int) -
         .where((seen > expected * max(MIN_PRECISION / prior, 1)) & (evidence >= MIN_EVIDENCE))
         .orderBy(evidence.desc(), F.length("cue").desc(), "cue")
     )
-    best = ranked.select("cue", "confirmed", evidence).take(32 * MAX_CUES)
-    trust = {cue: 1 - (0.9 * MIN_EVIDENCE / strength) ** 2 for cue, _, strength in best}
-    return {cue: trust[cue] for cue in _without_redundant(row[:2] for row in best)}
+    best = ranked.select("cue", "confirmed", evidence, prior * seen / expected).take(32 * MAX_CUES)
+    chosen = _without_redundant(row[:2] for row in best)
+    return [Cue.judged(cue, *standing) for cue, _, *standing in best if cue in chosen]
 
 
 def train_toxicity(
@@ -197,8 +215,7 @@ def train_toxicity(
     both = _sample(confirmed, max_confirmed, True).union(_sample(unlabelled, max_unlabelled, False))
     sample = spread(materialize_as_table(both))
     sizes = sample.agg(F.count_if("is_confirmed"), F.count_if(~F.col("is_confirmed"))).first()
-    trusted = _select_cues(sample, prior, *sizes) if all(sizes) else {}
-    cues, trust = list(trusted), np.array(list(trusted.values()))
+    cues = _select_cues(sample, prior, *sizes) if all(sizes) else []
     if not cues:
         return ToxicityModel([], np.zeros(0), np.log(prior / (1 - prior)))
 
@@ -210,10 +227,9 @@ def train_toxicity(
     described = sample.mapInArrow(describe, "is_confirmed boolean, features binary").toArrow()
     described = described.sort_by("features")
     features = flat_bytes(described["features"].combine_chunks())[0].view(np.float32)
-    features = features.reshape(-1, len(cues)) * trust
-    is_confirmed = described["is_confirmed"].to_numpy()
+    features, is_confirmed = features.reshape(-1, len(cues)), described["is_confirmed"].to_numpy()
     weights = fit_positive_unlabelled(features[is_confirmed], features[~is_confirmed], prior)
-    return ToxicityModel(cues, weights[:-1] * trust, weights[-1])
+    return ToxicityModel(cues, weights[:-1], weights[-1])
 
 
 def train_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:

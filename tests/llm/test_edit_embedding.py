@@ -1,3 +1,5 @@
+"""The texts and their edits are made up for the tests."""
+
 import random
 
 import numpy as np
