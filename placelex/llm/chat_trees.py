@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from placelex.llm.arrays import offsets_of, slices
 from placelex.llm.chat_template import format_turn, parse_turns, unescape
 from placelex.llm.corpus import text_of
-from placelex.llm.tokenizing import Encoder, Vocabulary
+from placelex.llm.tokenizing import Encoder, share_tokenizer
 
 MAX_TOKENS = 8192
 MAX_CONVERSATIONS = 1024
@@ -145,11 +145,11 @@ def build_chat_trees(
     go by role and text. Rows without ``conv_id`` belong to no conversation and are left out. Other
     columns are ignored, and no rows give no sequences.
     """
-    vocabulary = turns.sparkSession.sparkContext.broadcast(Vocabulary.read(tokenizer_file))
+    new_encoder = share_tokenizer(turns.sparkSession, tokenizer_file)
     schema = to_arrow_schema(StructType.fromDDL(_TREES))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary.value)
+        encoder = new_encoder()
         encoded = (one for batch in slices(batches, "bytes") for one in _encode(batch, encoder))
         for tree in _grow(encoded, max_tokens):
             yield pa.RecordBatch.from_pylist([tree.row()], schema)
@@ -193,11 +193,11 @@ def read_conversations(trees: DataFrame, tokenizer_file: str | None = None) -> D
     It is decoded from the tokens to which the conversation's last node attends. ``loss_text`` is
     the unescaped text of those that carry a loss.
     """
-    vocabulary = trees.sparkSession.sparkContext.broadcast(Vocabulary.read(tokenizer_file))
+    new_encoder = share_tokenizer(trees.sparkSession, tokenizer_file)
     schema = to_arrow_schema(StructType.fromDDL(_CONVERSATIONS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary.value)
+        encoder = new_encoder()
         for batch in batches:
             for tree in batch.to_struct_array():
                 yield pa.RecordBatch.from_pylist(list(_conversations_in(tree, encoder)), schema)

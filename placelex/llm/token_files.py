@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from placelex.llm import simple8b
 from placelex.llm.arrays import binaries, flat_bytes, lists, offsets_of, ranges, slices
 from placelex.llm.corpus import text_of
-from placelex.llm.tokenizing import Encoder, Vocabulary
+from placelex.llm.tokenizing import share_tokenizer
 from placelex.operators.joins import join_narrow, shuffle_width
 
 BLOCK_IDS = 256
@@ -55,10 +55,10 @@ def write_token_files(
     without one come last. Other columns are ignored, and no rows give an empty stream.
     """
     spark = documents.sparkSession
-    vocabulary = spark.sparkContext.broadcast(Vocabulary.read(tokenizer_file))
+    new_encoder = share_tokenizer(spark, tokenizer_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = Encoder(vocabulary.value), 0
+        encoder, written = new_encoder(), 0
         for batch in slices(batches):
             ids, offsets = encoder.encode(batch["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))

@@ -2,18 +2,19 @@
 
 Such a tokenizer first splits text by a fixed pattern and never merges across the splits. So texts
 are cut where that pattern is sure to split, only pieces not seen before go to the library, and the
-ids of all others are copied. The result is the library's, in about a third of the time.
+ids of all others are copied. The result is the library's, in under half the time.
 """
 
 import json
 import os
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass
 from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from placelex.llm.arrays import binaries, flat_bytes, offsets_of, ranges
@@ -116,3 +117,10 @@ class Encoder:
 
     def decode(self, ids: Sequence[int]) -> str:
         return self._tokenizer.decode(ids, skip_special_tokens=False)
+
+
+def share_tokenizer(spark: SparkSession, path: str | None) -> Callable[[], Encoder]:
+    """Broadcast a tokenizer file; return a function with which each task makes its encoder."""
+    # As plain values, because executors could not unpickle a class that they have not installed.
+    shared = spark.sparkContext.broadcast(astuple(Vocabulary.read(path)))
+    return lambda: Encoder(Vocabulary(*shared.value))

@@ -1,3 +1,4 @@
+import pickle
 from pathlib import Path
 
 import numpy as np
@@ -70,6 +71,13 @@ def test_a_tokenizer_that_splits_otherwise_is_refused():
         Vocabulary.read(str(Path(default_tokenizer_file()).with_name("word_bpe_49k.json")))
 
 
+def test_executors_need_not_have_the_library_to_receive_the_tokenizer(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", sent.append)
+    tokenizing.share_tokenizer(spark, None)
+    assert sent and b"placelex" not in pickle.dumps(sent)
+
+
 def test_the_files_hold_every_row_in_order_of_id(spark, library, output):
     rows = [(n * 37 % 200, prose(n, n), None) for n in range(200)] + odd_rows()
     rows += [(77, "said again", None)] * 100
