@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelex.functions.text import fingerprint
-from placelex.operators.joins import shuffle_width
+from placelex.operators.joins import join_lookup, shuffle_width
 
 TILE = 256
 
@@ -23,6 +23,14 @@ def basket_memberships(baskets: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_in(tiles: DataFrame, *within: str) -> DataFrame:
+    """Each ``a`` of ``firsts`` with each ``b`` of ``seconds``, or else with each later first."""
+    dealt = tiles.repartition(shuffle_width(tiles), *within, "firsts", "seconds")
+    return dealt.selectExpr("*", "posexplode(firsts) AS (at, a)").withColumn(
+        "b", F.expr("explode(coalesce(seconds, slice(firsts, at + 2, size(firsts))))")
+    )
+
+
 def count_pairs(baskets: DataFrame, *within: str, tile: int = TILE) -> DataFrame:
     """``(*within, a, b, together)``: the summed ``n`` of the baskets in which a comes before b.
 
@@ -39,11 +47,32 @@ def count_pairs(baskets: DataFrame, *within: str, tile: int = TILE) -> DataFrame
             f"slice(items, _row, {tile}) AS firsts",
             f"if(_column > _row, slice(items, _column, {tile}), NULL) AS seconds",
         )
-        .repartition(shuffle_width(baskets), *within, "firsts", "seconds")
     )
-    return (
-        tiles.selectExpr("*", "posexplode(firsts) AS (at, a)")
-        .withColumn("b", F.expr(f"explode(coalesce(seconds, slice(firsts, at + 2, {tile})))"))
-        .groupBy(*within, "a", "b")
-        .agg(F.sum("n").alias("together"))
+    return _pairs_in(tiles, *within).groupBy(*within, "a", "b").agg(F.sum("n").alias("together"))
+
+
+def count_shared_baskets(members: DataFrame, tile: int = TILE) -> DataFrame:
+    """``(a, b, together)`` with ``a < b``, from distinct rows of ``(basket, item)``.
+
+    No basket is ever gathered whole: a long one is dealt by hash into pieces of about ``tile``
+    items, and each two pieces meet in a tile of their own. Equal tiles are expanded once.
+    """
+    sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / tile).cast("int").alias("pieces"))
+    sized = join_lookup(members, sizes.where("pieces > 1"), "basket", "left").fillna({"pieces": 1})
+    pieces = sized.groupBy("basket", "pieces", F.expr("pmod(hash(item), pieces) AS piece")).agg(
+        F.sort_array(F.collect_list("item")).alias("items")
+    )
+    tiles = (
+        pieces.where("pieces > 1 OR size(items) > 1")
+        .withColumn("other", F.expr("explode(sequence(0, pieces - 1))"))
+        .withColumns({"row": F.least("piece", "other"), "column": F.greatest("piece", "other")})
+        .groupBy("basket", "row", "column")
+        .agg(
+            F.expr("max(if(piece <= other, items, NULL)) AS firsts"),
+            F.expr("max(if(piece > other, items, NULL)) AS seconds"),
+        )
+        .where("row = column OR seconds IS NOT NULL")
     )
+    pairs = _pairs_in(tiles.groupBy("firsts", "seconds").agg(F.count("*").alias("n")))
+    ordered = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "n")
+    return ordered.groupBy("a", "b").agg(F.sum("n").alias("together"))

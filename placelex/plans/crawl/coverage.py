@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from placelex.operators.components import components_by_shared_key
 from placelex.operators.joins import join_lookup
-from placelex.operators.pairs import count_pairs, distinct_baskets
+from placelex.operators.pairs import count_shared_baskets
 from placelex.plans.words import with_city_key
 from placelex.sources.tables import Tables
 from placelex.workspace import materialize
@@ -25,13 +25,10 @@ def measure_overlap(pages: DataFrame) -> DataFrame:
     """The number of shared events and the Jaccard similarity of each two seeds that share any."""
     found = materialize(seed_events(pages))
     sizes = found.groupBy("seed").agg(F.count("*").alias("events"))
-    # A basket has one entry per seed, however many pages repeat the event.
-    seeds_of_event = (
-        join_lookup(found, sizes, "seed")
-        .groupBy("event")
-        .agg(F.expr("sort_array(collect_list(struct(seed.city, seed.state, events))) AS items"))
+    members = join_lookup(found, sizes, "seed").selectExpr(
+        "event AS basket", "struct(seed.city, seed.state, events) AS item"
     )
-    return count_pairs(distinct_baskets(seeds_of_event)).selectExpr(
+    return count_shared_baskets(members).selectExpr(
         "a.city AS city_a",
         "a.state AS state_a",
         "b.city AS city_b",
