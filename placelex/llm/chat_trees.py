@@ -3,6 +3,7 @@
 Sorting conversations by their turns lists them in the depth-first order of their prefix tree: each
 shares a path with the one before it and adds the rest as new nodes. That order is cut into training
 sequences of bounded length, which also splits a tree under a very common first turn across tasks.
+A conversation too long for one task is cut between turns into pieces, before any are gathered.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,17 +21,22 @@ from placelex.llm.arrays import offsets_of, slices
 from placelex.llm.chat_template import format_turn, parse_turns, unescape
 from placelex.llm.corpus import text_of
 from placelex.llm.tokenizing import Encoder, share_tokenizer
+from placelex.operators.joins import join_narrow
+from placelex.operators.ordering import OrderedRows
+from placelex.workspace import materialize_as_table
 
 MAX_TOKENS = 8192
 MAX_CONVERSATIONS = 1024
+PIECE_BYTES = 1 << 20
 TRAINED_ROLE = "assistant"
+_MARK_BYTES = len("".join(format_turn("", "")))
 _TREES = """
     tree_id long, token_ids array<int>, position_ids array<int>, loss_weights array<int>,
     nodes array<struct<start: int, end: int, ancestors: array<struct<start: int, end: int>>>>,
-    conversations array<struct<conv_id: long, node: int>>"""
+    conversations array<struct<conv_id: long, node: int, first_turn: long>>"""
 _CONVERSATIONS = """
-    conv_id long, formatted string, turns array<struct<role: string, text: string>>,
-    loss_text string, n_tokens long"""
+    conv_id long, first_turn long, formatted string,
+    turns array<struct<role: string, text: string>>, loss_text string, n_tokens long"""
 
 
 @dataclass
@@ -40,6 +46,13 @@ class _Turn:
     is_trained: np.ndarray
 
 
+@dataclass
+class _Conversation:
+    conv_id: int
+    first_turn: int | None
+    turns: list[_Turn]
+
+
 @dataclass
 class _Node:
     turn: _Turn
@@ -67,7 +80,7 @@ class _Tree:
 
     nodes: list[_Node] = field(default_factory=list)
     path: list[_Node] = field(default_factory=list)
-    conversations: list[tuple[int, int]] = field(default_factory=list)
+    conversations: list[tuple[int, int, int | None]] = field(default_factory=list)
 
     def _shared(self, turns: list[_Turn]) -> int:
         differs = [node.turn.content != turn.content for node, turn in zip(self.path, turns)]
@@ -78,16 +91,16 @@ class _Tree:
         fits = not self.nodes or not added or self.nodes[-1].end + added <= max_tokens
         return fits and len(self.conversations) < MAX_CONVERSATIONS
 
-    def add(self, conv_id: int, turns: list[_Turn]) -> None:
-        del self.path[self._shared(turns) :]
-        for turn in turns[len(self.path) :]:
+    def add(self, added: _Conversation) -> None:
+        del self.path[self._shared(added.turns) :]
+        for turn in added.turns[len(self.path) :]:
             start = self.nodes[-1].end if self.nodes else 0
             ancestors = self.path[-1].visible_to_children() if self.path else []
             self.nodes.append(_Node(turn, len(self.nodes), start, ancestors))
             self.path.append(self.nodes[-1])
         for node in self.path:
             node.uses += 1
-        self.conversations.append((conv_id, self.path[-1].number))
+        self.conversations.append((added.conv_id, self.path[-1].number, added.first_turn))
 
     def row(self) -> dict:
         nodes = self.nodes
@@ -103,7 +116,7 @@ class _Tree:
         }
 
 
-def _encode(batch: pa.RecordBatch, encoder: Encoder) -> Iterator[tuple[int, list[_Turn]]]:
+def _encode(batch: pa.RecordBatch, encoder: Encoder) -> Iterator[_Conversation]:
     contents = [(turn["role"], turn["text"]) for turn in batch["turns"].flatten().to_pylist()]
     pieces = [piece for content in contents for piece in format_turn(*content)]
     ids, offsets = encoder.encode(pa.array(pieces, pa.string()))
@@ -114,22 +127,50 @@ def _encode(batch: pa.RecordBatch, encoder: Encoder) -> Iterator[tuple[int, list
         is_trained[text_start - start : text_end - start] = content[0] == TRAINED_ROLE
         turns.append(_Turn(content, ids[start:end], is_trained))
     bounds = pairwise(offsets_of(batch["turns"].value_lengths().to_numpy()))
-    return zip(batch["conv_id"].to_pylist(), (turns[start:end] for start, end in bounds))
+    keys = (batch[name].to_pylist() for name in ("conv_id", "first_turn"))
+    return map(_Conversation, *keys, (turns[start:end] for start, end in bounds))
 
 
-def _grow(conversations: Iterable[tuple[int, list[_Turn]]], max_tokens: int) -> Iterator[_Tree]:
+def _grow(conversations: Iterable[_Conversation], max_tokens: int) -> Iterator[_Tree]:
     tree = _Tree()
-    for conv_id, turns in conversations:
-        if not tree.has_room(turns, max_tokens):
+    for conversation in conversations:
+        if not tree.has_room(conversation.turns, max_tokens):
             yield tree
             tree = _Tree()
-        tree.add(conv_id, turns)
+        tree.add(conversation)
     if tree.nodes:
         yield tree
 
 
+def _gather(turns: DataFrame, piece_bytes: int) -> DataFrame:
+    """``(conv_id, first_turn, turns, bytes)`` per conversation, or per piece of a long one."""
+    role, text = (text_of(name).alias(name) for name in ("role", "text"))
+    rows = turns.where("conv_id IS NOT NULL").select(
+        F.col("conv_id").cast("long"),
+        F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", role, text).alias("said"),
+        (F.octet_length(role).cast("long") + F.octet_length(text) + _MARK_BYTES).alias("bytes"),
+    )
+    size = F.sum("bytes").alias("bytes")
+    sizes = rows.groupBy("conv_id").agg(size)
+    long_ids = materialize_as_table(sizes.where(F.col("bytes") > piece_bytes).select("conv_id"))
+    placed = rows.selectExpr("*", "bigint(NULL) AS place", "0L AS before")
+    if not long_ids.isEmpty():
+        # Equal rows can take any order, so any numbering spreads a much repeated one.
+        long = join_narrow(rows, long_ids, "conv_id", "semi")
+        numbered = long.withColumn("copy", F.monotonically_increasing_id())
+        ordered = OrderedRows.of(numbered, ["conv_id"], ["said", "copy"], rows_per_task=0)
+        cut = ordered.with_sum_before(place=F.lit(1), before=F.col("bytes")).rows.drop("copy")
+        placed = join_narrow(placed, long_ids, "conv_id", "anti").unionByName(cut)
+    pieces = placed.groupBy("conv_id", F.expr(f"before div {piece_bytes} AS piece"))
+    in_order = F.sort_array(F.collect_list("said")).alias("turns")
+    return pieces.agg(F.min("place").alias("first_turn"), in_order, size).drop("piece")
+
+
 def build_chat_trees(
-    turns: DataFrame, tokenizer_file: str | None = None, max_tokens: int = MAX_TOKENS
+    turns: DataFrame,
+    tokenizer_file: str | None = None,
+    max_tokens: int = MAX_TOKENS,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """One row per training sequence, from rows of ``(conv_id, turn, role, text)``.
 
@@ -140,10 +181,14 @@ def build_chat_trees(
       to each other; all ends are exclusive;
     - ``conversations``: the node at which each one ends. The first one's id is the ``tree_id``.
 
-    A conversation is never cut: one of over ``max_tokens`` gets a longer sequence. A null role or
-    text is empty. Every row is a turn, repeated ones too; rows without ``turn`` come last, and ties
-    go by role and text. Rows without ``conv_id`` belong to no conversation and are left out. Other
-    columns are ignored, and no rows give no sequences.
+    A conversation of over ``max_tokens`` gets a longer sequence. One of over ``piece_bytes`` is cut
+    between turns into pieces of about that size, and each piece is formatted like a conversation of
+    its own. Its ``first_turn`` counts the turns before it, and is null for whole conversations. No
+    turn is ever cut or left out.
+
+    A null role or text is empty. Every row is a turn, repeated ones too; rows without ``turn`` come
+    last, and ties go by role and text. Rows without ``conv_id`` belong to no conversation and are
+    left out. Other columns are ignored, and no rows give no sequences.
     """
     new_encoder = share_tokenizer(turns.sparkSession, tokenizer_file)
     schema = to_arrow_schema(StructType.fromDDL(_TREES))
@@ -154,18 +199,10 @@ def build_chat_trees(
         for tree in _grow(encoded, max_tokens):
             yield pa.RecordBatch.from_pylist([tree.row()], schema)
 
-    said = (text_of(name).alias(name) for name in ("role", "text"))
-    turn = F.struct(F.isnull("turn"), "turn", *said)
-    whole = (
-        turns.where("conv_id IS NOT NULL")
-        .groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(
-            F.sort_array(F.collect_list(turn)).alias("turns"),
-            F.sum(F.octet_length("text")).alias("bytes"),
-        )
-        .withColumn("path", F.transform("turns", lambda one: F.xxhash64(one.role, one.text)))
-    )
-    ordered = whole.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
+    path = F.transform("turns", lambda one: F.xxhash64(one.role, one.text))
+    gathered = _gather(turns, piece_bytes).withColumn("path", path)
+    order = ("path", "conv_id", "first_turn")
+    ordered = gathered.repartitionByRange(*order).sortWithinPartitions(*order)
     return ordered.drop("path").mapInArrow(build, _TREES)
 
 
@@ -184,14 +221,14 @@ def _conversations_in(tree: pa.StructScalar, encoder: Encoder) -> Iterator[dict]
             "loss_text": "".join(unescape(encoder.decode(run.tolist())) for run in runs),
             "n_tokens": len(path),
         }
-        yield from ({"conv_id": one["conv_id"], **read} for one in equals)
+        yield from (one | read for one in equals)
 
 
 def read_conversations(trees: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """``(conv_id, formatted, turns, loss_text, n_tokens)``: what a model sees of each conversation.
+    """``(conv_id, first_turn, formatted, turns, loss_text, n_tokens)`` per conversation or piece.
 
-    It is decoded from the tokens to which the conversation's last node attends. ``loss_text`` is
-    the unescaped text of those that carry a loss.
+    This is what a model sees, decoded from the tokens to which the last node attends. ``loss_text``
+    is the unescaped text of those that carry a loss.
     """
     new_encoder = share_tokenizer(trees.sparkSession, tokenizer_file)
     schema = to_arrow_schema(StructType.fromDDL(_CONVERSATIONS))

@@ -39,7 +39,7 @@ def test_shared_turns_are_emitted_once_and_branches_do_not_see_each_other(spark)
     assert len(nodes) == 6 and nodes[-1].end == len(tree.token_ids)
     assert nodes[0].ancestors == [] and nodes[3].ancestors == [(0, nodes[2].end)]
     assert nodes[5].ancestors == [(0, nodes[1].end), (nodes[4].start, nodes[4].end)]
-    for _, number in tree.conversations:
+    for _, number, _ in tree.conversations:
         spans = [*nodes[number].ancestors, nodes[number]]
         positions = [at for span in spans for at in tree.position_ids[span.start : span.end]]
         assert positions == list(range(len(positions)))
@@ -62,7 +62,7 @@ def test_every_conversation_is_read_back_whole_from_bounded_sequences(spark):
 
     trees = materialize_as_table(build_chat_trees(turns, max_tokens=500))
     for tree in trees.collect():
-        assert len(tree.token_ids) <= 500 or tree.conversations == [(-3, 0)]
+        assert len(tree.token_ids) <= 500 or tree.conversations == [(-3, 0, None)]
         assert len(tree.conversations) <= MAX_CONVERSATIONS
     found = read_conversations(trees).collect()
     assert {row.conv_id: row.turns for row in found} == conversations
@@ -71,5 +71,19 @@ def test_every_conversation_is_read_back_whole_from_bounded_sequences(spark):
         assert row.loss_text == "".join(text for role, text in row.turns if role == "assistant")
 
 
+def test_a_conversation_with_most_rows_comes_back_in_bounded_pieces(spark):
+    long = [(("user", "assistant")[n % 2], prose(n, n % 30)) for n in range(900)]
+    repeated = [(1, 900, "user", None)] * 600
+    turns = table(spark, rows_of({1: long, 2: long[:2]})[::-1] + repeated)
+    found = read_conversations(build_chat_trees(turns, piece_bytes=2000)).collect()
+
+    assert [(row.first_turn, row.turns) for row in found if row.conv_id == 2] == [(None, long[:2])]
+    said = []
+    for piece in sorted(row for row in found if row.conv_id == 1):
+        assert piece.first_turn == len(said) and len(piece.formatted) < 2300
+        said += piece.turns
+    assert said == long + [("user", "")] * 600
+
+
 def test_no_rows_give_no_sequences(spark):
     assert read_conversations(build_chat_trees(table(spark, []))).collect() == []
