@@ -7,6 +7,10 @@ clearly below zero the model is fitting noise, and the step raises it again inst
 
 The model is linear in *cues*: words, and beginnings of words, that confirmed examples hold
 significantly more often than text in general. Beginnings catch forms that training never saw.
+
+A few dozen examples miss some cues and share others by chance. So cues are chosen a second time,
+with the unlabelled texts that a first model suspects as further examples. Weights are always fitted
+to the confirmed examples alone.
 """
 
 from collections.abc import Iterable, Iterator
@@ -36,6 +40,8 @@ STEM_LENGTHS = range(3, 10)
 MIN_EVIDENCE, MIN_PRECISION, MIN_EXAMPLES = 10.0, 0.4, 3
 # A cue is beyond doubt with this much evidence and precision.
 SURE_EVIDENCE, SURE_PRECISION = 50.0, 0.8
+# Texts that score this much help to choose cues, which then need this much evidence.
+SUSPECT_SCORE, SUSPECT_EVIDENCE = 0.5, 20.0
 # A text uses a cue once for each different word that has it, up to this many times.
 MAX_USES = 4
 # How far the corrected loss may fall below zero, as a share of the prior, which is itself a guess.
@@ -180,15 +186,19 @@ def _without_redundant(ranked: Iterable[tuple[str, int]]) -> list[str]:
     return list(chosen)
 
 
-def _select_cues(sample: DataFrame, prior: float, confirmed: int, others: int) -> list[Cue]:
+def _select_cues(sample: DataFrame, prior: float, min_evidence: float) -> list[Cue]:
+    is_confirmed = F.col("is_confirmed")
+    confirmed, others = sample.agg(F.count_if(is_confirmed), F.count_if(~is_confirmed)).first()
+    if not confirmed or not others:
+        return []
     schema = "cue string, examples long, confirmed long, others long"
-    counted = sample.mapInArrow(_count_uses, schema)
+    counted = spread(sample).mapInArrow(_count_uses, schema)
     totals = counted.groupBy("cue").agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
     seen, expected = F.col("confirmed"), F.greatest("others", F.lit(1)) * (confirmed / others)
     evidence = 2 * (seen * F.ln(seen / expected) - seen + expected)
     ranked = (
         totals.where(f"cue != '' AND examples >= {MIN_EXAMPLES}")
-        .where((seen > expected * max(MIN_PRECISION / prior, 1)) & (evidence >= MIN_EVIDENCE))
+        .where((seen > expected * max(MIN_PRECISION / prior, 1)) & (evidence >= min_evidence))
         .orderBy(evidence.desc(), F.length("cue").desc(), "cue")
     )
     best = ranked.select("cue", "confirmed", evidence, prior * seen / expected).take(32 * MAX_CUES)
@@ -196,6 +206,27 @@ def _select_cues(sample: DataFrame, prior: float, confirmed: int, others: int) -
     return [Cue.judged(cue, *standing) for cue, _, *standing in best if cue in chosen]
 
 
+def _fit(sample: DataFrame, cues: list[Cue], prior: float) -> ToxicityModel:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            features = row_binaries(_features(batch["text"], cues))
+            yield batch.select(["is_confirmed"]).append_column("features", features)
+
+    described = spread(sample).mapInArrow(describe, "is_confirmed boolean, features binary")
+    described = described.toArrow().sort_by("features")
+    features = flat_bytes(described["features"].combine_chunks())[0].view(np.float32)
+    features, is_confirmed = features.reshape(-1, len(cues)), described["is_confirmed"].to_numpy()
+    weights = fit_positive_unlabelled(features[is_confirmed], features[~is_confirmed], prior)
+    return ToxicityModel(cues, weights[:-1], weights[-1])
+
+
+def _with_suspects(sample: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The sample, with the unlabelled texts that ``model`` suspects among its examples too."""
+    examples = spread(sample).where(F.col("is_confirmed") | (model.score() >= SUSPECT_SCORE))
+    examples = materialize_as_table(examples.withColumn("is_confirmed", F.lit(True)).distinct())
+    return examples.union(sample.where("NOT is_confirmed"))
+
+
 def train_toxicity(
     confirmed: DataFrame,
     unlabelled: DataFrame,
@@ -213,23 +244,13 @@ def train_toxicity(
     if not 0 < prior < 1:
         raise ValueError("the prior is a share between 0 and 1")
     both = _sample(confirmed, max_confirmed, True).union(_sample(unlabelled, max_unlabelled, False))
-    sample = spread(materialize_as_table(both))
-    sizes = sample.agg(F.count_if("is_confirmed"), F.count_if(~F.col("is_confirmed"))).first()
-    cues = _select_cues(sample, prior, *sizes) if all(sizes) else []
+    sample = materialize_as_table(both)
+    cues = _select_cues(sample, prior, MIN_EVIDENCE)
     if not cues:
         return ToxicityModel([], np.zeros(0), np.log(prior / (1 - prior)))
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            features = row_binaries(_features(batch["text"], cues))
-            yield batch.select(["is_confirmed"]).append_column("features", features)
-
-    described = sample.mapInArrow(describe, "is_confirmed boolean, features binary").toArrow()
-    described = described.sort_by("features")
-    features = flat_bytes(described["features"].combine_chunks())[0].view(np.float32)
-    features, is_confirmed = features.reshape(-1, len(cues)), described["is_confirmed"].to_numpy()
-    weights = fit_positive_unlabelled(features[is_confirmed], features[~is_confirmed], prior)
-    return ToxicityModel(cues, weights[:-1], weights[-1])
+    first = _fit(sample, cues, prior)
+    cues = _select_cues(_with_suspects(sample, first), prior, SUSPECT_EVIDENCE)
+    return _fit(sample, cues, prior) if cues else first
 
 
 def train_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:

@@ -42,6 +42,16 @@ def test_unconfirmed_toxic_texts_go_even_in_forms_never_seen(spark):
     assert scores[-5] == scores[-4] and all(0 <= score <= 1 for score in scores.values())
 
 
+def test_a_word_that_no_confirmed_example_holds_is_learned_from_its_company(spark):
+    def text(n: int) -> str:
+        return prose(n, 60) + (" blorf blorf" + " snargle snargle" * (n >= 100)) * (n % 5 == 0)
+
+    table = documents(spark, [(n, text(n), "web") for n in range(500)])
+    model = train_on_labels(table, labels(spark, [(n, int(n % 5 == 0)) for n in range(100)]))
+    unseen = [(1, prose(601, 60) + " snargle" * 4, "web"), (2, prose(602, 60), "web")]
+    assert [row.doc_id for row in drop_toxic(documents(spark, unseen), model).collect()] == [2]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)], [(1, "some words", None)]])
 def test_without_evidence_every_text_scores_the_prior(spark, rows):
     table = documents(spark, rows)
