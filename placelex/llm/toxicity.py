@@ -11,6 +11,9 @@ significantly more often than text in general. Beginnings catch forms that train
 A few dozen examples miss some cues and share others by chance. So cues are chosen a second time,
 with the unlabelled texts that a first model suspects as further examples. Weights are always fitted
 to the confirmed examples alone.
+
+Only the examples are sampled. Cues are counted in the whole corpus, and every text enters the risk:
+the corpus is hashed into blocks, each is fitted against all examples, and the weights are averaged.
 """
 
 from collections.abc import Iterable, Iterator
@@ -26,13 +29,14 @@ from pyspark.sql import functions as F
 from placelex.llm.arrays import binaries, flat_bytes, owners, row_binaries, run_starts, slices
 from placelex.llm.corpus import text_of
 from placelex.llm.words import Words
-from placelex.operators.joins import join_narrow
+from placelex.operators.copies import one_row_per_id
+from placelex.operators.joins import join_narrow, shuffle_width
 from placelex.sources.tables import spread
 from placelex.workspace import materialize_as_table
 
 THRESHOLD = 0.7
-MAX_CONFIRMED = 4_000
-MAX_UNLABELLED = 16_000
+MAX_EXAMPLES = 4_000
+BLOCK_TEXTS = 16_000
 MAX_CUES = 128
 STEM_LENGTHS = range(3, 10)
 # What a cue needs: twice the log-likelihood ratio of its uses in confirmed examples against those
@@ -50,16 +54,19 @@ _STEPS, _LEARNING_RATE, _WEIGHT_DECAY, _POOLING = 400, 0.1, 1e-5, 0.05
 _SPACED = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
-def _candidates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-    """Each word's text and number, and by number the word and its beginnings, in lower case."""
+def _words(texts: pa.Array) -> Words:
     data, offsets = flat_bytes(texts)
-    words = Words.of(binaries(np.frombuffer(data.tobytes().translate(_SPACED), np.uint8), offsets))
-    encoded = words.strings().view(pa.string()).dictionary_encode()
+    return Words.of(binaries(np.frombuffer(data.tobytes().translate(_SPACED), np.uint8), offsets))
+
+
+def _forms(words: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+    """Each word's number, and by number the word and its beginnings (or null), in lower case."""
+    encoded = words.view(pa.string()).dictionary_encode()
     # The closing space tells a whole word from the same letters at the start of a longer one.
     whole = pc.binary_join_element_wise(pc.utf8_lower(encoded.dictionary), "", " ")
     stems = [pc.utf8_slice_codeunits(whole, 0, length) for length in STEM_LENGTHS]
-    proper = [pc.if_else(pc.equal(stem, whole), "", stem) for stem in stems]
-    return owners(words.counts), encoded.indices.to_numpy(), [whole, *proper]
+    proper = [pc.if_else(pc.equal(stem, whole), None, stem) for stem in stems]
+    return encoded.indices.to_numpy(), [whole, *proper]
 
 
 class Cue(NamedTuple):
@@ -76,15 +83,26 @@ class Cue(NamedTuple):
         return cls(spelling, 1 - (0.9 * MIN_EVIDENCE / evidence) ** 2, 0.2 * is_sure)
 
 
+def _beginning_like(words: Words, cues: list[Cue]) -> np.ndarray:
+    """The words that their first three bytes do not rule out; five bits of each ignore case."""
+    possible = np.zeros((32, 32, 32), bool)
+    for cue in cues:
+        possible[tuple(byte & 31 for byte in cue.spelling.encode()[:3])] = True
+    a, b, c = (words.data.take(words.starts + step, mode="clip") for step in range(3))
+    return np.flatnonzero(possible[a & 31, b & 31, c & 31] | ((a | b | c) > 127))
+
+
 def _features(texts: pa.Array, cues: list[Cue]) -> np.ndarray:
     """Each cue's damped density in each text."""
-    text, word, forms = _candidates(texts)
+    words = _words(texts)
+    chosen = _beginning_like(words, cues)
+    text, lengths = owners(words.counts)[chosen], words.counts
+    word, forms = _forms(words.passages(chosen, 1))
     spellings = pa.array([cue.spelling for cue in cues], pa.string())
     counts = np.zeros((len(texts), len(cues)))
     for form in forms:
         found = pc.index_in(form, spellings).fill_null(-1).to_numpy()[word]
         np.add.at(counts, (text[found >= 0], found[found >= 0]), 1)
-    lengths = np.bincount(text, minlength=len(texts))
     worth = np.maximum(300 / (lengths[:, None] + 100), [cue.floor for cue in cues])
     return (np.log1p(counts * worth) * [cue.trust for cue in cues]).astype(np.float32)
 
@@ -145,33 +163,49 @@ def fit_positive_unlabelled(
     return weights
 
 
-def _sample(documents: DataFrame, size: int, is_confirmed: bool) -> DataFrame:
-    """About ``size`` different texts at most, chosen by their hash."""
-    texts = documents.select(text_of().alias("text"), F.lit(is_confirmed).alias("is_confirmed"))
-    different = texts.agg(F.approx_count_distinct("text")).first()[0]
-    draw = F.shiftrightunsigned(F.xxhash64("is_confirmed", "text"), 11) / 2**53
-    return texts.where(draw * different <= size).distinct()
-
-
-def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each possible cue's uses in the confirmed and in the other texts of each slice."""
-    for batch in slices(batches):
-        text, word, forms = _candidates(batch["text"])
-        held = np.sort(text << 32 | word)
-        text, word = np.divmod(held[run_starts(held)], 1 << 32)
-        cues = pa.concat_arrays(forms).dictionary_encode()
-        numbers = cues.indices.to_numpy().astype(np.int64).reshape(len(forms), -1)
-        pairs, uses = np.unique(numbers[:, word] << 32 | text, return_counts=True)
-        cue, text = np.divmod(pairs, 1 << 32)
-        uses = np.minimum(uses, MAX_USES)
-        is_confirmed = batch["is_confirmed"].to_numpy(zero_copy_only=False)[text]
-        parts = {
-            "examples": is_confirmed,
-            "confirmed": uses * is_confirmed,
-            "others": uses * ~is_confirmed,
-        }
-        sums = {name: np.bincount(cue, part).astype(np.int64) for name, part in parts.items()}
-        yield pa.record_batch({"cue": cues.dictionary, **sums})
+@dataclass(frozen=True)
+class _Texts:
+    """``(text, hash)`` of all ``rows`` and of the ``different`` ones, which number ``size``."""
+
+    rows: DataFrame
+    different: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, documents: DataFrame) -> "_Texts":
+        rows = _hashed(spread(documents.select("text")))
+        return cls(rows, one_row_per_id(rows, "hash"), rows.select("hash").distinct().count())
+
+
+def _hashed(documents: DataFrame) -> DataFrame:
+    return documents.select(text_of().alias("text")).withColumn("hash", F.xxhash64("text"))
+
+
+def _sample(texts: DataFrame, size: int) -> DataFrame:
+    """The ``size`` different texts with the least hashes."""
+    texts = materialize_as_table(texts)
+    least = texts.select("hash").distinct().orderBy("hash").limit(size)
+    return materialize_as_table(texts.join(F.broadcast(least), "hash", "semi").distinct())
+
+
+def _uses(texts: DataFrame) -> DataFrame:
+    """Partial counts of each possible cue's ``uses`` and of the texts that are its ``holders``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = _words(batch["text"])
+            word, forms = _forms(words.strings())
+            held = np.sort(owners(words.counts) << 32 | word)
+            text, word = np.divmod(held[run_starts(held)], 1 << 32)
+            cues = pa.concat_arrays(forms).dictionary_encode()
+            numbers = cues.indices.fill_null(-1).to_numpy().astype(np.int64)
+            pairs = numbers.reshape(len(forms), -1)[:, word] << 32 | text
+            pairs, uses = np.unique(pairs[pairs >= 0], return_counts=True)
+            uses = np.bincount(pairs >> 32, np.minimum(uses, MAX_USES)).astype(np.int64)
+            holders = np.bincount(pairs >> 32)
+            yield pa.record_batch({"cue": cues.dictionary, "holders": holders, "uses": uses})
+
+    return texts.select("text").mapInArrow(count, "cue string, holders long, uses long")
 
 
 def _without_redundant(ranked: Iterable[tuple[str, int]]) -> list[str]:
@@ -186,71 +220,91 @@ def _without_redundant(ranked: Iterable[tuple[str, int]]) -> list[str]:
     return list(chosen)
 
 
-def _select_cues(sample: DataFrame, prior: float, min_evidence: float) -> list[Cue]:
-    is_confirmed = F.col("is_confirmed")
-    confirmed, others = sample.agg(F.count_if(is_confirmed), F.count_if(~is_confirmed)).first()
-    if not confirmed or not others:
+def _select_cues(examples: DataFrame, corpus: _Texts, prior: float, needed: float) -> list[Cue]:
+    """The best cues with the ``needed`` evidence, by their uses in examples and corpus."""
+    if not corpus.size:
+        return []
+    totals = _uses(spread(examples)).groupBy("cue")
+    totals = totals.agg(F.sum("holders").alias("holders"), F.sum("uses").alias("seen"))
+    candidates = materialize_as_table(totals.where(F.col("holders") >= MIN_EXAMPLES))
+    if candidates.isEmpty():
         return []
-    schema = "cue string, examples long, confirmed long, others long"
-    counted = spread(sample).mapInArrow(_count_uses, schema)
-    totals = counted.groupBy("cue").agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
-    seen, expected = F.col("confirmed"), F.greatest("others", F.lit(1)) * (confirmed / others)
+    key = F.xxhash64("cue").alias("key")
+    usual = join_narrow(_uses(corpus.different).select(key, "uses"), candidates.select(key), "key")
+    usual = usual.groupBy("key").agg(F.sum("uses").alias("uses"))
+    seen, expected = F.col("seen"), F.greatest("uses", F.lit(1)) * (examples.count() / corpus.size)
     evidence = 2 * (seen * F.ln(seen / expected) - seen + expected)
     ranked = (
-        totals.where(f"cue != '' AND examples >= {MIN_EXAMPLES}")
-        .where((seen > expected * max(MIN_PRECISION / prior, 1)) & (evidence >= min_evidence))
+        candidates.select("*", key)
+        .join(usual, "key", "left")
+        .where((seen > expected * max(MIN_PRECISION / prior, 1)) & (evidence >= needed))
         .orderBy(evidence.desc(), F.length("cue").desc(), "cue")
     )
-    best = ranked.select("cue", "confirmed", evidence, prior * seen / expected).take(32 * MAX_CUES)
+    best = ranked.select("cue", "seen", evidence, prior * seen / expected).take(32 * MAX_CUES)
     chosen = _without_redundant(row[:2] for row in best)
     return [Cue.judged(cue, *standing) for cue, _, *standing in best if cue in chosen]
 
 
-def _fit(sample: DataFrame, cues: list[Cue], prior: float) -> ToxicityModel:
+def _described(texts: DataFrame, cues: list[Cue]) -> DataFrame:
+    """``(hash, features)`` of each text."""
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             features = row_binaries(_features(batch["text"], cues))
-            yield batch.select(["is_confirmed"]).append_column("features", features)
+            yield batch.select(["hash"]).append_column("features", features)
+
+    return texts.mapInArrow(describe, "hash long, features binary")
 
-    described = spread(sample).mapInArrow(describe, "is_confirmed boolean, features binary")
-    described = described.toArrow().sort_by("features")
-    features = flat_bytes(described["features"].combine_chunks())[0].view(np.float32)
-    features, is_confirmed = features.reshape(-1, len(cues)), described["is_confirmed"].to_numpy()
-    weights = fit_positive_unlabelled(features[is_confirmed], features[~is_confirmed], prior)
-    return ToxicityModel(cues, weights[:-1], weights[-1])
 
+def _matrix(described: pa.Table) -> np.ndarray:
+    features = described.sort_by("features")["features"].combine_chunks()
+    return flat_bytes(features)[0].view(np.float32).reshape(len(features), -1)
 
-def _with_suspects(sample: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The sample, with the unlabelled texts that ``model`` suspects among its examples too."""
-    examples = spread(sample).where(F.col("is_confirmed") | (model.score() >= SUSPECT_SCORE))
-    examples = materialize_as_table(examples.withColumn("is_confirmed", F.lit(True)).distinct())
-    return examples.union(sample.where("NOT is_confirmed"))
+
+def _fit(
+    examples: DataFrame, corpus: _Texts, cues: list[Cue], prior: float, block_texts: int
+) -> ToxicityModel:
+    positive = _matrix(_described(spread(examples), cues).toArrow())
+
+    def fit_block(block: pa.Table) -> pa.Table:
+        weights = fit_positive_unlabelled(positive, _matrix(block), prior)
+        return pa.table({"place": np.arange(len(weights)), "weight": weights})
+
+    block = F.pmod("hash", F.lit(-(-corpus.size // block_texts)))
+    described = _described(corpus.rows, cues).distinct().withColumn("block", block)
+    blocks = described.repartition(shuffle_width(described), "block").groupBy("block")
+    fitted = blocks.applyInArrow(fit_block, "place long, weight double")
+    # Decimals add up to the same in any order.
+    mean = F.avg(F.col("weight").cast("decimal(20, 12)")).cast("double").alias("weight")
+    weights = fitted.groupBy("place").agg(mean).toArrow().sort_by("place")["weight"].to_numpy()
+    return ToxicityModel(cues, weights[:-1], weights[-1])
 
 
 def train_toxicity(
     confirmed: DataFrame,
     unlabelled: DataFrame,
     prior: float,
-    max_confirmed: int = MAX_CONFIRMED,
-    max_unlabelled: int = MAX_UNLABELLED,
+    max_examples: int = MAX_EXAMPLES,
+    block_texts: int = BLOCK_TEXTS,
 ) -> ToxicityModel:
     """Learn from the ``text`` of toxic documents and of a corpus whose toxic share is ``prior``.
 
-    The model is fitted on hash samples of about ``max_confirmed`` and ``max_unlabelled`` whole
-    texts, of which only ``MAX_CUES`` numbers each leave the cluster. Repeated texts count once,
-    null is empty and other columns are ignored. Without any cue, as when a table is empty, every
-    text scores the prior.
+    At most ``max_examples`` confirmed texts are used, and as many suspected ones, chosen by hash.
+    All of the corpus is, about ``block_texts`` to a task. Repeated texts count once, null is empty
+    and other columns are ignored. Without any cue, as when a table is empty, every text scores the
+    prior.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior is a share between 0 and 1")
-    both = _sample(confirmed, max_confirmed, True).union(_sample(unlabelled, max_unlabelled, False))
-    sample = materialize_as_table(both)
-    cues = _select_cues(sample, prior, MIN_EVIDENCE)
+    examples, corpus = _sample(_hashed(confirmed), max_examples), _Texts.of(unlabelled)
+    cues = _select_cues(examples, corpus, prior, MIN_EVIDENCE)
     if not cues:
         return ToxicityModel([], np.zeros(0), np.log(prior / (1 - prior)))
-    first = _fit(sample, cues, prior)
-    cues = _select_cues(_with_suspects(sample, first), prior, SUSPECT_EVIDENCE)
-    return _fit(sample, cues, prior) if cues else first
+    first = _fit(examples, corpus, cues, prior, block_texts)
+    suspects = _sample(corpus.rows.where(first.score() >= SUSPECT_SCORE), max_examples)
+    widened = materialize_as_table(examples.unionByName(suspects).distinct())
+    cues = _select_cues(widened, corpus, prior, SUSPECT_EVIDENCE)
+    return _fit(examples, corpus, cues, prior, block_texts) if cues else first
 
 
 def train_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:

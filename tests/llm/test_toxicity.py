@@ -52,6 +52,24 @@ def test_a_word_that_no_confirmed_example_holds_is_learned_from_its_company(spar
     assert [row.doc_id for row in drop_toxic(documents(spark, unseen), model).collect()] == [2]
 
 
+def test_every_text_of_a_corpus_of_many_blocks_counts_and_copies_count_once(spark):
+    def text(n: int) -> str:
+        return prose(n, 60) + " Ärgle ärgle" * (n % 5 == 0)
+
+    rows = [(n, text(n), "web") for n in range(600)]
+    confirmed = documents(spark, rows[:300:5])
+
+    def trained(corpus):
+        return train_toxicity(confirmed, documents(spark, corpus), 0.2, 40, block_texts=150)
+
+    model = trained(rows)
+    kept = drop_toxic(documents(spark, rows), model).collect()
+    assert [row.doc_id for row in kept] == [n for n in range(600) if n % 5]
+    flooded = trained([(600 + n, text(0), "web") for n in range(300)] + rows[::-1])
+    assert (flooded.cues, flooded.bias) == (model.cues, model.bias)
+    assert trained(rows[:-1] + [(599, text(600), "web")]).cues != model.cues
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)], [(1, "some words", None)]])
 def test_without_evidence_every_text_scores_the_prior(spark, rows):
     table = documents(spark, rows)
