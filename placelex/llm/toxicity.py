@@ -46,7 +46,7 @@ MIN_EVIDENCE, MIN_PRECISION, MIN_EXAMPLES = 10.0, 0.4, 3
 SURE_EVIDENCE, SURE_PRECISION = 50.0, 0.8
 # Texts that score this much help to choose cues, which then need this much evidence.
 SUSPECT_SCORE, SUSPECT_EVIDENCE = 0.5, 20.0
-# A text uses a cue once for each different word that has it, up to this many times.
+# A text uses a cue once for each different word that has it; an example at most this many times.
 MAX_USES = 4
 # How far the corrected loss may fall below zero, as a share of the prior, which is itself a guess.
 TOLERANCE = 0.15
@@ -141,13 +141,17 @@ def fit_positive_unlabelled(
     bounded, so that the difference which estimates it cannot run away. The fewer the positives, the
     more the weights are drawn to their mean.
     """
+    # Most texts have no cue at all, and one row stands for them.
+    with_cues = unlabelled[unlabelled.any(axis=1)]
+    shares = np.append(np.ones(len(with_cues)), len(unlabelled) - len(with_cues)) / len(unlabelled)
+    unlabelled = np.pad(with_cues, [(0, 1), (0, 0)])
     positive, unlabelled = (np.c_[rows, np.ones(len(rows))] for rows in (positive, unlabelled))
     weights, mean, square = np.zeros((3, positive.shape[1]))
     weights[-1] = np.log(prior / (1 - prior))
     for step in range(1, _STEPS + 1):
         on_positive, on_all = _sigmoid(positive @ weights), _sigmoid(unlabelled @ weights)
-        negative_risk = on_all.mean() - prior * on_positive.mean()
-        gradient = (on_all * (1 - on_all)) @ unlabelled / len(unlabelled)
+        negative_risk = shares @ on_all - prior * on_positive.mean()
+        gradient = (shares * on_all * (1 - on_all)) @ unlabelled
         gradient -= prior * (on_positive * (1 - on_positive)) @ positive / len(positive)
         if negative_risk < -TOLERANCE * prior:
             gradient = -gradient
@@ -163,20 +167,6 @@ def fit_positive_unlabelled(
     return weights
 
 
-@dataclass(frozen=True)
-class _Texts:
-    """``(text, hash)`` of all ``rows`` and of the ``different`` ones, which number ``size``."""
-
-    rows: DataFrame
-    different: DataFrame
-    size: int
-
-    @classmethod
-    def of(cls, documents: DataFrame) -> "_Texts":
-        rows = _hashed(spread(documents.select("text")))
-        return cls(rows, one_row_per_id(rows, "hash"), rows.select("hash").distinct().count())
-
-
 def _hashed(documents: DataFrame) -> DataFrame:
     return documents.select(text_of().alias("text")).withColumn("hash", F.xxhash64("text"))
 
@@ -188,6 +178,43 @@ def _sample(texts: DataFrame, size: int) -> DataFrame:
     return materialize_as_table(texts.join(F.broadcast(least), "hash", "semi").distinct())
 
 
+def _held(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of a text and the number of one of its words."""
+    held = np.sort(owners(words.counts) << 32 | numbers)
+    held = held[run_starts(held)]
+    return held >> 32, held & 0xFFFFFFFF
+
+
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        words = _words(batch["text"])
+        encoded = words.strings().view(pa.string()).dictionary_encode()
+        holders = np.bincount(_held(words, encoded.indices.to_numpy())[1])
+        yield pa.record_batch({"word": pc.utf8_lower(encoded.dictionary), "holders": holders})
+
+
+@dataclass(frozen=True)
+class _Corpus:
+    """All ``rows`` as ``(text, hash)``; the number of different texts and their ``(cue, uses)``."""
+
+    rows: DataFrame
+    size: int
+    uses: DataFrame
+
+    @classmethod
+    def of(cls, documents: DataFrame) -> "_Corpus":
+        """Texts are read for whole words only; beginnings are added up from the vocabulary."""
+        rows = _hashed(spread(documents.select("text")))
+        different = one_row_per_id(rows, "hash").select("text")
+        counted = different.mapInArrow(_count_holders, "word string, holders long")
+        words = counted.groupBy("word").agg(F.sum("holders").alias("holders"))
+        stems = (F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in STEM_LENGTHS)
+        cue = F.explode(F.array(F.concat("word", F.lit(" ")), *stems))
+        cues = words.withColumn("cue", cue).where("cue IS NOT NULL")
+        uses = materialize_as_table(cues.groupBy("cue").agg(F.sum("holders").alias("uses")))
+        return cls(rows, rows.select("hash").distinct().count(), uses)
+
+
 def _uses(texts: DataFrame) -> DataFrame:
     """Partial counts of each possible cue's ``uses`` and of the texts that are its ``holders``."""
 
@@ -195,8 +222,7 @@ def _uses(texts: DataFrame) -> DataFrame:
         for batch in slices(batches):
             words = _words(batch["text"])
             word, forms = _forms(words.strings())
-            held = np.sort(owners(words.counts) << 32 | word)
-            text, word = np.divmod(held[run_starts(held)], 1 << 32)
+            text, word = _held(words, word)
             cues = pa.concat_arrays(forms).dictionary_encode()
             numbers = cues.indices.fill_null(-1).to_numpy().astype(np.int64)
             pairs = numbers.reshape(len(forms), -1)[:, word] << 32 | text
@@ -220,23 +246,17 @@ def _without_redundant(ranked: Iterable[tuple[str, int]]) -> list[str]:
     return list(chosen)
 
 
-def _select_cues(examples: DataFrame, corpus: _Texts, prior: float, needed: float) -> list[Cue]:
+def _select_cues(examples: DataFrame, corpus: _Corpus, prior: float, needed: float) -> list[Cue]:
     """The best cues with the ``needed`` evidence, by their uses in examples and corpus."""
     if not corpus.size:
         return []
     totals = _uses(spread(examples)).groupBy("cue")
     totals = totals.agg(F.sum("holders").alias("holders"), F.sum("uses").alias("seen"))
-    candidates = materialize_as_table(totals.where(F.col("holders") >= MIN_EXAMPLES))
-    if candidates.isEmpty():
-        return []
-    key = F.xxhash64("cue").alias("key")
-    usual = join_narrow(_uses(corpus.different).select(key, "uses"), candidates.select(key), "key")
-    usual = usual.groupBy("key").agg(F.sum("uses").alias("uses"))
     seen, expected = F.col("seen"), F.greatest("uses", F.lit(1)) * (examples.count() / corpus.size)
     evidence = 2 * (seen * F.ln(seen / expected) - seen + expected)
     ranked = (
-        candidates.select("*", key)
-        .join(usual, "key", "left")
+        totals.where(F.col("holders") >= MIN_EXAMPLES)
+        .join(corpus.uses, "cue", "left")
         .where((seen > expected * max(MIN_PRECISION / prior, 1)) & (evidence >= needed))
         .orderBy(evidence.desc(), F.length("cue").desc(), "cue")
     )
@@ -262,7 +282,7 @@ def _matrix(described: pa.Table) -> np.ndarray:
 
 
 def _fit(
-    examples: DataFrame, corpus: _Texts, cues: list[Cue], prior: float, block_texts: int
+    examples: DataFrame, corpus: _Corpus, cues: list[Cue], prior: float, block_texts: int
 ) -> ToxicityModel:
     positive = _matrix(_described(spread(examples), cues).toArrow())
 
@@ -296,7 +316,7 @@ def train_toxicity(
     """
     if not 0 < prior < 1:
         raise ValueError("the prior is a share between 0 and 1")
-    examples, corpus = _sample(_hashed(confirmed), max_examples), _Texts.of(unlabelled)
+    examples, corpus = _sample(_hashed(confirmed), max_examples), _Corpus.of(unlabelled)
     cues = _select_cues(examples, corpus, prior, MIN_EVIDENCE)
     if not cues:
         return ToxicityModel([], np.zeros(0), np.log(prior / (1 - prior)))
