@@ -14,6 +14,8 @@ to the confirmed examples alone.
 
 Only the examples are sampled. Cues are counted in the whole corpus, and every text enters the risk:
 the corpus is hashed into blocks, each is fitted against all examples, and the weights are averaged.
+Every cue with enough evidence is kept, so features are sparse. Near copies share the weight of one
+text; otherwise all words of a much copied toxic text would pass for cues.
 """
 
 from collections.abc import Iterable, Iterator
@@ -26,18 +28,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelex.llm.arrays import binaries, flat_bytes, owners, row_binaries, run_starts, slices
+from placelex.llm.arrays import binaries, flat_bytes, owners, run_starts, slices
 from placelex.llm.corpus import text_of
+from placelex.llm.near_copies import copy_groups, copy_shares, with_shares
 from placelex.llm.words import Words
 from placelex.operators.copies import one_row_per_id
-from placelex.operators.joins import join_narrow, shuffle_width
+from placelex.operators.joins import join_lookup, join_narrow, shuffle_width
 from placelex.sources.tables import spread
 from placelex.workspace import materialize_as_table
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 4_000
 BLOCK_TEXTS = 16_000
-MAX_CUES = 128
 STEM_LENGTHS = range(3, 10)
 # What a cue needs: twice the log-likelihood ratio of its uses in confirmed examples against those
 # that chance gives, the estimated toxic share of its uses, and examples that hold it.
@@ -52,6 +54,7 @@ MAX_USES = 4
 TOLERANCE = 0.15
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY, _POOLING = 400, 0.1, 1e-5, 0.05
 _SPACED = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+_ENTRY = np.dtype([("cue", np.int32), ("value", np.float32)])
 
 
 def _words(texts: pa.Array) -> Words:
@@ -83,28 +86,60 @@ class Cue(NamedTuple):
         return cls(spelling, 1 - (0.9 * MIN_EVIDENCE / evidence) ** 2, 0.2 * is_sure)
 
 
-def _beginning_like(words: Words, cues: list[Cue]) -> np.ndarray:
-    """The words that their first three bytes do not rule out; five bits of each ignore case."""
-    possible = np.zeros((32, 32, 32), bool)
-    for cue in cues:
-        possible[tuple(byte & 31 for byte in cue.spelling.encode()[:3])] = True
-    a, b, c = (words.data.take(words.starts + step, mode="clip") for step in range(3))
-    return np.flatnonzero(possible[a & 31, b & 31, c & 31] | ((a | b | c) > 127))
+@dataclass(frozen=True)
+class _Features:
+    """The entries that are not zero in a matrix of texts by cues, row after row."""
 
+    text: np.ndarray
+    cue: np.ndarray
+    value: np.ndarray
+    shape: tuple[int, int]
 
-def _features(texts: pa.Array, cues: list[Cue]) -> np.ndarray:
-    """Each cue's damped density in each text."""
-    words = _words(texts)
-    chosen = _beginning_like(words, cues)
-    text, lengths = owners(words.counts)[chosen], words.counts
-    word, forms = _forms(words.passages(chosen, 1))
-    spellings = pa.array([cue.spelling for cue in cues], pa.string())
-    counts = np.zeros((len(texts), len(cues)))
-    for form in forms:
-        found = pc.index_in(form, spellings).fill_null(-1).to_numpy()[word]
-        np.add.at(counts, (text[found >= 0], found[found >= 0]), 1)
-    worth = np.maximum(300 / (lengths[:, None] + 100), [cue.floor for cue in cues])
-    return (np.log1p(counts * worth) * [cue.trust for cue in cues]).astype(np.float32)
+    @classmethod
+    def of(cls, rows: "np.ndarray | _Features") -> "_Features":
+        if isinstance(rows, np.ndarray):
+            return cls(*np.nonzero(rows), rows[rows != 0], rows.shape)
+        return rows
+
+    def margins(self, weights: np.ndarray, bias: float) -> np.ndarray:
+        return np.bincount(self.text, self.value * weights[self.cue], self.shape[0]) + bias
+
+    def gradient(self, slopes: np.ndarray) -> np.ndarray:
+        """By the weights and, last, the bias, of a loss with these ``slopes`` by the margins."""
+        by_weights = np.bincount(self.cue, self.value * slopes[self.text], self.shape[1])
+        return np.append(by_weights, slopes.sum())
+
+
+class _CueTable:
+    """Cues as arrays, in which the words of many texts are looked up at once."""
+
+    def __init__(self, cues: list[Cue]) -> None:
+        self.spellings = pa.array([cue.spelling for cue in cues], pa.string())
+        self.trust = np.array([cue.trust for cue in cues])
+        self.floor = np.array([cue.floor for cue in cues])
+        self.possible = np.zeros((32, 32, 32), bool)
+        for cue in cues:
+            self.possible[tuple(byte & 31 for byte in cue.spelling.encode()[:3])] = True
+
+    def _beginning_like(self, words: Words) -> np.ndarray:
+        """The words that their first three bytes do not rule out; five bits of each ignore case."""
+        a, b, c = (words.data.take(words.starts + step, mode="clip") for step in range(3))
+        return np.flatnonzero(self.possible[a & 31, b & 31, c & 31] | ((a | b | c) > 127))
+
+    def features(self, texts: pa.Array) -> _Features:
+        """Each cue's damped density in each text."""
+        words = _words(texts)
+        chosen = self._beginning_like(words)
+        word, forms = _forms(words.passages(chosen, 1))
+        numbers = pc.index_in(pa.concat_arrays(forms), self.spellings).fill_null(-1).to_numpy()
+        found = numbers.reshape(len(forms), -1)[:, word]
+        form, use = np.nonzero(found >= 0)
+        pairs = owners(words.counts)[chosen[use]] << 32 | found[form, use]
+        pairs, counts = np.unique(pairs, return_counts=True)
+        text, cue = pairs >> 32, pairs & 0xFFFFFFFF
+        worth = np.maximum(300 / (words.counts[text] + 100), self.floor[cue])
+        value = (np.log1p(counts * worth) * self.trust[cue]).astype(np.float32)
+        return _Features(text, cue, value, (len(texts), len(self.spellings)))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -119,10 +154,10 @@ class ToxicityModel:
 
     def score(self, text: Column | str = "text") -> Column:
         """How likely the whole text is toxic, from 0 to 1; null scores as the empty text does."""
+        table, weights, bias = _CueTable(self.cues), self.weights, self.bias
 
         def score_slice(batch: pa.RecordBatch) -> np.ndarray:
-            # A row sum, unlike a matrix product, does not depend on a text's place in its batch.
-            return _sigmoid((_features(batch["text"], self.cues) * self.weights).sum(1) + self.bias)
+            return _sigmoid(table.features(batch["text"]).margins(weights, bias))
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -133,32 +168,36 @@ class ToxicityModel:
 
 
 def fit_positive_unlabelled(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float
+    positive: np.ndarray | _Features,
+    unlabelled: np.ndarray | _Features,
+    prior: float,
+    shares: np.ndarray | None = None,
 ) -> np.ndarray:
     """Non-negative weights and, last, a bias that minimise the non-negative PU risk, by Adam.
 
     Missing a positive costs the logistic loss. Flagging a negative costs the sigmoid loss, which is
     bounded, so that the difference which estimates it cannot run away. The fewer the positives, the
-    more the weights are drawn to their mean.
+    more the weights are drawn to their mean. Unlabelled rows weigh their ``shares``, or all alike.
     """
-    # Most texts have no cue at all, and one row stands for them.
-    with_cues = unlabelled[unlabelled.any(axis=1)]
-    shares = np.append(np.ones(len(with_cues)), len(unlabelled) - len(with_cues)) / len(unlabelled)
-    unlabelled = np.pad(with_cues, [(0, 1), (0, 0)])
-    positive, unlabelled = (np.c_[rows, np.ones(len(rows))] for rows in (positive, unlabelled))
-    weights, mean, square = np.zeros((3, positive.shape[1]))
+    positive, unlabelled = _Features.of(positive), _Features.of(unlabelled)
+    examples, cues = positive.shape
+    shares = np.ones(unlabelled.shape[0]) if shares is None else shares
+    shares = shares / shares.sum()
+    weights, mean, square = np.zeros((3, cues + 1))
     weights[-1] = np.log(prior / (1 - prior))
     for step in range(1, _STEPS + 1):
-        on_positive, on_all = _sigmoid(positive @ weights), _sigmoid(unlabelled @ weights)
+        on_positive, on_all = (
+            _sigmoid(rows.margins(weights[:-1], weights[-1])) for rows in (positive, unlabelled)
+        )
         negative_risk = shares @ on_all - prior * on_positive.mean()
-        gradient = (shares * on_all * (1 - on_all)) @ unlabelled
-        gradient -= prior * (on_positive * (1 - on_positive)) @ positive / len(positive)
+        gradient = unlabelled.gradient(shares * on_all * (1 - on_all))
+        gradient -= prior * positive.gradient(on_positive * (1 - on_positive)) / examples
         if negative_risk < -TOLERANCE * prior:
             gradient = -gradient
         else:
-            gradient -= prior * (1 - on_positive) @ positive / len(positive)
+            gradient -= prior * positive.gradient(1 - on_positive) / examples
         gradient[:-1] += _WEIGHT_DECAY * weights[:-1]
-        gradient[:-1] += _POOLING / len(positive) * (weights[:-1] - weights[:-1].mean())
+        gradient[:-1] += _POOLING / examples * (weights[:-1] - weights[:-1].mean())
 
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         scale = np.sqrt(square / (1 - 0.99**step)) + 1e-8
@@ -171,10 +210,11 @@ def _hashed(documents: DataFrame) -> DataFrame:
     return documents.select(text_of().alias("text")).withColumn("hash", F.xxhash64("text"))
 
 
-def _sample(texts: DataFrame, size: int) -> DataFrame:
-    """The ``size`` different texts with the least hashes."""
-    texts = materialize_as_table(texts)
-    least = texts.select("hash").distinct().orderBy("hash").limit(size)
+def _sample(texts: DataFrame, groups: DataFrame, size: int) -> DataFrame:
+    """The ``size`` different texts with the least hashes, of the firsts of their ``groups``."""
+    grouped = join_lookup(texts.select("hash"), groups, "hash", "left")
+    firsts = grouped.groupBy(F.coalesce("family", "hash")).agg(F.min("hash").alias("hash"))
+    least = firsts.select("hash").orderBy("hash").limit(size)
     return materialize_as_table(texts.join(F.broadcast(least), "hash", "semi").distinct())
 
 
@@ -189,30 +229,39 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in slices(batches):
         words = _words(batch["text"])
         encoded = words.strings().view(pa.string()).dictionary_encode()
-        holders = np.bincount(_held(words, encoded.indices.to_numpy())[1])
+        text, word = _held(words, encoded.indices.to_numpy())
+        holders = np.bincount(word, batch["share"].to_numpy()[text]).astype(np.float64)
         yield pa.record_batch({"word": pc.utf8_lower(encoded.dictionary), "holders": holders})
 
 
 @dataclass(frozen=True)
 class _Corpus:
-    """All ``rows`` as ``(text, hash)``; the number of different texts and their ``(cue, uses)``."""
+    """All ``rows`` as ``(text, hash)``, the number of different ``texts`` and ``(cue, uses)``.
+
+    In ``size`` and ``uses`` the members of ``groups`` of near copies count by their ``shares``.
+    """
 
     rows: DataFrame
-    size: int
+    groups: DataFrame
+    shares: DataFrame
+    texts: int
+    size: float
     uses: DataFrame
 
     @classmethod
-    def of(cls, documents: DataFrame) -> "_Corpus":
+    def of(cls, rows: DataFrame, groups: DataFrame) -> "_Corpus":
         """Texts are read for whole words only; beginnings are added up from the vocabulary."""
-        rows = _hashed(spread(documents.select("text")))
-        different = one_row_per_id(rows, "hash").select("text")
-        counted = different.mapInArrow(_count_holders, "word string, holders long")
+        hashes = materialize_as_table(rows.select("hash").distinct())
+        shares = copy_shares(hashes, groups)
+        texts, size = with_shares(hashes, shares).agg(F.count("*"), F.sum("share")).first()
+        different = with_shares(one_row_per_id(rows, "hash"), shares).select("text", "share")
+        counted = different.mapInArrow(_count_holders, "word string, holders double")
         words = counted.groupBy("word").agg(F.sum("holders").alias("holders"))
         stems = (F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in STEM_LENGTHS)
         cue = F.explode(F.array(F.concat("word", F.lit(" ")), *stems))
         cues = words.withColumn("cue", cue).where("cue IS NOT NULL")
         uses = materialize_as_table(cues.groupBy("cue").agg(F.sum("holders").alias("uses")))
-        return cls(rows, rows.select("hash").distinct().count(), uses)
+        return cls(rows, groups, shares, texts, size or 0.0, uses)
 
 
 def _uses(texts: DataFrame) -> DataFrame:
@@ -227,32 +276,35 @@ def _uses(texts: DataFrame) -> DataFrame:
             numbers = cues.indices.fill_null(-1).to_numpy().astype(np.int64)
             pairs = numbers.reshape(len(forms), -1)[:, word] << 32 | text
             pairs, uses = np.unique(pairs[pairs >= 0], return_counts=True)
-            uses = np.bincount(pairs >> 32, np.minimum(uses, MAX_USES)).astype(np.int64)
-            holders = np.bincount(pairs >> 32)
+            cue, share = pairs >> 32, batch["share"].to_numpy()[pairs & 0xFFFFFFFF]
+            uses = np.bincount(cue, np.minimum(uses, MAX_USES) * share).astype(np.float64)
+            holders = np.bincount(cue, share).astype(np.float64)
             yield pa.record_batch({"cue": cues.dictionary, "holders": holders, "uses": uses})
 
-    return texts.select("text").mapInArrow(count, "cue string, holders long, uses long")
+    schema = "cue string, holders double, uses double"
+    return texts.select("text", "share").mapInArrow(count, schema)
 
 
-def _without_redundant(ranked: Iterable[tuple[str, int]]) -> list[str]:
+def _without_redundant(ranked: Iterable[tuple[str, float]]) -> set[str]:
     """Skip a cue that only narrows a better one, or widens it by no confirmed use."""
-    chosen: dict[str, int] = {}
+    chosen: set[str] = set()
+    covered: set[tuple[str, float]] = set()
     for cue, confirmed in ranked:
-        if len(chosen) < MAX_CUES and not any(
-            cue.startswith(better) or (better.startswith(cue) and uses == confirmed)
-            for better, uses in chosen.items()
-        ):
-            chosen[cue] = confirmed
-    return list(chosen)
+        beginnings = [cue[:length] for length in STEM_LENGTHS]
+        if chosen.isdisjoint(beginnings) and (cue, confirmed) not in covered:
+            chosen.add(cue)
+            covered.update((beginning, confirmed) for beginning in beginnings)
+    return chosen
 
 
 def _select_cues(examples: DataFrame, corpus: _Corpus, prior: float, needed: float) -> list[Cue]:
-    """The best cues with the ``needed`` evidence, by their uses in examples and corpus."""
-    if not corpus.size:
+    """All cues with the ``needed`` evidence, by their uses in ``(text, share)`` and the corpus."""
+    size = examples.agg(F.sum("share")).first()[0]
+    if not size or not corpus.size:
         return []
-    totals = _uses(spread(examples)).groupBy("cue")
+    totals = _uses(examples).groupBy("cue")
     totals = totals.agg(F.sum("holders").alias("holders"), F.sum("uses").alias("seen"))
-    seen, expected = F.col("seen"), F.greatest("uses", F.lit(1)) * (examples.count() / corpus.size)
+    seen, expected = F.col("seen"), F.greatest("uses", F.lit(1)) * (size / corpus.size)
     evidence = 2 * (seen * F.ln(seen / expected) - seen + expected)
     ranked = (
         totals.where(F.col("holders") >= MIN_EXAMPLES)
@@ -260,38 +312,49 @@ def _select_cues(examples: DataFrame, corpus: _Corpus, prior: float, needed: flo
         .where((seen > expected * max(MIN_PRECISION / prior, 1)) & (evidence >= needed))
         .orderBy(evidence.desc(), F.length("cue").desc(), "cue")
     )
-    best = ranked.select("cue", "seen", evidence, prior * seen / expected).take(32 * MAX_CUES)
+    best = ranked.select("cue", "seen", evidence, prior * seen / expected).collect()
     chosen = _without_redundant(row[:2] for row in best)
     return [Cue.judged(cue, *standing) for cue, _, *standing in best if cue in chosen]
 
 
 def _described(texts: DataFrame, cues: list[Cue]) -> DataFrame:
-    """``(hash, features)`` of each text."""
+    """``(hash, features)`` of each text; the features are packed entries for the cues it holds."""
+    table = _CueTable(cues)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            features = row_binaries(_features(batch["text"], cues))
+            found = table.features(batch["text"])
+            entries = np.empty(len(found.cue), _ENTRY)
+            entries["cue"], entries["value"] = found.cue, found.value
+            offsets = np.searchsorted(found.text, np.arange(len(batch) + 1))
+            features = binaries(entries.view(np.int64), offsets)
             yield batch.select(["hash"]).append_column("features", features)
 
     return texts.mapInArrow(describe, "hash long, features binary")
 
 
-def _matrix(described: pa.Table) -> np.ndarray:
-    features = described.sort_by("features")["features"].combine_chunks()
-    return flat_bytes(features)[0].view(np.float32).reshape(len(features), -1)
+def _matrix(described: pa.Table, cues: int) -> _Features:
+    data, offsets = flat_bytes(described["features"].combine_chunks())
+    entries, text = data.view(_ENTRY), owners(np.diff(offsets) // _ENTRY.itemsize)
+    cue, value = entries["cue"].astype(np.int64), entries["value"].astype(np.float64)
+    return _Features(text, cue, value, (len(described), cues))
 
 
 def _fit(
     examples: DataFrame, corpus: _Corpus, cues: list[Cue], prior: float, block_texts: int
 ) -> ToxicityModel:
-    positive = _matrix(_described(spread(examples), cues).toArrow())
+    positive = _matrix(_described(spread(examples), cues).toArrow().sort_by("features"), len(cues))
 
     def fit_block(block: pa.Table) -> pa.Table:
-        weights = fit_positive_unlabelled(positive, _matrix(block), prior)
+        # One row stands for texts with equal features; most have no cue at all.
+        rows = block.group_by("features").aggregate([("share", "sum")]).sort_by("features")
+        unlabelled, shares = _matrix(rows, positive.shape[1]), rows["share_sum"].to_numpy()
+        weights = fit_positive_unlabelled(positive, unlabelled, prior, shares)
         return pa.table({"place": np.arange(len(weights)), "weight": weights})
 
-    block = F.pmod("hash", F.lit(-(-corpus.size // block_texts)))
-    described = _described(corpus.rows, cues).distinct().withColumn("block", block)
+    block = F.pmod("hash", F.lit(-(-corpus.texts // block_texts)))
+    described = with_shares(_described(corpus.rows, cues).distinct(), corpus.shares)
+    described = described.withColumn("block", block)
     blocks = described.repartition(shuffle_width(described), "block").groupBy("block")
     fitted = blocks.applyInArrow(fit_block, "place long, weight double")
     # Decimals add up to the same in any order.
@@ -300,6 +363,23 @@ def _fit(
     return ToxicityModel(cues, weights[:-1], weights[-1])
 
 
+def _train(
+    confirmed: DataFrame, corpus: _Corpus, prior: float, max_examples: int, block_texts: int
+) -> ToxicityModel:
+    examples = _sample(confirmed, corpus.groups, max_examples)
+    counted_once = spread(examples).withColumn("share", F.lit(1.0))
+    cues = _select_cues(counted_once, corpus, prior, MIN_EVIDENCE)
+    if not cues:
+        return ToxicityModel([], np.zeros(0), np.log(prior / (1 - prior)))
+    first = _fit(examples, corpus, cues, prior, block_texts)
+    suspects = corpus.rows.where(first.score() >= SUSPECT_SCORE)
+    suspects = _sample(materialize_as_table(suspects), corpus.groups, max_examples)
+    widened = materialize_as_table(examples.unionByName(suspects).distinct())
+    widened = with_shares(spread(widened), copy_shares(widened, corpus.groups))
+    cues = _select_cues(widened, corpus, prior, SUSPECT_EVIDENCE)
+    return _fit(examples, corpus, cues, prior, block_texts) if cues else first
+
+
 def train_toxicity(
     confirmed: DataFrame,
     unlabelled: DataFrame,
@@ -310,33 +390,41 @@ def train_toxicity(
     """Learn from the ``text`` of toxic documents and of a corpus whose toxic share is ``prior``.
 
     At most ``max_examples`` confirmed texts are used, and as many suspected ones, chosen by hash.
-    All of the corpus is, about ``block_texts`` to a task. Repeated texts count once, null is empty
-    and other columns are ignored. Without any cue, as when a table is empty, every text scores the
-    prior.
+    All of the corpus is, about ``block_texts`` to a task. Repeated texts and groups of near copies
+    count once, null is empty and other columns are ignored. Without any cue, as when a table is
+    empty, every text scores the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior is a share between 0 and 1")
-    examples, corpus = _sample(_hashed(confirmed), max_examples), _Corpus.of(unlabelled)
-    cues = _select_cues(examples, corpus, prior, MIN_EVIDENCE)
-    if not cues:
-        return ToxicityModel([], np.zeros(0), np.log(prior / (1 - prior)))
-    first = _fit(examples, corpus, cues, prior, block_texts)
-    suspects = _sample(corpus.rows.where(first.score() >= SUSPECT_SCORE), max_examples)
-    widened = materialize_as_table(examples.unionByName(suspects).distinct())
-    cues = _select_cues(widened, corpus, prior, SUSPECT_EVIDENCE)
-    return _fit(examples, corpus, cues, prior, block_texts) if cues else first
+    toxic = materialize_as_table(_hashed(confirmed))
+    rows = _hashed(spread(unlabelled.select("text")))
+    corpus = _Corpus.of(rows, copy_groups(rows.unionByName(toxic)))
+    return _train(toxic, corpus, prior, max_examples, block_texts)
+
+
+def _toxic_share(documents: DataFrame, labels: DataFrame, groups: DataFrame) -> float:
+    """The smoothed mean of the labels, in which copies count once, as they do in the corpus."""
+    hashes = documents.select("doc_id", F.xxhash64(text_of()).alias("hash"))
+    judged = labels.select("doc_id", "toxic").where("toxic IS NOT NULL")
+    grouped = join_lookup(judged.distinct().join(hashes, "doc_id", "left"), groups, "hash", "left")
+    verdict = F.avg((F.col("toxic") == 1).cast("decimal(9, 8)")).alias("verdict")
+    verdicts = grouped.groupBy(F.coalesce("family", "hash", F.xxhash64("doc_id"))).agg(verdict)
+    toxic, size = verdicts.agg(F.sum("verdict"), F.count("*")).first()
+    return (float(toxic or 0) + 1) / (size + 2)
 
 
 def train_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train with the documents that ``labels`` (``doc_id``, ``toxic``) confirms by a 1.
 
     The labels are taken to cover a fair sample, so their smoothed mean is the prior; a 0 has no
-    other use, and a null none at all.
+    other use, and a null none at all. A group of copies or near copies counts once in it.
     """
-    toxic, judged = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
     ids = labels.where("toxic = 1").select("doc_id")
-    confirmed = join_narrow(documents, ids, "doc_id", "semi")
-    return train_toxicity(confirmed, documents, (toxic + 1) / (judged + 2))
+    toxic = materialize_as_table(_hashed(join_narrow(documents, ids, "doc_id", "semi")))
+    rows = _hashed(spread(documents.select("text")))
+    corpus = _Corpus.of(rows, copy_groups(rows))
+    prior = _toxic_share(documents, labels, corpus.groups)
+    return _train(toxic, corpus, prior, MAX_EXAMPLES, BLOCK_TEXTS)
 
 
 def drop_toxic(

@@ -1,5 +1,7 @@
 """The rude words here are made up for the tests."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -70,6 +72,44 @@ def test_every_text_of_a_corpus_of_many_blocks_counts_and_copies_count_once(spar
     assert trained(rows[:-1] + [(599, text(600), "web")]).cues != model.cues
 
 
+def missed_and_wrongly_dropped(spark, words: int) -> tuple[int, int]:
+    """Errors on new texts, if each rude word stands in 15 texts of which 10 are confirmed."""
+    rude = ["".join(letters) for letters in product("bdfgk", "aeiouy", "lmnprstvxz")]
+
+    def text(n: int) -> str:
+        return prose(n, 30, 300) + f" {rude[n // 5 % words]}" * 2 * (n % 5 == 0)
+
+    rows = [(n, text(n), "web") for n in range(75 * words)]
+    model = train_toxicity(documents(spark, rows[: 50 * words : 5]), documents(spark, rows), 0.2)
+    unseen = [(n, text(n), "web") for n in range(30_000, 30_000 + 5 * words)]
+    kept = drop_toxic(documents(spark, unseen), model).collect()
+    missed = sum(row.doc_id % 5 == 0 for row in kept)
+    return missed, 4 * words - (len(kept) - missed)
+
+
+def test_every_word_of_a_wide_toxic_vocabulary_is_learned(spark):
+    assert missed_and_wrongly_dropped(spark, words=200) == (0, 0)
+
+
+def test_hundreds_of_near_copies_of_a_toxic_text_count_once(spark):
+    def text(n: int) -> str:
+        return prose(n, 60) + f" {('blorf', 'snargle')[n % 2]}" * 2 * (n % 5 == 0)
+
+    harmless = ["".join(letters) for letters in product("dfgk", "aeiou", "lmnprstvxz")]
+    rows = [(n, text(n), "web") for n in range(600)]
+    for n in range(600, 1000):
+        edited = [*harmless[: n % 200], f"edit{n}", *harmless[n % 200 + 1 :]]
+        rows.append((n, " ".join(edited) + " blorf" * 6, "web"))
+    judged = [(n, int(n % 5 == 0 or n >= 600)) for n in range(300, 1000)]
+    model = train_on_labels(documents(spark, rows), labels(spark, judged))
+
+    rows.append((1000, " ".join(harmless[::-1]), "web"))
+    kept = drop_toxic(documents(spark, rows), model).collect()
+    assert sum(row.doc_id < 600 and row.doc_id % 5 == 0 for row in kept) == 0
+    assert [row.doc_id for row in kept] == [n for n in range(600) if n % 5] + [1000]
+    assert not {cue.spelling.strip() for cue in model.cues} & set(harmless)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)], [(1, "some words", None)]])
 def test_without_evidence_every_text_scores_the_prior(spark, rows):
     table = documents(spark, rows)
