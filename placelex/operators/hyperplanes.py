@@ -1,8 +1,12 @@
-"""Near neighbours of dense vectors, by a forest of random hyperplane codes (Bawa et al., 2005).
+"""The exact nearest neighbours of dense vectors.
 
-Each tree codes a vector by the sides of some random hyperplanes on which it lies, sorts the vectors
-by their codes and cuts that order into leaves of equal size. Only vectors in one leaf are compared,
-so the work is linear in their number, also when very many of them are equal.
+A forest of random hyperplane codes (Bawa et al., 2005) makes a first guess. Each tree codes a
+vector by the sides of some hyperplanes on which it lies, sorts the vectors by their codes and cuts
+that order into leaves of equal size. The k-th cosine within a vector's own leaves is its *floor*.
+
+Then every leaf of one tree is multiplied with every leaf, and only what reaches a floor is kept. So
+the arithmetic grows with the square of the vectors, but it runs in tiles of bounded size and few
+pairs ever become rows.
 """
 
 import math
@@ -12,16 +16,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from placelex.operators.joins import shuffle_width
 from placelex.operators.ranking import SHOWN, best_first, rank_all, top_k
 from placelex.session import ship_with_tasks
-from placelex.workspace import materialize_as_table
+from placelex.workspace import materialize, materialize_as_table
 
 ship_with_tasks(__name__)
 
 TREES = 16
 VECTORS_PER_LEAF = 2048
 _PLANES = 62
+_LEAVES_PER_PARTITION = 16
+# More than the rounding error of a cosine in single precision.
+_ROUNDING = 1e-4
 
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
@@ -49,32 +58,80 @@ def deal_to_leaves(vectors: DataFrame, trees: int, vectors_per_leaf: int) -> Dat
     return ranked.selectExpr("id", "tree", f"(rank - 1L) * {leaves} div {size} AS leaf")
 
 
+def _take_best(cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``k`` greatest finite ``cosines``, which are overwritten."""
+    rows = np.arange(len(cosines))
+    best, is_left = np.empty((k, len(rows)), np.int64), np.empty((k, len(rows)), bool)
+    for columns, found in zip(best, is_left):
+        columns[:] = cosines.argmax(axis=1)
+        found[:] = cosines[rows, columns] > -np.inf
+        cosines[rows, columns] = -np.inf
+    return np.nonzero(is_left)[1], best[is_left]
+
+
+def _best_pairs(guests: pa.RecordBatch, hosts: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """``(id, other, similarity)``: each guest's ``k`` best other hosts that reach its ``floor``."""
+    ours, theirs = _unit_rows(guests["vector"]), _unit_rows(hosts["vector"])
+    cosines, floors = ours @ theirs.T, guests["floor"].to_numpy() - _ROUNDING
+    if guests["id"].equals(hosts["id"]):
+        np.fill_diagonal(cosines, -np.inf)
+    hopeful = np.flatnonzero(cosines.max(axis=1) >= floors)
+    rows, other = _take_best(cosines[hopeful], k)
+    own = hopeful[rows]
+    similarity = (ours[own].astype(np.float64) * theirs[other]).sum(axis=1).clip(-1, 1)
+    ids = {"id": guests["id"].take(own), "other": hosts["id"].take(other)}
+    return pa.record_batch({**ids, "similarity": similarity}).filter(similarity >= floors[own])
+
+
+def _pair_schema(vectors: DataFrame) -> StructType:
+    return vectors.selectExpr("id", "id AS other", "0D AS similarity").schema.toNullable()
+
+
+def _floors(placed: DataFrame, k: int) -> DataFrame:
+    """``(id, floor)`` for the vectors that share their leaves with at least ``k`` others."""
+
+    def search(leaf: pa.Table) -> pa.Table:
+        members = pa.concat_batches(leaf.sort_by("id").to_batches())
+        return pa.table(_best_pairs(members, members, k))
+
+    leaves = placed.withColumn("floor", F.lit(-1.0)).groupBy("tree", "leaf")
+    found = leaves.applyInArrow(search, _pair_schema(placed)).repartition("id").distinct()
+    ranked = top_k(found, ["id"], best_first("similarity", "other"), k)
+    return ranked.where(F.col("rank") == k).selectExpr("id", "similarity AS floor")
+
+
+def _search_all(members: DataFrame, leaves: int, k: int) -> DataFrame:
+    """The ``_best_pairs`` of each two leaves, from ``(leaf, id, floor, vector)``."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in zip(batch["guests"], batch["hosts"]):
+                guests, hosts = (pa.RecordBatch.from_struct_array(leaf.values) for leaf in tile)
+                yield _best_pairs(guests, hosts, k)
+
+    # Each two partitions make a task.
+    width = max(math.isqrt(shuffle_width(members)) + 1, leaves // _LEAVES_PER_PARTITION)
+    in_order = F.sort_array(F.collect_list(F.struct("id", "floor", "vector")))
+    dealt = members.repartition(min(width, leaves), "leaf").groupBy("leaf")
+    packed = materialize(dealt.agg(in_order.alias("guests")).drop("leaf"))
+    tiles = packed.crossJoin(packed.toDF("hosts").hint("shuffle_replicate_nl"))
+    return tiles.mapInArrow(search, _pair_schema(members))
+
+
 def nearest_in_leaves(
     vectors: DataFrame, k: int = SHOWN, trees: int = TREES, vectors_per_leaf: int = VECTORS_PER_LEAF
 ) -> DataFrame:
-    """``(id, rank, other, similarity)``: the ``k`` best by cosine of all that share a leaf.
+    """``(id, rank, other, similarity)``: the ``k`` best by cosine of all other vectors.
 
-    ``vectors`` has a unique ``id`` and equally long arrays ``vector``. The nearer a neighbour, the
-    less likely it is missed; more ``trees`` miss fewer.
+    ``vectors`` has a unique ``id`` and equally long arrays ``vector``. ``trees`` and
+    ``vectors_per_leaf`` decide the cost, and which is taken of cosines that are equal in single
+    precision.
     """
-
-    def search(leaf: pa.Table) -> pa.Table:
-        leaf = leaf.sort_by("id")
-        units = _unit_rows(leaf["vector"].combine_chunks())
-        cosines, rows = units @ units.T, np.arange(len(units))
-        np.fill_diagonal(cosines, -np.inf)
-        best = np.empty((min(k, len(rows) - 1), len(rows)), np.int64)
-        for columns in best:
-            columns[:] = cosines.argmax(axis=1)
-            cosines[rows, columns] = -np.inf
-        own, other = np.tile(rows, len(best)), best.ravel()
-        similarity = (units[own].astype(np.float64) * units[other]).sum(axis=1).clip(-1, 1)
-        ids = leaf["id"]
-        return pa.table({"id": ids.take(own), "other": ids.take(other), "similarity": similarity})
-
     vectors = materialize_as_table(vectors.select("id", F.col("vector").cast("array<float>")))
-    leaves = deal_to_leaves(vectors, trees, vectors_per_leaf).join(vectors, "id")
-    schema = vectors.selectExpr("id", "id AS other", "0D AS similarity").schema.toNullable()
-    found = leaves.groupBy("tree", "leaf").applyInArrow(search, schema).repartition("id").distinct()
+    places = materialize_as_table(deal_to_leaves(vectors, trees, vectors_per_leaf))
+    placed = places.join(vectors, "id")
+    members = placed.where("tree = 0").join(_floors(placed, k), "id", "left")
+    leaves = math.ceil(max(vectors.count(), 1) / vectors_per_leaf)
+    found = _search_all(members.fillna(-1.0, ["floor"]), leaves, k)
     ranked = top_k(found, ["id"], best_first("similarity", "other"), k)
     return ranked.select("id", "rank", "other", "similarity")

@@ -60,7 +60,7 @@ def learn_word_vectors(listings: DataFrame, stops: StopList) -> DataFrame:
 
 
 def nearest_words(vectors: DataFrame, k: int = SHOWN) -> DataFrame:
-    """``(word, rank, neighbor, similarity)``: ``k`` of the nearest words, with exact cosines."""
+    """``(word, rank, neighbor, similarity)``: the ``k`` nearest words, with exact cosines."""
     nearest = nearest_in_leaves(vectors.toDF("id", "vector"), k)
     return nearest.toDF("word", "rank", "neighbor", "similarity")
 

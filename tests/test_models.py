@@ -204,6 +204,16 @@ def test_leaves_hold_most_true_neighbours_and_do_not_grow_with_the_words(spark,
     assert len(words) > 5000 and sizes.agg({"count": "max"}).first()[0] <= 100
 
 
+def test_no_neighbour_is_missed_among_hundreds_of_leaves(spark):
+    matrix = np.random.default_rng(0).normal(size=(2000, 32)).astype(np.float32)
+    units = matrix / np.linalg.norm(matrix.astype(np.float64), axis=1, keepdims=True)
+    nearest = np.argsort(-units @ units.T, axis=1)[:, 1:7]
+    vectors = spark.createDataFrame(enumerate(matrix.tolist()), "id long, vector array<float>")
+    found = nearest_in_leaves(vectors, vectors_per_leaf=10).collect()
+    assert sum(row.other in nearest[row.id] for row in found) == nearest.size == len(found)
+    assert all(row.other == nearest[row.id, row.rank - 1] for row in found)
+
+
 def test_no_word_is_its_own_neighbour(spark, folders):
     found = word_vector_neighbors(spark, folders["odd"]).collect()
     assert found and all(row.word != row.neighbor and abs(row.similarity) <= 1 for row in found)
