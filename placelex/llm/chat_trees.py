@@ -3,10 +3,11 @@
 Sorting conversations by their turns lists them in the depth-first order of their prefix tree: each
 shares a path with the one before it and adds the rest as new nodes. That order is cut into training
 sequences of bounded length, which also splits a tree under a very common first turn across tasks.
-A conversation too long for one task is cut between turns into pieces, before any are gathered.
+A conversation too long for one task is cut into pieces before any are gathered. Each piece goes on
+where the one before it ends, in its positions and in what it attends to.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby, pairwise
 
@@ -28,11 +29,11 @@ from placelex.workspace import materialize_as_table
 MAX_TOKENS = 8192
 MAX_CONVERSATIONS = 1024
 PIECE_BYTES = 1 << 20
-TRAINED_ROLE = "assistant"
+PROMPT_ROLE, TRAINED_ROLE = "user", "assistant"
 _MARK_BYTES = len("".join(format_turn("", "")))
 _TREES = """
-    tree_id long, token_ids array<int>, position_ids array<int>, loss_weights array<int>,
-    nodes array<struct<start: int, end: int, ancestors: array<struct<start: int, end: int>>>>,
+    tree_id long, token_ids array<int>, position_ids array<long>, loss_weights array<int>,
+    nodes array<struct<start: int, end: int, ancestors: array<struct<start: long, end: int>>>>,
     conversations array<struct<conv_id: long, node: int, first_turn: long>>"""
 _CONVERSATIONS = """
     conv_id long, first_turn long, formatted string,
@@ -50,6 +51,7 @@ class _Turn:
 class _Conversation:
     conv_id: int
     first_turn: int | None
+    first_token: int
     turns: list[_Turn]
 
 
@@ -86,16 +88,21 @@ class _Tree:
         differs = [node.turn.content != turn.content for node, turn in zip(self.path, turns)]
         return [*differs, True].index(True)
 
-    def has_room(self, turns: list[_Turn], max_tokens: int) -> bool:
+    def has_room(self, conversation: _Conversation, max_tokens: int) -> bool:
+        # Equal turns after different pasts cannot be shared, so a later piece stands alone.
+        if self.nodes and (conversation.first_token or self.nodes[0].ancestors):
+            return False
+        turns = conversation.turns
         added = sum(len(turn.ids) for turn in turns[self._shared(turns) :])
         fits = not self.nodes or not added or self.nodes[-1].end + added <= max_tokens
         return fits and len(self.conversations) < MAX_CONVERSATIONS
 
     def add(self, added: _Conversation) -> None:
         del self.path[self._shared(added.turns) :]
+        earlier = [(-added.first_token, 0)] if added.first_token else []
         for turn in added.turns[len(self.path) :]:
             start = self.nodes[-1].end if self.nodes else 0
-            ancestors = self.path[-1].visible_to_children() if self.path else []
+            ancestors = self.path[-1].visible_to_children() if self.path else earlier
             self.nodes.append(_Node(turn, len(self.nodes), start, ancestors))
             self.path.append(self.nodes[-1])
         for node in self.path:
@@ -107,7 +114,7 @@ class _Tree:
         return {
             "tree_id": self.conversations[0][0],
             "token_ids": np.concatenate([node.turn.ids for node in nodes], dtype=np.int32),
-            "position_ids": np.concatenate([node.positions() for node in nodes], dtype=np.int32),
+            "position_ids": np.concatenate([node.positions() for node in nodes], dtype=np.int64),
             "loss_weights": np.concatenate(
                 [node.turn.is_trained * node.uses for node in nodes], dtype=np.int32
             ),
@@ -127,14 +134,14 @@ def _encode(batch: pa.RecordBatch, encoder: Encoder) -> Iterator[_Conversation]:
         is_trained[text_start - start : text_end - start] = content[0] == TRAINED_ROLE
         turns.append(_Turn(content, ids[start:end], is_trained))
     bounds = pairwise(offsets_of(batch["turns"].value_lengths().to_numpy()))
-    keys = (batch[name].to_pylist() for name in ("conv_id", "first_turn"))
+    keys = (batch[name].to_pylist() for name in ("conv_id", "first_turn", "first_token"))
     return map(_Conversation, *keys, (turns[start:end] for start, end in bounds))
 
 
 def _grow(conversations: Iterable[_Conversation], max_tokens: int) -> Iterator[_Tree]:
     tree = _Tree()
     for conversation in conversations:
-        if not tree.has_room(conversation.turns, max_tokens):
+        if not tree.has_room(conversation, max_tokens):
             yield tree
             tree = _Tree()
         tree.add(conversation)
@@ -142,8 +149,35 @@ def _grow(conversations: Iterable[_Conversation], max_tokens: int) -> Iterator[_
         yield tree
 
 
-def _gather(turns: DataFrame, piece_bytes: int) -> DataFrame:
-    """``(conv_id, first_turn, turns, bytes)`` per conversation, or per piece of a long one."""
+def _with_tokens(rows: DataFrame, new_encoder: Callable[[], Encoder]) -> DataFrame:
+    """Add the number of ``tokens`` of each formatted turn."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = new_encoder()
+        for batch in slices(batches, "bytes"):
+            turns = batch["said"].to_pylist()
+            pieces = [piece for turn in turns for piece in format_turn(turn["role"], turn["text"])]
+            _, offsets = encoder.encode(pa.array(pieces, pa.string()))
+            yield batch.append_column("tokens", pa.array(np.diff(offsets[::3]), pa.int64()))
+
+    return rows.mapInArrow(count, rows.selectExpr("*", "0L AS tokens").schema.toNullable())
+
+
+def _cut(rows: DataFrame, piece_bytes: int) -> DataFrame:
+    """Give each turn its ``piece``, and the turns and tokens before it in its conversation."""
+    # Equal rows can take any order, so any numbering spreads a much repeated one.
+    numbered = rows.withColumn("copy", F.monotonically_increasing_id())
+    ordered = OrderedRows.of(numbered, ["conv_id"], ["said", "copy"], rows_per_task=0)
+    summed = ordered.with_sum_before(place=F.lit(1), before=F.col("bytes"), token=F.col("tokens"))
+    prompt_start = F.when(F.col("said.role") == PROMPT_ROLE, F.col("before"))
+    prompted = summed.with_max_before(opened=prompt_start, asked=prompt_start + F.col("bytes"))
+    with_prompt = F.when(F.col("before") - F.col("asked") <= piece_bytes, F.col("opened"))
+    anchored = prompted.rows.withColumn("anchor", F.coalesce(prompt_start, with_prompt, "before"))
+    return anchored.withColumn("piece", F.expr(f"anchor div {piece_bytes}"))
+
+
+def _gather(turns: DataFrame, piece_bytes: int, new_encoder: Callable[[], Encoder]) -> DataFrame:
+    """``(conv_id, first_turn, first_token, turns, bytes)`` per conversation or piece."""
     role, text = (text_of(name).alias(name) for name in ("role", "text"))
     rows = turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long"),
@@ -153,17 +187,14 @@ def _gather(turns: DataFrame, piece_bytes: int) -> DataFrame:
     size = F.sum("bytes").alias("bytes")
     sizes = rows.groupBy("conv_id").agg(size)
     long_ids = materialize_as_table(sizes.where(F.col("bytes") > piece_bytes).select("conv_id"))
-    placed = rows.selectExpr("*", "bigint(NULL) AS place", "0L AS before")
+    placed = rows.selectExpr("*", "bigint(NULL) AS place", "0L AS token", "0L AS piece")
     if not long_ids.isEmpty():
-        # Equal rows can take any order, so any numbering spreads a much repeated one.
-        long = join_narrow(rows, long_ids, "conv_id", "semi")
-        numbered = long.withColumn("copy", F.monotonically_increasing_id())
-        ordered = OrderedRows.of(numbered, ["conv_id"], ["said", "copy"], rows_per_task=0)
-        cut = ordered.with_sum_before(place=F.lit(1), before=F.col("bytes")).rows.drop("copy")
+        long = _with_tokens(join_narrow(rows, long_ids, "conv_id", "semi"), new_encoder)
+        cut = _cut(long, piece_bytes).select(*placed.columns)
         placed = join_narrow(placed, long_ids, "conv_id", "anti").unionByName(cut)
-    pieces = placed.groupBy("conv_id", F.expr(f"before div {piece_bytes} AS piece"))
+    firsts = F.min("place").alias("first_turn"), F.min("token").alias("first_token")
     in_order = F.sort_array(F.collect_list("said")).alias("turns")
-    return pieces.agg(F.min("place").alias("first_turn"), in_order, size).drop("piece")
+    return placed.groupBy("conv_id", "piece").agg(*firsts, in_order, size).drop("piece")
 
 
 def build_chat_trees(
@@ -182,9 +213,11 @@ def build_chat_trees(
     - ``conversations``: the node at which each one ends. The first one's id is the ``tree_id``.
 
     A conversation of over ``max_tokens`` gets a longer sequence. One of over ``piece_bytes`` is cut
-    between turns into pieces of about that size, and each piece is formatted like a conversation of
-    its own. Its ``first_turn`` counts the turns before it, and is null for whole conversations. No
-    turn is ever cut or left out.
+    before user turns into pieces of about that size, a row each. Only where no user speaks for over
+    ``piece_bytes`` is it cut between other turns. No turn is ever cut or left out. ``first_turn``
+    counts the turns before a piece, and is null for whole conversations. Positions run on through
+    the pieces, and ``ancestors`` that start at ``-n`` take in the ``n`` tokens that the
+    conversation has in earlier pieces.
 
     A null role or text is empty. Every row is a turn, repeated ones too; rows without ``turn`` come
     last, and ties go by role and text. Rows without ``conv_id`` belong to no conversation and are
@@ -200,7 +233,7 @@ def build_chat_trees(
             yield pa.RecordBatch.from_pylist([tree.row()], schema)
 
     path = F.transform("turns", lambda one: F.xxhash64(one.role, one.text))
-    gathered = _gather(turns, piece_bytes).withColumn("path", path)
+    gathered = _gather(turns, piece_bytes, new_encoder).withColumn("path", path)
     order = ("path", "conv_id", "first_turn")
     ordered = gathered.repartitionByRange(*order).sortWithinPartitions(*order)
     return ordered.drop("path").mapInArrow(build, _TREES)
@@ -211,7 +244,7 @@ def _conversations_in(tree: pa.StructScalar, encoder: Encoder) -> Iterator[dict]
     nodes = tree["nodes"].as_py()
     for number, equals in groupby(tree["conversations"].as_py(), lambda one: one["node"]):
         seen = [*nodes[number]["ancestors"], nodes[number]]
-        path = np.concatenate([np.arange(part["start"], part["end"]) for part in seen])
+        path = np.concatenate([np.arange(max(part["start"], 0), part["end"]) for part in seen])
         formatted = encoder.decode(ids[path].tolist())
         trained = path[weights[path] > 0]
         runs = np.split(ids[trained], np.flatnonzero(np.diff(trained) > 1) + 1)
@@ -227,8 +260,8 @@ def _conversations_in(tree: pa.StructScalar, encoder: Encoder) -> Iterator[dict]
 def read_conversations(trees: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """``(conv_id, first_turn, formatted, turns, loss_text, n_tokens)`` per conversation or piece.
 
-    This is what a model sees, decoded from the tokens to which the last node attends. ``loss_text``
-    is the unescaped text of those that carry a loss.
+    This is what a model sees, decoded from the tokens of the row to which the last node attends.
+    ``loss_text`` is the unescaped text of those that carry a loss.
     """
     new_encoder = share_tokenizer(trees.sparkSession, tokenizer_file)
     schema = to_arrow_schema(StructType.fromDDL(_CONVERSATIONS))

@@ -85,5 +85,26 @@ def test_a_conversation_with_most_rows_comes_back_in_bounded_pieces(spark):
     assert said == long + [("user", "")] * 600
 
 
+def test_pieces_go_on_from_each_other_and_keep_answers_with_their_prompts(spark):
+    long = [(("user", "assistant")[n % 2], prose(n % 6, 5 + n % 30)) for n in range(120)]
+    turns = table(spark, rows_of({1: long, 2: [("user", "Hello"), *long[1:]]}))
+    trees = build_chat_trees(turns, piece_bytes=1000).collect()
+    (whole,) = build_chat_trees(turns.where("conv_id = 1")).collect()
+
+    ends = [(one, tree) for tree in trees for one in tree.conversations if one.conv_id == 1]
+    tokens, positions, attended = [], [], []
+    for one, tree in sorted(ends, key=lambda end: end[0].first_turn):
+        last = tree.nodes[one.node]
+        own = [at for span in [*last.ancestors, last] for at in range(max(span.start, 0), span.end)]
+        tokens += [tree.token_ids[at] for at in own]
+        positions += [tree.position_ids[at] for at in own]
+        path = (node for node in tree.nodes if node.start in own)
+        attended += [sum(end - start for start, end in node.ancestors) for node in path]
+    assert len(ends) > 10 and tokens == whole.token_ids
+    assert sum(found != right for found, right in zip(positions, whole.position_ids)) == 0
+    assert attended == [node.start for node in whole.nodes]
+    assert {long[one.first_turn][0] for one, _ in ends} == {"user"}
+
+
 def test_no_rows_give_no_sequences(spark):
     assert read_conversations(build_chat_trees(table(spark, []))).collect() == []
