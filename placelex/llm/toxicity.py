@@ -12,8 +12,10 @@ A few dozen examples miss some cues and share others by chance. So cues are chos
 with the unlabelled texts that a first model suspects as further examples. Weights are always fitted
 to the confirmed examples alone.
 
-Only the examples are sampled. Cues are counted in the whole corpus, and every text enters the risk:
-the corpus is hashed into blocks, each is fitted against all examples, and the weights are averaged.
+Only confirmed examples are sampled. Cues are counted in all suspected texts and the whole corpus,
+and every text enters the risk: the corpus is hashed into blocks, each is fitted against all
+examples, and the weights are averaged.
+
 Every cue with enough evidence is kept, so features are sparse. Near copies share the weight of one
 text; otherwise all words of a much copied toxic text would pass for cues.
 """
@@ -373,7 +375,6 @@ def _train(
         return ToxicityModel([], np.zeros(0), np.log(prior / (1 - prior)))
     first = _fit(examples, corpus, cues, prior, block_texts)
     suspects = corpus.rows.where(first.score() >= SUSPECT_SCORE)
-    suspects = _sample(materialize_as_table(suspects), corpus.groups, max_examples)
     widened = materialize_as_table(examples.unionByName(suspects).distinct())
     widened = with_shares(spread(widened), copy_shares(widened, corpus.groups))
     cues = _select_cues(widened, corpus, prior, SUSPECT_EVIDENCE)
@@ -389,8 +390,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``text`` of toxic documents and of a corpus whose toxic share is ``prior``.
 
-    At most ``max_examples`` confirmed texts are used, and as many suspected ones, chosen by hash.
-    All of the corpus is, about ``block_texts`` to a task. Repeated texts and groups of near copies
+    At most ``max_examples`` confirmed texts are used, chosen by hash. All suspected texts and
+    all of the corpus are, about ``block_texts`` to a task. Repeated texts and groups of near copies
     count once, null is empty and other columns are ignored. Without any cue, as when a table is
     empty, every text scores the prior.
     """

@@ -9,6 +9,7 @@ import pytest
 from placelex.llm.corpus import read_table
 from placelex.llm.reports import toxicity_scores
 from placelex.llm.toxicity import (
+    MAX_EXAMPLES,
     drop_toxic,
     fit_positive_unlabelled,
     train_on_labels,
@@ -91,6 +92,11 @@ def test_every_word_of_a_wide_toxic_vocabulary_is_learned(spark):
     assert missed_and_wrongly_dropped(spark, words=200) == (0, 0)
 
 
+def test_all_suspected_texts_count_however_many_they_are(spark):
+    assert 15 * 300 > MAX_EXAMPLES
+    assert missed_and_wrongly_dropped(spark, words=300) == (0, 0)
+
+
 def test_hundreds_of_near_copies_of_a_toxic_text_count_once(spark):
     def text(n: int) -> str:
         return prose(n, 60) + f" {('blorf', 'snargle')[n % 2]}" * 2 * (n % 5 == 0)
