@@ -31,6 +31,12 @@ MAX_CONVERSATIONS = 1024
 PIECE_BYTES = 1 << 20
 PROMPT_ROLE, TRAINED_ROLE = "user", "assistant"
 _MARK_BYTES = len("".join(format_turn("", "")))
+_SMALL_ROW_GROUPS = {
+    "parquet.block.row.count.limit": 128,
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 4,
+}
 _TREES = """
     tree_id long, token_ids array<int>, position_ids array<long>, loss_weights array<int>,
     nodes array<struct<start: int, end: int, ancestors: array<struct<start: long, end: int>>>>,
@@ -239,6 +245,15 @@ def build_chat_trees(
     return ordered.drop("path").mapInArrow(build, _TREES)
 
 
+def store_chat_trees(trees: DataFrame) -> DataFrame:
+    """Compute ``trees`` once, into a table that any session reads in little memory.
+
+    Spark decodes up to 4,096 rows of a Parquet row group at once, however wide they are. That many
+    sequences would take over a gigabyte in each task, so the row groups are kept small.
+    """
+    return materialize_as_table(trees, _SMALL_ROW_GROUPS)
+
+
 def _conversations_in(tree: pa.StructScalar, encoder: Encoder) -> Iterator[dict]:
     ids, weights = (tree[name].values.to_numpy() for name in ("token_ids", "loss_weights"))
     nodes = tree["nodes"].as_py()

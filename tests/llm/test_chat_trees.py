@@ -1,11 +1,17 @@
 """All turns here are made up for the tests."""
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
 
 from placelex.llm.chat_template import CONTROL_STRINGS, escape, format_turn, parse_turns
-from placelex.llm.chat_trees import MAX_CONVERSATIONS, build_chat_trees, read_conversations
+from placelex.llm.chat_trees import (
+    MAX_CONVERSATIONS,
+    build_chat_trees,
+    read_conversations,
+    store_chat_trees,
+)
 from placelex.workspace import materialize_as_table
 from tests.llm.texts import frame, prose
 
@@ -106,5 +112,14 @@ def test_pieces_go_on_from_each_other_and_keep_answers_with_their_prompts(spark)
     assert {long[one.first_turn][0] for one, _ in ends} == {"user"}
 
 
+def test_stored_sequences_are_decoded_a_few_at_a_time(spark):
+    conversations = {n: [("user", prose(n, 20))] for n in range(1000)}
+    trees = build_chat_trees(table(spark, rows_of(conversations)), max_tokens=10)
+    stored = store_chat_trees(trees.coalesce(1))
+    (layout,) = (pq.read_metadata(path.removeprefix("file://")) for path in stored.inputFiles())
+    assert max(layout.row_group(n).num_rows for n in range(layout.num_row_groups)) <= 128
+    assert {row.conv_id: row.turns for row in read_conversations(stored).collect()} == conversations
+
+
 def test_no_rows_give_no_sequences(spark):
     assert read_conversations(build_chat_trees(table(spark, []))).collect() == []
