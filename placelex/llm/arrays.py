@@ -1,5 +1,7 @@
 """Vectorised building blocks for the rows that a task holds in Arrow batches."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -12,6 +14,13 @@ SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; a Python worker keeps it for life otherwise."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -22,6 +31,7 @@ def slices(
         offsets = offsets_of(sizes.fill_null(0).to_numpy() + _ROW_BYTES)
         for start, end in pairwise([*run_starts(offsets[:-1] // limit), len(batch)]):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:

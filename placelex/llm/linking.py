@@ -32,6 +32,7 @@ from placelex.workspace import materialize_as_table
 
 CELL_DOCUMENTS = 1000
 _BYTES_PER_DOCUMENT = 1000
+_TARGETS_AT_ONCE = 32
 
 
 class Measure(Protocol):
@@ -100,6 +101,18 @@ def _pieces(load: Column, cell_documents: int) -> Column:
     return F.ceil(F.sum(load) / cell_documents).cast("int")
 
 
+def _roots(alike: np.ndarray) -> np.ndarray:
+    """The first text that each is connected to, counting targets (rows) before probes (columns).
+
+    Among near copies every pair is a link, so only those of a few targets are listed at a time.
+    """
+    roots = np.arange(sum(alike.shape))
+    for start in range(0, len(alike), _TARGETS_AT_ONCE):
+        target, probe = np.nonzero(alike[start : start + _TARGETS_AT_ONCE])
+        roots = least_reachable(roots[start + target], roots[len(alike) + probe], len(roots))[roots]
+    return roots
+
+
 def _confirm(requests: DataFrame, texts: DataFrame, measure: Measure, cell: int) -> DataFrame:
     """Links ``(a, b)`` that connect as much as comparing each block's probes and targets does.
 
@@ -111,8 +124,7 @@ def _confirm(requests: DataFrame, texts: DataFrame, measure: Measure, cell: int)
         rows = rows.sort_by("is_probe")
         ids = rows["doc_id"].to_numpy()
         targets = len(ids) - np.count_nonzero(rows["is_probe"].to_numpy())
-        target, probe = np.nonzero(measure.matches(rows["text"].combine_chunks(), targets))
-        roots = ids[least_reachable(target, targets + probe, len(ids))]
+        roots = ids[_roots(measure.matches(rows["text"].combine_chunks(), targets))]
         return pa.table({"a": ids[ids != roots], "b": roots[ids != roots]})
 
     probes = requests.where("is_probe").groupBy("block")

@@ -7,7 +7,7 @@ scatters the shingles, and coordinate ``k`` is the minimum under the other shift
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property, reduce
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -24,6 +24,7 @@ from placelex.workspace import materialize_as_table
 
 SLOTS = 1 << 20
 _SHINGLES_AT_ONCE = 2048
+_ENTRIES_AT_ONCE = 1 << 19
 
 
 def _shared_counts(texts: np.ndarray, shingles: np.ndarray, targets: int, total: int) -> np.ndarray:
@@ -32,11 +33,11 @@ def _shared_counts(texts: np.ndarray, shingles: np.ndarray, targets: int, total:
     holders = np.diff(starts, append=len(shingles))
     is_common = (texts[starts] < targets) & (texts[starts + holders - 1] >= targets)
     texts, columns = texts[np.repeat(is_common, holders)], owners(holders[is_common])
-    shared = np.zeros((targets, total - targets), np.int64)
-    for start, end in pairwise([*run_starts(columns // _SHINGLES_AT_ONCE), len(columns)]):
+    shared, width = np.zeros((targets, total - targets), np.int32), _ENTRIES_AT_ONCE // total + 1
+    for start, end in pairwise([*run_starts(columns // width), len(columns)]):
         holds = np.zeros((total, columns[end - 1] - columns[start] + 1), np.float32)
         holds[texts[start:end], columns[start:end] - columns[start]] = 1
-        shared += (holds[:targets] @ holds[targets:].T).astype(np.int64)
+        np.add(shared, holds[:targets] @ holds[targets:].T, out=shared, casting="unsafe")
     return shared
 
 
@@ -93,16 +94,24 @@ class ShingleSimilarity:
         sizes_allow = self._reaches_threshold(np.minimum(size, sizes), np.maximum(size, sizes))
         return sizes_allow & (agreeing >= self._least_agreement)
 
-    def matches(self, texts: pa.Array, targets: int) -> np.ndarray:
-        """Compares full sets, whose shingles are numbered by their words and not by a hash."""
+    def _held(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted different pairs of a shingle's number and a text that holds it."""
         words = Words.of(texts, lower=True)
-        columns, counts = words.shingles(words.ids() + 1, self.shingle_words)
-        shingles = reduce(lambda prefix, word: dense_ids(prefix << 32 | word), columns)
+        columns, counts = words.shingles(words.ids().astype(np.int32) + 1, self.shingle_words)
+        shingles = columns.pop().astype(np.int64)
+        while columns:
+            shingles = dense_ids(shingles << 32 | columns.pop())
         held = np.sort(shingles << 32 | owners(counts))
-        shingles, holders = np.divmod(held[run_starts(held)], 1 << 32)
-        shared = _shared_counts(holders, shingles, targets, len(texts))
+        return np.divmod(held[run_starts(held)], 1 << 32)
+
+    def matches(self, texts: pa.Array, targets: int) -> np.ndarray:
+        """Compares full sets, whose shingles are numbered by their words and not by a hash."""
+        shingles, holders = self._held(texts)
         sizes = np.bincount(holders, minlength=len(texts))
-        return self._reaches_threshold(shared, sizes[:targets, None] + sizes[targets:] - shared)
+        alike = np.empty((targets, len(texts) - targets), bool)
+        for row, shared in enumerate(_shared_counts(holders, shingles, targets, len(texts))):
+            alike[row] = self._reaches_threshold(shared, sizes[row] + sizes[targets:] - shared)
+        return alike
 
 
 def find_near_duplicates(

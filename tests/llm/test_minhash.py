@@ -1,12 +1,14 @@
 """The texts and their edits are made up for the tests."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from placelex.llm import linking
 from placelex.llm.minhash import SLOTS, ShingleSimilarity, find_near_duplicates
 from tests.brute_force import components_of
 from tests.compare import assert_rows
@@ -65,3 +67,15 @@ def test_agreement_of_signatures_estimates_similarity():
     texts = [text for n in range(50) for text in (prose(n, 104), prose(n, 64))]
     _, signatures = ShingleSimilarity().sign(pa.array(texts))
     assert (signatures[::2] == signatures[1::2]).mean() == pytest.approx(0.6, abs=0.02)
+
+
+def test_a_full_cell_of_near_copies_is_compared_in_little_memory():
+    # Made up for the test.
+    texts = pa.array([f"{prose(1, 60)} {n}" for n in range(2000)])
+    tracemalloc.start()
+    try:
+        roots = linking._roots(ShingleSimilarity().matches(texts, 1000))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert not roots.any() and peak < 20 << 20
