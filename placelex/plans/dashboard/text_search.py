@@ -1,20 +1,33 @@
 """Searching the whole text of current events, ranked by BM25 (Robertson and Zaragoza, 2009)."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelex.functions.phrases import StopList
-from placelex.operators.joins import join_lookup
+from placelex.functions.phrases import StopList, keywords
+from placelex.operators.joins import join_lookup, shuffle_width
 from placelex.operators.ranking import SHOWN, best_first, latest, top_k
 from placelex.plans.dashboard.search import word_searches
-from placelex.plans.words import ALL_FIELDS, field_texts, keyword_rows, total_weight
+from placelex.plans.words import ALL_FIELDS, total_weight
+from placelex.session import ship_with_tasks
 from placelex.sinks.keyed import write_keyed
 from placelex.sources.tables import Tables
 from placelex.workspace import materialize_as_table, output_folder
 
+ship_with_tasks(__name__)
+
 SATURATION = 1.2
 LENGTH_EFFECT = 0.75
+ENTRIES_PER_SHARD = 2_000_000
+SEARCHES_PER_BLOCK = 500_000
 _DECIMALS = 6
+# Scores that are further apart cannot tie when they are rounded.
+_SLACK = 2 * 10**-_DECIMALS
 
 
 def index_events(listings: DataFrame, stops: StopList) -> DataFrame:
@@ -24,12 +37,16 @@ def index_events(listings: DataFrame, stops: StopList) -> DataFrame:
     """
     events = listings.agg(F.count_distinct("event_id")).first()[0]
     current = latest(listings, "event_id", "crawled_at", "row_id")
-    texts = field_texts(current, ALL_FIELDS, "event_id")
+    found = current.select("event_id", *(keywords(f.name, stops).alias(f.name) for f in ALL_FIELDS))
+    length = sum(F.size(f.name).cast("long") * f.milliweight for f in ALL_FIELDS) / 1000
+    # Unlike unpivoting, stacking keeps rows partitioned by event, so no word is shuffled here.
+    fields = ", ".join(f"'{f.name}', {f.name}" for f in ALL_FIELDS)
     uses = materialize_as_table(
-        keyword_rows(texts, stops, "text", repeats=True)
-        .groupBy("event_id", "word")
+        found.withColumn("length", length)
+        .selectExpr("event_id", "length", f"stack({len(ALL_FIELDS)}, {fields}) AS (field, words)")
+        .withColumn("word", F.explode("words"))
+        .groupBy("event_id", "length", "word")
         .agg(total_weight(ALL_FIELDS, copies=None).alias("uses"))
-        .withColumn("length", F.sum("uses").over(Window.partitionBy("event_id")))
     )
     mean_length = (uses.agg(F.sum("uses")).first()[0] or 1) / max(events, 1)
     rarity = F.ln((events + 1) / (F.count("*") + 0.5)).alias("rarity")
@@ -39,26 +56,110 @@ def index_events(listings: DataFrame, stops: StopList) -> DataFrame:
     return rated.select("word", "event_id", impact.alias("impact"))
 
 
-def search_events(searches: DataFrame, index: DataFrame, k: int = SHOWN) -> DataFrame:
+def _contenders(events: np.ndarray, scores: np.ndarray, floor: float, k: int) -> np.ndarray:
+    """The places of those that can be among the first ``k``, whichever way scores are rounded."""
+    (kept,) = (scores >= floor - _SLACK).nonzero()
+    if len(kept) > k:
+        kept = kept[scores[kept] >= np.partition(scores[kept], -k)[-k] - _SLACK]
+    if len(kept) > k:
+        kept = kept[np.lexsort((events[kept], scores[kept]))]
+        kept = np.append(kept[:k], kept[k:][scores[kept[k:]] != scores[kept[:-k]]])
+    return kept
+
+
+def _word_lists(searches: pa.Table, words: pa.Array, sizes: np.ndarray) -> Iterator[list[int]]:
+    """For each search the numbers of those of its words that are in ``words``, commonest first."""
+    asked = searches["words"].combine_chunks()
+    word = pc.index_in(asked.flatten(), words).fill_null(-1).to_numpy()
+    search, word = pc.list_parent_indices(asked).to_numpy()[word >= 0], word[word >= 0]
+    ordered = word[np.lexsort((-sizes[word], search))].tolist()
+    bounds = np.searchsorted(search, np.arange(len(asked) + 1)).tolist()
+    return (ordered[start:end] for start, end in pairwise(bounds))
+
+
+def _search_shard(entries: pa.Table, searches: pa.Table, k: int) -> pa.Table:
+    """``(terms, event_id, score)`` for the best events with more than a search's commonest word.
+
+    The entries of that word are never walked, only looked up for the events of the other words.
+    """
+    words, ids = (entries[key].combine_chunks().dictionary_encode() for key in ("word", "event_id"))
+    id_order = pc.sort_indices(ids.dictionary).to_numpy()
+    by_word, sizes = np.argsort(words.indices.to_numpy()), np.bincount(words.indices.to_numpy())
+    holders, impacts = (
+        np.split(column[by_word], np.cumsum(sizes))
+        for column in (np.argsort(id_order)[ids.indices.to_numpy()], entries["impact"].to_numpy())
+    )
+    lists = enumerate(_word_lists(searches, words.dictionary, sizes))
+    several = sorted((asked, search) for search, asked in lists if len(asked) > 1)
+    floors, of_commonest = searches["floor"].to_numpy(), np.zeros(len(id_order))
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    for commonest, sharing in groupby(several, lambda one: one[0][0]):
+        of_commonest[holders[commonest]] = impacts[commonest]
+        for (_, *others), search in sharing:
+            events, scores = holders[others[0]], impacts[others[0]]
+            if len(others) > 1:
+                events, at = np.unique_inverse(np.concatenate([holders[word] for word in others]))
+                scores = np.bincount(at, np.concatenate([impacts[word] for word in others]))
+            scores = scores + of_commonest[events]
+            if len(kept := _contenders(events, scores, floors[search], k)):
+                found.append((np.full(len(kept), search), events[kept], scores[kept]))
+        of_commonest[holders[commonest]] = 0
+    search, event, score = map(np.concatenate, zip(*found))
+    terms, event_id = searches["terms"].take(search), ids.dictionary.take(id_order[event])
+    return pa.table({"terms": terms, "event_id": event_id, "score": score})
+
+
+def _search_shards(
+    entries: DataFrame, searches: DataFrame, k: int, shards: int, blocks: int
+) -> DataFrame:
+    """Hold each block of ``searches`` against each shard of the events in ``entries``."""
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_shard(shard, block, k)
+
+    def tiled(rows: DataFrame, shard: str, block: str) -> DataFrame:
+        placed = rows.selectExpr("*", f"{shard} AS shard", f"{block} AS block")
+        return placed.repartition(max(shuffle_width(rows), shards * blocks), "shard", "block")
+
+    left = tiled(entries, f"pmod(hash(event_id), {shards})", f"explode(sequence(0, {blocks - 1}))")
+    right = tiled(searches, f"explode(sequence(0, {shards - 1}))", f"pmod(hash(terms), {blocks})")
+    tiles = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block"))
+    return tiles.applyInArrow(search, "terms string, event_id string, score double")
+
+
+def search_events(
+    searches: DataFrame,
+    index: DataFrame,
+    k: int = SHOWN,
+    entries_per_shard: int = ENTRIES_PER_SHARD,
+    searches_per_block: int = SEARCHES_PER_BLOCK,
+) -> DataFrame:
     """``(terms, rank, event_id, score)``: exactly the ``k`` best events for each set of ``words``.
 
-    Any one word's ``k``-th impact is a floor under the winning scores. An entry is skipped if it
-    would stay below that floor even with the best impacts of all the other words.
+    A winner with just one of the words is among that word's ``k`` leaders. Those with more are
+    found in shards of the index that hold whole events, so matches are scored where they lie and
+    only a shard's best leave it. Any one word's ``k``-th impact is a floor under their scores.
     """
     wanted = searches.selectExpr("array_join(words, ' ') AS terms", "explode(words) AS word")
     entries = join_lookup(index, wanted.select("word").distinct(), "word", "left_semi")
-    leaders = top_k(entries, ["word"], [F.desc("impact")], k).groupBy("word")
-    kth = F.expr(f"max(if(rank = {k}, impact, 0)) AS kth")
-    bounds = leaders.agg(F.max("impact").alias("best"), kth)
-
-    search = Window.partitionBy("terms")
-    others = F.sum("best").over(search) - F.col("best")
-    needed = F.max("kth").over(search) - others - 2 * 10**-_DECIMALS
-    probes = join_lookup(wanted, bounds, "word").select("terms", "word", needed.alias("needed"))
-    matches = join_lookup(entries, probes, "word").where("impact >= needed")
-    scores = matches.groupBy("terms", "event_id").agg(F.sum("impact").alias("score"))
-    ranked = top_k(scores, ["terms"], best_first(F.round("score", _DECIMALS), "event_id"), k)
-    return ranked.select("terms", "rank", "event_id", "score")
+    order = best_first(F.round("score", _DECIMALS), "event_id")
+    alone = entries.withColumnRenamed("impact", "score")
+    leaders = materialize_as_table(top_k(alone, ["word"], order, k))
+    led = join_lookup(wanted, leaders, "word")
+
+    words = F.sort_array(F.collect_set("word")).alias("words")
+    floor = F.expr(f"max(if(rank = {k}, score, 0)) AS floor")
+    several = materialize_as_table(led.groupBy("terms").agg(words, floor).where("size(words) > 1"))
+    their_words = several.select(F.explode("words").alias("word")).distinct()
+    their_entries = join_lookup(index, their_words, "word", "left_semi")
+    shards = their_entries.count() // entries_per_shard + 1
+    blocks = several.count() // searches_per_block + 1
+    summed = _search_shards(their_entries, several, k, shards, blocks)
+
+    # A leader that holds further words of the search wins with its whole score or not at all.
+    matches = summed.union(led.select(*summed.columns))
+    scores = matches.groupBy("terms", "event_id").agg(F.max("score").alias("score"))
+    return top_k(scores, ["terms"], order, k).select("terms", "rank", "event_id", "score")
 
 
 def event_text_search(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
