@@ -3,20 +3,23 @@
 Sets that agree in a minimum share a bucket. A crowded bucket is split on a further minimum, in
 several ways at once, so that two partners stay together in more than one of them on average
 (Christiani, Pagh and Sivertsen, 2018). The chance of losing a pair therefore has one bound, however
-many sets there are and however often their buckets are split. Buckets hold ids only, and no row
-ever holds more than a chunk of a set, so a set may have any size.
+many sets there are and however often their buckets are split. Splitting multiplies the members, so
+Spark splits only buckets that are too large for a task, and tasks split the rest in memory. No row
+ever holds more than a chunk of a set, so a set may be as large as a task's memory allows.
 """
 
 import math
 from functools import reduce
 from statistics import NormalDist
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelex.operators.joins import join_lookup, shuffle_width
 from placelex.operators.ranking import SHOWN, best_first, top_k
-from placelex.workspace import materialize, materialize_as_table
+from placelex.operators.set_cells import CellSearch
+from placelex.workspace import materialize_as_table
 
 # How often a pair right at the threshold may be missed by the buckets, and again by the sketches.
 MISS_RATE = 0.002
@@ -24,6 +27,7 @@ MINIMA = 256
 SETS_PER_CELL = 16
 SEEKERS_PER_BUCKET = 64
 ITEMS_PER_CHUNK = 4096
+ITEMS_PER_TASK = 1_000_000
 # The first search, for sets with many close partners, uses a few bands of several minima.
 _FIRST_BANDS, _FIRST_BAND_LENGTH = 12, 3
 
@@ -48,8 +52,12 @@ def _most_differing_bits(threshold: float) -> float:
     return bits.inv_cdf(1 - MISS_RATE)
 
 
-def _summarise(contents: DataFrame) -> DataFrame:
-    """Per set its ``size``, its ``minima`` and its sketch."""
+def _summarise(contents: DataFrame, ways: int) -> DataFrame:
+    """Per set its ``size``, its sketch, its ``bands`` and its ``roots``: a bucket for each way."""
+    band = f"band, slice(minima, {_FIRST_BAND_LENGTH} * band + 1, {_FIRST_BAND_LENGTH})"
+    bands = f"transform(sequence(0, {_FIRST_BANDS - 1}), band -> xxhash64({band})) AS bands"
+    root = f"xxhash64(0, way, minima[pmod(hash(0, way), {MINIMA})])"
+    roots = f"transform(sequence(1, {ways}), way -> {root}) AS roots"
     # The minima are taken in parts, as Spark does not compile a stage with hundreds of columns.
     minima = ", ".join(f"min(xxhash64(code ^ {seed}))" for seed in range(_MINIMA_PER_LONG))
     packed = " | ".join(f"shiftleft(minima[{at}] & 3, {2 * at})" for at in range(_MINIMA_PER_LONG))
@@ -66,6 +74,7 @@ def _summarise(contents: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("part", "bits", "minima"))).alias("parts"))
         .withColumns({name: F.col("parts")[at]["bits"] for at, name in enumerate(_SKETCH)})
         .select("id", "size", *_SKETCH, F.flatten("parts.minima").alias("minima"))
+        .selectExpr("id", "size", *_SKETCH, bands, roots)
     )
 
 
@@ -79,49 +88,74 @@ def _chunks(contents: DataFrame, summaries: DataFrame) -> DataFrame:
 
 def _cells(summaries: DataFrame, sets_per_cell: int) -> DataFrame:
     """``(id, seeks, bucket)`` with the sets that agree in a band dealt into small cells."""
-    band = f"band, slice(minima, {_FIRST_BAND_LENGTH} * band + 1, {_FIRST_BAND_LENGTH})"
-    buckets = f"explode(transform(sequence(0, {_FIRST_BANDS - 1}), band -> xxhash64({band})))"
-    members = summaries.selectExpr("id", f"{buckets} AS bucket")
+    members = summaries.selectExpr("id", "explode(bands) AS bucket")
     cell = f"pmod(xxhash64(id, bucket), ceil(count / {sets_per_cell}))"
     shared = join_lookup(members, members.groupBy("bucket").count().where("count > 1"), "bucket")
     return shared.selectExpr("id", "true AS seeks", f"xxhash64(bucket, {cell}) AS bucket")
 
 
-def _split(members: DataFrame, summaries: DataFrame, ways: int) -> DataFrame:
-    """Split each bucket in several ways, each on a minimum that the bucket's own hash picks."""
-    child = f"xxhash64(bucket, way, minima[pmod(hash(bucket, way), {MINIMA})])"
-    children = f"transform(buckets, bucket -> transform(sequence(1, {ways}), way -> {child}))"
-    listed = members.groupBy("id", "seeks").agg(F.collect_list("bucket").alias("buckets"))
-    return listed.join(summaries, "id").selectExpr(
-        "id", "seeks", f"explode(flatten({children})) AS bucket"
+def _split(members: DataFrame, chunks: DataFrame, ways: int) -> DataFrame:
+    """Split each bucket in several ways, each on the minimum under a hash function of its own."""
+    listed = members.groupBy("id", "seeks", "size").agg(F.collect_list("bucket").alias("buckets"))
+    return (
+        listed.join(chunks, "id")
+        .withColumn("bucket", F.explode("buckets"))
+        .withColumn("way", F.explode(F.lit(list(range(ways)))))
+        .withColumn("item", F.explode("items"))
+        .groupBy("id", "seeks", "size", "bucket", "way")
+        .agg(F.min(F.xxhash64("bucket", "way", "item")).alias("least"))
+        .selectExpr("id", "seeks", "size", "xxhash64(bucket, way, least) AS bucket")
     )
 
 
-def _uncrowded_buckets(members: DataFrame, summaries: DataFrame, threshold: float) -> DataFrame:
-    """``(id, seeks, bucket)`` for buckets in which some, but few, sets still seek partners."""
-    ways, later_ways = choose_branching(threshold)
+def _search_cells(
+    members: DataFrame, sketched: DataFrame, search: CellSearch, depth: int, items_per_task: int
+) -> DataFrame:
+    """Deal whole buckets into cells, and send each set once to each cell that it has a part in."""
+
+    def partners(rows: pa.Table) -> pa.Table:
+        return search.partners(rows)
+
+    items = members.agg(F.sum("size")).first()[0] or 0
+    cells = max(math.ceil(items / items_per_task), shuffle_width(members))
+    placed = members.repartition("id").withColumn("cell", F.pmod("bucket", F.lit(cells)))
+    listed = placed.groupBy("id", "seeks", "cell").agg(F.collect_list("bucket").alias("buckets"))
+    filled = listed.join(sketched, "id").withColumn("depth", F.lit(depth))
+    schema = members.selectExpr("id", "id AS other", "0D AS jaccard").schema.toNullable()
+    return filled.repartition(cells, "cell").groupBy("cell").applyInArrow(partners, schema)
+
+
+def _search_buckets(
+    sets: DataFrame, chunks: DataFrame, threshold: float, k: int, items_per_task: int
+) -> DataFrame:
+    """``(id, other, jaccard)`` with the ``k`` best partners of each of ``sets`` that ``seeks``."""
+    _, ways = choose_branching(threshold)
     # Sets that are still together after so many splits are partners rather than a crowd.
-    deepest = math.ceil(math.log(summaries.count() + 2, 1 / min(threshold, 0.5)))
-    members, finished = members.withColumn("bucket", F.lit(0)), []
+    deepest = math.ceil(math.log(sets.count() + 2, 1 / min(threshold, 0.5)))
+    bits = _most_differing_bits(threshold)
+    search = CellSearch(threshold, k, ways, SEEKERS_PER_BUCKET, deepest, bits)
+    sketched = chunks.join(sets.select("id", F.array(*_SKETCH).alias("sketch")), "id")
+    members, found = sets.selectExpr("id", "seeks", "size", "explode(roots) AS bucket"), []
     for depth in range(1, deepest + 1):
-        members, ways = _split(members, summaries, ways), later_ways
-        sizes = members.groupBy("bucket").agg(
-            F.count("*").alias("n"), F.count_if("seeks").alias("seekers")
+        crowded = (F.count_if("seeks") > SEEKERS_PER_BUCKET) & (depth < deepest)
+        buckets = members.groupBy("bucket").agg(
+            F.expr("count(*) > 1 AND any(seeks) AS is_useful"),
+            (crowded & (F.sum("size") > items_per_task)).alias("is_large"),
         )
-        crowded = (F.col("seekers") > SEEKERS_PER_BUCKET) & (depth < deepest)
-        useful = sizes.where("n > 1 AND seekers > 0").select("bucket", crowded.alias("crowded"))
+        useful = buckets.where("is_useful").drop("is_useful")
         members = materialize_as_table(join_lookup(members, useful.hint("merge"), "bucket"))
-        finished.append(members.where("NOT crowded"))
-        members = members.where("crowded")
-        if members.isEmpty():
+        small, large = members.where("NOT is_large"), members.where("is_large")
+        found.append(_search_cells(small, sketched, search, depth, items_per_task))
+        if large.isEmpty():
             break
-    return reduce(DataFrame.union, finished)
+        members = _split(large, chunks, ways)
+    return reduce(DataFrame.union, found)
 
 
 def _candidates(members: DataFrame, summaries: DataFrame, least: float) -> DataFrame:
     """The pairs of a seeker and a set in its bucket whose sizes and sketches allow a match."""
     differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _SKETCH)
-    sketched = members.join(summaries.drop("minima"), "id")
+    sketched = members.join(summaries.select("id", "size", *_SKETCH), "id")
     return (
         sketched.where("seeks")
         .alias("a")
@@ -146,7 +180,11 @@ def _verified(candidates: DataFrame, chunks: DataFrame, least: float) -> DataFra
 
 
 def similar_sets(
-    contents: DataFrame, threshold: float, k: int = SHOWN, sets_per_cell: int = SETS_PER_CELL
+    contents: DataFrame,
+    threshold: float,
+    k: int = SHOWN,
+    sets_per_cell: int = SETS_PER_CELL,
+    items_per_task: int = ITEMS_PER_TASK,
 ) -> DataFrame:
     """``(id, other, jaccard)``: up to ``k`` sets at least ``threshold`` similar to each set.
 
@@ -154,16 +192,16 @@ def similar_sets(
     likeliest candidates in a few small cells, which is enough if it has very many partners. If that
     does not give it ``k``, it tries all candidates in all its buckets.
     """
-    contents = materialize(contents.select("id", "item").distinct())
-    summaries = materialize_as_table(_summarise(contents))
-    chunks = materialize(_chunks(contents, summaries))
+    contents = materialize_as_table(contents.select("id", "item").distinct())
+    summaries = materialize_as_table(_summarise(contents, choose_branching(threshold)[0]))
+    chunks = materialize_as_table(_chunks(contents, summaries))
 
     nearby = _candidates(_cells(summaries, sets_per_cell), summaries, threshold)
     likeliest = top_k(nearby, ["id"], [F.asc("bits"), F.asc("other")], 2 * k)
-    found = materialize(_verified(likeliest, chunks, threshold))
+    found = materialize_as_table(_verified(likeliest, chunks, threshold))
 
-    counted = summaries.select("id").join(found.groupBy("id").count(), "id", "left")
-    members = counted.select("id", (F.zeroifnull("count") < k).alias("seeks"))
-    rest = _candidates(_uncrowded_buckets(members, summaries, threshold), summaries, threshold)
-    partners = found.union(_verified(rest, chunks, threshold)).distinct()
+    served = found.groupBy("id").count().where(F.col("count") >= k)
+    sets = summaries.join(served, "id", "left").withColumn("seeks", F.isnull("count"))
+    rest = _search_buckets(sets, chunks, threshold, k, items_per_task)
+    partners = found.union(rest).distinct()
     return top_k(partners, ["id"], best_first("jaccard", "other"), k).drop("rank")

@@ -112,6 +112,27 @@ def test_pairs_at_the_threshold_are_found_with_work_that_follows_the_input(spark
     assert met[10_000] < 40 * met[1000]
 
 
+def test_crowded_buckets_are_split_without_storing_their_members_again(spark, monkeypatch):
+    store, stored = set_search.materialize_as_table, []
+
+    def counted(rows):
+        table = store(rows)
+        stored.append(table.count() if "bucket" in table.columns else 0)
+        return table
+
+    monkeypatch.setattr(set_search, "materialize_as_table", counted)
+    # Two neighbouring sets share four of their ten items, three of which are in every set.
+    item = "CASE WHEN n < 3 THEN n WHEN n = 3 THEN xxhash64(id div 2) ELSE -7 * id - n END AS item"
+    sets = spark.range(1000).selectExpr("id", "explode(sequence(0, 6)) AS n").selectExpr("id", item)
+    partners = {(n, n ^ 1, 0.4) for n in range(1000)}
+    found = set(similar_sets(sets, 0.4).collect())
+    assert found <= partners and len(found) >= 980
+    assert sum(stored) <= 1000 * set_search.choose_branching(0.4)[0]
+
+    in_small_tasks = set(similar_sets(sets, 0.4, items_per_task=4000).collect())
+    assert in_small_tasks <= partners and len(in_small_tasks) >= 980
+
+
 def test_the_blocks_that_a_vector_visits_do_not_multiply_with_the_vectors(spark, monkeypatch):
     search, visits = vectors._search, Counter()
 
