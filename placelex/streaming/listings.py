@@ -2,9 +2,13 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from placelex.functions.dates import crawl_day
@@ -12,43 +16,77 @@ from placelex.functions.phrases import StopList
 from placelex.functions.text import city_key
 from placelex.operators.ordering import OrderedRows
 from placelex.plans.words import keyword_rows, with_city_key
+from placelex.session import ship_with_tasks
 from placelex.sinks.commits import CommitTable, newest_per, summed_per
 from placelex.sinks.tables import write_table
 from placelex.sources.tables import Tables
 from placelex.streaming.dedupe import thin_out
 from placelex.streaming.replay import deliveries_in_order, table_stream
 from placelex.streaming.runner import apply_batches
-from placelex.workspace import materialize, output_folder
+from placelex.workspace import materialize, materialize_as_table, output_folder
+
+ship_with_tasks(__name__)
 
 LATE_AFTER_HOURS = 48
+# Stored state is laid out by this number, so a stream cannot go on under another.
+_STATE_GROUPS = 4096
 _SIGHTING = ("event_id", "crawled_at", "row_id", "city", "event_name")
+_NEWEST_FIRST = [("micros", "descending"), ("row_id", "descending")]
+
+
+def _packed(versions: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(use_threads=False)
+    options.compression = "zstd"
+    with pa.ipc.new_stream(sink, versions.schema, options=options) as writer:
+        writer.write_table(versions)
+    return sink.getvalue().to_pybytes()
+
+
+def _upsert(stored: pa.Table, sightings: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The current versions after ``sightings``, and the changes that lead to them."""
+    rows = pa.concat_tables([stored, sightings])
+    # The sort is stable, so a version that is seen again does not replace itself.
+    order = pc.sort_indices(rows, _NEWEST_FIRST).to_numpy()
+    events = rows["event_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    current = order[np.unique(events[order], return_index=True)[1]]
+    change = np.zeros(len(rows), np.int64)
+    change[current] = 1
+    change[: len(stored)] -= 1
+    return rows.take(current), rows.append_column("change", [change]).take(change.nonzero()[0])
 
 
 def _version_changes(listings: DataFrame) -> DataFrame:
     """Each event's new version with a ``change`` of 1, and the one that it replaces with -1.
 
-    Spark's state store keeps the current versions, so a batch looks up only its own events.
+    Spark's state store keeps the current versions. Each of its keys costs a call to Python, so
+    events are hashed into groups, and a batch updates the groups of its events in one go each.
     """
-
-    def replace(
-        key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        sightings = (row[1:] for batch in batches for row in batch.to_numpy().tolist())
-        newest, stored = max(sightings, key=lambda row: row[:2]), state.getOption
-        if stored is None or newest[:2] > list(stored[:2]):
-            state.update(tuple(newest))
-            changes = [(*key, *newest, 1), *([(*key, *stored, -1)] if stored else [])]
-            yield pd.DataFrame(changes, columns=["event_id", "micros", *_SIGHTING[2:], "change"])
-
     epoch = "TIMESTAMP_NTZ '1970-01-01'"
     micros = f"timestampdiff(MICROSECOND, {epoch}, crawled_at) AS micros"
     with_id = listings.where("event_id IS NOT NULL")
     sightings = with_id.selectExpr("event_id", micros, *_SIGHTING[2:])
-    version = "micros bigint, row_id bigint, city string, event_name string"
-    schemas = f"event_id string, {version}, change bigint", version
+    version = sightings.schema.toNullable()
+    schema = to_arrow_schema(version)
+
+    def replace(
+        key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        stored = pa.ipc.open_stream(state.get[0]) if state.exists else []
+        seen = (
+            pa.record_batch([batch[name].to_numpy() for name in schema.names], schema=schema)
+            for batch in batches
+        )
+        tables = (pa.Table.from_batches(some, schema) for some in (stored, seen))
+        current, changes = _upsert(*tables)
+        if len(changes):
+            state.update((_packed(current),))
+            yield pd.DataFrame({name: changes[name].to_numpy() for name in changes.column_names})
+
+    schemas = f"{version.toDDL()}, change bigint", "versions binary"
     return (
-        thin_out(sightings, ["event_id"], [("micros", "descending"), ("row_id", "descending")])
-        .groupBy("event_id")
+        thin_out(sightings, ["event_id"], _NEWEST_FIRST)
+        .withColumn("group", F.pmod(F.xxhash64("event_id"), F.lit(_STATE_GROUPS)))
+        .groupBy("group")
         .applyInPandasWithState(replace, *schemas, "update", GroupStateTimeout.NoTimeout)
         .withColumn("crawled_at", F.expr(f"timestampadd(MICROSECOND, micros, {epoch})"))
     )
@@ -69,7 +107,7 @@ def follow_current_words(listings: DataFrame, stops: StopList, output: str) -> D
     )
 
     def apply(batch: DataFrame, number: int) -> None:
-        changes = materialize(batch)
+        changes = materialize_as_table(batch)
         words = keyword_rows(with_city_key(changes), stops, "event_name")
         counts.commit(words.groupBy("city", "word").agg(F.sum("change").alias("events")), number)
         versions.commit(changes.where("change = 1").select(*_SIGHTING), number)

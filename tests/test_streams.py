@@ -11,7 +11,11 @@ from placelex import files
 from placelex.catalog import jobs
 from placelex.sinks.commits import CommitTable
 from placelex.sources.tables import Tables
-from placelex.streaming.listings import count_arrivals, stream_daily_arrivals
+from placelex.streaming.listings import (
+    count_arrivals,
+    stream_current_event_words,
+    stream_daily_arrivals,
+)
 from placelex.streaming.lookups import answer_lookups, store_answers
 from placelex.streaming.replay import table_stream
 from tests.compare import assert_as_defined, assert_rows
@@ -88,6 +92,19 @@ def test_no_batch_reads_what_earlier_ones_stored(spark, folders, output, monkeyp
     assert not any(by_batches) and by_the_result > 1
 
 
+def test_events_that_share_a_state_keep_their_own_versions(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("placelex.streaming.listings._STATE_GROUPS", 4)
+    rows = [
+        listing(2**60 + n, ("Alba", "Bree", None)[n % 3], f"word{n % 7}", event_id=str(n % 100))
+        | {"crawled_at": day(n % 11 // 6)}
+        for n in range(600)
+    ]
+    tables = write_tables(tmp_path / "tables", event_listings=rows + rows[::5])
+    counts = stream_current_event_words(spark, tables, output)
+    assert_as_defined(counts, "stream_current_event_words", tables)
+    assert spark.read.format("statestore").load(f"{output}/progress").count() == 4
+
+
 def test_lists_too_large_to_broadcast_give_the_same_answers(spark, folders, output):
     tables = Tables(spark, folders["odd"])
     requests = table_stream(tables, "lookup_requests", output, "request_id", "route", "term")
