lookup_multi_word_cities: sum only cities that can win

Symptom: On 0.06 GB of input the query wrote and read 287 MB of shuffle, 18 times as much as on a tenth of that input.
Evidence: Each search was paired with every city that has its rarest word. Joining those pairs to the weights took 70 MB and summing them 67 MB, to keep six cities a search.
Fix: Follow each word's leading cities until six have come up for all words, and sum only the cities met so far. Searches that the leaders do not decide still try every city of their rarest word, so results are unchanged. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 968 -> 527 s, shuffle 6.55 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 505 -> 252 MB; at 6 GB of input CPU 6314 -> 1488 s, shuffle 56.54 -> 7.38 GB, spill 8.35 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 92 -> 14 s, peak JVM execution memory of a task 1143 -> 302 MB; with hot keys, at 1 GB of input CPU 915 -> 505 s, shuffle 5.82 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 575 -> 252 MB.

@@ -1,12 +1,12 @@
 """Help for searches that a plain lookup cannot answer."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placelex.functions.phrases import StopList, keyword_set
 from placelex.operators.edit_distance import nearest_within_two_edits
 from placelex.operators.joins import join_lookup
-from placelex.operators.ranking import best_first, top_k
+from placelex.operators.ranking import SHOWN, best_first, top_k
 from placelex.plans.dashboard.lookups import (
     CITIES_OF_WORD,
     DOCUMENT,
@@ -16,9 +16,12 @@ from placelex.plans.dashboard.lookups import (
 from placelex.plans.words import counted_words, keyword_rows, weigh_city_words, with_city_key
 from placelex.sinks.tables import write_table
 from placelex.sources.tables import Tables
-from placelex.workspace import materialize, output_folder
+from placelex.workspace import materialize, materialize_as_table, output_folder
 
 COMPLETE_UP_TO = 10
+# How many of a word's cities are tried first for each place to fill. Results do not depend on it.
+LEADERS_PER_PLACE = 4
+_SEARCH = ("terms", "requests", "wanted")
 
 
 def word_searches(requests: DataFrame, stops: StopList) -> DataFrame:
@@ -30,12 +33,42 @@ def word_searches(requests: DataFrame, stops: StopList) -> DataFrame:
     )
 
 
-def match_all_words(searches: DataFrame, weights: DataFrame) -> DataFrame:
+def _with_each_word(searches: DataFrame) -> DataFrame:
+    return searches.withColumn("word", F.explode(F.split("terms", " ")))
+
+
+def _leading_cities(searches: DataFrame, weights: DataFrame, k: int) -> DataFrame:
+    """Cities that include the ``k`` best, for the searches that their words' leaders decide.
+
+    The words' lists are followed down until ``k`` cities have come up in all of them. A city that
+    has come up in none by then is behind those in every word, and so in the sum (Fagin, 1999).
+    """
+    limit = k * LEADERS_PER_PLACE
+    leaders = top_k(weights, ["word"], best_first("weight", "city"), limit)
+    widespread = searches.where(F.col("cities") > F.col("wanted") * limit)
+    in_all = F.when(F.count("*") == F.col("wanted"), F.max("rank"))
+    whole_search = (
+        Window.partitionBy("terms")
+        .orderBy(F.asc_nulls_last("in_all_at"))
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    return (
+        join_lookup(_with_each_word(widespread), leaders, "word")
+        .repartition("terms")
+        .groupBy(*_SEARCH, "city")
+        .agg(F.min("rank").alias("in_any_at"), in_all.alias("in_all_at"))
+        .withColumn("depth", F.nth_value("in_all_at", k).over(whole_search))
+        .where("in_any_at <= depth")
+        .select(*_SEARCH, "city")
+    )
+
+
+def match_all_words(searches: DataFrame, weights: DataFrame, k: int | None = None) -> DataFrame:
     """The summed weight of each search in every city that has all its words.
 
-    Only the cities that have the rarest word of a search are looked at.
+    Only the cities that have the rarest word of a search are looked at. With ``k``, those that
+    cannot be among the ``k`` best may be left out, so common words need not visit all their cities.
     """
-    search = ["terms", "requests", "wanted"]
     wanted = searches.select(
         F.array_join("words", " ").alias("terms"),
         "requests",
@@ -43,17 +76,27 @@ def match_all_words(searches: DataFrame, weights: DataFrame) -> DataFrame:
         F.explode("words").alias("word"),
     )
     weights = materialize(join_lookup(weights, wanted.select("word").distinct(), "word"))
-    rarest = (
-        join_lookup(wanted, weights.groupBy("word").count(), "word")
-        .groupBy(*search)
-        .agg(F.min(F.struct("count", "word")).word.alias("word"), F.count("*").alias("known"))
+    rarest = materialize(
+        join_lookup(wanted, weights.groupBy("word").agg(F.count("*").alias("cities")), "word")
+        .groupBy(*_SEARCH)
+        .agg(F.min(F.struct("cities", "word")).alias("rarest"), F.count("*").alias("known"))
         .where("known = wanted")
+        .select(*_SEARCH, "rarest.*")
     )
+
+    def cities_of(some: DataFrame) -> DataFrame:
+        return join_lookup(weights, some, "word").select(*_SEARCH, "city")
+
+    if k is None:
+        candidates = cities_of(rarest)
+    else:
+        leading = materialize(_leading_cities(rarest, weights, k))
+        undecided = rarest.join(leading.select("terms").distinct(), "terms", "left_anti")
+        candidates = leading.union(cities_of(materialize_as_table(undecided)))
     return (
-        join_lookup(weights.select("word", "city"), rarest, "word")
-        .select(*search, "city", F.explode(F.split("terms", " ")).alias("word"))
+        _with_each_word(candidates)
         .join(weights, ["city", "word"])
-        .groupBy(*search, "city")
+        .groupBy(*_SEARCH, "city")
         .agg(F.sum("weight").alias("weight"), F.count("*").alias("matched"))
         .where("matched = wanted")
     )
@@ -62,7 +105,8 @@ def match_all_words(searches: DataFrame, weights: DataFrame) -> DataFrame:
 def answer_word_searches(requests: DataFrame, stops: StopList, weights: DataFrame) -> DataFrame:
     """The best cities for each search of several words, given ``(city, word, weight)`` rows."""
     searches = materialize(word_searches(requests, stops).where("size(words) > 1"))
-    leaders = top_k(match_all_words(searches, weights), ["terms"], best_first("weight", "city"))
+    matches = match_all_words(searches, weights, SHOWN)
+    leaders = top_k(matches, ["terms"], best_first("weight", "city"))
     return leaders.select("terms", "rank", "city", "weight", "requests")
 
 
