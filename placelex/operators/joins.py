event_text_search: hold fewer index entries in a task

Symptom: On only 0.06 GB of input a task held up to 302 MB, against 76 MB on a tenth of it, so larger inputs spill.
Evidence: Tasks kept their whole share of the 7.7 million index entries: 302 MB to sort a shard, 219 MB to count words per event, 118 MB to sort for the rarity join and 84 MB to find each word's leaders.
Fix: Stream each shard to a task of its own without sorting, and size the counting tasks by the amount of text. Join by word through a broadcast of at most 100,000 common words and shuffle only the rest. Drop entries that cannot lead before ranking them. The index and the answers are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1290 -> 1214 s, shuffle 4.80 -> 4.71 GB, spill 0.21 -> 0.00 GB, read 2.72 -> 4.34 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 1820 -> 336 MB; at 6 GB of input CPU 5965 -> 5452 s, shuffle 33.78 -> 32.80 GB, spill 1.69 -> 0.00 GB, read 16.32 -> 27.10 GB, longest task 54 -> 14 s, peak JVM execution memory of a task 1518 -> 436 MB; with hot keys, at 1 GB of input CPU 1167 -> 941 s, shuffle 4.75 -> 4.66 GB, spill 0.21 -> 0.00 GB, read 2.72 -> 4.34 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 1820 -> 336 MB.

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelex.session import shuffle_partitions
+from placelex.workspace import materialize_as_table
 
 BROADCAST_ROWS = 500_000
+COMMON_KEYS = 100_000
 _NO_FEWER_PARTITIONS = 1 << 20
 
 
@@ -38,6 +40,21 @@ def join_narrow(
     return rows.join(F.broadcast(lookup), on if isinstance(on, str) else list(on), how)
 
 
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, on: str, frequency: str, common_keys: int = COMMON_KEYS
+) -> DataFrame:
+    """Inner join to a stored table of one narrow row per key, where most ``rows`` share few keys.
+
+    The ``common_keys`` with the greatest ``frequency`` are broadcast, however long the table is.
+    Only the rows of rarer keys are shuffled and sorted.
+    """
+    if lookup.count() <= common_keys:
+        return rows.join(F.broadcast(lookup), on)
+    common = materialize_as_table(lookup.orderBy(F.desc(frequency), on).limit(common_keys))
+    rare = rows.join(F.broadcast(common), on, "left_anti")
+    return rows.join(F.broadcast(common), on).unionByName(join_lookup(rare, lookup, on))
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, for stages that must not be coalesced."""
     return shuffle_partitions(rows.sparkSession)

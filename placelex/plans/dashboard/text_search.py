@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelex.functions.phrases import StopList, keywords
-from placelex.operators.joins import join_lookup, shuffle_width
+from placelex.operators.joins import join_lookup, join_skewed, shuffle_width
 from placelex.operators.ranking import SHOWN, best_first, latest, top_k
 from placelex.plans.dashboard.search import word_searches
 from placelex.plans.words import ALL_FIELDS, total_weight
@@ -23,6 +23,8 @@ ship_with_tasks(__name__)
 
 SATURATION = 1.2
 LENGTH_EFFECT = 0.75
+# Counting the words of each event takes about twenty times their text in memory.
+TEXT_BYTES_PER_TASK = 4 << 20
 ENTRIES_PER_SHARD = 2_000_000
 SEARCHES_PER_BLOCK = 500_000
 _DECIMALS = 6
@@ -30,13 +32,18 @@ _DECIMALS = 6
 _SLACK = 2 * 10**-_DECIMALS
 
 
-def index_events(listings: DataFrame, stops: StopList) -> DataFrame:
+def index_events(
+    listings: DataFrame, stops: StopList, bytes_per_task: int = TEXT_BYTES_PER_TASK
+) -> DataFrame:
     """``(word, event_id, impact)``: what each keyword adds to the score of an event that has it.
 
     An event's text is that of its latest sighting, and occurrences weigh as their field does.
     """
-    events = listings.agg(F.count_distinct("event_id")).first()[0]
-    current = latest(listings, "event_id", "crawled_at", "row_id")
+    text_bytes = F.octet_length(F.concat_ws(" ", *(f.name for f in ALL_FIELDS)))
+    events, mean_bytes = listings.agg(F.count_distinct("event_id"), F.avg(text_bytes)).first()
+    tasks = max(shuffle_width(listings), int(events * (mean_bytes or 0)) // bytes_per_task + 1)
+    # Old sightings go first, so that those of a hot event never meet in one task.
+    current = latest(listings, "event_id", "crawled_at", "row_id").repartition(tasks, "event_id")
     found = current.select("event_id", *(keywords(f.name, stops).alias(f.name) for f in ALL_FIELDS))
     length = sum(F.size(f.name).cast("long") * f.milliweight for f in ALL_FIELDS) / 1000
     # Unlike unpivoting, stacking keeps rows partitioned by event, so no word is shuffled here.
@@ -48,14 +55,31 @@ def index_events(listings: DataFrame, stops: StopList) -> DataFrame:
         .groupBy("event_id", "length", "word")
         .agg(total_weight(ALL_FIELDS, copies=None).alias("uses"))
     )
-    mean_length = (uses.agg(F.sum("uses")).first()[0] or 1) / max(events, 1)
-    rarity = F.ln((events + 1) / (F.count("*") + 0.5)).alias("rarity")
+    vocabulary = materialize_as_table(
+        uses.groupBy("word")
+        .agg(F.count("*").alias("holders"), F.sum("uses").alias("all_uses"))
+        .withColumn("rarity", F.ln((events + 1) / (F.col("holders") + 0.5)))
+    )
+    mean_length = (vocabulary.agg(F.sum("all_uses")).first()[0] or 1) / max(events, 1)
     damping = SATURATION * (1 - LENGTH_EFFECT + LENGTH_EFFECT * F.col("length") / mean_length)
     impact = F.col("rarity") * (SATURATION + 1) * F.col("uses") / (F.col("uses") + damping)
-    rated = join_lookup(uses, uses.groupBy("word").agg(rarity), "word")
+    rated = join_skewed(uses, vocabulary, "word", "holders")
     return rated.select("word", "event_id", impact.alias("impact"))
 
 
+def _summarise_words(index: DataFrame, k: int) -> DataFrame:
+    """``(word, holders, floor)``: how many events have a word, and an impact its leaders reach.
+
+    Its events are dealt into ``k`` lots, so ``k`` of them match the weakest of the lots' best.
+    """
+    return (
+        index.groupBy("word", F.pmod(F.hash("event_id"), F.lit(k)))
+        .agg(F.count("*").alias("holders"), F.max("impact").alias("best"))
+        .groupBy("word")
+        .agg(F.sum("holders").alias("holders"), F.expr(f"if(count(*) = {k}, min(best), 0) floor"))
+    )
+
+
 def _contenders(events: np.ndarray, scores: np.ndarray, floor: float, k: int) -> np.ndarray:
     """The places of those that can be among the first ``k``, whichever way scores are rounded."""
     (kept,) = (scores >= floor - _SLACK).nonzero()
@@ -69,7 +93,7 @@ def _contenders(events: np.ndarray, scores: np.ndarray, floor: float, k: int) ->
 
 def _word_lists(searches: pa.Table, words: pa.Array, sizes: np.ndarray) -> Iterator[list[int]]:
     """For each search the numbers of those of its words that are in ``words``, commonest first."""
-    asked = searches["words"].combine_chunks()
+    asked = pc.split_pattern(searches["words"].combine_chunks(), " ")
     word = pc.index_in(asked.flatten(), words).fill_null(-1).to_numpy()
     search, word = pc.list_parent_indices(asked).to_numpy()[word >= 0], word[word >= 0]
     ordered = word[np.lexsort((-sizes[word], search))].tolist()
@@ -112,19 +136,33 @@ def _search_shard(entries: pa.Table, searches: pa.Table, k: int) -> pa.Table:
 def _search_shards(
     entries: DataFrame, searches: DataFrame, k: int, shards: int, blocks: int
 ) -> DataFrame:
-    """Hold each block of ``searches`` against each shard of the events in ``entries``."""
+    """Hold each block of ``searches`` against each shard of the events in ``entries``.
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k)
+    Each such pair has a task to itself, so Spark passes its rows on without holding them to sort.
+    """
+    of_entry, of_search = ["word", "event_id", "impact"], ["terms", "words", "floor"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, block = [], []
+        for batch in batches:
+            shard.append(batch.select(of_entry).filter(batch["terms"].is_null()))
+            block.append(batch.select(of_search).filter(batch["terms"].is_valid()))
+        if shard:
+            found = _search_shard(pa.Table.from_batches(shard), pa.Table.from_batches(block), k)
+            yield from found.to_batches()
 
     def tiled(rows: DataFrame, shard: str, block: str) -> DataFrame:
         placed = rows.selectExpr("*", f"{shard} AS shard", f"{block} AS block")
-        return placed.repartition(max(shuffle_width(rows), shards * blocks), "shard", "block")
+        return placed.selectExpr(*rows.columns, f"shard * {blocks} + block AS tile")
 
+    entries = entries.select(*of_entry)
+    # Spark's Arrow writer is very slow on a list column that is null in most rows.
+    searches = searches.withColumn("words", F.array_join("words", " ")).select(*of_search)
     left = tiled(entries, f"pmod(hash(event_id), {shards})", f"explode(sequence(0, {blocks - 1}))")
     right = tiled(searches, f"explode(sequence(0, {shards - 1}))", f"pmod(hash(terms), {blocks})")
-    tiles = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block"))
-    return tiles.applyInArrow(search, "terms string, event_id string, score double")
+    both = left.unionByName(right, allowMissingColumns=True)
+    tiles = both.repartitionById(shards * blocks, "tile").drop("tile")
+    return tiles.mapInArrow(search, "terms string, event_id string, score double")
 
 
 def search_events(
@@ -141,9 +179,13 @@ def search_events(
     only a shard's best leave it. Any one word's ``k``-th impact is a floor under their scores.
     """
     wanted = searches.selectExpr("array_join(words, ' ') AS terms", "explode(words) AS word")
-    entries = join_lookup(index, wanted.select("word").distinct(), "word", "left_semi")
+    searched = materialize_as_table(
+        join_lookup(_summarise_words(index, k), wanted.select("word").distinct(), "word")
+    )
+    entries = join_skewed(index, searched, "word", "holders")
     order = best_first(F.round("score", _DECIMALS), "event_id")
-    alone = entries.withColumnRenamed("impact", "score")
+    can_lead = F.col("impact") >= F.col("floor") - _SLACK
+    alone = entries.where(can_lead).selectExpr("word", "event_id", "impact AS score")
     leaders = materialize_as_table(top_k(alone, ["word"], order, k))
     led = join_lookup(wanted, leaders, "word")
 
@@ -151,8 +193,9 @@ def search_events(
     floor = F.expr(f"max(if(rank = {k}, score, 0)) AS floor")
     several = materialize_as_table(led.groupBy("terms").agg(words, floor).where("size(words) > 1"))
     their_words = several.select(F.explode("words").alias("word")).distinct()
-    their_entries = join_lookup(index, their_words, "word", "left_semi")
-    shards = their_entries.count() // entries_per_shard + 1
+    their_words = materialize_as_table(join_lookup(searched, their_words, "word", "left_semi"))
+    their_entries = join_skewed(index, their_words, "word", "holders")
+    shards = (their_words.agg(F.sum("holders")).first()[0] or 0) // entries_per_shard + 1
     blocks = several.count() // searches_per_block + 1
     summed = _search_shards(their_entries, several, k, shards, blocks)
 

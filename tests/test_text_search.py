@@ -1,12 +1,15 @@
 """Searching an index, against scoring every event."""
 
+import math
 import random
 
 import pytest
 
+from placelex.operators.joins import join_skewed
 from placelex.plans.dashboard import text_search
-from placelex.plans.dashboard.text_search import search_events
-from tests.compare import assert_rows
+from placelex.plans.dashboard.text_search import event_text_search, index_events, search_events
+from tests.compare import assert_rows, plan_of
+from tests.rows import day, listing, listings, request, write_tables
 
 
 @pytest.mark.parametrize("limits", [(), (400, 10)])
@@ -50,3 +53,50 @@ def test_the_matches_of_common_words_do_not_reach_the_ranking(spark, monkeypatch
     found = search_events(spark.sql("SELECT array('a', 'b') AS words"), index).collect()
     assert [row.event_id for row in sorted(found)] == [str(4999 - n) for n in range(6)]
     assert ranked["terms"].count() <= 18
+
+
+def test_neither_leaders_nor_shards_sort_all_entries(spark, monkeypatch):
+    top_k, ranked = text_search.top_k, {}
+
+    def noted(rows, keys, *others):
+        ranked[keys[0]] = rows
+        return top_k(rows, keys, *others)
+
+    monkeypatch.setattr(text_search, "top_k", noted)
+    index = spark.range(5000).selectExpr(
+        "string(id) AS event_id", "explode(array('a', 'b')) AS word", "1 + id / 5e3 AS impact"
+    )
+    plan = plan_of(search_events(spark.sql("SELECT array('a', 'b') AS words"), index, 6, 3000))
+    assert ranked["word"].count() < 200
+    assert "Sort [shard" not in plan and "Sort [tile" not in plan
+
+
+def test_indexing_takes_more_tasks_for_more_text_and_sorts_no_entries(spark, stops, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    events = listings(spark, *(listing(n, None, "Chess Club", event_id=str(n)) for n in range(300)))
+    index = index_events(events, stops, bytes_per_task=100)
+    assert len(index.inputFiles()) > 25
+    assert "Sort" not in plan_of(index)
+    assert_rows(index, index_events(events, stops).collect())
+
+
+@pytest.mark.parametrize("common_keys", [3, 100])
+def test_common_and_rare_keys_are_all_joined_once(spark, common_keys):
+    rows = spark.range(200).selectExpr("id", "nullif(int(sqrt(id)), 5) AS key")
+    lookup = rows.where("key IS DISTINCT FROM 12").groupBy("key").count()
+    joined = join_skewed(rows, lookup, "key", "count", common_keys)
+    assert_rows(joined, rows.join(lookup, "key").collect())
+
+
+def test_nulls_and_repeated_rows_in_listings_and_requests(spark, tmp_path):
+    rows = [
+        *[listing(1, None, "Chess Wine", event_id="a")] * 2,
+        listing(2, None, "Yoga", event_id="a", crawled_at=day(-1)),
+        listing(3, None, "Chess"),
+        listing(4, event_id=""),
+    ]
+    terms = [None, "", "yoga", "wine chess"]
+    log = [request(n, "findcities", term) for n, term in enumerate(terms)]
+    tables = write_tables(tmp_path, event_listings=rows, lookup_requests=log * 2)
+    score = 2 * math.log(3 / 1.5) * 2.2 * 2 / (2 + 0.3 + 0.9 * 4 / 2)
+    assert_rows(event_text_search(spark, tables), [("chess wine", 1, "a", score)])
