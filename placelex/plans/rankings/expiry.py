@@ -6,6 +6,7 @@ in both tables or in neither, and a run that stops half way changes nothing.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from placelex.functions.dates import crawled_before
 from placelex.functions.phrases import StopList
@@ -16,24 +17,68 @@ from placelex.plans.words import weigh_city_words
 from placelex.sinks.releases import Release
 from placelex.sinks.tables import write_table
 from placelex.sources.tables import Tables
-from placelex.workspace import materialize_as_table, output_folder
+from placelex.workspace import materialize, materialize_as_table, output_folder
 
+_WEIGHTS = "city string, word string, weight double"
 
-def _read(release: Release, name: str) -> DataFrame:
-    return release.spark.read.parquet(f"{release.folder}/{name}")
 
+def _read(release: Release, name: str, schema: StructType | str) -> DataFrame:
+    return release.spark.read.schema(schema).parquet(f"{release.folder}/{name}")
 
-def _publish(root: str, kept: DataFrame, archive: DataFrame, weights: DataFrame) -> Release:
+
+def _store_rows(release: Release, kept: DataFrame, archive: DataFrame) -> tuple[DataFrame, ...]:
+    """Store and return both tables; readers see them once the release is published."""
+    folder = release.folder
+    return write_table(kept, folder, "listings"), write_table(archive, folder, "archive")
+
+
+def _publish(release: Release, weights: DataFrame) -> Release:
     """``weights`` remembers with a 0 the words that have left a list; the lists do not."""
-    release = Release.upcoming(kept.sparkSession, root)
-    write_table(kept, release.folder, "listings")
-    write_table(archive, release.folder, "archive")
     lists = rank_city_words(write_table(weights, release.folder, "weights").where("weight > 0"))
     write_table(lists, release.folder, CITY_WORDS, ["city", "rank"])
     release.publish()
     return release
 
 
+def _judge(rows: DataFrame, cutoff: str) -> DataFrame:
+    """Add ``is_seen``: whether a row's event was crawled on the day ``cutoff`` or later."""
+    recent = ~crawled_before(cutoff)
+    seen = rows.where(recent).selectExpr("event_id AS _event", "true AS is_seen").distinct()
+    # Rows without an id take nothing from the join; their row_id only spreads them over its tasks.
+    keyed = rows.withColumn("_event", F.coalesce("event_id", F.col("row_id").cast("string")))
+    is_seen = F.when(F.isnull("event_id"), recent).otherwise(F.col("is_seen"))
+    judged = join_lookup(keyed, seen, "_event", "left").withColumn("is_seen", is_seen)
+    return materialize_as_table(judged.drop("_event").fillna({"is_seen": False}))
+
+
+def _move(judged: DataFrame, release: Release) -> tuple[DataFrame, ...]:
+    """Store each row in the ``listings`` or the ``archive`` of ``release``, and return both."""
+    sides = (judged.where(side).drop("was_kept", "is_seen") for side in ("is_seen", "NOT is_seen"))
+    return _store_rows(release, *sides)
+
+
+def _store_and_expire(listings: DataFrame, stops: StopList, root: str, cutoff: str) -> Release:
+    """Publish all listings with their whole lists, and then what the cutoff leaves of both.
+
+    The stored rows are moved before they are scored, so both releases share the scoring.
+    """
+    whole = Release.upcoming(listings.sparkSession, root)
+    stored, _ = _store_rows(whole, listings, listings.limit(0))
+    judged = _judge(stored, cutoff)
+    if judged.where("NOT is_seen").isEmpty():
+        return _publish(whole, weigh_city_words(listings, stops))
+
+    expired = Release(whole.spark, root, whole.number + 1)
+    kept, archive = _move(judged, expired)
+    staying = weigh_city_words(kept, stops).withColumn("lost", F.lit(0.0))
+    leaving = weigh_city_words(archive, stops).withColumn("lost", F.col("weight"))
+    # A stage of its own, so that no task holds the sums of both parts and of the whole.
+    both = staying.union(leaving).hint("rebalance", "city", "word").groupBy("city", "word")
+    weights = materialize(both.agg(F.sum("weight").alias("weight"), F.sum("lost").alias("lost")))
+    _publish(whole, weights.drop("lost"))
+    return _publish(expired, weights.selectExpr("city", "word", "weight - lost AS weight"))
+
+
 def expire_events(listings: DataFrame, stops: StopList, root: str, cutoff: str) -> Release:
     """Archive all rows of the events last seen before ``cutoff``; a row without an id is its own.
 
@@ -42,41 +87,33 @@ def expire_events(listings: DataFrame, stops: StopList, root: str, cutoff: str)
     """
     release = Release.current(listings.sparkSession, root)
     if release is None:
-        release = _publish(root, listings, listings.limit(0), weigh_city_words(listings, stops))
-    kept, archive = _read(release, "listings"), _read(release, "archive")
+        return _store_and_expire(listings, stops, root, cutoff)
+    kept, archive = (_read(release, name, listings.schema) for name in ("listings", "archive"))
     stored = kept.selectExpr("*", "true AS was_kept").union(archive.selectExpr("*", "false"))
-    rows = stored.unionByName(listings.join(stored, "row_id", "anti"), allowMissingColumns=True)
-
-    recent = ~crawled_before(cutoff)
-    seen = rows.where(recent).selectExpr("event_id", "true AS is_seen").distinct()
-    with_id = join_lookup(rows.where("event_id IS NOT NULL"), seen, "event_id", "left")
-    judged = with_id.unionByName(rows.where("event_id IS NULL").withColumn("is_seen", recent))
-    judged = materialize_as_table(judged.fillna({"is_seen": False}))
+    arrived = materialize_as_table(listings.join(stored, "row_id", "anti"))
+    judged = _judge(stored.unionByName(arrived, allowMissingColumns=True), cutoff)
     if judged.where("was_kept IS DISTINCT FROM is_seen").isEmpty():
         return release
 
     gained = weigh_city_words(judged.where("is_seen AND was_kept IS NOT TRUE"), stops)
     lost = weigh_city_words(judged.where("was_kept AND NOT is_seen"), stops)
     changes = gained.union(lost.withColumn("weight", -F.col("weight")))
-    weights = _read(release, "weights").union(changes).groupBy("city", "word")
-    return _publish(
-        root,
-        judged.where("is_seen").select(*listings.columns),
-        judged.where("NOT is_seen").select(*listings.columns),
-        weights.agg(F.sum("weight").alias("weight")),
-    )
+    weights = _read(release, "weights", _WEIGHTS).union(changes).groupBy("city", "word")
+    upcoming = Release.upcoming(listings.sparkSession, root)
+    _move(judged, upcoming)
+    return _publish(upcoming, weights.agg(F.sum("weight").alias("weight")))
 
 
 def summarise_expiry(release: Release) -> DataFrame:
     """Per city, '' standing for none: its rows in both tables and what is left of its list."""
-    kept, archive = _read(release, "listings"), _read(release, "archive")
+    kept, archive = (_read(release, name, "city string") for name in ("listings", "archive"))
     rows = kept.selectExpr("city", "true AS is_kept").union(archive.selectExpr("city", "false"))
     counts = rows.groupBy(F.coalesce(city_key("city"), F.lit("")).alias("city")).agg(
         F.expr("count_if(is_kept) AS kept"), F.expr("count_if(NOT is_kept) AS archived")
     )
-    weights = _read(release, "weights").groupBy("city")
+    weights = _read(release, "weights", _WEIGHTS).groupBy("city")
     totals = weights.agg(F.expr("count_if(weight = 0) dropped_words"), F.expr("sum(weight) weight"))
-    leaders = _read(release, CITY_WORDS).groupBy("city").agg(shown_words())
+    leaders = _read(release, CITY_WORDS, f"{_WEIGHTS}, rank int").groupBy("city").agg(shown_words())
     summary = counts.join(totals, "city", "left").join(leaders, "city", "left")
     return summary.fillna({"dropped_words": 0, "weight": 0, "top_words": ""})
 
