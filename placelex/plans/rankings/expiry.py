stale_event_expiry: spread a hot event over tasks

Symptom: When one event holds a fifth of the listings, a single task sorts all its rows.
Evidence: The join is keyed by event, and Spark splits only partitions of five times the median.
Fix: Deal each event's rows into eight lots by row_id before the join. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 930 -> 822 s, shuffle 4.99 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 4.27 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 269 -> 189 MB; at 6 GB of input CPU 3532 -> 2672 s, shuffle 29.08 -> 18.57 GB, spill 0.00 -> 0.00 GB, read 39.71 -> 25.79 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 773 -> 436 MB; with hot keys, at 1 GB of input CPU 964 -> 833 s, shuffle 4.99 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 4.27 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 269 -> 189 MB.

@@ -20,6 +20,8 @@ from placelex.sources.tables import Tables
 from placelex.workspace import materialize, materialize_as_table, output_folder
 
 _WEIGHTS = "city string, word string, weight double"
+# Spark splits only a partition that is five times the median, so hot events are dealt out first.
+_SALTS = 8
 
 
 def _read(release: Release, name: str, schema: StructType | str) -> DataFrame:
@@ -47,8 +49,13 @@ def _judge(rows: DataFrame, cutoff: str) -> DataFrame:
     # Rows without an id take nothing from the join; their row_id only spreads them over its tasks.
     keyed = rows.withColumn("_event", F.coalesce("event_id", F.col("row_id").cast("string")))
     is_seen = F.when(F.isnull("event_id"), recent).otherwise(F.col("is_seen"))
-    judged = join_lookup(keyed, seen, "_event", "left").withColumn("is_seen", is_seen)
-    return materialize_as_table(judged.drop("_event").fillna({"is_seen": False}))
+    judged = join_lookup(
+        keyed.withColumn("_salt", F.pmod(F.hash("row_id"), F.lit(_SALTS))),
+        seen.withColumn("_salt", F.explode(F.lit(list(range(_SALTS))))),
+        ["_event", "_salt"],
+        "left",
+    ).withColumn("is_seen", is_seen)
+    return materialize_as_table(judged.drop("_event", "_salt").fillna({"is_seen": False}))
 
 
 def _move(judged: DataFrame, release: Release) -> tuple[DataFrame, ...]:

@@ -1,6 +1,7 @@
 """What expiry stores in each release, and how much text it scores for that."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from placelex.plans.rankings import expiry
 from placelex.plans.rankings.weighted import rank_city_words
@@ -51,3 +52,11 @@ def test_a_first_run_scores_each_listing_once(spark, stops, output, monkeypatch,
     monkeypatch.setattr(expiry, "weigh_city_words", noted)
     assert expiry.expire_events(listings(spark, *rows), stops, output, CUTOFF).number == releases
     assert sorted(scored) == [row["row_id"] for row in rows]
+
+
+def test_the_rows_of_a_hot_event_are_judged_by_several_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = (listing(n, event_id="a", crawled_at=day(-n)) for n in range(400))
+    judged = expiry._judge(listings(spark, *rows), CUTOFF).where("is_seen")
+    per_task = [row["count"] for row in judged.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 400 and max(per_task) < 300
